@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.analytics import costs, lanes, network, notes, sketches, statements
 from haulbook.reports.profit import load_figures
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
-from haulbook.sources.tables import read_books, read_table
+from haulbook.sources.tables import read_books, read_table, read_tables
 
 
 def monthly_profit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def lane_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toll_heavy_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each lane's revenue goes to tolls."""
-    return lanes.toll_heavy_lanes(read_table(spark, data_dir, LOADS), read_table(spark, data_dir, EXPENSES))
+    return lanes.toll_heavy_lanes(*read_tables(spark, data_dir, LOADS, EXPENSES))
 
 
 def lane_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from haulbook.models.pricing import fit_per_mile
 from haulbook.models.risk import fit_loss_risk
 from haulbook.reports.profit import load_figures
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
-from haulbook.sources.tables import read_books, read_table
+from haulbook.sources.tables import read_books, read_table, read_tables
 
 TRAINING_CUTOFF = datetime.date(2025, 7, 1)
 BUDGET_START = datetime.date(2025, 10, 1)
@@ -66,7 +66,7 @@ def lane_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How odd each fuel purchase is, and why."""
-    return fuel_anomalies.fuel_anomaly_scores(read_table(spark, data_dir, LOADS), read_table(spark, data_dir, FUEL_STOPS))
+    return fuel_anomalies.fuel_anomaly_scores(*read_tables(spark, data_dir, LOADS, FUEL_STOPS))
 
 
 def _split(rows: DataFrame, date: str, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ from haulbook.sources.scratch import checkpoint
 from haulbook.sources.store import Snapshot, TableStore
 
 LOAD_CHANGES = "load_changes"
-MONTHLY_EXPENSES = "monthly_expenses"
+MONTHLY_EXPENSES = "monthly_expenses_by_month"
 
 
 def held_back(spec: TableSpec) -> str:

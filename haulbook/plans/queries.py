@@ -15,7 +15,7 @@ from haulbook.schema import EXPENSES, LOADS
 from haulbook.sources.csv_exports import land_exports
 from haulbook.sources.database import Database, DatabaseConfig
 from haulbook.sources.scratch import scratch_folder, scratch_store
-from haulbook.sources.tables import read_books, read_sheet, read_tab_exports, read_table, read_workbook
+from haulbook.sources.tables import read_books, read_sheet, read_tab_exports, read_table, read_tables, read_workbook
 
 
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the expense sheet's new receipts to the stored expenses and list those."""
     warehouse = scratch_store(spark, "warehouse")
-    reload.import_tables(warehouse, **{spec.name: read_table(spark, data_dir, spec) for spec in (LOADS, EXPENSES)})
+    loads, expenses = read_tables(spark, data_dir, LOADS, EXPENSES)
+    reload.import_tables(warehouse, loads=loads, expenses=expenses)
     return incremental.append_receipts(read_sheet(spark, data_dir, EXPENSES), EXPENSES, warehouse)
 
 

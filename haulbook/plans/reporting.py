@@ -130,7 +130,8 @@ def control_totals(output: Snapshot) -> DataFrame:
 
 def in_report_order(name: str, rows: DataFrame) -> DataFrame:
     """Sort a table across all tasks; its files, taken by name, then hold the rows in order."""
-    order = [F.desc(column[1:]) if column.startswith("-") else column for column in ROW_ORDER.get(name, ())]
+    columns = ROW_ORDER.get(name.removesuffix("_fanout"), ())
+    order = [F.desc(column[1:]) if column.startswith("-") else column for column in columns]
     return rows.orderBy(*order) if order else rows
 
 

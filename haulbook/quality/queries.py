@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.operators.joins import union_all
 from haulbook.quality import places, receipts
 from haulbook.schema import EXPENSES, LOADS, RECEIPT_TABLES
-from haulbook.sources.tables import read_books, read_table
+from haulbook.sources.tables import read_books, read_table, read_tables
 
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel stops and expenses that were entered more than once."""
-    return union_all(receipts.duplicate_receipts(read_table(spark, data_dir, spec), spec) for spec in RECEIPT_TABLES)
+    return union_all(map(receipts.duplicate_receipts, read_tables(spark, data_dir, *RECEIPT_TABLES), RECEIPT_TABLES))
 
 
 def receipt_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:

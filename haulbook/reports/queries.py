@@ -13,7 +13,7 @@ from haulbook.reports.profit import CostMode, load_figures
 from haulbook.reports.sql_files import run_sql
 from haulbook.schema import EXPENSES, LOADS
 from haulbook.sources.scratch import checkpoint
-from haulbook.sources.tables import read_books, read_table
+from haulbook.sources.tables import read_books, read_table, read_tables
 
 DRILLDOWN_DESTINATION = "Bravanwick, BQ"
 DRILLDOWN_DAY = datetime.date(2025, 7, 26)
@@ -46,7 +46,7 @@ def route_performance_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expense_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense with its trip."""
-    return standard.expense_details(read_table(spark, data_dir, LOADS), read_table(spark, data_dir, EXPENSES))
+    return standard.expense_details(*read_tables(spark, data_dir, LOADS, EXPENSES))
 
 
 def trip_profit_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,7 @@ def trip_drilldown(
     spark: SparkSession, data_dir: str, destination: str = DRILLDOWN_DESTINATION, day: datetime.date = DRILLDOWN_DAY
 ) -> DataFrame:
     """One trip's expenses by category."""
-    loads, expenses = read_table(spark, data_dir, LOADS), read_table(spark, data_dir, EXPENSES)
-    return charts.trip_drilldown(loads, expenses, destination, day)
+    return charts.trip_drilldown(*read_tables(spark, data_dir, LOADS, EXPENSES), destination, day)
 
 
 def bottom_trips(spark: SparkSession, data_dir: str) -> DataFrame:

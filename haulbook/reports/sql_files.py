@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -12,18 +13,22 @@ from haulbook.sources.files import FileSystem
 
 
 class ReportFileError(RuntimeError):
-    """A report file is missing, or its statement can't run."""
+    """A report file can't be read, or its statement can't run."""
 
-    def __init__(self, file_name: str, cause: Exception):
-        super().__init__(f"The report in {file_name} can't run: {type(cause).__name__}: {cause}")
+
+@contextmanager
+def naming_file(file_name: str) -> Iterator[None]:
+    """Raise what goes wrong in the block as a `ReportFileError` that names the report's file."""
+    try:
+        yield
+    except (OSError, UnicodeDecodeError, PySparkException) as error:
+        raise ReportFileError(f"The report in {file_name} can't run: {type(error).__name__}: {error}") from error
 
 
 def run_sql_file(books: Books, path: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run the statement in the file at `path`, on any file system that Spark reaches. See `run_sql`."""
-    try:
+    with naming_file(path):
         statement = FileSystem(books.loads.sparkSession, path).read_text(path)
-    except (OSError, UnicodeDecodeError) as error:
-        raise ReportFileError(path, error) from error
     return run_sql(books, statement, parameters, file_name=path)
 
 
@@ -34,7 +39,5 @@ def run_sql(books: Books, statement: str, parameters: Mapping[str, object] | Non
     """
     for spec in TABLES:
         books.table(spec).createOrReplaceTempView(spec.name)
-    try:
+    with naming_file(file_name):
         return books.loads.sparkSession.sql(statement, args=dict(parameters or {}))
-    except PySparkException as error:
-        raise ReportFileError(file_name, error) from error

@@ -127,8 +127,8 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.files = FileSystem(spark, root)
+        self.root = str(root).rstrip("/")
+        self.files = FileSystem(spark, self.root)
 
     def snapshot(self) -> Snapshot:
         """The newest complete version. It stays readable whatever is published later."""

@@ -1,6 +1,7 @@
 """Reading a data folder, which holds each table as `<name>.parquet`: one file or a folder of them.
 
-Every schema is declared, so opening a table reads no file footer and starts no job.
+A warehouse that a reload wrote also serves as a data folder for its three tables. Every schema is
+declared, so opening a table reads no file footer and starts no job.
 """
 
 from __future__ import annotations
@@ -9,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from haulbook.schema import TAB_EXPORTS_SCHEMA, TABLES, Books, TableSpec, Workbook
+from haulbook.sources.store import TableStore
 
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    return read_tables(spark, data_dir, spec)[0]
+
+
+def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Stored tables. Those of a warehouse all come from the same version."""
+    warehouse = TableStore(spark, data_dir).snapshot()
+    if warehouse.tables:
+        return [warehouse.read(spec.name) for spec in specs]
+    return [spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet") for spec in specs]
 
 
 def read_books(spark: SparkSession, data_dir: str) -> Books:
-    return Books(*(read_table(spark, data_dir, spec) for spec in TABLES))
+    return Books(*read_tables(spark, data_dir, *TABLES))
 
 
 def read_sheet(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
