@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +13,8 @@ from haulbook.session import shuffle_partitions
 
 MAX_HOT_KEYS = 256
 SKETCH_SIZE = 1024
+# Groups land on partitions at random, so it takes many small ones to fill them evenly.
+GROUPS_PER_PARTITION = 64
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,16 +23,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A lookup within the session's broadcast threshold is left for Spark to broadcast, and `rows` stay
     where they are. A larger one needs a shuffle, which would send all rows of a hot key, such as the
     catch-all trip, to one task. So one pass over the keys finds the hot ones; their rows are dealt
-    out over all partitions, and only their lookup rows are copied to each.
+    out into as many groups as their share calls for, and only their lookup rows are copied to each.
     """
-    hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows, keys)
+    hot = {} if fits_broadcast(lookup) else hot_key_splits(rows, keys)
     if hot:
-        ways = shuffle_partitions(rows.sparkSession)
-        is_hot = F.xxhash64(*keys).isin(hot)
+        key_hash = f"xxhash64({', '.join(keys)})"
+        splits = f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})"
+        ways = f"if({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), {splits}[{key_hash}], 1)"
         # The salt is a function of the row, so a task that is run again deals its rows out the same way.
-        salt = F.pmod(F.hash(*rows.columns), F.lit(ways))
-        rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+        rows = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*), {ways})) AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
         keys = [*keys, "_salt"]
     return null_safe_join(rows, lookup, keys, how).drop("_salt")
 
@@ -47,15 +50,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill half a shuffle partition, from a fixed-size sketch.
+def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many groups to split each key that alone would fill half a shuffle partition, by its hash.
 
-    A key that the sketch misses holds under 1% of the rows and is joined like any other.
+    The counts come from a sketch of fixed size. A key that it misses holds under 1% of the rows and is
+    joined like any other.
     """
     top = f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {SKETCH_SIZE})"
     frequent, total = rows.selectExpr(top, "count(*)").first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in frequent if count > max(fair_share / 2, 1)]
+    per_partition = total / shuffle_partitions(rows.sparkSession)
+    return {
+        key_hash: math.ceil(GROUPS_PER_PARTITION * count / per_partition)
+        for key_hash, count in frequent
+        if count > max(per_partition / 2, 1)
+    }
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

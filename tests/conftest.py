@@ -11,8 +11,6 @@ from haulbook.sources.store import TableStore
 from tests.build import SCHEMAS, deliver
 from tests.odd_data import odd_tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark():
