@@ -24,14 +24,18 @@ WAIT_BAND = "CASE WHEN wait < 2 THEN 'under_2h' WHEN wait < 4 THEN '2h_to_4h' EL
 
 def profit_decile_expense_mix(figures: DataFrame, expenses: DataFrame) -> DataFrame:
     """How each tenth of the loads, from the least profitable to the most, spreads its spend over the categories."""
-    ranked = rank_rows(figures.select("load_id", "load_date", "net_profit"), [*map(F.expr, PROFIT_ORDER)], "place", "loads")
+    ranked = rank_rows(
+        figures.select("load_id", "load_date", "net_profit"), [*map(F.expr, PROFIT_ORDER)], "place", "loads"
+    )
     loads = ranked.selectExpr("load_id", "loads", "int(1 + 10 * (place - 1) div loads) AS decile").selectExpr(
         "load_id", "decile", "(decile * loads + 9) div 10 - ((decile - 1) * loads + 9) div 10 AS decile_loads"
     )
     spend = expenses.groupBy("load_id", "category").agg(F.sum("amount").alias("spent"))
     mix = spend.join(loads, "load_id").groupBy("decile", "category", "decile_loads")
     mix = mix.agg(F.count("*").alias("loads_with_category"), money_sum("spent").alias("total_spent"))
-    return mix.withColumn("share", ratio("total_spent", "sum(total_spent) OVER (PARTITION BY decile)"))
+    mix = checkpoint(mix)
+    ten_totals = F.broadcast(mix.groupBy("decile").agg(F.sum("total_spent").alias("decile_spent")))
+    return mix.join(ten_totals, "decile").select(*mix.columns, ratio("total_spent", "decile_spent").alias("share"))
 
 
 def unplanned_cost_losses(
@@ -89,7 +93,9 @@ def fuel_overpayment(fuel_stops: DataFrame) -> DataFrame:
     station, fleet = run_together(
         fuel_stops.sparkSession,
         [
-            partial(exact_medians, stops.where("location IS NOT NULL"), ["month", "location"], "price", "station_median"),
+            partial(
+                exact_medians, stops.where("location IS NOT NULL"), ["month", "location"], "price", "station_median"
+            ),
             partial(exact_medians, stops, ["month"], "price", "fleet_median"),
         ],
     )

@@ -20,7 +20,8 @@ FROM months AS this
 """
 
 COST_OVERCOUNT_AUDIT = f"""
-SELECT strftime(load_date, '%Y-%m') AS month, count(*) AS load_count, count(*) FILTER (cost != legacy) AS loads_affected,
+SELECT strftime(load_date, '%Y-%m') AS month, count(*) AS load_count,
+    count(*) FILTER (cost != legacy) AS loads_affected,
     sum(cost)::DECIMAL(20,2) AS true_cost, sum(legacy)::DECIMAL(38,2) AS legacy_cost,
     count(*) FILTER (revenue >= cost AND revenue < legacy) AS false_losses
 FROM loads
@@ -34,7 +35,8 @@ LANE_CONSISTENCY = f"""WITH {FIGURES}, trips AS (
         net_profit::DOUBLE / total_miles AS per_mile
     FROM figures
 ), months AS (
-    SELECT lane, year(load_date) * 12 + month(load_date) AS month_no, sum(net_profit) > 0 AS paid FROM trips GROUP BY 1, 2
+    SELECT lane, year(load_date) * 12 + month(load_date) AS month_no, sum(net_profit) > 0 AS paid
+    FROM trips GROUP BY 1, 2
 ), streaks AS (
     SELECT lane, count(*) AS length FROM (
         SELECT lane, month_no - row_number() OVER (PARTITION BY lane ORDER BY month_no) AS streak FROM months WHERE paid
@@ -52,7 +54,8 @@ TOLL_HEAVY_LANES = """
 SELECT pickup_location, dropoff_location, count(*) AS number_of_trips, count(tolls) AS tolled_trips,
     sum(tolls)::DECIMAL(20,2) AS toll_total, sum(tolls)::DOUBLE / sum(total_miles) AS toll_per_mile,
     if(sum(revenue) > 0, sum(tolls)::DOUBLE / sum(revenue)::DOUBLE, NULL) AS toll_share
-FROM loads LEFT JOIN (SELECT load_id, sum(amount) AS tolls FROM expenses WHERE category = 'Toll' GROUP BY 1) USING (load_id)
+FROM loads
+LEFT JOIN (SELECT load_id, sum(amount) AS tolls FROM expenses WHERE category = 'Toll' GROUP BY 1) USING (load_id)
 GROUP BY 1, 2 HAVING count(tolls) > 0
 """
 
@@ -72,7 +75,8 @@ SELECT this.load_id, count(later.load_id) OVER (PARTITION BY this.load_id) AS op
     later.load_id AS next_load_id, (later.load_date - this.load_date)::INT AS gap_days, later.revenue AS next_revenue,
     if(later.load_id IS NULL, NULL, coalesce(later.dropoff_location = this.pickup_location, false)) AS returns_to_origin
 FROM loads AS this LEFT JOIN loads AS later
-    ON later.pickup_location = this.dropoff_location AND later.load_date BETWEEN this.load_date + 1 AND this.load_date + 7
+    ON later.pickup_location = this.dropoff_location
+    AND later.load_date BETWEEN this.load_date + 1 AND this.load_date + 7
 QUALIFY row_number() OVER (PARTITION BY this.load_id ORDER BY later.load_date, later.revenue DESC, later.load_id) = 1
 """
 
@@ -90,7 +94,8 @@ FROM expenses JOIN deciles USING (load_id) GROUP BY 1, 2, 3
 
 UNPLANNED_COST_LOSSES = f"""WITH {FIGURES}
 SELECT load_id, net_profit,
-    (sum(if(category IN ('Maintenance', 'Fine'), amount, 0)) OVER (PARTITION BY load_id))::DECIMAL(20,2) AS unplanned_cost,
+    (sum(if(category IN ('Maintenance', 'Fine'), amount, 0)) OVER (PARTITION BY load_id))::DECIMAL(20,2)
+        AS unplanned_cost,
     net_profit + unplanned_cost >= 0 AS sunk_by_unplanned,
     expense_id AS top_expense_id, category AS top_category, amount AS top_amount
 FROM figures LEFT JOIN expenses USING (load_id) WHERE net_profit < 0
@@ -99,7 +104,8 @@ QUALIFY row_number() OVER (PARTITION BY load_id ORDER BY amount DESC, expense_id
 
 WAIT_TIME_PROFIT = f"""WITH {FIGURES}
 SELECT coalesce(is_drop_and_hook, false) AS is_drop_and_hook,
-    CASE WHEN wait_time_hours >= 4 THEN '4h_plus' WHEN wait_time_hours >= 2 THEN '2h_to_4h' ELSE 'under_2h' END AS wait_band,
+    CASE WHEN wait_time_hours >= 4 THEN '4h_plus' WHEN wait_time_hours >= 2 THEN '2h_to_4h' ELSE 'under_2h' END
+        AS wait_band,
     count(*) AS load_count, coalesce(sum(wait_time_hours), 0)::DECIMAL(20,2) AS wait_hours,
     sum(total_other_expenses)::DOUBLE / count(*) AS avg_other_expenses,
     avg(net_profit::DOUBLE / total_miles) AS avg_profit_per_mile,
@@ -136,7 +142,9 @@ _LONGER_TOURS = ", ".join(
     SELECT pickup_location AS start_place, {legs} AS legs, (worth + best_profit)::DECIMAL(20,2) AS best_profit,
         dropoff_location AS next_place
     FROM lanes JOIN tours_{legs - 1} AS rest ON rest.start_place = dropoff_location
-    QUALIFY row_number() OVER (PARTITION BY pickup_location ORDER BY worth + rest.best_profit DESC, dropoff_location) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY pickup_location ORDER BY worth + rest.best_profit DESC, dropoff_location
+    ) = 1
 )"""
     for legs in range(1, 6)
 )

@@ -97,7 +97,10 @@ def backhaul_matches(loads: DataFrame, days: int = 7) -> DataFrame:
 
     coming = f"OVER (PARTITION BY place ORDER BY unix_date(load_date) RANGE BETWEEN 1 FOLLOWING AND {days:d} FOLLOWING)"
     options = daily.selectExpr(
-        "place AS dropoff_location", "load_date", f"sum(departures) {coming} AS options", f"min(departure) {coming} AS next"
+        "place AS dropoff_location",
+        "load_date",
+        f"sum(departures) {coming} AS options",
+        f"min(departure) {coming} AS next",
     ).where("options > 0")
 
     deliveries = loads.select("load_id", "load_date", *LANE)

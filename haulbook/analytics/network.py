@@ -23,7 +23,9 @@ def lane_network_groups(loads: DataFrame) -> DataFrame:
     # A load counts at one of its places; if it has two, they are in the same network.
     ends = lanes.selectExpr("stack(2, source, count, target, if(source IS NULL, count, 0)) AS (node, loads)")
     places = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("loads").alias("loads"))
-    places = places.join(components, "node", "left").selectExpr("node", "loads", "coalesce(component, node) AS component")
+    places = places.join(components, "node", "left").selectExpr(
+        "node", "loads", "coalesce(component, node) AS component"
+    )
     networks = places.groupBy("component").agg(
         F.expr("min(node) AS network"), F.expr("count(*) AS place_count"), F.expr("sum(loads) AS load_count")
     )
@@ -41,7 +43,9 @@ def shortest_haul_miles(loads: DataFrame) -> DataFrame:
 
     paths = shortest_paths(lanes.where(BOTH_ENDS).drop("loads"), origin)
     origin_name = paths.where("hops = 0").select("node").scalar()
-    return paths.select(F.expr("node AS place"), origin_name.alias("origin"), F.expr("length AS miles"), F.expr("hops AS legs"))
+    return paths.select(
+        F.expr("node AS place"), origin_name.alias("origin"), F.expr("length AS miles"), F.expr("hops AS legs")
+    )
 
 
 def best_lane_tours(figures: DataFrame, max_legs: int = 5, min_trips: int = 3) -> DataFrame:
@@ -50,7 +54,9 @@ def best_lane_tours(figures: DataFrame, max_legs: int = 5, min_trips: int = 3) -
     A lane is regular from `min_trips` loads, and worth their mean net profit in whole cents.
     """
     lanes = _as_edges(figures).where(BOTH_ENDS).groupBy("source", "target")
-    lanes = lanes.agg(F.sum("net_profit").alias("profit"), F.count("*").alias("trips")).where(F.col("trips") >= min_trips)
+    lanes = lanes.agg(F.sum("net_profit").alias("profit"), F.count("*").alias("trips")).where(
+        F.col("trips") >= min_trips
+    )
     worth = rounded_quotient("profit", "trips", places=2).cast(MONEY_TOTAL)
     tours = best_walks(stage(lanes.select("source", "target", worth.alias("gain"))), max_legs)
     return tours.selectExpr("source AS start_place", "hops AS legs", "gain AS best_profit", "target AS next_place")

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.numbers import money_sum, ratio
 from haulbook.operators.joins import lookup_join, union_all
 from haulbook.reports.profit import load_figures
-from haulbook.schema import TABLES, Books
-from haulbook.sources.scratch import stage, stage_measuring
+from haulbook.schema import MONEY_TOTAL, TABLES, Books
+from haulbook.sources.scratch import checkpoint, stage, stage_measuring
 
 CLAUSE_BREAK = r"[.,;!?]+(?:\s+|$)|[\r\n]+|\s/\s"
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Words that don't change what a remark is about. Negations aren't among them.
-FILLER_WORDS = ("a", "an", "and", "at", "by", "for", "had", "has", "in", "is", "it", "of", "on", "the", "to", "was", "were")
+FILLER_WORDS = tuple("a an and at by for had has in is it of on the to was were".split())
 # A clause that follows one particular clause this often is the second half of that remark.
 CONTINUATION_SHARE = 0.9
 
@@ -24,32 +23,40 @@ def note_topics(books: Books, min_trips: int = 3, min_share: float = 0.001) -> D
 
     Whole notes are cut into clauses. Clauses are the same topic when they have the same words, whatever
     their order, case, numbers and filler words. A topic recurs if it touches `min_trips` trips and makes
-    up `min_share` of all clauses. Each trip counts once per topic. The median is approximate; unlike the
-    mean, it isn't swayed by a catch-all load that every receipt topic touches.
+    up `min_share` of all clauses. Each trip counts once per topic.
+
+    The two gaps are the distance from all loads. Profit is an approximate median, as a mean would be
+    swamped by a catch-all load, which every remark on a receipt touches.
     """
     mentions, measured = stage_measuring(_mentions(books), clauses=F.expr("coalesce(sum(mentions), 0)"))
     topics = stage(_topics(mentions, min_mentions=max(min_trips, min_share * measured["clauses"])))
 
     touched = lookup_join(mentions.select("words", "load_id"), topics.select("words"), ["words"]).distinct()
-    outcomes = (
-        touched.join(load_figures(books), "load_id")
+    outcomes = checkpoint(
+        union_all([touched, books.loads.select("load_id")])
+        .join(load_figures(books), "load_id")
         .groupBy("words")
         .agg(
             F.expr("count(*) AS trip_count"),
             F.expr("count_if(net_profit < 0) AS loss_trips"),
-            money_sum("net_profit").alias("total_net_profit"),
-            ratio("sum(net_profit)", "count(*)").alias("avg_net_profit"),
             F.expr("percentile_approx(net_profit, 0.5, 1000) AS median_net_profit"),
             F.expr("avg(double(coalesce(wait_time_hours, 0))) AS avg_wait_hours"),
         )
     )
-    return topics.join(outcomes.where(F.col("trip_count") >= min_trips), "words").drop("words")
+    fleet = outcomes.where("words IS NULL").select(F.struct("median_net_profit", "avg_wait_hours")).scalar()
+    recurring = topics.join(outcomes.where(F.col("trip_count") >= min_trips), "words")
+    return recurring.withColumn("fleet", fleet).selectExpr(
+        "* EXCEPT (words, fleet)",
+        f"cast(median_net_profit - fleet.median_net_profit AS {MONEY_TOTAL}) AS profit_gap",
+        "avg_wait_hours - fleet.avg_wait_hours AS wait_gap",
+    )
 
 
 def _mentions(books: Books) -> DataFrame:
-    """How often each load's notes hold each `clause`, with its `words` and those of the clause `before` it."""
+    """How often each load's notes hold each `clause`, with its `words` and the `previous` clause."""
     notes = union_all(
-        books.table(spec).where("notes != ''").selectExpr(f"'{spec.name}' AS source", "load_id", "notes") for spec in TABLES
+        books.table(spec).where("notes != ''").selectExpr(f"'{spec.name}' AS source", "load_id", "notes")
+        for spec in TABLES
     )
     clauses = notes.selectExpr("source", "load_id", f"split(lower(notes), r'{CLAUSE_BREAK}') AS clauses").selectExpr(
         "source", "load_id", "inline(arrays_zip(clauses, array_prepend(clauses, ''))) AS (clause, previous)"
@@ -69,7 +76,9 @@ def _topics(mentions: DataFrame, min_mentions: float) -> DataFrame:
     """The frequent clauses under their commonest wording, with continuations joined to the clause they follow."""
     counts = {f"in_{spec.name}": f"sum(if(source = '{spec.name}', mentions, 0))" for spec in TABLES}
     wordings = mentions.where("words != ''").groupBy("words", "clause")
-    wordings = wordings.agg(F.expr("sum(mentions) AS uses"), *(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+    wordings = wordings.agg(
+        F.expr("sum(mentions) AS uses"), *(F.expr(f"{sql} AS {name}") for name, sql in counts.items())
+    )
     clauses = wordings.groupBy("words").agg(
         F.expr("min_by(clause, struct(-uses, clause)) AS wording"),
         F.expr("sum(uses) AS mentions"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import folded, month_of
+from haulbook.operators.partitioning import for_sketching
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -37,7 +38,8 @@ def distinct_trips(loads: DataFrame) -> DataFrame:
 
     Loads are sketched once, by month; longer periods merge their months' sketches.
     """
-    months = loads.groupBy(month_of("load_date").alias("month")).agg(
+    months = for_sketching(loads).groupBy(month_of("load_date").alias("month"))
+    months = months.agg(
         F.expr("count(*) AS load_count"),
         *(F.expr(f"hll_sketch_agg({value}, {HLL_BITS}) AS {name}") for name, value in DISTINCT_COUNTS.items()),
     )
@@ -53,7 +55,7 @@ def frequent_items(expenses: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     With the default, every item on 0.5% of the rows is listed, and none on fewer than 0.4%.
     """
-    items = expenses.select(folded("description").alias("item")).where("item != ''")
+    items = for_sketching(expenses).select(folded("description").alias("item")).where("item != ''")
     most_possible = min(2 * round(1 / min_share), ITEMS_TRACKED)
     sketch = items.selectExpr(f"approx_top_k(item, {most_possible}, {ITEMS_TRACKED}) AS top", "count(*) AS item_rows")
     counts = sketch.selectExpr("inline(top) AS (item, est_count)", "item_rows")

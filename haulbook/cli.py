@@ -154,7 +154,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as files arrive in the input folder, resuming where the last run stopped."""
     build, inputs = STREAMS[options.name]
-    job = build(*(open_input(spark, options.input, spec) for open_input, spec in inputs), TableStore(spark, options.output))
+    job = build(
+        *(open_input(spark, options.input, spec) for open_input, spec in inputs), TableStore(spark, options.output)
+    )
     if options.every:
         job.follow(options.every).awaitTermination()
     else:
@@ -195,7 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     stream = job("stream", _stream, "--input", "--output")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as in '1 minute'")
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help="keep running and look for files this often, as in '1 minute'"
+    )
     job("tables", _tables).add_argument("folder")
     return parser
 

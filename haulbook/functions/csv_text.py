@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 CELL = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 

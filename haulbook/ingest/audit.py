@@ -14,6 +14,16 @@ from haulbook.schema import LOADS, RECEIPT_TABLES, TABLES, TableSpec, Workbook
 ORPHAN_REASON = "if(trip IS NULL, 'blank_trip', 'unknown_trip')"
 
 
+def is_stored(spec: TableSpec) -> str:
+    """SQL for whether the table takes a row of `check_rows`; for a receipt, after its left `link`."""
+    return "(is_valid AND load_id IS NOT NULL)" if spec.is_receipt else "is_valid"
+
+
+def without_spare_cells(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keep the text as typed only for rows that are set aside, which halves a checkpoint of the rows."""
+    return checked.withColumns({name: F.expr(f"if({is_stored(spec)}, NULL, {name})") for name in ("cells", "rules")})
+
+
 def invalid_reason(spec: TableSpec) -> str:
     """SQL for all that is wrong with a row of `check_rows`, like 'revenue: unreadable; notes: size'."""
     faults = ", ".join(f"'{name}: ' || rules.{name}" for name in spec.value_columns)

@@ -44,7 +44,7 @@ def unstored_receipts(linked: DataFrame, stored: DataFrame, spec: TableSpec) ->
     of them, the sheet's first k are those and the rest are new.
     """
     purchase = F.struct(*spec.alike_columns).alias("purchase")
-    stored_copies = stored.groupBy(purchase).agg(F.count("*").alias("stored_copies"))
+    stored_copies = on_days_of(stored, linked, spec).groupBy(purchase).agg(F.count("*").alias("stored_copies"))
     rows = stage(lookup_join(linked.select("*", purchase), stored_copies, ["purchase"], "left").drop("purchase"))
 
     known = rows.where("stored_copies IS NOT NULL").select("*", purchase)
@@ -52,6 +52,16 @@ def unstored_receipts(linked: DataFrame, stored: DataFrame, spec: TableSpec) ->
     return rows.where("stored_copies IS NULL").select(linked.columns).unionByName(surplus.select(linked.columns))
 
 
+def on_days_of(stored: DataFrame, sheet_rows: DataFrame, spec: TableSpec, how: str = "left_semi") -> DataFrame:
+    """The stored rows dated on a day that `sheet_rows` has or, with 'left_anti', the others.
+
+    A sheet covers recent months, so this keeps years of history out of a shuffle. Years have four
+    digits, which bounds the days that are broadcast.
+    """
+    days = sheet_rows.select(spec.date_column).distinct()
+    return stored.join(F.broadcast(days), spec.date_column, how).select(stored.columns)
+
+
 def _last_per_trip(loads: DataFrame, position: str, name: str) -> DataFrame:
     keyed = loads.where("dropoff_location IS NOT NULL").groupBy(trip_key().alias("trip_key"))
     return keyed.agg(F.expr(f"max_by(struct({position}, {', '.join(LOADS.value_columns)}), {position}) AS {name}"))

@@ -118,7 +118,9 @@ LAST_VERSIONS = f"""{RELOADED}, stored AS (
 )"""
 
 _COMPARED_COLUMNS = ("pickup_location", "total_miles", "revenue", "is_drop_and_hook", "wait_time_hours", "notes")
-_DIFFERING = " || ".join(f"if(stored.{name} IS DISTINCT FROM typed.{name}, ['{name}'], [])" for name in _COMPARED_COLUMNS)
+_DIFFERING = " || ".join(
+    f"if(stored.{name} IS DISTINCT FROM typed.{name}, ['{name}'], [])" for name in _COMPARED_COLUMNS
+)
 
 DIFFERENCES = f"""
 SELECT trip_key,
@@ -138,7 +140,9 @@ ORPHAN_TRIP_SUGGESTIONS = rf"""WITH {RELOADED}, orphans AS (
 ), pairs AS (
     SELECT trip, {TRIP_KEY} AS suggested_key, sheet_row, abs(shift)::INT AS day_gap,
         text[15:] AS typed, lower(trim(dropoff_location, ' ')) AS known
-    FROM (SELECT *, unnest([-2, -1, 0, 1, 2]) AS shift FROM orphans WHERE regexp_matches(text, '^\d{{4}}-\d\d-\d\d to '))
+    FROM (
+        SELECT *, unnest([-2, -1, 0, 1, 2]) AS shift FROM orphans WHERE regexp_matches(text, '^\d{{4}}-\d\d-\d\d to ')
+    )
     JOIN new_loads ON load_date = try_cast(text[:10] AS DATE) + shift
 ), best AS (
     SELECT *, (typed != known)::INT AS edits FROM pairs

@@ -31,7 +31,9 @@ def trip_owners(loads: DataFrame) -> DataFrame:
 
 def trip_rows(load_sheet: DataFrame) -> DataFrame:
     """The lookup from a receipt's `trip` to `load_row`, its load's place in the tab. It needs no ids."""
-    return trip_key_map(valid_rows(load_sheet, LOADS), "sheet_row").selectExpr("trip_key AS trip", "sheet_row AS load_row")
+    return trip_key_map(valid_rows(load_sheet, LOADS), "sheet_row").selectExpr(
+        "trip_key AS trip", "sheet_row AS load_row"
+    )
 
 
 def link(receipts: DataFrame, trips: DataFrame, how: str = "inner") -> DataFrame:

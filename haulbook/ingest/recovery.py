@@ -38,7 +38,8 @@ def orphan_trip_suggestions(workbook: Workbook, max_day_gap: int = 2) -> DataFra
         .agg(F.max("load_row").alias("load_row"), F.max_by("trip", "load_row").alias("suggested_key"))
     )
     probes = (
-        orphans.join(patterns, "place")
+        orphans.where("day IS NOT NULL")
+        .join(patterns, "place")
         .selectExpr("trip", "pattern", "edits", "day", f"explode(sequence(-{max_day_gap}, {max_day_gap})) AS shift")
         .selectExpr("trip", "pattern", "edits", "date_add(day, shift) AS load_date", "abs(shift) AS day_gap")
     )
@@ -52,7 +53,9 @@ def orphan_trip_suggestions(workbook: Workbook, max_day_gap: int = 2) -> DataFra
 
 def _trip_texts(workbook: Workbook) -> DataFrame:
     """Every trip key and trip text once: its receipts, its load's row if any, and its folded day and place."""
-    loads = valid_rows(workbook.load_sheet, LOADS).select(trip_key().alias("trip"), F.col("sheet_row").alias("load_row"))
+    loads = valid_rows(workbook.load_sheet, LOADS).select(
+        trip_key().alias("trip"), F.col("sheet_row").alias("load_row")
+    )
     receipts = [workbook.sheet(spec).where("trip != ''").select("trip") for spec in RECEIPT_TABLES]
     trips = union_all([loads, *receipts]).groupBy("trip")
     trips = trips.agg(F.expr("count_if(load_row IS NULL) AS receipt_count"), F.max("load_row").alias("load_row"))

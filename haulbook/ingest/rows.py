@@ -21,7 +21,9 @@ def origin_columns(rows: DataFrame) -> list[str]:
 def clean_blanks(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn empty cells into nulls and drop rows with nothing else. Spaces are a value; nothing is trimmed."""
     filled = sheet.where(" OR ".join(f"{cell} != ''" for cell in spec.headers))
-    return filled.selectExpr(*origin_columns(sheet), *(f"if({cell} = '', NULL, {cell}) AS {cell}" for cell in spec.headers))
+    return filled.selectExpr(
+        *origin_columns(sheet), *(f"if({cell} = '', NULL, {cell}) AS {cell}" for cell in spec.headers)
+    )
 
 
 def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:

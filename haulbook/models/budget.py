@@ -25,8 +25,12 @@ def spend_forecast(expenses: DataFrame, first_month: datetime.date, months: int
     which is steadier than the money.
     """
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
-    offset = F.expr(f"(year(expense_date) - {first_month.year}) * 12 + month(expense_date) - {first_month.month} AS offset")
-    spend = stage(expenses.groupBy("category", offset).agg(F.expr("sum(amount) AS spent"), F.expr("count(*) AS receipts")))
+    offset = F.expr(
+        f"(year(expense_date) - {first_month.year}) * 12 + month(expense_date) - {first_month.month} AS offset"
+    )
+    spend = stage(
+        expenses.groupBy("category", offset).agg(F.expr("sum(amount) AS spent"), F.expr("count(*) AS receipts"))
+    )
 
     history, growth = _history_and_growth(spend)
     in_history = f"offset BETWEEN {-history} AND -1"

@@ -39,5 +39,7 @@ def linear_formula(model: LinearRegressionModel | LogisticRegressionModel, featu
 
     Scoring by formula stays in generated code, and ships no model, with its training data's session, to tasks.
     """
-    terms = (f"{weight!r}D * double({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
+    terms = (
+        f"{weight!r}D * double({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features)
+    )
     return f"({' + '.join([f'{model.intercept!r}D', *terms])})"

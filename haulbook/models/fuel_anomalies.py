@@ -9,6 +9,7 @@ from haulbook.functions.labels import month_of
 from haulbook.functions.numbers import ratio
 from haulbook.models.features import clamped
 from haulbook.operators.joins import lookup_join
+from haulbook.operators.partitioning import for_sketching
 from haulbook.sources.scratch import stage
 
 QUANTILE_ACCURACY = 1000
@@ -35,7 +36,7 @@ def fuel_anomaly_scores(loads: DataFrame, fuel_stops: DataFrame, threshold: floa
     blunt their own measure. A price is odd in either direction; volume and mileage only when too high.
     """
     stops = stage(_with_trip_mpg(_with_expected_price(fuel_stops), loads, fuel_stops))
-    quartiles = stops.selectExpr(
+    quartiles = for_sketching(stops).selectExpr(
         *(f"percentile_approx({signal}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})" for signal in SIGNALS.values())
     ).first()
 
@@ -68,8 +69,8 @@ def _with_expected_price(fuel_stops: DataFrame) -> DataFrame:
     stops = fuel_stops.select(
         *kept, ratio("total_cost", "gallons").alias("price_per_gallon"), month_of("stop_date").alias("month")
     )
-    months = stops.groupBy("month").agg(F.expr(f"percentile_approx(price_per_gallon, 0.5, {QUANTILE_ACCURACY}) AS usual"))
-    stops = lookup_join(stops, stage(months), ["month"])
+    usual = F.expr(f"percentile_approx(price_per_gallon, 0.5, {QUANTILE_ACCURACY}) AS usual")
+    stops = lookup_join(stops, stage(for_sketching(stops).groupBy("month").agg(usual)), ["month"])
 
     markup = f"sum({clamped('ln(price_per_gallon / usual)', -MAX_MARKUP, MAX_MARKUP)}) / (count(*) + {PRIOR_STOPS})"
     stations = stops.where("location IS NOT NULL").groupBy("location").agg(F.expr(f"{markup} AS markup"))

@@ -25,7 +25,7 @@ PREMIUM_KEYS = (["pickup_location"], ["dropoff_location"], LANE)
 
 @dataclass(frozen=True)
 class PerMileModel:
-    """A fitted model. `regression` is SQL for the log rate; without it there was nothing to learn, and it predicts 0."""
+    """A fitted model. `regression` is SQL for the log rate; a model that saw no loads has none and predicts 0."""
 
     regression: str | None = None
     premiums: tuple[DataFrame, ...] = ()
@@ -78,7 +78,9 @@ def _fit_premiums(errors: DataFrame) -> tuple[DataFrame, ...]:
     than between them, the less a lane's own mean is believed.
     """
     lanes, variance = stage_measuring(
-        errors.groupBy(LANE).agg(F.expr("count(*) AS n"), F.expr("avg(error) AS error"), F.expr("var_pop(error) AS scatter")),
+        errors.groupBy(LANE).agg(
+            F.expr("count(*) AS n"), F.expr("avg(error) AS error"), F.expr("var_pop(error) AS scatter")
+        ),
         within=F.expr("sum(n * scatter) / greatest(sum(n - 1), 1)"),
         total=F.expr("sum(n * (scatter + error * error)) / sum(n)"),
     )
@@ -91,6 +93,8 @@ def _fit_premiums(errors: DataFrame) -> tuple[DataFrame, ...]:
     belief = f"n / (n + {prior_loads!r}D)"
     for keys in PREMIUM_KEYS[:-1]:
         # A place is judged by its lanes, so that one busy lane doesn't speak for all the others.
-        premiums.append(stage(lanes.groupBy(keys).agg(F.expr(f"sum({belief} * error) / (sum({belief}) + 1) AS premium"))))
+        premiums.append(
+            stage(lanes.groupBy(keys).agg(F.expr(f"sum({belief} * error) / (sum({belief}) + 1) AS premium")))
+        )
         lanes = lookup_join(lanes, premiums[-1], keys).withColumn("error", F.expr("error - premium")).drop("premium")
     return (*premiums, stage(lanes.selectExpr(*LANE, f"{belief} * error AS premium")))

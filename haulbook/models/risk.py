@@ -31,7 +31,12 @@ def fit_loss_risk(figures: DataFrame) -> LossRiskModel:
     """Learn from the `load_figures` of finished loads. If they all ended alike, so will every prediction."""
     examples, seen = stage_measuring(
         figures.selectExpr(
-            "load_date", "total_miles", "revenue", "is_drop_and_hook", "cost_per_mile", "double(net_profit < 0) AS label"
+            "load_date",
+            "total_miles",
+            "revenue",
+            "is_drop_and_hook",
+            "cost_per_mile",
+            "double(net_profit < 0) AS label",
         ),
         base_rate=F.expr("coalesce(avg(label), 0)"),
         usual_cost_per_mile=F.expr("coalesce(exp(avg(ln(cost_per_mile))), 1)"),

@@ -24,7 +24,9 @@ MIN_SPREAD = 1e-9
 def lane_segments(figures: DataFrame, segments: int = 6, min_trips: int = 5, seed: int = 1) -> DataFrame:
     """Each recurring lane's traits and its `segment`, from k-means on the standardised traits."""
     lanes = figures.dropna(subset=LANE).groupBy(LANE)
-    lanes = lanes.agg(F.count("*").alias("trips"), *(F.expr(f"avg({sql}) AS {name}") for name, sql in LANE_TRAITS.items()))
+    lanes = lanes.agg(
+        F.count("*").alias("trips"), *(F.expr(f"avg({sql}) AS {name}") for name, sql in LANE_TRAITS.items())
+    )
     lanes, seen = stage_measuring(
         lanes.where(F.col("trips") >= min_trips).drop("trips"),
         **{f"mean_{name}": F.avg(name) for name in LANE_TRAITS},

@@ -37,7 +37,9 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
         moved = lookup_join(cells, state.select("row_level", "direction"), ["row_level"])
         echo = _row_sums(cells, _column_effects(moved, "n * direction", penalty))
         state, sums = stage_measuring(
-            state.join(echo, "row_level").selectExpr(*state.columns, f"direction - through_columns / {weight} AS slope"),
+            state.join(echo, "row_level").selectExpr(
+                *state.columns, f"direction - through_columns / {weight} AS slope"
+            ),
             worst=worst_error,
             error_error=F.expr(f"sum({weight} * error * error)"),
             error_slope=F.expr(f"sum({weight} * error * slope)"),

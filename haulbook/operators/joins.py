@@ -5,16 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.partitioning import for_sketching, is_small
 from haulbook.session import shuffle_partitions
 
 MAX_HOT_KEYS = 256
 SKETCH_SIZE = 1024
 # Groups land on partitions at random, so it takes many small ones to fill them evenly.
-GROUPS_PER_PARTITION = 64
+GROUPS_PER_PARTITION = 256
+
+# Loops join the same rows in every pass, and need to look for their hot keys only once.
+_known_splits: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,7 +30,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     catch-all trip, to one task. So one pass over the keys finds the hot ones; their rows are dealt
     out into as many groups as their share calls for, and only their lookup rows are copied to each.
     """
-    hot = {} if fits_broadcast(lookup) else hot_key_splits(rows, keys)
+    hot = {} if is_small(lookup) else hot_key_splits(rows, keys)
     if hot:
         key_hash = f"xxhash64({', '.join(keys)})"
         splits = f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})"
@@ -44,26 +49,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many groups to split each key that alone would fill half a shuffle partition, by its hash.
 
     The counts come from a sketch of fixed size. A key that it misses holds under 1% of the rows and is
     joined like any other.
     """
-    top = f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {SKETCH_SIZE})"
-    frequent, total = rows.selectExpr(top, "count(*)").first()
-    per_partition = total / shuffle_partitions(rows.sparkSession)
-    return {
-        key_hash: math.ceil(GROUPS_PER_PARTITION * count / per_partition)
-        for key_hash, count in frequent
-        if count > max(per_partition / 2, 1)
-    }
+    known = _known_splits.setdefault(rows, {})
+    if tuple(keys) not in known:
+        top = f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {SKETCH_SIZE})"
+        frequent, total = for_sketching(rows).selectExpr(top, "count(*)").first()
+        per_partition = total / shuffle_partitions(rows.sparkSession)
+        known[tuple(keys)] = {
+            key_hash: math.ceil(GROUPS_PER_PARTITION * count / per_partition)
+            for key_hash, count in frequent
+            if count > max(per_partition / 2, 1)
+        }
+    return known[tuple(keys)]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -52,10 +52,8 @@ def _middle(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     A rank's value is known once it is the first or last of its bucket, or the bucket holds one value.
     `median` stays null until both middle ranks are known.
     """
-    ranked = histogram.selectExpr(
-        "*",
-        f"below + sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS UNBOUNDED PRECEDING) AS last_rank",
-    )
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
+    ranked = histogram.selectExpr("*", f"below + sum(size) {so_far} AS last_rank")
     lower, upper = "(total + 1) div 2", "total div 2 + 1"
 
     def value_at(rank: str) -> str:

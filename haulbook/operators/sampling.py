@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import lookup_join
 from haulbook.sources.scratch import stage
 
-BUCKET_BITS = 12
+MIN_BUCKET_BITS = 8
+MAX_ROWS_PER_BUCKET = 4_000_000
 
 
 def stratified_sample(rows: DataFrame, stratum: str, row_id: str, one_in: int, seed: int = 0) -> DataFrame:
@@ -18,8 +19,9 @@ def stratified_sample(rows: DataFrame, stratum: str, row_id: str, one_in: int, s
     partitioning don't matter. Counts per range of lots show in which range each stratum's quota runs
     out. Rows beyond that range never reach a shuffle, and only those in it are cut by rank.
     """
+    bucket_bits = max((rows.count() // MAX_ROWS_PER_BUCKET).bit_length(), MIN_BUCKET_BITS)
     lots = rows.selectExpr("*", f"xxhash64({row_id}, {seed}) AS lot")
-    lots = lots.selectExpr("*", f"shiftright(lot, {64 - BUCKET_BITS}) AS bucket")
+    lots = lots.selectExpr("*", f"shiftright(lot, {64 - bucket_bits}) AS bucket")
 
     counts = lots.groupBy(stratum, "bucket").count()
     counts = counts.selectExpr(

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from haulbook.operators.partitioning import spread
+
 
 def edit_patterns(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row once per `pattern`: its text with one code point left open or one open place added.
+    """Repeat each distinct text once per `pattern`: the text with one code point left open or one open place added.
 
     Two texts share a pattern exactly when they are at most one insertion, deletion or replacement
     apart: 'gap' gives '?ap', 'g?p', 'ga?', '?gap', 'g?ap', 'ga?p' and 'gap?'. A pattern is written
     as the open position and the remaining text, so that no character has to be reserved.
     """
-    places = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _place")
+    places = spread(rows, text).selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _place")
     before, after = f"left({text}, int(_place div 2))", f"substr({text}, int((_place + 3) div 2))"
     return places.selectExpr(*rows.columns, f"concat(string(_place div 2), ':', {before}, {after}) AS pattern")

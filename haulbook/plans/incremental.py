@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.ingest.audit import invalid_reason, invalid_rows, set_aside, skipped_receipts
-from haulbook.ingest.changes import trip_versions, unstored_receipts
+from haulbook.ingest.audit import invalid_reason, invalid_rows, is_stored, set_aside, skipped_receipts
+from haulbook.ingest.changes import on_days_of, trip_versions, unstored_receipts
 from haulbook.ingest.linking import assign_ids, link, trip_owners, trip_rows
 from haulbook.ingest.rows import check_rows, valid_rows, values_of
+from haulbook.operators.joins import union_all
 from haulbook.reports.standard import monthly_expenses
 from haulbook.schema import EXPENSES, LOADS, TableSpec
 from haulbook.session import run_together
@@ -40,16 +41,18 @@ def upsert_loads(load_sheet: DataFrame, warehouse: TableStore) -> Snapshot:
     unusable = checked.where("NOT is_valid OR dropoff_location IS NULL")
     with warehouse.publishing() as draft:
         stored = draft.base.read(LOADS.name)
-        changes = trip_versions(stored, checked.where("is_valid")).where("change != 'removed'")
+        valid = checked.where("is_valid")
+        changes = trip_versions(on_days_of(stored, valid, LOADS), valid).where("change != 'removed'")
         changes = checkpoint(changes.select("stored.load_id", "typed.*"))
         updated = changes.where("load_id IS NOT NULL").withColumn("action", F.lit("updated"))
         inserted = assign_ids(changes.where("load_id IS NULL"), LOADS, after=_highest_id(stored, LOADS))
         inserted = inserted.withColumn("action", F.lit("inserted"))
         draft.replace(LOAD_CHANGES, updated.unionByName(inserted))
 
-        changes = draft.pending.read(LOAD_CHANGES)
+        untouched = on_days_of(stored, updated, LOADS, "left_anti")
+        kept = on_days_of(stored, updated, LOADS).join(updated.select("load_id"), "load_id", "left_anti")
         tables = {
-            LOADS.name: stored.join(changes, "load_id", "left_anti").unionByName(changes.select(LOADS.columns)),
+            LOADS.name: union_all([untouched, kept, draft.pending.read(LOAD_CHANGES).select(LOADS.columns)]),
             held_back(LOADS): set_aside(unusable, LOADS, f"if(is_valid, 'no_trip_key', {invalid_reason(LOADS)})"),
         }
         run_together(warehouse.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
@@ -73,7 +76,7 @@ def append_receipts(sheet: DataFrame, spec: TableSpec, warehouse: TableStore) ->
         unusable = invalid_rows(checked, spec).unionByName(skipped_receipts(checked.where("is_valid"), spec))
 
         def append_new() -> DataFrame:
-            new = unstored_receipts(values_of(checked.where("is_valid AND load_id IS NOT NULL")), stored, spec)
+            new = unstored_receipts(values_of(checked.where(is_stored(spec))), stored, spec)
             return draft.append(spec.name, assign_ids(new, spec, after=_highest_id(stored, spec)).drop("sheet_row"))
 
         appended, _ = run_together(warehouse.spark, [append_new, partial(draft.replace, held_back(spec), unusable)])

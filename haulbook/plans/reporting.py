@@ -136,18 +136,18 @@ def in_report_order(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _write_comparison(figures: DataFrame, expenses: DataFrame, draft: Draft) -> None:
-    compared = checkpoint(comparison.compared_trips(comparison.key_trips(figures)))
+    trips = comparison.TripComparison(figures, expenses)
 
     def write_summary() -> None:
-        draft.replace(TRIP_SUMMARY, comparison.trip_summary(compared), "csv")
+        draft.replace(TRIP_SUMMARY, trips.summary(), "csv")
 
     def write_categories() -> None:
-        draft.replace(TRIP_CATEGORIES, comparison.expense_matrix(comparison.trip_expenses(compared, expenses)))
+        draft.replace(TRIP_CATEGORIES, trips.matrix())
         for number, page in enumerate(comparison.wide_matrix_pages(draft.pending.read(TRIP_CATEGORIES)), start=1):
             draft.replace(WIDE_MATRIX if number == 1 else f"{WIDE_MATRIX}_{number}", page, "csv")
 
     def warn_of_missing() -> None:
-        for trip in comparison.expense_coverage(compared, expenses).where("is_missing").collect():
+        for trip in trips.coverage().where("is_missing").collect():
             log.warning("Load %d (%s) has no expenses to compare", trip.load_id, trip.trip_label.replace("\n", ", "))
 
     run_together(figures.sparkSession, [write_categories, write_summary, warn_of_missing])

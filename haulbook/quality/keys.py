@@ -11,7 +11,8 @@ from haulbook.schema import RECEIPT_TABLES, TABLES, Books
 def key_violations(books: Books) -> DataFrame:
     """Ids that occur more than once ('duplicate_id') and receipts' load ids that no load has ('unknown_load')."""
     ids = union_all(
-        books.table(spec).selectExpr(f"'{spec.name}' AS table_name", f"{spec.id_column} AS key_value") for spec in TABLES
+        books.table(spec).selectExpr(f"'{spec.name}' AS table_name", f"{spec.id_column} AS key_value")
+        for spec in TABLES
     )
     duplicates = ids.groupBy("table_name", "key_value").count().where("count > 1")
 

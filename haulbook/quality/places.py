@@ -27,7 +27,9 @@ def resolve_places(loads: DataFrame, dominance: int = 8) -> DataFrame:
     if dominance <= 1:
         raise ValueError("dominance must be above 1, or two names could each be a typo of the other")
     mentions = loads.select(F.explode(F.array(*LANE)).alias("location")).where("location IS NOT NULL")
-    spellings = stage(mentions.groupBy("location").agg(F.count("*").alias("mentions")).withColumn("name", _plain_name()))
+    spellings = stage(
+        mentions.groupBy("location").agg(F.count("*").alias("mentions")).withColumn("name", _plain_name())
+    )
     names = spellings.groupBy("name").agg(
         F.expr("min_by(location, struct(-mentions, location)) AS spelling"), F.expr("sum(mentions) AS mentions")
     )
@@ -51,7 +53,8 @@ def with_resolved_places(loads: DataFrame, resolved: DataFrame) -> DataFrame:
 def _plain_name() -> Column:
     """`location` as lower-case words without accents. One that has no letter or digit stays as it is."""
     letters = F.translate(F.lower("location"), ACCENTED_LETTERS + "'’", PLAIN_LETTERS)
-    words = F.trim(F.regexp_replace(F.regexp_replace(letters, "[̀-ͯ]", ""), r"[^\p{L}\p{M}\p{N}]+", " "))
+    letters = F.regexp_replace(letters, r"\p{InCombiningDiacriticalMarks}", "")
+    words = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.coalesce(F.nullif(words, F.lit("")), F.col("location"))
 
 
@@ -63,7 +66,9 @@ def _corrections(names: DataFrame, dominance: int) -> DataFrame:
         r"concat(regexp_extract(name, r' \S\S$', 0), regexp_replace(name, r'\D', '')) AS fixed_part",
     )
     variants = edit_patterns(names.where(f"length(name) >= {MIN_LENGTH_FOR_TYPOS}"), "name")
-    commonest = variants.groupBy("pattern", "fixed_part").agg(F.max("place").alias("rival"), F.count("*").alias("names"))
+    commonest = variants.groupBy("pattern", "fixed_part").agg(
+        F.max("place").alias("rival"), F.count("*").alias("names")
+    )
     typos = variants.join(commonest.where("names > 1"), ["pattern", "fixed_part"])
     typos = typos.where(f"rival.mentions >= {dominance} * place.mentions").selectExpr("name", "rival AS place")
     return names.select("name", "place").unionByName(typos).groupBy("name").agg(F.max("place").alias("place"))

@@ -40,7 +40,9 @@ def misdated_receipts(books: Books, max_trip_days: int = 14) -> DataFrame:
         for spec in RECEIPT_TABLES
     )
     dated = lookup_join(receipts, books.loads.select("load_id", "load_date"), ["load_id"])
-    offsets = dated.selectExpr("table_name", "row_id", "load_id", "datediff(receipt_date, load_date) AS day_offset", "money")
+    offsets = dated.selectExpr(
+        "table_name", "row_id", "load_id", "datediff(receipt_date, load_date) AS day_offset", "money"
+    )
     outside = offsets.where(f"day_offset NOT BETWEEN 0 AND {max_trip_days:d}")
     return outside.selectExpr("*", "if(day_offset < 0, 'before_trip', 'after_trip') AS finding")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import role_label
@@ -12,105 +12,117 @@ from haulbook.functions.numbers import money_sum, rounded_quotient
 from haulbook.operators.joins import lookup_join
 from haulbook.reports.profit import NEWEST_FIRST
 from haulbook.reports.standard import DETAIL_COLUMNS
-from haulbook.sources.scratch import stage
+from haulbook.sources.scratch import checkpoint, stage
 
 ROLES = ("LOW", "AVG", "HIGH")
-ROLE_NO = f"array_position(array{ROLES}, role)"
 MAX_MATRIX_COLUMNS = 1000
 
 
-def key_trips(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The LOW, AVG and HIGH load of each group, with `role` and the group's `number_of_trips`.
+def choose_key_trips(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and `role`, the chosen load's id and net profit, and the group's `number_of_trips`.
 
     LOW and HIGH are the ends of the profit order. AVG is the remaining load nearest the remaining
     loads' mean, the earlier one on a tie, or LOW when none remains. Two aggregations find them: the
     first the ends and the total, the second the nearest load. No group is gathered in one task.
     """
-    details = ", ".join(name for name in figures.columns if name not in by)
-    loads = figures.withColumn("place", F.expr(f"struct(net_profit, {NEWEST_FIRST} AS age, load_id)"))
-    ends = loads.groupBy(*by).agg(
-        F.expr("struct(min(place) AS low, max(place) AS high, sum(net_profit) AS total, count(*) AS trips) AS ends")
+    loads = figures.selectExpr(*by, f"struct(net_profit, {NEWEST_FIRST} AS age, load_id) AS trip")
+    ends = F.expr(
+        "struct(min(trip) AS low, max(trip) AS high, sum(trip.net_profit) AS total, count(*) AS trips) AS ends"
     )
-    loads = lookup_join(loads, stage(ends), by) if by else loads.withColumn("ends", ends.scalar())
+    if by:
+        loads = checkpoint(loads)
+        loads = lookup_join(loads, stage(loads.groupBy(*by).agg(ends)), by)
+    else:
+        loads = loads.withColumn("ends", loads.agg(ends).scalar())
 
     # The distance to the mean, times the number of remaining loads, which keeps it an exact decimal.
-    distance = "abs(net_profit * (ends.trips - 2) - (ends.total - ends.low.net_profit - ends.high.net_profit))"
-    is_end = "load_id IN (ends.low.load_id, ends.high.load_id)"
-    loads = loads.selectExpr(
-        *by, "place", f"struct({details}) AS trip", f"struct({is_end}, if({is_end}, 0, {distance}), place) AS nearness"
-    )
+    distance = "abs(trip.net_profit * (ends.trips - 2) - (ends.total - ends.low.net_profit - ends.high.net_profit))"
+    is_end = "trip.load_id IN (ends.low.load_id, ends.high.load_id)"
     chosen = loads.groupBy(*by).agg(
-        F.expr("min_by(trip, place) AS low"),
-        F.expr("min_by(trip, nearness) AS typical"),
-        F.expr("max_by(trip, place) AS high"),
-        F.expr("count(*) AS number_of_trips"),
+        F.expr(f"min(struct({is_end}, if({is_end}, 0, {distance}), trip)).trip AS typical"),
+        F.expr("min(ends) FILTER (WHERE trip.load_id = ends.low.load_id) AS ends"),
     )
-    roles = "stack(3, 'LOW', low, 'AVG', typical, 'HIGH', high) AS (role, trip)"
-    stacked = chosen.where("number_of_trips > 0").selectExpr(*by, roles, "number_of_trips")
-    return stacked.selectExpr(*by, "role", "trip.*", "number_of_trips")
+    roles = "stack(3, 'LOW', ends.low, 'AVG', typical, 'HIGH', ends.high) AS (role, trip)"
+    stacked = chosen.where("ends IS NOT NULL").selectExpr(*by, roles, "ends.trips AS number_of_trips")
+    return stacked.select(*by, "role", "trip.load_id", "trip.net_profit", "number_of_trips")
 
 
-def compared_trips(trips: DataFrame) -> DataFrame:
-    """One row per distinct load of the fleet's `key_trips`, so at most three, with `role_no` and `trip_label`.
+class TripComparison:
+    """The fleet's key trips, chosen once from its `load_figures`.
 
-    With fewer than three loads one has several roles, and keeps the last.
+    Their three ids then filter every scan, so each view reads little more than its own rows.
     """
-    last_role = trips.groupBy("load_id").agg(F.expr(f"max_by(struct(*), {ROLE_NO}) AS trip")).select("trip.*")
-    return last_role.withColumns({"role_no": F.expr(ROLE_NO), "trip_label": role_label()})
-
-
-def trip_summary(compared: DataFrame) -> DataFrame:
-    """The compared trips' headline figures, per-mile ones rounded to cents, in the order LOW, AVG, HIGH."""
-    money = compared.schema["net_profit"].dataType
-    in_role_order = compared.coalesce(1).sortWithinPartitions("role_no")
-    return in_role_order.select(
-        "load_id",
-        "dropoff_location",
-        "total_miles",
-        "revenue",
-        "total_cost",
-        "net_profit",
-        rounded_quotient("net_profit", "total_miles", places=2).cast(money).alias("profit_per_mile"),
-        rounded_quotient("total_cost", "total_miles", places=2).cast(money).alias("expenses_per_mile"),
-    )
-
-
-def trip_expenses(compared: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The single expenses of the compared trips, each under its trip's label."""
-    at_most_three = F.broadcast(compared.select("load_id", "trip_label", "load_date", "dropoff_location"))
-    return expenses.join(at_most_three, "load_id").selectExpr("trip_label", *DETAIL_COLUMNS)
-
-
-def expense_coverage(compared: DataFrame, expenses: DataFrame) -> DataFrame:
-    """How many expense rows each compared trip has. One without any would be missing from the chart."""
-    trips = compared.select("load_id", "trip_label")
-    found = trip_expenses(compared, expenses).select("load_id", "trip_label", "expense_id")
-    counted = found.unionByName(trips, allowMissingColumns=True).groupBy("load_id", "trip_label")
-    return counted.agg(F.expr("count(expense_id) AS expense_rows"), F.expr("count(expense_id) = 0 AS is_missing"))
 
-
-def expense_matrix(labelled_expenses: DataFrame) -> DataFrame:
-    """The cells of the trip-by-category matrix of `trip_expenses`, gaps filled with 0.
-
-    `column_no` ranks the categories by their total, largest first.
-    """
-    sums = labelled_expenses.groupBy("trip_label", "category").agg(F.sum("amount").alias("amount"))
-    columns = sums.groupBy("category").agg(
-        F.sum("amount").alias("total"),
-        F.expr("map_from_entries(collect_list(struct(trip_label, amount))) AS amounts"),
-    )
-    columns = columns.withColumns(
-        {
-            "column_no": F.row_number().over(Window.orderBy(F.desc("total"), "category")),
-            "labels": sums.agg(F.collect_set("trip_label")).scalar(),
-        }
-    )
-    cells = columns.withColumn("trip_label", F.explode("labels"))
-    return cells.selectExpr("trip_label", "category", "column_no", "coalesce(amounts[trip_label], 0) AS amount")
+    def __init__(self, figures: DataFrame, expenses: DataFrame):
+        self._load_ids = {trip.role: trip.load_id for trip in choose_key_trips(figures).collect()}
+        is_chosen = F.col("load_id").isin(list(self._load_ids.values()))
+        self._figures = figures.where(is_chosen)
+        self._expenses = expenses.where(is_chosen)
+
+    def key_trips(self) -> DataFrame:
+        """One row per role, with that load's figures."""
+        return self._figures.select(F.explode(F.array(*self._roles())).alias("role"), "*").where("role IS NOT NULL")
+
+    def summary(self) -> DataFrame:
+        """Each distinct trip's headline figures, per-mile ones rounded to cents, in the order LOW, AVG, HIGH."""
+        money = self._figures.schema["net_profit"].dataType
+        in_role_order = (
+            self._labelled()
+            .repartition(1)
+            .sortWithinPartitions(F.expr(f"array_position(array{ROLES}, role)"))
+        )
+        return in_role_order.select(
+            "load_id",
+            "dropoff_location",
+            "total_miles",
+            "revenue",
+            "total_cost",
+            "net_profit",
+            rounded_quotient("net_profit", "total_miles", places=2).cast(money).alias("profit_per_mile"),
+            rounded_quotient("total_cost", "total_miles", places=2).cast(money).alias("expenses_per_mile"),
+        )
+
+    def expenses(self) -> DataFrame:
+        """The trips' single expenses, each under its trip's label."""
+        at_most_three = F.broadcast(self._labelled().select("load_id", "trip_label", "load_date", "dropoff_location"))
+        return self._expenses.join(at_most_three, "load_id").selectExpr("trip_label", *DETAIL_COLUMNS)
+
+    def coverage(self) -> DataFrame:
+        """How many expense rows each trip has. One without any would be missing from the chart."""
+        at_most_three = F.broadcast(self._expenses.groupBy("load_id").count())
+        counted = self._labelled().join(at_most_three, "load_id", "left")
+        return counted.selectExpr(
+            "load_id", "trip_label", "coalesce(count, 0) AS expense_rows", "count IS NULL AS is_missing"
+        )
+
+    def matrix(self) -> DataFrame:
+        """The cells of the trip-by-category matrix, gaps filled with 0. `column_no` ranks categories by total."""
+        sums = self.expenses().groupBy("trip_label", "category").agg(F.sum("amount").alias("amount"))
+        columns = sums.groupBy("category").agg(
+            F.sum("amount").alias("total"),
+            F.expr("map_from_entries(collect_list(struct(trip_label, amount))) AS amounts"),
+        )
+        # These windows see one row per column of the matrix.
+        columns = columns.selectExpr(
+            "*",
+            "row_number() OVER (ORDER BY total DESC, category) AS column_no",
+            "array_distinct(flatten(collect_set(map_keys(amounts)) OVER ())) AS labels",
+        )
+        cells = columns.withColumn("trip_label", F.explode("labels"))
+        return cells.selectExpr("trip_label", "category", "column_no", "coalesce(amounts[trip_label], 0) AS amount")
+
+    def _roles(self) -> list[Column]:
+        return [F.when(F.col("load_id") == self._load_ids.get(role), role) for role in ROLES]
+
+    def _labelled(self) -> DataFrame:
+        """One row per distinct trip. With fewer than three loads one has several roles, and keeps the last."""
+        return self._figures.withColumn("role", F.coalesce(*reversed(self._roles()))).withColumn(
+            "trip_label", role_label()
+        )
 
 
 def wide_matrix_pages(cells: DataFrame) -> Iterator[DataFrame]:
-    """The `expense_matrix` with a row per trip and a column per category, in `column_no` order.
+    """The written cells of `TripComparison.matrix` with a row per trip and a column per category, in `column_no` order.
 
     Categories are free text, so a matrix too wide for one table continues on further pages.
     """

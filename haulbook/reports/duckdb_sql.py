@@ -17,7 +17,8 @@ def _figures(costs: str, money: str) -> str:
 EXACT_COSTS = """
     SELECT load_id, coalesce(fuel, 0) AS fuel, coalesce(other, 0) AS other, gallons
     FROM loads
-    LEFT JOIN (SELECT load_id, sum(total_cost) AS fuel, sum(gallons) AS gallons FROM fuel_stops GROUP BY 1) USING (load_id)
+    LEFT JOIN (SELECT load_id, sum(total_cost) AS fuel, sum(gallons) AS gallons FROM fuel_stops GROUP BY 1)
+        USING (load_id)
     LEFT JOIN (SELECT load_id, sum(amount) AS other FROM expenses GROUP BY 1) USING (load_id)
 """
 

@@ -12,7 +12,6 @@ from haulbook.reports import charts, comparison, insights, standard
 from haulbook.reports.profit import CostMode, load_figures
 from haulbook.reports.sql_files import run_sql
 from haulbook.schema import EXPENSES, LOADS
-from haulbook.sources.scratch import checkpoint
 from haulbook.sources.tables import read_books, read_table, read_tables
 
 DRILLDOWN_DESTINATION = "Bravanwick, BQ"
@@ -78,25 +77,22 @@ def bottom_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, the most typical and the highest profit trip."""
-    return comparison.key_trips(load_profitability(spark, data_dir)).drop("number_of_trips")
+    return _comparison(spark, data_dir).key_trips()
 
 
 def lane_key_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key trips of every lane."""
-    figures = load_profitability(spark, data_dir).select(*LANE, "load_id", "load_date", "net_profit")
-    return comparison.key_trips(figures, by=LANE).drop("load_date")
+    return comparison.choose_key_trips(load_profitability(spark, data_dir), by=LANE)
 
 
 def key_trip_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single expenses of the key trips."""
-    compared = comparison.compared_trips(key_trips(spark, data_dir))
-    return comparison.trip_expenses(compared, read_table(spark, data_dir, EXPENSES))
+    return _comparison(spark, data_dir).expenses()
 
 
 def key_trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many expense rows each key trip has."""
-    compared = checkpoint(comparison.compared_trips(key_trips(spark, data_dir)))
-    return comparison.expense_coverage(compared, read_table(spark, data_dir, EXPENSES))
+    return _comparison(spark, data_dir).coverage()
 
 
 def profit_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +120,8 @@ def sql_report(spark: SparkSession, data_dir: str, category: str = "Maintenance"
     """Revenue, fuel and one category's spend per destination, from the report file `destination_spend.sql`."""
     report = resources.files(__package__) / "destination_spend.sql"
     return run_sql(read_books(spark, data_dir), report.read_text("utf-8"), {"category": category}, report.name)
+
+
+def _comparison(spark: SparkSession, data_dir: str) -> comparison.TripComparison:
+    books = read_books(spark, data_dir)
+    return comparison.TripComparison(standard.load_profitability(load_figures(books)), books.expenses)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_cells, csv_records, header_names, unquoted
 from haulbook.operators.joins import lookup_join
+from haulbook.operators.partitioning import spread
 from haulbook.schema import TABLES, TableSpec, Workbook
 from haulbook.sources.files import FileSystem
 from haulbook.sources.scratch import checkpoint, stage
@@ -47,13 +48,16 @@ def check_export_headers(exports: DataFrame) -> DataFrame:
         "export_id", "tab", "get(records, 0) AS header", "bigint(greatest(size(records) - 1, 0)) AS record_count"
     )
     files = _judge_headers(deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("deliveries")))
-    return files.select("export_id", "tab", "deliveries", "record_count", "missing_headers", "extra_headers", "accepted")
+    return files.select(
+        "export_id", "tab", "deliveries", "record_count", "missing_headers", "extra_headers", "accepted"
+    )
 
 
 def land_exports(exports: DataFrame, folder: str) -> None:
     """Write each delivered file once, to `<folder>/tab=<tab>/export_id=<id>/`, for `read_csv_workbook`."""
     tab = F.when(F.col("tab").isin(TABS), F.col("tab")).otherwise("UNKNOWN")
-    _delivered_once(exports).withColumn("tab", tab).write.partitionBy("tab", "export_id").text(folder)
+    files = spread(_delivered_once(exports), "export_id")
+    files.withColumn("tab", tab).write.partitionBy("tab", "export_id").text(folder)
 
 
 def read_csv_workbook(spark: SparkSession, folder: str) -> CsvWorkbook:
@@ -91,7 +95,10 @@ def _judge_headers(files: DataFrame) -> DataFrame:
     """Split `header` into names, and add `missing_headers`, `extra_headers` and `accepted`."""
     cases = " ".join(f"WHEN '{spec.tab}' THEN array{tuple(spec.headers.values())}" for spec in TABLES)
     named = files.withColumns(
-        {"header": F.coalesce(header_names("header"), F.array()), "expected": F.expr(f"CASE tab {cases} ELSE array() END")}
+        {
+            "header": F.coalesce(header_names("header"), F.array()),
+            "expected": F.expr(f"CASE tab {cases} ELSE array() END"),
+        }
     )
     return named.selectExpr(
         *files.columns,
@@ -149,7 +156,7 @@ def _read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
     lines = lines.join(blocks.where("quotes_closed"), ["path", "block"])
     lines = lines.selectExpr("*", f"records_before + {starts} - 1 AS record_no")
-    return _join_lines(lines), files
+    return checkpoint(_join_lines(lines)), files
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -157,7 +164,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     stands_alone = "parity = block_parity AND flips = 0"
     single = lines.where(f"{stands_alone} AND NOT is_empty").select("path", "record_no", "line")
     pieces = lines.where(f"NOT ({stands_alone})").groupBy("path", "record_no")
-    joined = pieces.agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS line"))
+    joined = pieces.agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS line")
+    )
     record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
     return single.unionByName(joined).selectExpr("path", "record_no", record)
 
@@ -189,5 +198,7 @@ def _bind_cells(records: DataFrame, files: DataFrame, spec: TableSpec) -> DataFr
         F.expr("rows_before + record_no AS sheet_row"),
         "source_file",
         "record_no",
-        F.inline(F.array(F.struct(*(unquoted(F.try_element_at("written", name)).alias(name) for name in spec.headers)))),
+        F.inline(
+            F.array(F.struct(*(unquoted(F.try_element_at("written", name)).alias(name) for name in spec.headers)))
+        ),
     )

@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from haulbook.operators.partitioning import is_small, spread
 from haulbook.schema import TABLES, Books
 from haulbook.sources.files import FileSystem
 
@@ -100,7 +101,8 @@ class Draft:
 
         `partition` must give few and plain labels, such as months. A large one is written by many tasks.
         """
-        labelled = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+        labelled = rows.withColumn(PARTITION, partition)
+        labelled = spread(labelled, PARTITION) if is_small(rows) else labelled.hint("rebalance", PARTITION)
         folder = self._write(name, labelled, "parquet", partitionBy=PARTITION)
         written = self._store.files.list_names(f"{self._store.root}/{folder}")
         folders = {child.removeprefix(f"{PARTITION}="): f"{folder}/{child}" for child in written}
@@ -158,7 +160,9 @@ class TableStore:
         missing = schemas.keys() - self.snapshot().tables.keys()
         if missing:
             with self.publishing() as draft:
-                draft.pending.tables.update({name: StoredTable("parquet", schemas[name].jsonValue(), {}) for name in missing})
+                draft.pending.tables.update(
+                    {name: StoredTable("parquet", schemas[name].jsonValue(), {}) for name in missing}
+                )
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Run folders that none of the newest versions reads, for a retention policy to remove.

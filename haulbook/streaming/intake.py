@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import trip_key
-from haulbook.ingest.audit import ORPHAN_REASON, invalid_reason
+from haulbook.ingest.audit import ORPHAN_REASON, invalid_reason, is_stored, without_spare_cells
 from haulbook.ingest.linking import assign_ids, link, trip_owners
 from haulbook.ingest.rows import check_rows, valid_rows
 from haulbook.operators.joins import union_all
@@ -16,7 +16,7 @@ from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
 from haulbook.session import run_together
 from haulbook.sources.scratch import stage
 from haulbook.sources.store import Draft, Snapshot, TableStore
-from haulbook.streaming.sinks import StreamJob, into_store, touched_partitions
+from haulbook.streaming.sinks import StreamJob, into_store, settled, touched_partitions
 
 ACCEPTED = "accepted_expenses"
 REJECTED = "rejected_expenses"
@@ -35,15 +35,15 @@ def expense_intake(expense_sheet: DataFrame, load_sheet: DataFrame, store: Table
     with the reason and their cells as typed.
     """
     owners = stage(trip_owners(assign_ids(valid_rows(load_sheet, LOADS), LOADS)))
-    checked = check_rows(expense_sheet, EXPENSES)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        outputs = _route(link(batch, owners, "left"))
+        linked = without_spare_cells(link(check_rows(batch, EXPENSES), owners, "left"), EXPENSES)
+        outputs = _route(settled(linked, draft))
         run_together(store.spark, [partial(draft.append, name, rows) for name, rows in outputs.items()])
 
-    shapes = _route(checked.withColumn("load_id", F.lit(None).cast("bigint")))
+    shapes = _route(check_rows(expense_sheet, EXPENSES).withColumn("load_id", F.lit(None).cast("bigint")))
     store.declare({name: rows.schema for name, rows in shapes.items()})
-    return into_store(checked, store, write)
+    return into_store(expense_sheet, store, write)
 
 
 def intake_status(intake: Snapshot) -> DataFrame:
@@ -66,14 +66,16 @@ def trip_linking(load_sheet: DataFrame, fuel_sheet: DataFrame, store: TableStore
     arrivals = union_all([receipts, loads])
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        month = F.expr(TRIP_MONTH)
+        batch, month = settled(batch, draft), F.expr(TRIP_MONTH)
         months = touched_partitions(batch, month)
         new_loads = batch.where("load_row IS NOT NULL").select(loads.columns)
         owners = new_loads.unionByName(draft.base.read(TRIP_LOADS, months))
         owners = owners.groupBy("trip").agg(F.max("load_row").alias("load_row"))
         waiting = batch.where("load_row IS NULL").unionByName(draft.base.read(FUEL_LINKS, months)).drop("load_row")
         tables = {TRIP_LOADS: owners, FUEL_LINKS: link(waiting, owners, "left")}
-        run_together(store.spark, [partial(draft.replace_partitions, name, rows, month) for name, rows in tables.items()])
+        run_together(
+            store.spark, [partial(draft.replace_partitions, name, rows, month) for name, rows in tables.items()]
+        )
 
     store.declare({TRIP_LOADS: loads.schema, FUEL_LINKS: arrivals.schema})
     return into_store(arrivals, store, write)
@@ -97,10 +99,9 @@ def receipt_dedup(expenses: DataFrame, store: TableStore) -> StreamJob:
 
 
 def _route(linked: DataFrame) -> dict[str, DataFrame]:
-    is_accepted = "load_id IS NOT NULL AND is_valid"
     return {
-        ACCEPTED: linked.where(is_accepted).select("sheet_row", "load_id", *EXPENSES.value_columns),
-        REJECTED: linked.where(f"NOT ({is_accepted})").selectExpr(
+        ACCEPTED: linked.where(is_stored(EXPENSES)).select("sheet_row", "load_id", *EXPENSES.value_columns),
+        REJECTED: linked.where(f"NOT {is_stored(EXPENSES)}").selectExpr(
             "sheet_row",
             "if(load_id IS NULL, 'orphan', 'invalid') AS status",
             "load_id",

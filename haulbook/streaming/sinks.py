@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulbook.operators.joins import null_safe_join
 from haulbook.sources.scratch import scratch_scope, stage
@@ -27,8 +27,8 @@ class StreamJob:
         self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.store.snapshot()
 
-    def follow(self, interval: str):
-        """Keep taking in rows, looking for new ones every `interval`. Returns the running query."""
+    def follow(self, interval: str) -> StreamingQuery:
+        """Keep taking in rows, looking for new ones every `interval`."""
         return self.writer.trigger(processingTime=interval).start()
 
 
@@ -44,8 +44,7 @@ def into_store(stream: DataFrame, store: TableStore, handle: BatchHandler, outpu
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), store.publishing(batch_id) as draft:
-            # A stateful stream's session runs without adaptive execution, so the store's session takes over.
-            handle(stage(batch, read_with=store.spark), draft)
+            handle(batch, draft)
 
     checkpoint = f"{store.root}/checkpoint"
     if store.snapshot().batch_id >= 0 and not store.files.exists(checkpoint):
@@ -54,6 +53,14 @@ def into_store(stream: DataFrame, store: TableStore, handle: BatchHandler, outpu
     return StreamJob(writer.foreachBatch(apply), store)
 
 
+def settled(batch: DataFrame, draft: Draft) -> DataFrame:
+    """A batch computed once, to be read many times.
+
+    A stateful stream's own session runs without adaptive execution, so the store's session takes over.
+    """
+    return stage(batch, read_with=draft.base.store.spark)
+
+
 def touched_partitions(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that `rows` fall into. They are months, so the calendar bounds their number."""
     return [label for (label,) in rows.select(partition).distinct().collect()]

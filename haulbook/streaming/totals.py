@@ -14,7 +14,7 @@ from haulbook.functions.numbers import ratio
 from haulbook.reports.profit import receipt_totals
 from haulbook.schema import MONEY_TOTAL
 from haulbook.sources.store import Draft, TableStore
-from haulbook.streaming.sinks import StreamJob, into_store, upsert
+from haulbook.streaming.sinks import StreamJob, into_store, settled, upsert
 
 MONTHLY_EXPENSES = "monthly_expenses"
 FUEL_PRICE_WINDOWS = "fuel_price_windows"
@@ -28,7 +28,7 @@ def monthly_expenses(expenses: DataFrame, store: TableStore) -> StreamJob:
     )
 
     def write(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, MONTHLY_EXPENSES, changed, ["month", "category"], F.col("month"))
+        upsert(draft, MONTHLY_EXPENSES, settled(changed, draft), ["month", "category"], F.col("month"))
 
     store.declare({MONTHLY_EXPENSES: totals.schema})
     return into_store(totals, store, write, "update")
@@ -49,7 +49,8 @@ def fuel_price_windows(fuel_stops: DataFrame, store: TableStore, weeks: int = 4)
     prices = totals.withColumn("price_per_gallon", ratio("total_cost", "gallons"))
 
     def write(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, FUEL_PRICE_WINDOWS, changed, ["window_start", "location"], month_of("window_start"))
+        window = ["window_start", "location"]
+        upsert(draft, FUEL_PRICE_WINDOWS, settled(changed, draft), window, month_of("window_start"))
 
     store.declare({FUEL_PRICE_WINDOWS: prices.schema})
     return into_store(prices, store, write, "update")
@@ -59,12 +60,15 @@ def load_profit(loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, st
     """Keep the table `load_profit`: every one of the static `loads` with its costs so far and a loss flag."""
     month = month_of("load_date")
     if LOAD_PROFIT not in store.snapshot().tables:
-        without_receipts = loads.selectExpr("*", "0L AS fuel_rows", "0L AS expense_rows", "0 AS fuel_cost", "0 AS other_cost")
+        without_receipts = loads.selectExpr(
+            "*", "0L AS fuel_rows", "0L AS expense_rows", "0 AS fuel_cost", "0 AS other_cost"
+        )
         with store.publishing() as draft:
             draft.replace_partitions(LOAD_PROFIT, _profit_so_far(without_receipts), month)
 
     def write(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, LOAD_PROFIT, _profit_so_far(loads.join(changed, "load_id")), ["load_id"], month)
+        profits = _profit_so_far(loads.join(settled(changed, draft), "load_id"))
+        upsert(draft, LOAD_PROFIT, settled(profits, draft), ["load_id"], month)
 
     return into_store(receipt_totals(fuel_stops, expenses).drop("gallons"), store, write, "update")
 

@@ -32,7 +32,9 @@ def money(value) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 
 
-def load(load_id, revenue=1000, miles=100, on=DAY, pickup="Alder, AA", dropoff="Birch, BB", hook=False, wait=0, notes=None):
+def load(
+    load_id, revenue=1000, miles=100, on=DAY, pickup="Alder, AA", dropoff="Birch, BB", hook=False, wait=0, notes=None
+):
     return (load_id, day(on), pickup, dropoff, miles, money(revenue), hook, money(wait), notes)
 
 
@@ -44,7 +46,9 @@ def expense(expense_id, load_id, amount=10, category="Food", on=DAY, item="lunch
     return (expense_id, load_id, day(on), category, money(amount), item, notes)
 
 
-def load_row(row, on=DAY, dropoff="Birch, BB", miles="100", revenue="1000", hook="", wait="", pickup="Alder, AA", notes=""):
+def load_row(
+    row, on=DAY, dropoff="Birch, BB", miles="100", revenue="1000", hook="", wait="", pickup="Alder, AA", notes=""
+):
     return (row, on, pickup, dropoff, miles, revenue, hook, wait, notes)
 
 

@@ -14,16 +14,37 @@ PLACES = [
     *["birch, bb", "Birch, BB ", " Birch, BB", "Brch, BB", "Élan, EE", "Elan, EE", "🚚 Yard", "Ａlder", "Z", " "],
     *['Say "when"\r\n\\', None, None],
 ]
-TEXTS = [None, "", " ", "lunch", "Lunch ", "N/A", 'a "b", c\\', "two\nlines", "crlf\r\n\r\nend\r", "né 👍", "long " * 4000]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "lunch",
+    "Lunch ",
+    "N/A",
+    'a "b", c\\',
+    "two\nlines",
+    "crlf\r\n\r\nend\r",
+    "né 👍",
+    "long " * 4000,
+]
 CATEGORIES = ["Food", "Food", "food", "Food ", "Toll", "Maintenance", "Fine", "Péage", "a.b`c", "trip_label"]
 DAYS = [day("2024-12-27", later) for later in (0, 1, 2, 3, 5, 7, 8, 9, 40, 64, 90, 91, 92, 211, 280, 365)]
 
-DATE_CELLS = ["2025-02-30", "13/1/2025", "25-1-1", "2025-1", "2025-01-01T00:00", "2025-01-01\n", "0000-01-01", "２０２５-01-01"]
-NUMBER_CELLS = [
-    *["0", "-0.004", "0.0004", "0.0005", "0.5", "-1", "+7.", ".5", "1.85E2", "1e-3", " 12.345 ", "99.995", "999.9996"],
-    *["99999999.994", "99999999.995", "2147483647.4", "2147483647.5", "1e30", "007", "", None, " ", "$1,480.00", "=D7*2"],
-    *["NaN", "Infinity", "1_000", "1d", "0x10", "\t5", "5\n", "٣", "-", ".", "1e"],
+DATE_CELLS = [
+    "2025-02-30",
+    "13/1/2025",
+    "25-1-1",
+    "2025-1",
+    "2025-01-01T00:00",
+    "2025-01-01\n",
+    "0000-01-01",
+    "２０２５-01-01",
 ]
+NEAR_ZERO = ["0", "-0.004", "0.0004", "0.0005", "0.5", "-1"]
+NEAR_LIMITS = ["99.995", "999.9996", "99999999.994", "99999999.995", "2147483647.4", "2147483647.5", "1e30"]
+ODDLY_WRITTEN = ["+7.", ".5", "1.85E2", "1e-3", " 12.345 ", "007"]
+NO_NUMBERS = ["$1,480.00", "=D7*2", "NaN", "Infinity", "1_000", "1d", "0x10", "\t5", "5\n", "٣", "-", ".", "1e"]
+NUMBER_CELLS = [*NEAR_ZERO, *NEAR_LIMITS, *ODDLY_WRITTEN, *NO_NUMBERS, "", None, " "]
 FLAG_CELLS = ["TRUE", "FALSE", " y ", "N", "t", "0", "1", "Yes", "", None, "FALSE", "TRUE", "maybe", " ", "\ttrue"]
 
 
@@ -47,7 +68,12 @@ def _stored_tables(pick: random.Random) -> dict[str, list[tuple]]:
     ids = _ids(pick, 160)
     waits = [None, -1, 0, 1.99, 2, 4, 99.99]
     loads = [
-        load(load_id, *any_of([0, -50, 100, 100, 100.5, 2500], [1, 8, 200], DAYS, PLACES, PLACES, [True, False, None], waits, TEXTS))
+        load(
+            load_id,
+            *any_of(
+                [0, -50, 100, 100, 100.5, 2500], [1, 8, 200], DAYS, PLACES, PLACES, [True, False, None], waits, TEXTS
+            ),
+        )
         for load_id in ids
     ]
     owners = ids[:1] * 50 + ids[:100]
@@ -60,7 +86,11 @@ def _stored_tables(pick: random.Random) -> dict[str, list[tuple]]:
         for expense_id in _ids(pick, 300)
     ]
     return {
-        "loads": [*loads, load(5000, "99999999.99", 2**31 - 1, dropoff=""), load(5001, "99999999.99", dropoff=PLACES[-3])],
+        "loads": [
+            *loads,
+            load(5000, "99999999.99", 2**31 - 1, dropoff=""),
+            load(5001, "99999999.99", dropoff=PLACES[-3]),
+        ],
         "fuel_stops": fuel_stops + [(5000 + copy, *fuel_stops[copy % 7][1:]) for copy in range(20)],
         "expenses": expenses + [(5000 + copy, *expenses[copy % 7][1:]) for copy in range(20)],
     }
@@ -82,7 +112,16 @@ def _sheets(pick: random.Random, loads, fuel_stops, expenses) -> dict[str, list[
     def trip(load_id):
         on, place = trips[load_id]
         key = f"{on} to {place}"
-        slips = [key.upper(), f" {key}", key[:-1], f"{key}x", f"{day(on, pick.randint(-3, 3))} to {place}", place, "", None]
+        slips = [
+            key.upper(),
+            f" {key}",
+            key[:-1],
+            f"{key}x",
+            f"{day(on, pick.randint(-3, 3))} to {place}",
+            place,
+            "",
+            None,
+        ]
         return key if pick.random() < 0.7 else pick.choice(slips)
 
     cells = {
@@ -135,4 +174,4 @@ def _csv_text(pick: random.Random, header: list[str], rows: list[tuple]) -> str:
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerow([row[position] for position in order] + tail)
         records.append(text.getvalue().removesuffix("\r\n").rstrip(",") or ",")
-    return pick.choice(["", "﻿", "﻿\n"]) + ending.join(records) + pick.choice(["", ending])
+    return pick.choice(["", "\ufeff", "\ufeff\n"]) + ending.join(records) + pick.choice(["", ending])

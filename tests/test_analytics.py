@@ -12,10 +12,10 @@ from haulbook.analytics.notes import note_topics
 from haulbook.analytics.sketches import frequent_items
 from haulbook.quality.places import resolve_places, with_resolved_places
 from haulbook.quality.queries import location_name_resolution, receipt_audit_sample
+from haulbook.reports.duckdb_sql import FIGURES
 from tests import brute_force
 from tests.build import books, expense, frame, fuel, load
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from haulbook.reports.duckdb_sql import FIGURES
 
 WHOLE_LANES = "FROM loads WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL"
 
@@ -86,7 +86,9 @@ def test_audit_sample_takes_two_percent_of_each_category(spark, data_dir):
     expenses = sql_rows(data_dir, "SELECT expense_id, load_id, expense_date, category, amount FROM expenses")
     drawn = rows_of(receipt_audit_sample(spark, data_dir))
     assert len({row[:-1] for row in drawn} & set(expenses)) == len(drawn)
-    quotas = {(name, n / math.ceil(n / 50)): math.ceil(n / 50) for name, n in Counter(row[3] for row in expenses).items()}
+    quotas = {
+        (name, n / math.ceil(n / 50)): math.ceil(n / 50) for name, n in Counter(row[3] for row in expenses).items()
+    }
     assert Counter((row[3], row[5]) for row in drawn) == quotas
 
 
@@ -125,10 +127,12 @@ def test_topics_come_from_whole_notes_and_count_each_trip_once(spark):
         load(2, 50, wait=3, notes="x" * 20_000 + "\nheld at dock; ice on ramp, went slowly"),
         load(3, 9, wait=None, notes="ICE ON RAMP, went slowly / said once"),
         load(4, 5000),
+        load(5, 5000, wait=1),
     ]
     tables = books(spark, loads, [fuel(1, 4, notes="")], [expense(1, 3, notes="held at the dock!")])
-    columns = "topic", "mentions", "in_expenses", "trip_count", "loss_trips", "total_net_profit", "avg_wait_hours"
-    assert rows_of(note_topics(tables), *columns) == [
-        ("held at the dock", 4, 1, 3, 1, 149, 3.0),
-        ("ice on ramp, went slowly", 3, 0, 3, 1, 149, 3.0),
+    topics = note_topics(tables)
+    assert rows_of(topics, "topic", "mentions", "in_expenses", "trip_count", "loss_trips") == [
+        ("held at the dock", 4, 1, 3, 1),
+        ("ice on ramp, went slowly", 3, 0, 3, 1),
     ]
+    assert rows_of(topics, "median_net_profit", "profit_gap", "avg_wait_hours", "wait_gap") == [(50, -50, 3, 1)] * 2

@@ -26,16 +26,22 @@ def test_cells_equal_those_of_pythons_csv_reader(spark):
     exports = odd_tables()["tab_exports"] + [(99, "FUEL", 'a,b\n"' + 'x"",\n' * 20_000 + '",end')]
     expected = []
     for export_id, tab, content in set(exports):
-        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))
+        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
         for record_no, record in enumerate(records, start=1):
             cells = zip(header, record + [""] * len(header))
-            expected += [(export_id, tab, record_no, no, name, value or None) for no, (name, value) in enumerate(cells, 1)]
+            expected += [
+                (export_id, tab, record_no, no, name, value or None) for no, (name, value) in enumerate(cells, 1)
+            ]
     assert_same_rows(export_cells(frame(spark, "tab_exports", exports)), expected)
 
 
 def test_header_check(spark):
-    misspelt = (1, "FUEL", '﻿Notes,trip,Gallons ,x,x,Stop Date,Total Cost,Location\r\n\r\n"a\nb"\r\n,')
-    found = rows_of(check_export_headers(frame(spark, "tab_exports", [misspelt, misspelt, (2, "FUEL", FUEL_HEADER), (3, "TYRES", "")])))
+    misspelt = (1, "FUEL", '\ufeffNotes,trip,Gallons ,x,x,Stop Date,Total Cost,Location\r\n\r\n"a\nb"\r\n,')
+    found = rows_of(
+        check_export_headers(
+            frame(spark, "tab_exports", [misspelt, misspelt, (2, "FUEL", FUEL_HEADER), (3, "TYRES", "")])
+        )
+    )
     assert found == [
         (1, "FUEL", 2, 2, ["Trip", "Gallons"], ["trip", "Gallons ", "x", "x"], False),
         (2, "FUEL", 1, 0, [], [], True),
@@ -49,7 +55,7 @@ def test_a_file_reads_the_same_however_it_is_split(spark, tmp_path, configure, b
     notes = [*TEXTS[1:-1], 'line,"\n\n' * 60, "\n", '"'] * 3
     text = io.StringIO()
     csv.writer(text).writerows([f"trip {number}", "", "", "", "", note] for number, note in enumerate(notes, start=1))
-    folder = write_files(tmp_path / "with space", {"fuel.csv": "﻿" + FUEL_HEADER + text.getvalue()})
+    folder = write_files(tmp_path / "with space", {"fuel.csv": "\ufeff" + FUEL_HEADER + text.getvalue()})
     found = rows_of(read_csv_workbook(spark, folder).workbook.fuel_sheet, "record_no", "source_file", "trip", "notes")
     assert found == [(number, "fuel.csv", f"trip {number}", note) for number, note in enumerate(notes, start=1)]
 
@@ -68,7 +74,11 @@ def test_reload_reports_bad_files_and_rows_by_file_and_record(spark, tmp_path, s
     )
     warehouse = reload_from_csv(folder, store)
     where = "source_file", "record_no", "reason"
-    assert rows_of(warehouse.read("loads"), "load_id", "dropoff_location") == [(1, "First"), (2, "Second"), (3, "Third")]
+    assert rows_of(warehouse.read("loads"), "load_id", "dropoff_location") == [
+        (1, "First"),
+        (2, "Second"),
+        (3, "Third"),
+    ]
     assert rows_of(warehouse.read("fuel_stops"), "fuel_id", "load_id") == [(1, 3)]
     assert rows_of(warehouse.read("quarantine"), *where) == [("LOADS/week-10.csv", 2, "total_miles: unreadable")]
     assert rows_of(warehouse.read("skipped_receipts"), *where) == [("FUEL/all.csv", 2, "unknown_trip")]

@@ -37,7 +37,9 @@ def mean_error(rows):
 
 def test_costs_beat_the_median_cost(spark, data_dir):
     usual = f"(SELECT median(total_cost) FROM figures WHERE {EARLIER})::DOUBLE"
-    baseline = sql_rows(data_dir, f"WITH {FIGURES} SELECT load_id, total_cost, {usual} FROM figures WHERE NOT {EARLIER}")
+    baseline = sql_rows(
+        data_dir, f"WITH {FIGURES} SELECT load_id, total_cost, {usual} FROM figures WHERE NOT {EARLIER}"
+    )
     found = rows_of(queries.trip_cost_model(spark, data_dir))
     assert_same_rows([row[:2] for row in found], [row[:2] for row in baseline])
     assert mean_error(found) < 0.7 * mean_error(baseline)
@@ -72,7 +74,11 @@ def test_forecast_is_near_what_was_spent(spark, large_dir):
 
 
 def test_forecast_from_a_short_history_counts_silent_months(spark):
-    rows = [expense(1, 1, 90, on="2025-07-04"), expense(2, 1, 5, on="2025-10-04"), expense(3, 1, 5, "New", "2025-10-04")]
+    rows = [
+        expense(1, 1, 90, on="2025-07-04"),
+        expense(2, 1, 5, on="2025-10-04"),
+        expense(3, 1, 5, "New", "2025-10-04"),
+    ]
     found = spend_forecast(frame(spark, "expenses", rows), day("2025-10-01"), months=2)
     assert rows_of(found) == [("Food", "2025-10", 5, 30.0), ("Food", "2025-11", 0, 30.0)]
 
@@ -103,7 +109,9 @@ def test_planted_fuel_anomalies_are_found_and_little_else(spark, medium_dir):
         (450, 270, 70, None),
     ]
     loads = frame(spark, "loads", [load(-number, miles=row[0]) for number, row in enumerate(planted, start=1)])
-    stops = frame(spark, "fuel_stops", [fuel(-number, -number, *row[1:3]) for number, row in enumerate(planted, start=1)])
+    stops = frame(
+        spark, "fuel_stops", [fuel(-number, -number, *row[1:3]) for number, row in enumerate(planted, start=1)]
+    )
     scored = fuel_anomaly_scores(stored.loads.union(loads), stored.fuel_stops.union(stops))
     reasons = dict(rows_of(scored, "fuel_id", "reason"))
     assert [reasons[-number] for number in range(1, 6)] == [row[3] for row in planted]

@@ -44,7 +44,9 @@ def test_numbering_ignores_gaps_signs_and_partitioning(spark):
     assert rows_of(numbered, "number", "position") == list(enumerate(sorted(positions), start=2**40 + 1))
 
     by_side = number_rows(rows, "position", "number", by=["side"]).where("side")
-    assert rows_of(by_side, "number", "position") == list(enumerate(sorted(p for p in positions if p % 3 == 0), start=1))
+    assert rows_of(by_side, "number", "position") == list(
+        enumerate(sorted(p for p in positions if p % 3 == 0), start=1)
+    )
 
 
 def test_ranking_across_partitions(spark, configure):
@@ -52,7 +54,9 @@ def test_ranking_across_partitions(spark, configure):
     rows = [(min(number % 7, 2), number) for number in range(500)]
     ranked = rank_rows(frame(spark, "score int, number int", rows), [F.desc("score"), "number"], "place", "total")
     in_order = sorted(rows, key=lambda row: (-row[0], row[1]))
-    assert rows_of(ranked, "place", "total", "score", "number") == [(n, 500, *row) for n, row in enumerate(in_order, start=1)]
+    assert rows_of(ranked, "place", "total", "score", "number") == [
+        (n, 500, *row) for n, row in enumerate(in_order, start=1)
+    ]
 
 
 @pytest.mark.parametrize("buckets, window", [(1024, 100_000), (4, 3)])
@@ -104,7 +108,9 @@ def test_shortest_paths_with_cycles_ties_and_long_detours(spark):
     lengths = {(pick.randrange(30), pick.randrange(30)): pick.randint(1, 4) for _ in range(90)}
     lengths |= {(node, node + 1): 1 for node in range(100, 112)} | {(0, 100): 1, (0, 112): 14, (0, 105): 6, (999, 0): 1}
     edges = [(*ends, length) for ends, length in lengths.items()]
-    found = graphs.shortest_paths(frame(spark, "source int, target int, length int", edges), frame(spark, "node int", [(0,)]))
+    found = graphs.shortest_paths(
+        frame(spark, "source int, target int, length int", edges), frame(spark, "node int", [(0,)])
+    )
     assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(edges, 0).items()])
 
 

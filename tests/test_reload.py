@@ -14,7 +14,12 @@ from tests.compare import rows_of
 
 @pytest.fixture
 def warehouse(spark, store):
-    stored = books(spark, [load(7), load(2**40), load(9, dropoff="Old, OO")], [fuel(3, 2**40)], [expense(4, 2**40), expense(5, 2**40)])
+    stored = books(
+        spark,
+        [load(7), load(2**40), load(9, dropoff="Old, OO")],
+        [fuel(3, 2**40)],
+        [expense(4, 2**40), expense(5, 2**40)],
+    )
     import_tables(store, **stored._asdict())
     return store
 
@@ -30,7 +35,13 @@ def fail(*_):
 def test_reload_numbers_links_and_sets_aside(spark, warehouse):
     sheets = workbook(
         spark,
-        [load_row(9, "3/10/2025"), load_row(2), load_row(5, miles="0", revenue="$5"), (6, *[""] * 8), load_row(7, dropoff="")],
+        [
+            load_row(9, "3/10/2025"),
+            load_row(2),
+            load_row(5, miles="0", revenue="$5"),
+            (6, *[""] * 8),
+            load_row(7, dropoff=""),
+        ],
         [fuel_row(2, trip=TRIP.lower()), fuel_row(3), fuel_row(4, trip="")],
         [expense_row(8), expense_row(3, amount="-1"), expense_row(4)],
     )
@@ -106,7 +117,9 @@ def test_upsert_keeps_history_survives_a_stop_and_repeats_without_effect(spark,
 
 def test_append_counts_alike_receipts_and_never_doubles_one(spark, warehouse, monkeypatch):
     alike = [expense_row(row, notes=f"row {row}") for row in (2, 2**20, 2**50)]
-    sheet = frame(spark, "expense_sheet", [*alike, expense_row(3, item=""), expense_row(4, trip="?"), expense_row(5, on="")])
+    sheet = frame(
+        spark, "expense_sheet", [*alike, expense_row(3, item=""), expense_row(4, trip="?"), expense_row(5, on="")]
+    )
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(FileSystem, "create_text", fail)
         incremental.append_receipts(sheet, EXPENSES, warehouse)
@@ -147,7 +160,9 @@ def test_suggestions_prefer_fewer_edits_then_nearer_days_then_later_rows(spark):
 
 
 def test_key_violations(spark):
-    tables = books(spark, [load(1), load(1), load(2)], [fuel(1, 1), fuel(2, 9), fuel(2, 9)], [expense(1, 2), expense(2, 9)])
+    tables = books(
+        spark, [load(1), load(1), load(2)], [fuel(1, 1), fuel(2, 9), fuel(2, 9)], [expense(1, 2), expense(2, 9)]
+    )
     assert rows_of(key_violations(tables)) == [
         ("expenses", "unknown_load", 9, 1),
         ("fuel_stops", "duplicate_id", 2, 2),

@@ -19,8 +19,12 @@ def test_modes_agree_unless_a_load_has_both_kinds_of_receipt(spark, mode):
 
 
 def test_lane_means_weigh_trips_alike_and_skip_those_without_fuel(spark):
-    tables = books(spark, [load(1, 100, 10), load(2, 1000, 1000), load(3, 100, 100)], [fuel(1, 1, 10, 5), fuel(2, 2, 500, 100)])
-    assert rows_of(standard.route_performance(load_figures(tables))) == [("Alder, AA", "Birch, BB", 3, 3.5, 4.0, 0.5, 6.0)]
+    tables = books(
+        spark, [load(1, 100, 10), load(2, 1000, 1000), load(3, 100, 100)], [fuel(1, 1, 10, 5), fuel(2, 2, 500, 100)]
+    )
+    assert rows_of(standard.route_performance(load_figures(tables))) == [
+        ("Alder, AA", "Birch, BB", 3, 3.5, 4.0, 0.5, 6.0)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -36,14 +40,17 @@ def test_lane_means_weigh_trips_alike_and_skip_those_without_fuel(spark):
 )
 def test_key_trips_of_few_and_tied_loads(spark, revenues, roles, labels):
     loads = [load(load_id, revenue, dropoff=None) for load_id, revenue in enumerate(revenues, start=1)]
-    trips = comparison.key_trips(figures_of(spark, *loads))
-    assert dict(rows_of(trips, "role", "load_id")) == roles
-    assert rows_of(comparison.compared_trips(trips), "trip_label") == [(label,) for label in labels]
+    trips = comparison.TripComparison(figures_of(spark, *loads), books(spark).expenses)
+    assert dict(rows_of(trips.key_trips(), "role", "load_id")) == roles
+    assert rows_of(trips.coverage(), "trip_label") == [(label,) for label in labels]
 
 
 def test_both_extremes_prefer_the_newest_load(spark):
     figures = figures_of(spark, load(1), load(3, on=day(DAY, 1)), load(2, on=day(DAY, 1)))
-    assert rows_of(insights.profit_extremes(figures), "kind", "load_id") == [("least_profitable", 2), ("most_profitable", 2)]
+    assert rows_of(insights.profit_extremes(figures), "kind", "load_id") == [
+        ("least_profitable", 2),
+        ("most_profitable", 2),
+    ]
 
 
 def test_food_is_always_reported_but_not_free_maintenance(spark):
@@ -54,7 +61,9 @@ def test_food_is_always_reported_but_not_free_maintenance(spark):
 
 def test_drilldown_joins_when_too_many_loads_share_the_trip(spark, monkeypatch):
     monkeypatch.setattr(charts, "MAX_IDS_IN_FILTER", 2)
-    tables = books(spark, [*map(load, range(5)), load(5, dropoff="birch, bb")], expenses=[expense(n, n) for n in range(6)])
+    tables = books(
+        spark, [*map(load, range(5)), load(5, dropoff="birch, bb")], expenses=[expense(n, n) for n in range(6)]
+    )
     assert rows_of(charts.trip_drilldown(tables.loads, tables.expenses, "Birch, BB", day(DAY))) == [("Food", 50)]
 
 
@@ -62,8 +71,7 @@ def test_wide_matrix_continues_on_further_pages_with_distinct_names(spark, monke
     monkeypatch.setattr(comparison, "MAX_MATRIX_COLUMNS", 2)
     receipts = [expense(n, 1, 50 - n, name) for n, name in enumerate(["Food", "food", "a.`b", "trip_label", "Toll"])]
     tables = books(spark, [load(1)], expenses=receipts)
-    compared = comparison.compared_trips(comparison.key_trips(load_figures(tables)))
-    cells = comparison.expense_matrix(comparison.trip_expenses(compared, tables.expenses))
+    cells = comparison.TripComparison(load_figures(tables), tables.expenses).matrix()
     pages = list(comparison.wide_matrix_pages(spark.createDataFrame(cells.toArrow())))
     assert [page.columns[1:] for page in pages] == [["Food", "food #2"], ["a.`b", "trip_label #4"], ["Toll"]]
     assert [rows_of(page)[0][1:] for page in pages] == [(50, 49), (48, 47), (46,)]
@@ -71,7 +79,9 @@ def test_wide_matrix_continues_on_further_pages_with_distinct_names(spark, monke
 
 def test_sql_parameters_are_values(spark, tmp_path):
     report = tmp_path / "spend.sql"
-    report.write_text("-- Spend on a category; any text\nSELECT sum(amount) FROM expenses WHERE category = :category;\n")
+    report.write_text(
+        "-- Spend on a category; any text\nSELECT sum(amount) FROM expenses WHERE category = :category;\n"
+    )
     # A made-up category that would change the statement if it were pasted in.
     hostile = "x' OR '1' = '1"
     tables = books(spark, [load(1)], expenses=[expense(1, 1, 7), expense(2, 1, 3, hostile)])

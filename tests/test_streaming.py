@@ -72,7 +72,12 @@ def test_each_receipt_is_passed_on_once_under_one_of_its_ids(tmp_path, store, mo
 
 def test_a_receipt_waits_for_its_load_and_moves_to_a_later_one(tmp_path, store):
     deliver(tmp_path, fuel_sheet=[fuel_row(2)])
-    for arriving, owner in [([], None), ([load_row(5)], 5), ([load_row(9)], 9), ([load_row(7), load_row(11, miles="")], 9)]:
+    for arriving, owner in [
+        ([], None),
+        ([load_row(5)], 5),
+        ([load_row(9)], 9),
+        ([load_row(7), load_row(11, miles="")], 9),
+    ]:
         deliver(tmp_path, load_sheet=arriving)
         assert rows_of(catch_up("trip_linking", tmp_path, store).read(intake.FUEL_LINKS)) == [(2, TRIP, 100, owner)]
 

@@ -14,8 +14,24 @@ JULY = [
     (14, "Chicago, IL", "Columbus, OH", 360, 1100, [(255.45, 65.5)], [(12.50, "Food")]),
     (16, "Columbus, OH", "New York, NY", 540, 2300, [(418.88, 95.2)], [(85.50, "Toll"), (45.20, "Food")]),
     (19, "Kearny, NJ", "Charlotte, NC", 635, 2150, [(418.00, 110.0)], [(15.75, "Food")]),
-    (22, "Charlotte, NC", "Laredo, TX", 1250, 3500, [(555.00, 150.0), (432.75, 115.8)], [(22.50, "Food"), (9.80, "Food")]),
-    (26, "Laredo, TX", "Chicago, IL", 1180, 2800, [(513.00, 135.0), (351.00, 90.0)], [(450.00, "Maintenance"), (38.75, "Food"), (18.45, "Food")]),
+    (
+        22,
+        "Charlotte, NC",
+        "Laredo, TX",
+        1250,
+        3500,
+        [(555.00, 150.0), (432.75, 115.8)],
+        [(22.50, "Food"), (9.80, "Food")],
+    ),
+    (
+        26,
+        "Laredo, TX",
+        "Chicago, IL",
+        1180,
+        2800,
+        [(513.00, 135.0), (351.00, 90.0)],
+        [(450.00, "Maintenance"), (38.75, "Food"), (18.45, "Food")],
+    ),
     (29, "Chicago, IL", "New York, NY", 790, 2950, [(623.45, 140.1)], [(95.00, "Toll"), (250.00, "Fine")]),
 ]
 
@@ -34,8 +50,16 @@ def july(spark):
 @pytest.mark.parametrize(
     "mode, profits, mpg",
     [
-        (CostMode.EXACT, [832.05, 1750.42, 1716.25, 2479.95, 1428.80, 1981.55], [5.4962, 5.6723, 5.7727, 4.7028, 5.2444, 5.6388]),
-        (CostMode.FANOUT, [832.05, 1331.54, 1716.25, 1459.90, -806.40, 1358.10], [5.4962, 2.8361, 5.7727, 2.3514, 1.7481, 2.8194]),
+        (
+            CostMode.EXACT,
+            [832.05, 1750.42, 1716.25, 2479.95, 1428.80, 1981.55],
+            [5.4962, 5.6723, 5.7727, 4.7028, 5.2444, 5.6388],
+        ),
+        (
+            CostMode.FANOUT,
+            [832.05, 1331.54, 1716.25, 1459.90, -806.40, 1358.10],
+            [5.4962, 2.8361, 5.7727, 2.3514, 1.7481, 2.8194],
+        ),
     ],
 )
 def test_profit_per_load(july, mode, profits, mpg):
@@ -48,15 +72,20 @@ def test_profit_per_load(july, mode, profits, mpg):
     "mode, summary, expense_rows, columns",
     [
         (CostMode.EXACT, [(1, 2.31, 0.74), (3, 2.70, 0.68), (4, 1.98, 0.82)], {1: 1, 3: 1, 4: 2}, ["Food"]),
-        (CostMode.FANOUT, [(5, -0.68, 3.06), (2, 2.47, 1.79), (3, 2.70, 0.68)], {5: 3, 2: 2, 3: 1}, ["Maintenance", "Food", "Toll"]),
+        (
+            CostMode.FANOUT,
+            [(5, -0.68, 3.06), (2, 2.47, 1.79), (3, 2.70, 0.68)],
+            {5: 3, 2: 2, 3: 1},
+            ["Maintenance", "Food", "Toll"],
+        ),
     ],
 )
 def test_trip_comparison(july, mode, summary, expense_rows, columns):
-    compared = comparison.compared_trips(comparison.key_trips(load_figures(july, mode)))
-    found = comparison.trip_summary(compared).select("load_id", "profit_per_mile", "expenses_per_mile").collect()
+    trips = comparison.TripComparison(load_figures(july, mode), july.expenses)
+    found = trips.summary().select("load_id", "profit_per_mile", "expenses_per_mile").collect()
     assert [tuple(row) for row in found] == [tuple(map(money, row)) for row in summary]
-    assert dict(rows_of(comparison.expense_coverage(compared, july.expenses), "load_id", "expense_rows")) == expense_rows
-    (matrix,) = comparison.wide_matrix_pages(comparison.expense_matrix(comparison.trip_expenses(compared, july.expenses)))
+    assert dict(rows_of(trips.coverage(), "load_id", "expense_rows")) == expense_rows
+    (matrix,) = comparison.wide_matrix_pages(trips.matrix())
     assert matrix.columns == ["trip_label", *columns]
 
 
@@ -68,7 +97,9 @@ def test_destination_is_the_mean_of_its_lanes(july, mode, per_mile):
 
 def test_only_the_legacy_costs_show_a_loss(july):
     assert rows_of(insights.loss_diagnosis(load_figures(july))) == []
-    findings = dict(rows_of(insights.insight_lines(load_figures(july, CostMode.FANOUT), july.expenses), "topic", "message"))
+    findings = dict(
+        rows_of(insights.insight_lines(load_figures(july, CostMode.FANOUT), july.expenses), "topic", "message")
+    )
     assert findings["best_trip"] == "The best trip went to Charlotte, NC on 2025-07-19; its net profit was $1716.25."
     assert "Chicago, IL on 2025-07-26" in findings["worst_trip"] and "-806.40" in findings["worst_trip"]
     assert all(amount in findings["loss"] for amount in ("2800.00", "3606.40", "2592.00", "1014.40"))
@@ -77,8 +108,12 @@ def test_only_the_legacy_costs_show_a_loss(july):
 
 def test_expense_reports(july):
     shares = [("Fine", 250, 24.0), ("Food", 162.95, 15.6), ("Maintenance", 450, 43.1), ("Toll", 180.50, 17.3)]
-    assert rows_of(charts.expense_share(july.expenses)) == [(name, money(total), money(pct)) for name, total, pct in shares]
-    assert rows_of(standard.monthly_expenses(july.expenses)) == [("2025-07", name, money(total)) for name, total, _ in shares]
+    assert rows_of(charts.expense_share(july.expenses)) == [
+        (name, money(total), money(pct)) for name, total, pct in shares
+    ]
+    assert rows_of(standard.monthly_expenses(july.expenses)) == [
+        ("2025-07", name, money(total)) for name, total, _ in shares
+    ]
     assert standard.expense_details(july.loads, july.expenses).count() == 11
     drilldown = charts.trip_drilldown(july.loads, july.expenses, "Chicago, IL", day("2025-07-26"))
     assert rows_of(drilldown) == [("Food", money(57.20)), ("Maintenance", money(450))]
