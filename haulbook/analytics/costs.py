@@ -1,4 +1,4 @@
-"""What eats the profit: the mix of expenses, breakdowns and fines, waiting, and dear fuel."""
+"""What eats the profit: the mix of expenses, breakdowns and fines, overhead, waiting, and dear fuel."""
 
 from __future__ import annotations
 
@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import month_of
-from haulbook.functions.numbers import money_sum, ratio
-from haulbook.operators.joins import lookup_join
+from haulbook.functions.numbers import money_sum, ratio, rounded_quotient
+from haulbook.operators.joins import lookup_join, union_all
 from haulbook.operators.medians import exact_medians
 from haulbook.operators.numbering import rank_rows
-from haulbook.reports.profit import PROFIT_ORDER
-from haulbook.schema import MONEY_TOTAL
+from haulbook.reports.profit import PROFIT_ORDER, load_figures
+from haulbook.schema import MONEY_TOTAL, RECEIPT_TABLES, Books
 from haulbook.session import run_together
 from haulbook.sources.scratch import checkpoint, stage
 
 UNPLANNED_CATEGORIES = ("Maintenance", "Fine")
+# Costs that belong to no trip are booked on a stand-in load of one mile without pay.
+IS_OVERHEAD_LOAD = "revenue = 0 AND total_miles = 1"
 WAIT_BAND = "CASE WHEN wait < 2 THEN 'under_2h' WHEN wait < 4 THEN '2h_to_4h' ELSE '4h_plus' END"
 
 
@@ -66,6 +68,33 @@ def unplanned_cost_losses(
     )
 
 
+def profit_after_overhead(books: Books) -> DataFrame:
+    """Each real load's profit after its share of the overhead, which the profit report leaves on a stand-in load.
+
+    Overhead counts in the month of its receipt, and is shared by that month's loads in proportion to
+    their miles, in whole cents. That of a month without loads is borne by none.
+    """
+    receipts = union_all(
+        books.table(spec).select("load_id", month_of(spec.date_column), spec.money_column).toDF(
+            "load_id", "month", "paid"
+        )
+        for spec in RECEIPT_TABLES
+    )
+    overhead = lookup_join(receipts, stage(books.loads.where(IS_OVERHEAD_LOAD).select("load_id")), ["load_id"])
+    hauls = load_figures(books).where(f"NOT ({IS_OVERHEAD_LOAD})").withColumn("month", month_of("load_date"))
+    months = (
+        union_all([overhead, hauls.select("month", "total_miles")])
+        .groupBy("month")
+        .agg(money_sum("paid").alias("overhead"), F.sum("total_miles").alias("month_miles"))
+    )
+    share = rounded_quotient("overhead * total_miles", "month_miles", places=2).cast(MONEY_TOTAL)
+    return (
+        lookup_join(hauls.select("load_id", "month", "total_miles", "net_profit"), stage(months), ["month"])
+        .select("load_id", "month", "net_profit", share.alias("overhead_share"))
+        .withColumn("profit_after_overhead", F.expr(f"cast(net_profit - overhead_share AS {MONEY_TOTAL})"))
+    )
+
+
 def wait_time_profit(figures: DataFrame) -> DataFrame:
     """Expenses and profit by hours at the dock, for drop-and-hook and for live loads. Nulls count as the defaults."""
     groups = ["is_drop_and_hook", "wait_band"]

@@ -102,6 +102,21 @@ FROM figures LEFT JOIN expenses USING (load_id) WHERE net_profit < 0
 QUALIFY row_number() OVER (PARTITION BY load_id ORDER BY amount DESC, expense_id) = 1
 """
 
+PROFIT_AFTER_OVERHEAD = f"""WITH {FIGURES}, overhead AS (
+    SELECT strftime(day, '%Y-%m') AS month, sum(paid) AS paid FROM (
+        SELECT load_id, stop_date AS day, total_cost AS paid FROM fuel_stops
+        UNION ALL SELECT load_id, expense_date, amount FROM expenses
+    ) JOIN loads USING (load_id) WHERE revenue = 0 AND total_miles = 1 GROUP BY 1
+), hauls AS (
+    SELECT *, strftime(load_date, '%Y-%m') AS month, sum(total_miles) OVER (PARTITION BY month) AS month_miles
+    FROM figures WHERE revenue != 0 OR total_miles != 1
+)
+SELECT load_id, month, net_profit,
+    {half_even("coalesce(paid, 0) * total_miles", "month_miles", 2)}::DECIMAL(20,2) AS overhead_share,
+    (net_profit - overhead_share)::DECIMAL(20,2) AS profit_after_overhead
+FROM hauls LEFT JOIN overhead USING (month)
+"""
+
 WAIT_TIME_PROFIT = f"""WITH {FIGURES}
 SELECT coalesce(is_drop_and_hook, false) AS is_drop_and_hook,
     CASE WHEN wait_time_hours >= 4 THEN '4h_plus' WHEN wait_time_hours >= 2 THEN '2h_to_4h' ELSE 'under_2h' END

@@ -44,7 +44,7 @@ def shortest_haul_miles(loads: DataFrame) -> DataFrame:
     paths = shortest_paths(lanes.where(BOTH_ENDS).drop("loads"), origin)
     origin_name = paths.where("hops = 0").select("node").scalar()
     return paths.select(
-        F.expr("node AS place"), origin_name.alias("origin"), F.expr("length AS miles"), F.expr("hops AS legs")
+        F.expr("node AS place"), origin_name.alias("origin"), F.expr("length AS miles"), F.expr("int(hops) AS legs")
     )
 
 

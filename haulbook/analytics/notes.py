@@ -28,10 +28,12 @@ def note_topics(books: Books, min_trips: int = 3, min_share: float = 0.001) -> D
     The two gaps are the distance from all loads. Profit is an approximate median, as a mean would be
     swamped by a catch-all load, which every remark on a receipt touches.
     """
-    mentions, measured = stage_measuring(_mentions(books), clauses=F.expr("coalesce(sum(mentions), 0)"))
-    topics = stage(_topics(mentions, min_mentions=max(min_trips, min_share * measured["clauses"])))
+    mentions, measured = stage_measuring(_mentions(books), clauses=F.count("*"))
+    wordings = stage(_wordings(mentions))
+    topics = stage(_topics(wordings, min_mentions=max(min_trips, min_share * measured["clauses"])))
 
-    touched = lookup_join(mentions.select("words", "load_id"), topics.select("words"), ["words"]).distinct()
+    clause_topics = lookup_join(wordings.select("clause", "words").distinct(), topics, ["words"], "left_semi")
+    touched = lookup_join(mentions.select("clause", "load_id"), clause_topics, ["clause"]).drop("clause").distinct()
     outcomes = checkpoint(
         union_all([touched, books.loads.select("load_id")])
         .join(load_figures(books), "load_id")
@@ -53,44 +55,55 @@ def note_topics(books: Books, min_trips: int = 3, min_share: float = 0.001) -> D
 
 
 def _mentions(books: Books) -> DataFrame:
-    """How often each load's notes hold each `clause`, with its `words` and the `previous` clause."""
-    notes = union_all(
-        books.table(spec).where("notes != ''").selectExpr(f"'{spec.name}' AS source", "load_id", "notes")
-        for spec in TABLES
-    )
-    clauses = notes.selectExpr("source", "load_id", f"split(lower(notes), r'{CLAUSE_BREAK}') AS clauses").selectExpr(
-        "source", "load_id", "inline(arrays_zip(clauses, array_prepend(clauses, ''))) AS (clause, previous)"
-    )
-    counted = clauses.where("trim(clause) != ''").groupBy(clauses.columns).agg(F.count("*").alias("mentions"))
-    return counted.selectExpr(
-        "source", "load_id", "mentions", "trim(clause) AS clause", f"{_words('clause')} AS words", "previous"
+    """One row per `clause` of a note, with the `previous` clause, the note's `source` table and its load."""
+    notes = union_all(books.table(spec).selectExpr(f"'{spec.name}' AS source", "load_id", "notes") for spec in TABLES)
+    with_previous = "inline(arrays_zip(clauses, array_prepend(clauses, ''))) AS (clause, previous)"
+    return (
+        notes.where("notes != ''")
+        .selectExpr("source", "load_id", f"split(lower(notes), r'{CLAUSE_BREAK}') AS clauses")
+        .selectExpr("source", "load_id", with_previous)
+        .where("trim(clause) != ''")
     )
 
 
-def _words(clause: str) -> str:
-    words = rf"regexp_extract_all(regexp_replace({clause}, r'\d+', '0'), r'{WORD}', 0)"
-    return f"array_join(sort_array(array_except({words}, array{FILLER_WORDS})), ' ')"
+def _wordings(mentions: DataFrame) -> DataFrame:
+    """The mentions counted by wording. Remarks repeat, so each is only taken apart into `words` after this."""
+
+    def words(clause: str) -> str:
+        found = rf"regexp_extract_all(regexp_replace({clause}, r'\d+', '0'), r'{WORD}', 0)"
+        return f"array_join(sort_array(array_except({found}, array{FILLER_WORDS})), ' ')"
 
+    counted = mentions.groupBy("source", "clause", "previous").agg(F.count("*").alias("uses"))
+    return counted.selectExpr("source", "clause", "uses", f"{words('clause')} AS words", f"{words('previous')} AS head")
 
-def _topics(mentions: DataFrame, min_mentions: float) -> DataFrame:
+
+def _topics(wordings: DataFrame, min_mentions: float) -> DataFrame:
     """The frequent clauses under their commonest wording, with continuations joined to the clause they follow."""
-    counts = {f"in_{spec.name}": f"sum(if(source = '{spec.name}', mentions, 0))" for spec in TABLES}
-    wordings = mentions.where("words != ''").groupBy("words", "clause")
-    wordings = wordings.agg(
-        F.expr("sum(mentions) AS uses"), *(F.expr(f"{sql} AS {name}") for name, sql in counts.items())
+    by_source = {f"in_{spec.name}": f"sum(if(source = '{spec.name}', uses, 0))" for spec in TABLES}
+    clauses = (
+        wordings.where("words != ''")
+        .groupBy("words", "clause")
+        .agg(F.expr("sum(uses) AS uses"), *(F.expr(f"{total} AS {name}") for name, total in by_source.items()))
+        .groupBy("words")
+        .agg(
+            F.expr("trim(min_by(clause, struct(-uses, clause))) AS wording"),
+            F.expr("sum(uses) AS mentions"),
+            *(F.sum(name).alias(name) for name in by_source),
+        )
+        .where(F.col("mentions") >= min_mentions)
     )
-    clauses = wordings.groupBy("words").agg(
-        F.expr("min_by(clause, struct(-uses, clause)) AS wording"),
-        F.expr("sum(uses) AS mentions"),
-        *(F.sum(name).alias(name) for name in counts),
+    continuations = (
+        wordings.where("head NOT IN ('', words)")
+        .groupBy("words", "head")
+        .agg(F.sum("uses").alias("together"))
+        .where(F.col("together") >= min_mentions)
+        .join(clauses, "words")
+        .where(F.col("together") >= CONTINUATION_SHARE * F.col("mentions"))
+    )
+    endings = continuations.groupBy(F.col("head").alias("words")).agg(
+        F.expr("max(struct(together, wording)) AS ending")
     )
-    clauses = clauses.where(F.col("mentions") >= min_mentions)
-
-    pairs = mentions.where("previous != ''").groupBy("words", F.expr(f"{_words('previous')} AS head"))
-    pairs = pairs.agg(F.sum("mentions").alias("together")).where("head != words")
-    tails = pairs.join(clauses, "words").where(f"together >= greatest({CONTINUATION_SHARE} * mentions, {min_mentions})")
-    endings = tails.groupBy(F.col("head").alias("words")).agg(F.expr("max(struct(together, wording)) AS ending"))
 
-    heads = clauses.join(tails.select("words"), "words", "left_anti").join(endings, "words", "left")
+    heads = clauses.join(continuations.select("words"), "words", "left_anti").join(endings, "words", "left")
     topic = "concat_ws(', ', wording, if(2 * ending.together > mentions, ending.wording, NULL)) AS topic"
-    return heads.selectExpr("words", topic, "mentions", *counts)
+    return heads.selectExpr("words", topic, "mentions", *by_source)

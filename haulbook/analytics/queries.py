@@ -52,6 +52,11 @@ def unplanned_cost_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.unplanned_cost_losses(load_figures(books), books.expenses)
 
 
+def profit_after_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's profit after its share, by miles, of that month's overhead."""
+    return costs.profit_after_overhead(read_books(spark, data_dir))
+
+
 def wait_time_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What waiting at docks costs."""
     return costs.wait_time_profit(load_figures(read_books(spark, data_dir)))

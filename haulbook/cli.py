@@ -13,6 +13,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans import incremental, reload, reporting
+from haulbook.quality.keys import key_violations
 from haulbook.reports.profit import CostMode
 from haulbook.reports.sql_files import ReportFileError, naming_file, run_sql_file
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, RECEIPT_TABLES
@@ -128,6 +129,11 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_folders(reporting.write_dashboard(read_books(spark, options.warehouse), TableStore(spark, options.output)))
 
 
+def _check_keys(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the doubled ids and unknown loads in the warehouse, as after an import or a restore."""
+    _deliver(key_violations(read_books(spark, options.warehouse)), "key_violations", options)
+
+
 def _to_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the configured database's rows with the warehouse's."""
     _database(spark).write(read_books(spark, options.warehouse))
@@ -190,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     job("merge", _merge, "--input", "--warehouse")
     job("refresh-months", _refresh_months, "--input", "--warehouse", "--output")
     job("dashboard", _dashboard, "--warehouse", "--output")
+    job("check-keys", _check_keys, "--warehouse", "--save-to")
     job("to-database", _to_database, "--warehouse")
     job("from-database", _from_database, "--warehouse")
     job("sql", _sql, "--warehouse", "--param", "--save-to").add_argument("file")

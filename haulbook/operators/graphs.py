@@ -1,4 +1,4 @@
-"""Connected components, shortest paths and best walks over a table of edges (`source`, `target`).
+"""Connected components, shortest paths and best walks over edges, one per `source` and `target`.
 
 Every pass is joins and aggregations, and is written to the shared scratch folder, so a lost executor
 costs at most one pass and plans don't grow. The loops run until they are done, however long the paths.
@@ -6,7 +6,8 @@ costs at most one pass and plans don't grow. The loops run until they are done,
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import chain, count, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import lookup_join, union_all
 from haulbook.sources.scratch import stage, stage_measuring
 
+PASSES_BEFORE_SHORTCUTS = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an edge with its `component`, named after an arbitrary member. Direction is ignored.
@@ -41,19 +44,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each `node` within reach of `origins`, the least summed `length` (> 0) and then the fewest `hops`.
 
-    Each pass follows the edges out of those nodes only that the previous pass brought nearer.
+    Each pass follows the edges out of those nodes only that the previous pass brought nearer. If the
+    search goes deep, shortcuts along corridors are added, so a chain of n nodes takes about log2(n) passes.
     """
-    best = stage(origins.selectExpr("node", "0L AS length", "0 AS hops", "true AS is_new"))
+    edges = steps = edges.selectExpr("source", "target", "bigint(length) AS length", "1L AS hops")
+    shortcuts = chain(repeat(None, PASSES_BEFORE_SHORTCUTS), _corridor_shortcuts(edges))
+    best = stage(origins.selectExpr("node", "0L AS length", "0L AS hops", "true AS is_new"))
     while True:
-        frontier = best.where("is_new").selectExpr("node AS source", "length AS so_far", "hops")
-        offers = lookup_join(edges, frontier, ["source"]).selectExpr(
-            "target AS node", "so_far + length AS length", "hops + 1 AS hops", "true AS is_new"
+        frontier = best.where("is_new").selectExpr("node AS source", "length AS length_so_far", "hops AS hops_so_far")
+        offers = lookup_join(steps, frontier, ["source"]).selectExpr(
+            "target AS node", "length_so_far + length AS length", "hops_so_far + hops AS hops", "true AS is_new"
         )
         paths = best.withColumn("is_new", F.lit(False)).unionByName(offers)
         nearest = paths.groupBy("node").agg(F.expr("min(struct(length, hops, is_new)) AS path"))
         best, measured = stage_measuring(nearest.select("node", "path.*"), improved=F.count_if("is_new"))
         if not measured["improved"]:
             return best.drop("is_new")
+        if (longer := next(shortcuts, None)) is not None:
+            steps = steps.unionByName(longer)
 
 
 def best_walks(edges: DataFrame, max_hops: int) -> DataFrame:
@@ -74,6 +82,31 @@ def best_walks(edges: DataFrame, max_hops: int) -> DataFrame:
     return union_all(walks)
 
 
+def _corridor_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges that stand for 2, then 4, then 8 hops through nodes whose only other way out is back.
+
+    An edge has at most one such continuation, so each doubling yields at most one row per edge.
+    """
+    exits = edges.groupBy(F.col("source").alias("node")).agg(
+        F.expr("count(*) AS exits"), F.expr("min(target) AS one"), F.expr("max(target) AS other")
+    )
+    onward = "CASE source WHEN one THEN nullif(other, one) WHEN other THEN one ELSE if(one = other, one, NULL) END"
+    jumps = lookup_join(edges, exits.where("exits <= 2").withColumnRenamed("node", "target"), ["target"], "left")
+    jumps = jumps.selectExpr(*edges.columns, "target AS via", f"{onward} AS onward")
+    jumps, measured = stage_measuring(jumps, jumps=F.count("*"))
+
+    # On a ring the jumps never run out, but no shortest path has more hops than there are edges.
+    for _ in range(measured["jumps"].bit_length()):
+        rest = jumps.selectExpr("source AS target", "via AS onward", "struct(*) AS rest")
+        doubled = lookup_join(jumps.where("onward IS NOT NULL"), rest, ["target", "onward"]).selectExpr(
+            "source", "via", "rest.target", "rest.onward", "length + rest.length AS length", "hops + rest.hops AS hops"
+        )
+        jumps, measured = stage_measuring(doubled, jumps=F.count("*"))
+        if not measured["jumps"]:
+            return
+        yield jumps.select(edges.columns)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     links = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     own_lot, neighbour_lot = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS leader)" for end in links.columns)

@@ -35,8 +35,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         key_hash = f"xxhash64({', '.join(keys)})"
         splits = f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})"
         ways = f"if({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), {splits}[{key_hash}], 1)"
-        # The salt is a function of the row, so a task that is run again deals its rows out the same way.
-        rows = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*), {ways})) AS _salt")
+        # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
+        rows = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways})) AS _salt")
         lookup = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
         keys = [*keys, "_salt"]
     return null_safe_join(rows, lookup, keys, how).drop("_salt")

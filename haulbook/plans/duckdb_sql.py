@@ -10,7 +10,7 @@ from haulbook.reports.duckdb_sql import (
     PROFITABILITY_COLUMNS,
     half_even,
 )
-from haulbook.schema import EXPENSES, TABLES, TableSpec
+from haulbook.schema import EXPENSES, FUEL_STOPS, TABLES, TableSpec
 
 LEDGER = """
 SELECT 'loads' AS table_name, load_id AS row_id, load_id, load_date AS entry_date, dropoff_location AS label,
@@ -61,21 +61,27 @@ SELECT (SELECT coalesce(max(load_id), 0) FROM loads) + row_number() OVER (ORDER
 FROM changes WHERE change = 'added'
 """
 
-_PURCHASE = ", ".join(EXPENSES.alike_columns)
 
-EXPENSE_APPEND_NEW = f"""WITH {LAST_VERSIONS}, offered AS (
-    SELECT sheet_row, {_PURCHASE}, checked_expenses.notes, struct_pack({_PURCHASE}) AS purchase,
-        row_number() OVER (PARTITION BY {_PURCHASE} ORDER BY sheet_row) AS copy_no
-    FROM checked_expenses JOIN stored ON trip = trip_key WHERE is_valid
+def _appended(spec: TableSpec) -> str:
+    purchase = ", ".join(spec.alike_columns)
+    highest_id = f"(SELECT coalesce(max({spec.id_column}), 0) FROM {spec.name})"
+    return f"""WITH {LAST_VERSIONS}, offered AS (
+    SELECT sheet_row, {purchase}, receipts.notes, struct_pack({purchase}) AS purchase,
+        row_number() OVER (PARTITION BY {purchase} ORDER BY sheet_row) AS copy_no
+    FROM checked_{spec.name} AS receipts JOIN stored ON trip = trip_key WHERE is_valid
 ), held AS (
-    SELECT struct_pack({_PURCHASE}) AS purchase, count(*) AS copies FROM expenses GROUP BY 1
+    SELECT struct_pack({purchase}) AS purchase, count(*) AS copies FROM {spec.name} GROUP BY 1
 )
-SELECT (SELECT coalesce(max(expense_id), 0) FROM expenses) + row_number() OVER (ORDER BY sheet_row) AS expense_id,
-    {_PURCHASE}, notes
+SELECT {highest_id} + row_number() OVER (ORDER BY sheet_row) AS {spec.id_column}, {purchase}, notes
 FROM offered LEFT JOIN held ON offered.purchase IS NOT DISTINCT FROM held.purchase
 WHERE copy_no > coalesce(copies, 0)
 """
 
+
+EXPENSE_APPEND_NEW = _appended(EXPENSES)
+
+FUEL_APPEND_NEW = _appended(FUEL_STOPS)
+
 MONTHLY_EXPENSES_REFRESH = f"""WITH {RELOADED}, earlier AS ({MONTHLY_EXPENSES}),
 fresh AS (WITH expenses AS (FROM new_expenses) {MONTHLY_EXPENSES})
 SELECT *, 'sheet' AS source FROM fresh

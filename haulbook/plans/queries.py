@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.plans import incremental, reload, reporting
 from haulbook.reports.profit import CostMode
 from haulbook.reports.queries import DRILLDOWN_DAY, DRILLDOWN_DESTINATION
-from haulbook.schema import EXPENSES, LOADS
+from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, TableSpec
 from haulbook.sources.csv_exports import land_exports
 from haulbook.sources.database import Database, DatabaseConfig
 from haulbook.sources.scratch import scratch_folder, scratch_store
@@ -52,10 +52,12 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expense_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the expense sheet's new receipts to the stored expenses and list those."""
-    warehouse = scratch_store(spark, "warehouse")
-    loads, expenses = read_tables(spark, data_dir, LOADS, EXPENSES)
-    reload.import_tables(warehouse, loads=loads, expenses=expenses)
-    return incremental.append_receipts(read_sheet(spark, data_dir, EXPENSES), EXPENSES, warehouse)
+    return _append_new(spark, data_dir, EXPENSES)
+
+
+def fuel_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the fuel sheet's new receipts to the stored fuel stops and list those."""
+    return _append_new(spark, data_dir, FUEL_STOPS)
 
 
 def monthly_expenses_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,10 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's summary table, with all subtotals, and give its rows."""
     output = reporting.write_dashboard(read_books(spark, data_dir), scratch_store(spark, "reports"))
     return output.read(reporting.DASHBOARD)
+
+
+def _append_new(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    warehouse = scratch_store(spark, "warehouse")
+    loads, receipts = read_tables(spark, data_dir, LOADS, spec)
+    reload.import_tables(warehouse, loads=loads, **{spec.name: receipts})
+    return incremental.append_receipts(read_sheet(spark, data_dir, spec), spec, warehouse)

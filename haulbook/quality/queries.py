@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import union_all
 from haulbook.quality import places, receipts
+from haulbook.reports.profit import load_figures
+from haulbook.reports.standard import route_performance
 from haulbook.schema import EXPENSES, LOADS, RECEIPT_TABLES
 from haulbook.sources.tables import read_books, read_table, read_tables
 
@@ -28,3 +30,10 @@ def receipt_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a place with the name it stands for."""
     return places.resolve_places(read_table(spark, data_dir, LOADS))
+
+
+def resolved_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lane report with every spelling of a place counted under its one name."""
+    books = read_books(spark, data_dir)
+    loads = places.with_resolved_places(books.loads.drop("notes"), places.resolve_places(books.loads))
+    return route_performance(load_figures(books._replace(loads=loads)))

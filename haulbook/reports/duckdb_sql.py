@@ -141,16 +141,16 @@ SELECT load_id, trip_label, count(expense_id) AS expense_rows, count(expense_id)
 FROM compared LEFT JOIN expenses USING (load_id) GROUP BY 1, 2
 """
 
-EXTREMES = f"""{FIGURES},
+EXTREMES = f"""
 best AS (SELECT * FROM figures ORDER BY net_profit DESC, load_date DESC, load_id LIMIT 1),
 worst AS (SELECT * FROM figures ORDER BY {PROFIT_ORDER} LIMIT 1)"""
 
-PROFIT_EXTREMES = f"""WITH {EXTREMES}
+PROFIT_EXTREMES = f"""WITH {FIGURES}, {EXTREMES}
 SELECT 'most_profitable' AS kind, load_id, dropoff_location, load_date, net_profit FROM best
 UNION ALL SELECT 'least_profitable', load_id, dropoff_location, load_date, net_profit FROM worst
 """
 
-LOSS_DIAGNOSIS = f"""WITH {EXTREMES}
+LOSS_DIAGNOSIS = f"""WITH {FIGURES}, {EXTREMES}
 SELECT load_id, dropoff_location, revenue, total_fuel_cost, total_other_expenses, total_cost
 FROM worst WHERE net_profit < 0
 """
@@ -163,7 +163,7 @@ FROM (VALUES ('Food'), ('Maintenance')) named(category) LEFT JOIN expenses USING
 _TRIP_TEXT = """' trip went to ' || coalesce(dropoff_location, 'an unnamed place') || ' on ' || load_date
     || '; its net profit was $' || net_profit || '.'"""
 
-INSIGHT_REPORT = f"""WITH {EXTREMES}, spend AS ({CATEGORY_SPEND})
+FINDINGS = f"""{EXTREMES}, spend AS ({CATEGORY_SPEND})
 SELECT 1 AS position, 'best_trip' AS topic, load_id, net_profit AS amount, 'The best' || {_TRIP_TEXT} AS message
 FROM best
 UNION ALL SELECT 2, 'worst_trip', load_id, net_profit, 'The worst' || {_TRIP_TEXT} FROM worst
@@ -176,6 +176,10 @@ UNION ALL SELECT if(category = 'Food', 4, 5), lower(category), NULL, total_spent
 FROM spend WHERE category = 'Food' OR total_spent > 0
 """
 
+INSIGHT_REPORT = f"WITH {FIGURES}, {FINDINGS}"
+
+INSIGHT_REPORT_FANOUT = f"WITH {FANOUT_FIGURES}, {FINDINGS}"
+
 SQL_REPORT = f"""WITH {FIGURES},
 spend AS (SELECT load_id, sum(amount) AS spent FROM expenses WHERE category = 'Maintenance' GROUP BY 1)
 SELECT dropoff_location, count(*) AS load_count, sum(revenue)::DECIMAL(20,2) AS total_revenue,

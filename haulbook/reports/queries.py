@@ -116,6 +116,12 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.insight_lines(load_figures(books), books.expenses)
 
 
+def insight_report_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings as the legacy report gave them, from over-counted costs."""
+    books = read_books(spark, data_dir)
+    return insights.insight_lines(load_figures(books, CostMode.FANOUT), books.expenses)
+
+
 def sql_report(spark: SparkSession, data_dir: str, category: str = "Maintenance") -> DataFrame:
     """Revenue, fuel and one category's spend per destination, from the report file `destination_spend.sql`."""
     report = resources.files(__package__) / "destination_spend.sql"

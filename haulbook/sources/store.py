@@ -14,6 +14,7 @@ may write to a store; a second that started from the same version fails when it
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -134,8 +135,8 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The newest complete version. It stays readable whatever is published later."""
-        names = self.files.list_names(f"{self.root}/versions")
-        return self._open(int(names[-1].removesuffix(".json"))) if names else Snapshot(self)
+        newest = self._newest_version()
+        return self._open(newest) if newest else Snapshot(self)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -169,7 +170,7 @@ class TableStore:
 
         The folder of a job that is still writing is among them, so ask between runs.
         """
-        newest = self.snapshot().version
+        newest = self._newest_version()
         kept = (self._open(version) for version in range(newest, max(newest - max(keep_versions, 1), 0), -1))
         in_use = {
             folder.split("/")[1]
@@ -179,6 +180,17 @@ class TableStore:
         }
         return [f"{self.root}/data/{run}" for run in self.files.list_names(f"{self.root}/data") if run not in in_use]
 
+    def _newest_version(self) -> int:
+        """Versions count up without gaps, so a few probes find the last, however many a stream has published."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._version_file(version))
+
+        missing = 1
+        while not is_missing(missing):
+            missing *= 2
+        return bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
+
     def _open(self, version: int) -> Snapshot:
         listing = json.loads(self.files.read_text(self._version_file(version)))
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}

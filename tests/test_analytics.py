@@ -10,12 +10,13 @@ import pytest
 from haulbook.analytics import queries
 from haulbook.analytics.notes import note_topics
 from haulbook.analytics.sketches import frequent_items
+from haulbook.functions.labels import LANE
 from haulbook.quality.places import resolve_places, with_resolved_places
-from haulbook.quality.queries import location_name_resolution, receipt_audit_sample
-from haulbook.reports.duckdb_sql import FIGURES
+from haulbook.quality.queries import location_name_resolution, receipt_audit_sample, resolved_route_performance
+from haulbook.reports.duckdb_sql import FIGURES, ROUTE_PERFORMANCE
 from tests import brute_force
 from tests.build import books, expense, frame, fuel, load
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, connect, rows_of, sql_rows
 
 WHOLE_LANES = "FROM loads WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL"
 
@@ -121,6 +122,14 @@ def test_every_spelling_resolves_to_one_that_stands_for_itself(spark, data_dir):
     assert all(names[name] == name for name in names.values()) and len(set(names.values())) < len(names)
 
 
+def test_resolved_lanes_equal_the_lane_report_over_renamed_loads(spark, small_dir):
+    connection = connect(small_dir)
+    connection.register("names", location_name_resolution(spark, small_dir).toArrow())
+    renamed = ", ".join(f"(SELECT canonical_name FROM names WHERE location = {end}) AS {end}" for end in LANE)
+    expected = connection.execute(f"WITH loads AS (SELECT * REPLACE ({renamed}) FROM loads) FROM ({ROUTE_PERFORMANCE})")
+    assert_same_rows(resolved_route_performance(spark, small_dir), expected.fetchall())
+
+
 def test_topics_come_from_whole_notes_and_count_each_trip_once(spark):
     loads = [
         load(1, 100, wait=6, notes="Held at the dock. " * 2 + "ice on ramp, went slowly"),

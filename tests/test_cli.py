@@ -44,6 +44,11 @@ def test_import_merge_and_refresh(run):
     assert "dashboard_cube: " in run("dashboard --warehouse @warehouse --output @reports")
 
 
+def test_check_keys(tmp_path, run):
+    deliver(tmp_path / "input", expenses=[expense(2, 404)])
+    assert "unknown_load" in run("check-keys --warehouse @input")
+
+
 def test_through_a_database(tmp_path, run, configure):
     configure("spark.haulbook.jdbc.url", f"jdbc:derby:{tmp_path}/database;create=true")
     run("to-database --warehouse @input")

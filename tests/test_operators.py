@@ -28,6 +28,13 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(plain)
 
 
+def test_lookup_spreads_exact_copies(spark, without_broadcasts, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = spark.range(0, 64_000, 1, 64).selectExpr("id div 64000 AS key")
+    joined = lookup_join(copies, spark.range(10).toDF("key"), ["key"])
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 16_000
+
+
 def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, without_broadcasts, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(80_000).selectExpr("id", "if(id < 40000, 0, id) AS key")
@@ -114,6 +121,22 @@ def test_shortest_paths_with_cycles_ties_and_long_detours(spark):
     assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(edges, 0).items()])
 
 
+def test_shortest_paths_cross_long_corridors_in_few_passes(spark, monkeypatch):
+    one_way = [(node, node + 1, 1 + node % 3) for node in range(600)] + [(600, 590, 2), (0, 300, 900)]
+    two_way = [(-node + step, -node + 1 - step, 2) for node in range(1, 600) for step in (0, 1)]
+    passes, stage_measuring = [], graphs.stage_measuring
+
+    def counting(rows, **measures):
+        passes.append(measures)
+        return stage_measuring(rows, **measures)
+
+    monkeypatch.setattr(graphs, "stage_measuring", counting)
+    edges = frame(spark, "source int, target int, length int", one_way + two_way)
+    found = graphs.shortest_paths(edges, frame(spark, "node int", [(0,)]))
+    assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(one_way + two_way, 0).items()])
+    assert len(passes) < 50
+
+
 def test_best_walks_against_every_walk(spark):
     pick = random.Random(5)
     gains = {(pick.randrange(7), pick.randrange(8)): pick.randint(-3, 3) for _ in range(20)}

@@ -21,6 +21,13 @@ def test_tables_appear_together_and_old_readers_go_on(spark, store):
     assert [snapshot.read(name).count() for snapshot in (first, store.snapshot()) for name in "ab"] == [1, 1, 2, 3]
 
 
+def test_readers_find_the_newest_of_many_versions(store):
+    for version in range(19):
+        assert store.snapshot().version == version
+        with store.publishing():
+            pass
+
+
 def test_an_error_publishes_nothing_and_leaves_nothing(spark, store):
     with pytest.raises(ZeroDivisionError), store.publishing() as draft:
         draft.replace("a", spark.range(1))
