@@ -19,7 +19,7 @@ from haulbook.operators.joins import union_all
 from haulbook.reports.standard import monthly_expenses
 from haulbook.schema import EXPENSES, LOADS, TableSpec
 from haulbook.session import run_together
-from haulbook.sources.scratch import checkpoint
+from haulbook.sources.scratch import checkpoint, scratch_scope
 from haulbook.sources.store import Snapshot, TableStore
 
 LOAD_CHANGES = "load_changes"
@@ -31,6 +31,7 @@ def held_back(spec: TableSpec) -> str:
     return f"{spec.name}_held_back"
 
 
+@scratch_scope()
 def upsert_loads(load_sheet: DataFrame, warehouse: TableStore) -> Snapshot:
     """Merge the load tab into the stored loads by trip key.
 
@@ -65,6 +66,7 @@ def merged_loads(warehouse: Snapshot) -> DataFrame:
     return warehouse.read(LOADS.name).join(actions, "load_id", "left").fillna("kept", "action")
 
 
+@scratch_scope()
 def append_receipts(sheet: DataFrame, spec: TableSpec, warehouse: TableStore) -> DataFrame:
     """Append the tab's receipts of stored loads that the table lacks, and return them as written.
 

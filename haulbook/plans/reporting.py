@@ -18,7 +18,7 @@ from haulbook.reports import charts, comparison, insights, standard
 from haulbook.reports.profit import CostMode, load_figures
 from haulbook.schema import Books, Workbook
 from haulbook.session import run_together
-from haulbook.sources.scratch import checkpoint
+from haulbook.sources.scratch import checkpoint, scratch_scope
 from haulbook.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ class Trip(NamedTuple):
     day: datetime.date
 
 
+@scratch_scope()
 def run_reports(
     books: Books,
     output: TableStore,

@@ -43,7 +43,10 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several readers that each want most of the columns."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    made = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _scope.get([]).append(OwnFolder(FileSystem(rows.sparkSession, made), made))
+    return saved
 
 
 def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
@@ -68,7 +71,10 @@ def stage_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. Results that read from them end with it."""
+    """Remove the scratch folders made inside a block or a decorated function when it ends.
+
+    Results that read from them end with it. Folders made outside any scope stay, as their readers are unknown.
+    """
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
