@@ -13,8 +13,8 @@ from haulbook.functions.numbers import money_sum, ratio, rounded_quotient
 from haulbook.operators.joins import lookup_join, union_all
 from haulbook.operators.medians import exact_medians
 from haulbook.operators.numbering import rank_rows
-from haulbook.reports.profit import PROFIT_ORDER, load_figures
-from haulbook.schema import MONEY_TOTAL, RECEIPT_TABLES, Books
+from haulbook.reports.profit import PROFIT_ORDER, all_receipts, load_figures
+from haulbook.schema import MONEY_TOTAL, Books
 from haulbook.session import run_together
 from haulbook.sources.scratch import checkpoint, stage
 
@@ -26,16 +26,19 @@ WAIT_BAND = "CASE WHEN wait < 2 THEN 'under_2h' WHEN wait < 4 THEN '2h_to_4h' EL
 
 def profit_decile_expense_mix(figures: DataFrame, expenses: DataFrame) -> DataFrame:
     """How each tenth of the loads, from the least profitable to the most, spreads its spend over the categories."""
-    ranked = rank_rows(
-        figures.select("load_id", "load_date", "net_profit"), [*map(F.expr, PROFIT_ORDER)], "place", "loads"
+    order = [F.expr(key) for key in PROFIT_ORDER]
+    deciles = (
+        rank_rows(figures.select("load_id", "load_date", "net_profit"), order, "place", total="loads")
+        .withColumn("decile", F.expr("int(1 + 10 * (place - 1) div loads)"))
+        .withColumn("decile_loads", F.expr("(decile * loads + 9) div 10 - ((decile - 1) * loads + 9) div 10"))
     )
-    loads = ranked.selectExpr("load_id", "loads", "int(1 + 10 * (place - 1) div loads) AS decile").selectExpr(
-        "load_id", "decile", "(decile * loads + 9) div 10 - ((decile - 1) * loads + 9) div 10 AS decile_loads"
+    mix = checkpoint(
+        expenses.groupBy("load_id", "category")
+        .agg(F.sum("amount").alias("spent"))
+        .join(deciles, "load_id")
+        .groupBy("decile", "category", "decile_loads")
+        .agg(F.count("*").alias("loads_with_category"), money_sum("spent").alias("total_spent"))
     )
-    spend = expenses.groupBy("load_id", "category").agg(F.sum("amount").alias("spent"))
-    mix = spend.join(loads, "load_id").groupBy("decile", "category", "decile_loads")
-    mix = mix.agg(F.count("*").alias("loads_with_category"), money_sum("spent").alias("total_spent"))
-    mix = checkpoint(mix)
     ten_totals = F.broadcast(mix.groupBy("decile").agg(F.sum("total_spent").alias("decile_spent")))
     return mix.join(ten_totals, "decile").select(*mix.columns, ratio("total_spent", "decile_spent").alias("share"))
 
@@ -74,18 +77,13 @@ def profit_after_overhead(books: Books) -> DataFrame:
     Overhead counts in the month of its receipt, and is shared by that month's loads in proportion to
     their miles, in whole cents. That of a month without loads is borne by none.
     """
-    receipts = union_all(
-        books.table(spec).select("load_id", month_of(spec.date_column), spec.money_column).toDF(
-            "load_id", "month", "paid"
-        )
-        for spec in RECEIPT_TABLES
-    )
+    receipts = all_receipts(books).select("load_id", month_of("receipt_date").alias("month"), "money")
     overhead = lookup_join(receipts, stage(books.loads.where(IS_OVERHEAD_LOAD).select("load_id")), ["load_id"])
     hauls = load_figures(books).where(f"NOT ({IS_OVERHEAD_LOAD})").withColumn("month", month_of("load_date"))
     months = (
         union_all([overhead, hauls.select("month", "total_miles")])
         .groupBy("month")
-        .agg(money_sum("paid").alias("overhead"), F.sum("total_miles").alias("month_miles"))
+        .agg(money_sum("money").alias("overhead"), F.sum("total_miles").alias("month_miles"))
     )
     share = rounded_quotient("overhead * total_miles", "month_miles", places=2).cast(MONEY_TOTAL)
     return (
@@ -119,15 +117,10 @@ def fuel_overpayment(fuel_stops: DataFrame) -> DataFrame:
     stops = fuel_stops.select(
         "fuel_id", month_of("stop_date").alias("month"), "location", ratio("total_cost", "gallons").alias("price")
     )
-    station, fleet = run_together(
-        fuel_stops.sparkSession,
-        [
-            partial(
-                exact_medians, stops.where("location IS NOT NULL"), ["month", "location"], "price", "station_median"
-            ),
-            partial(exact_medians, stops, ["month"], "price", "fleet_median"),
-        ],
-    )
+    located = stops.where("location IS NOT NULL")
+    by_station = partial(exact_medians, located, ["month", "location"], "price", "station_median")
+    by_month = partial(exact_medians, stops, ["month"], "price", "fleet_median")
+    station, fleet = run_together(fuel_stops.sparkSession, [by_station, by_month])
     compared = lookup_join(lookup_join(stops, station, ["month", "location"], "left"), fleet, ["month"])
     return compared.select(
         "fuel_id",

@@ -29,9 +29,9 @@ def lane_consistency(figures: DataFrame, min_trips: int = 5) -> DataFrame:
         )
     )
     spread = trips.groupBy(LANE).agg(
-        F.expr("count(*) AS number_of_trips"),
+        F.count("*").alias("number_of_trips"),
         F.expr("count_if(net_profit < 0) AS loss_trips"),
-        F.expr("stddev_samp(per_mile) AS stddev_profit_per_mile"),
+        F.stddev_samp("per_mile").alias("stddev_profit_per_mile"),
     )
     lanes = spread.where(F.col("number_of_trips") >= min_trips)
     lanes = null_safe_join(lanes, exact_medians(trips, LANE, "per_mile", "median_profit_per_mile"), LANE)
@@ -52,8 +52,8 @@ def toll_heavy_lanes(loads: DataFrame, expenses: DataFrame, category: str = "Tol
     tolls = expenses.where(F.col("category") == category).groupBy("load_id").agg(F.sum("amount").alias("tolls"))
     lanes = loads.join(tolls, "load_id", "left").groupBy(LANE)
     return lanes.agg(
-        F.expr("count(*) AS number_of_trips"),
-        F.expr("count(tolls) AS tolled_trips"),
+        F.count("*").alias("number_of_trips"),
+        F.count("tolls").alias("tolled_trips"),
         money_sum("tolls").alias("toll_total"),
         ratio("sum(tolls)", "sum(total_miles)").alias("toll_per_mile"),
         ratio("sum(tolls)", "greatest(sum(revenue), 0)").alias("toll_share"),
@@ -64,7 +64,7 @@ def lane_rate_trend(loads: DataFrame, days: int = 90) -> DataFrame:
     """Each load's pay per mile against what its lane paid over the `days` before it."""
     lane_day = [*LANE, "load_date"]
     daily = loads.groupBy(lane_day).agg(
-        F.expr("count(*) AS trips"), F.expr("sum(revenue) AS pay"), F.expr("sum(total_miles) AS miles")
+        F.count("*").alias("trips"), F.sum("revenue").alias("pay"), F.sum("total_miles").alias("miles")
     )
 
     def prior(column: str) -> str:
@@ -93,7 +93,7 @@ def backhaul_matches(loads: DataFrame, days: int = 7) -> DataFrame:
         "load_date", f"stack(2, pickup_location, {departure}, dropoff_location, NULL) AS (place, departure)"
     )
     daily = visits.where("place IS NOT NULL").groupBy("place", "load_date")
-    daily = daily.agg(F.expr("count(departure) AS departures"), F.expr("min(departure) AS departure"))
+    daily = daily.agg(F.count("departure").alias("departures"), F.min("departure").alias("departure"))
 
     coming = f"OVER (PARTITION BY place ORDER BY unix_date(load_date) RANGE BETWEEN 1 FOLLOWING AND {days:d} FOLLOWING)"
     options = daily.selectExpr(
@@ -119,7 +119,7 @@ def _profitable_months(trips: DataFrame) -> DataFrame:
     months = trips.groupBy(*LANE, "month_no").agg(F.expr("int(sum(net_profit) > 0) AS profitable"))
     streak = F.expr(f"month_no - sum(profitable) OVER ({PER_LANE} ORDER BY month_no)")
     streaks = months.withColumn("streak", streak).groupBy(*LANE, "streak")
-    streaks = streaks.agg(F.expr("count(*) AS months"), F.expr("sum(profitable) AS profitable"))
+    streaks = streaks.agg(F.count("*").alias("months"), F.sum("profitable").alias("profitable"))
     return streaks.groupBy(LANE).agg(
         F.expr("int(sum(months)) AS months_run"),
         F.expr("int(sum(profitable)) AS months_profitable"),

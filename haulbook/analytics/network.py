@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.numbers import ratio, rounded_quotient
+from haulbook.functions.numbers import as_sql, ratio, rounded_quotient
 from haulbook.operators.effects import two_way_effects
 from haulbook.operators.graphs import best_walks, connected_components, shortest_paths
 from haulbook.operators.joins import lookup_join, union_all
@@ -21,31 +21,34 @@ def lane_network_groups(loads: DataFrame) -> DataFrame:
     components = connected_components(lanes.where(BOTH_ENDS).select("source", "target"))
 
     # A load counts at one of its places; if it has two, they are in the same network.
-    ends = lanes.selectExpr("stack(2, source, count, target, if(source IS NULL, count, 0)) AS (node, loads)")
-    places = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("loads").alias("loads"))
-    places = places.join(components, "node", "left").selectExpr(
-        "node", "loads", "coalesce(component, node) AS component"
+    places = (
+        lanes.selectExpr("stack(2, source, count, target, if(source IS NULL, count, 0)) AS (node, loads)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.sum("loads").alias("loads"))
+        .join(components, "node", "left")
+        .selectExpr("node AS place", "loads", "coalesce(component, node) AS component")
     )
     networks = places.groupBy("component").agg(
-        F.expr("min(node) AS network"), F.expr("count(*) AS place_count"), F.expr("sum(loads) AS load_count")
-    )
-    return lookup_join(places, stage(networks), ["component"]).selectExpr(
-        "node AS place", "network", "place_count", "load_count"
+        F.min("place").alias("network"), F.count("*").alias("place_count"), F.sum("loads").alias("load_count")
     )
+    return lookup_join(places, stage(networks), ["component"]).drop("loads", "component")
 
 
 def shortest_haul_miles(loads: DataFrame) -> DataFrame:
     """The fewest loaded miles from the busiest pickup to every place in reach, over lanes already run."""
-    lanes = _as_edges(loads).where("source IS NOT NULL").groupBy("source", "target")
-    lanes = stage(lanes.agg(F.min("total_miles").alias("length"), F.count("*").alias("loads")))
+    lanes = stage(
+        _as_edges(loads)
+        .where("source IS NOT NULL")
+        .groupBy("source", "target")
+        .agg(F.min("total_miles").alias("length"), F.count("*").alias("loads"))
+    )
     pickups = lanes.groupBy("source").agg(F.sum("loads").alias("loads"))
     origin = pickups.selectExpr("min_by(source, struct(-loads, source)) AS node").where("node IS NOT NULL")
 
-    paths = shortest_paths(lanes.where(BOTH_ENDS).drop("loads"), origin)
-    origin_name = paths.where("hops = 0").select("node").scalar()
-    return paths.select(
-        F.expr("node AS place"), origin_name.alias("origin"), F.expr("length AS miles"), F.expr("int(hops) AS legs")
-    )
+    paths = shortest_paths(lanes.where(BOTH_ENDS), origin)
+    paths = paths.withColumn("origin", paths.where("hops = 0").select("node").scalar())
+    return paths.selectExpr("node AS place", "origin", "length AS miles", "int(hops) AS legs")
 
 
 def best_lane_tours(figures: DataFrame, max_legs: int = 5, min_trips: int = 3) -> DataFrame:
@@ -53,12 +56,16 @@ def best_lane_tours(figures: DataFrame, max_legs: int = 5, min_trips: int = 3) -
 
     A lane is regular from `min_trips` loads, and worth their mean net profit in whole cents.
     """
-    lanes = _as_edges(figures).where(BOTH_ENDS).groupBy("source", "target")
-    lanes = lanes.agg(F.sum("net_profit").alias("profit"), F.count("*").alias("trips")).where(
-        F.col("trips") >= min_trips
-    )
     worth = rounded_quotient("profit", "trips", places=2).cast(MONEY_TOTAL)
-    tours = best_walks(stage(lanes.select("source", "target", worth.alias("gain"))), max_legs)
+    lanes = stage(
+        _as_edges(figures)
+        .where(BOTH_ENDS)
+        .groupBy("source", "target")
+        .agg(F.sum("net_profit").alias("profit"), F.count("*").alias("trips"))
+        .where(F.col("trips") >= min_trips)
+        .select("source", "target", worth.alias("gain"))
+    )
+    tours = best_walks(lanes, max_legs)
     return tours.selectExpr("source AS start_place", "hops AS legs", "gain AS best_profit", "target AS next_place")
 
 
@@ -67,10 +74,14 @@ def place_rate_effects(loads: DataFrame, penalty: float = 10, tolerance: float =
 
     `penalty` draws a place towards 0 as that many average loads would, so rare places stay modest.
     """
-    lanes = _as_edges(loads).where(BOTH_ENDS).groupBy("source", "target")
-    lanes = lanes.agg(F.count("*").alias("n"), F.sum(ratio("revenue", "total_miles")).alias("rates"))
+    lanes = (
+        _as_edges(loads)
+        .where(BOTH_ENDS)
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("n"), F.sum(ratio("revenue", "total_miles")).alias("rates"))
+    )
     lanes, measured = stage_measuring(lanes, mean=F.expr("coalesce(sum(rates) / sum(n), 0)"))
-    mean = f"{measured['mean']!r}D"
+    mean = as_sql(measured["mean"])
 
     cells = lanes.selectExpr("source AS row_level", "target AS column_level", "n", f"rates - n * {mean} AS total")
     sides = zip(("pickup", "dropoff"), two_way_effects(cells, penalty, tolerance))

@@ -39,7 +39,7 @@ def note_topics(books: Books, min_trips: int = 3, min_share: float = 0.001) -> D
         .join(load_figures(books), "load_id")
         .groupBy("words")
         .agg(
-            F.expr("count(*) AS trip_count"),
+            F.count("*").alias("trip_count"),
             F.expr("count_if(net_profit < 0) AS loss_trips"),
             F.expr("percentile_approx(net_profit, 0.5, 1000) AS median_net_profit"),
             F.expr("avg(double(coalesce(wait_time_hours, 0))) AS avg_wait_hours"),
@@ -83,11 +83,11 @@ def _topics(wordings: DataFrame, min_mentions: float) -> DataFrame:
     clauses = (
         wordings.where("words != ''")
         .groupBy("words", "clause")
-        .agg(F.expr("sum(uses) AS uses"), *(F.expr(f"{total} AS {name}") for name, total in by_source.items()))
+        .agg(F.sum("uses").alias("uses"), *(F.expr(f"{total} AS {name}") for name, total in by_source.items()))
         .groupBy("words")
         .agg(
             F.expr("trim(min_by(clause, struct(-uses, clause))) AS wording"),
-            F.expr("sum(uses) AS mentions"),
+            F.sum("uses").alias("mentions"),
             *(F.sum(name).alias(name) for name in by_source),
         )
         .where(F.col("mentions") >= min_mentions)

@@ -27,7 +27,7 @@ def profit_quantiles(figures: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of net profit per month and over 'all'. Each is a real load's profit."""
     periods = figures.select(F.explode(F.array(month_of("load_date"), F.lit("all"))).alias("period"), "net_profit")
     spread = periods.groupBy("period").agg(
-        F.expr("count(*) AS load_count"),
+        F.count("*").alias("load_count"),
         F.expr(f"percentile_approx(net_profit, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY}) AS profits"),
     )
     return spread.selectExpr("period", "load_count", "profits[0] AS p05", "profits[1] AS p50", "profits[2] AS p95")
@@ -40,12 +40,12 @@ def distinct_trips(loads: DataFrame) -> DataFrame:
     """
     months = for_sketching(loads).groupBy(month_of("load_date").alias("month"))
     months = months.agg(
-        F.expr("count(*) AS load_count"),
+        F.count("*").alias("load_count"),
         *(F.expr(f"hll_sketch_agg({value}, {HLL_BITS}) AS {name}") for name, value in DISTINCT_COUNTS.items()),
     )
     periods = months.selectExpr("*", "explode(array(month, substring_index(month, '-', 1), 'all')) AS period")
     return periods.groupBy("period").agg(
-        F.expr("sum(load_count) AS load_count"),
+        F.sum("load_count").alias("load_count"),
         *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in DISTINCT_COUNTS),
     )
 

@@ -27,7 +27,7 @@ def monthly_profit_statement(books: Books) -> DataFrame:
         ]
     )
     months = entries.groupBy(F.trunc("day", "month").alias("start")).agg(
-        F.expr("count(revenue) AS load_count"),
+        F.count("revenue").alias("load_count"),
         F.expr("coalesce(sum(total_miles), 0) AS total_miles"),
         money_sum("revenue").alias("revenue"),
         money_sum("total_cost").alias("fuel_cost"),
@@ -54,17 +54,17 @@ def dashboard_cube(figures: DataFrame) -> DataFrame:
         figures.withColumn("month", month_of("load_date"))
         .groupBy(*CUBE_DIMENSIONS)
         .agg(
-            F.expr("count(*) AS loads"),
+            F.count("*").alias("loads"),
             F.expr("count_if(net_profit < 0) AS losses"),
-            F.expr("sum(total_miles) AS miles"),
-            F.expr("sum(revenue) AS pay"),
-            F.expr("sum(net_profit) AS profit"),
+            F.sum("total_miles").alias("miles"),
+            F.sum("revenue").alias("pay"),
+            F.sum("net_profit").alias("profit"),
         )
     )
     totals = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.expr("sum(loads) AS load_count"),
-        F.expr("sum(losses) AS loss_count"),
-        F.expr("sum(miles) AS total_miles"),
+        F.sum("loads").alias("load_count"),
+        F.sum("losses").alias("loss_count"),
+        F.sum("miles").alias("total_miles"),
         money_sum("pay").alias("revenue"),
         money_sum("profit").alias("net_profit"),
         ratio("sum(profit)", "sum(miles)").alias("profit_per_mile"),
@@ -78,7 +78,7 @@ def cost_overcount_audit(books: Books) -> DataFrame:
     true_cost, legacy_cost = (" + ".join(cost_terms(mode)[:2]) for mode in (CostMode.EXACT, CostMode.FANOUT))
     costs = load_receipts(books).selectExpr("load_date", "revenue", f"{true_cost} AS cost", f"{legacy_cost} AS legacy")
     return costs.groupBy(month_of("load_date").alias("month")).agg(
-        F.expr("count(*) AS load_count"),
+        F.count("*").alias("load_count"),
         F.expr("count_if(legacy != cost) AS loads_affected"),
         money_sum("cost").alias("true_cost"),
         F.expr(f"cast(sum(legacy) AS {CostMode.FANOUT.money_type}) AS legacy_cost"),

@@ -1,4 +1,4 @@
-"""Sums and quotients of money. Arguments are column names or SQL expressions."""
+"""Constants, sums and quotients. Text arguments are column names or SQL expressions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from haulbook.schema import MONEY_TOTAL
 
 
+def as_sql(number: float) -> str:
+    """The number as a SQL double that keeps every digit."""
+    return f"{float(number)!r}D"
+
+
+def clamped(value: str, low: float, high: float) -> str:
+    """SQL for `value` held between two numbers."""
+    return f"least(greatest({value}, {as_sql(low)}), {as_sql(high)})"
+
+
 def money_sum(money: str, where: str | None = None) -> Column:
     """The exact total over the rows that satisfy `where`; 0 when there are none."""
     total = f"sum({money}) FILTER (WHERE {where})" if where else f"sum({money})"

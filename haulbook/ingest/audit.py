@@ -7,25 +7,19 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.labels import trip_key
 from haulbook.ingest.linking import link, trip_rows
-from haulbook.ingest.rows import check_rows, clean_blanks, origin_columns
+from haulbook.ingest.rows import check_rows, clean_blanks
 from haulbook.operators.joins import union_all
+from haulbook.operators.partitioning import is_small
 from haulbook.schema import LOADS, RECEIPT_TABLES, TABLES, TableSpec, Workbook
+from haulbook.sources.scratch import checkpoint
 
+# Where a row came from. Only rows of CSV exports have the last two.
+ORIGIN_COLUMNS = ("sheet_row", "source_file", "record_no")
 ORPHAN_REASON = "if(trip IS NULL, 'blank_trip', 'unknown_trip')"
 
 
-def is_stored(spec: TableSpec) -> str:
-    """SQL for whether the table takes a row of `check_rows`; for a receipt, after its left `link`."""
-    return "(is_valid AND load_id IS NOT NULL)" if spec.is_receipt else "is_valid"
-
-
-def without_spare_cells(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep the text as typed only for rows that are set aside, which halves a checkpoint of the rows."""
-    return checked.withColumns({name: F.expr(f"if({is_stored(spec)}, NULL, {name})") for name in ("cells", "rules")})
-
-
 def invalid_reason(spec: TableSpec) -> str:
-    """SQL for all that is wrong with a row of `check_rows`, like 'revenue: unreadable; notes: size'."""
+    """SQL for all that is wrong with a row of `check_rows`, like 'total_miles: range; revenue: unreadable'."""
     faults = ", ".join(f"'{name}: ' || rules.{name}" for name in spec.value_columns)
     return f"concat_ws('; ', {faults})"
 
@@ -34,9 +28,8 @@ def set_aside(checked: DataFrame, spec: TableSpec, reason: str) -> DataFrame:
     """Rows of `check_rows` in the shape all tabs share: tab, origin, trip, `reason` and the cells as typed."""
     trip = "trip" if spec.is_receipt else "cast(NULL AS string) AS trip"
     cells = ", ".join(f"'{name}', cells.{name}" for name in spec.headers)
-    return checked.selectExpr(
-        f"'{spec.tab}' AS tab", *origin_columns(checked), trip, f"{reason} AS reason", f"map({cells}) AS cells"
-    )
+    origin = [name for name in ORIGIN_COLUMNS if name in checked.columns]
+    return checked.selectExpr(f"'{spec.tab}' AS tab", *origin, trip, f"{reason} AS reason", f"map({cells}) AS cells")
 
 
 def invalid_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -44,9 +37,24 @@ def invalid_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
     return set_aside(checked.where("NOT is_valid"), spec, invalid_reason(spec))
 
 
-def skipped_receipts(linked: DataFrame, spec: TableSpec) -> DataFrame:
-    """The checked receipts for which a left `link` found no `load_id`."""
-    return set_aside(linked.where("load_id IS NULL"), spec, ORPHAN_REASON)
+def skipped_receipts(screened: DataFrame, spec: TableSpec) -> DataFrame:
+    """The receipts of `screen_rows` that found no load."""
+    return set_aside(screened.where("load_id IS NULL"), spec, ORPHAN_REASON)
+
+
+def faulty_cells(checked: DataFrame, spec: TableSpec, load: str = "load_id") -> DataFrame:
+    """The cells of `check_rows` that fail a strict reload, each with the rule it breaks.
+
+    A receipt whose `load` is null is never stored, so only its unreadable cells count.
+    """
+    cells = ", ".join(f"'{name}', cells.{name}, rules.{name}" for name in spec.value_columns)
+    would_be_stored = f"{load} IS NOT NULL" if spec.is_receipt else "true"
+    return (
+        checked.where("NOT is_valid")
+        .selectExpr("*", f"stack({len(spec.fields)}, {cells}) AS (column_name, cell, rule)")
+        .where(f"rule = 'unreadable' OR rule IS NOT NULL AND {would_be_stored}")
+        .selectExpr(f"'{spec.tab}' AS tab", "sheet_row", "column_name", "cell", "rule")
+    )
 
 
 def orphan_rows(workbook: Workbook) -> DataFrame:
@@ -59,15 +67,17 @@ def orphan_rows(workbook: Workbook) -> DataFrame:
 
 
 def row_violations(workbook: Workbook) -> DataFrame:
-    """Every cell that would fail a strict reload, with the rule it breaks.
+    """The `faulty_cells` of all tabs, without a reload. Only the few invalid receipts are linked."""
+    trips = trip_rows(workbook.load_sheet)
 
-    A receipt without a load is never stored, so only its unreadable cells count.
-    """
-    loads = _faulty_cells(workbook.load_sheet, LOADS)
-    receipts = union_all(_faulty_cells(workbook.sheet(spec), spec) for spec in RECEIPT_TABLES)
-    receipts = link(receipts, trip_rows(workbook.load_sheet), "left")
-    receipts = receipts.where("load_row IS NOT NULL OR rule = 'unreadable'")
-    return loads.unionByName(receipts.select(loads.columns))
+    def receipt_faults(spec: TableSpec) -> DataFrame:
+        invalid = check_rows(workbook.sheet(spec), spec).where("NOT is_valid")
+        # Linking to many trips reads the rows twice, which shouldn't parse the whole tab twice.
+        invalid = invalid if is_small(trips) else checkpoint(invalid)
+        return faulty_cells(link(invalid, trips, "left"), spec, "load_row")
+
+    load_faults = faulty_cells(check_rows(workbook.load_sheet, LOADS), LOADS)
+    return union_all([load_faults, *map(receipt_faults, RECEIPT_TABLES)])
 
 
 def ingest_audit(workbook: Workbook) -> DataFrame:
@@ -98,7 +108,7 @@ def ingest_audit(workbook: Workbook) -> DataFrame:
         union_all([counts, *sizes])
         .groupBy("tab")
         .agg(
-            F.expr("sum(size) AS rows_read"),
+            F.sum("size").alias("rows_read"),
             F.expr("sum(size) - coalesce(sum(filled), 0) AS rows_blank"),
             F.expr("sum(if(NOT is_placed, filled, 0)) AS rows_orphaned"),
             F.expr("sum(if(is_placed, filled - valid, 0)) AS rows_invalid"),
@@ -106,14 +116,3 @@ def ingest_audit(workbook: Workbook) -> DataFrame:
             F.expr("count_if(has_load AND valid > 0) AS distinct_trips"),
         )
     )
-
-
-def _faulty_cells(sheet: DataFrame, spec: TableSpec) -> DataFrame:
-    cells = ", ".join(f"'{name}', cells.{name}, rules.{name}" for name in spec.value_columns)
-    invalid = check_rows(sheet, spec).where("NOT is_valid")
-    return invalid.selectExpr(
-        f"'{spec.tab}' AS tab",
-        "sheet_row",
-        *(["trip"] if spec.is_receipt else []),
-        f"stack({len(spec.fields)}, {cells}) AS (column_name, cell, rule)",
-    ).where("rule IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import trip_key
-from haulbook.ingest.rows import valid_rows
+from haulbook.ingest.rows import check_rows, valid_rows
 from haulbook.operators.joins import lookup_join
 from haulbook.operators.numbering import number_rows
 from haulbook.schema import LOADS, TableSpec
@@ -31,11 +31,27 @@ def trip_owners(loads: DataFrame) -> DataFrame:
 
 def trip_rows(load_sheet: DataFrame) -> DataFrame:
     """The lookup from a receipt's `trip` to `load_row`, its load's place in the tab. It needs no ids."""
-    return trip_key_map(valid_rows(load_sheet, LOADS), "sheet_row").selectExpr(
-        "trip_key AS trip", "sheet_row AS load_row"
-    )
+    keys = trip_key_map(valid_rows(load_sheet, LOADS), "sheet_row")
+    return keys.selectExpr("trip_key AS trip", "sheet_row AS load_row")
 
 
 def link(receipts: DataFrame, trips: DataFrame, how: str = "inner") -> DataFrame:
-    """Join receipts to `trip_owners` or `trip_rows`. The text must match exactly; a blank trip matches nothing."""
+    """Join receipts to `trip_owners` or `trip_rows`. The text must match exactly; a blank trip matches nothing.
+
+    Link a sheet before typing it: the search for hot trips then reads one column and parses nothing.
+    """
     return lookup_join(receipts, trips, ["trip"], how)
+
+
+def is_stored(spec: TableSpec) -> str:
+    """SQL for whether the table takes a row of `screen_rows`."""
+    return "(is_valid AND load_id IS NOT NULL)" if spec.is_receipt else "is_valid"
+
+
+def screen_rows(sheet: DataFrame, spec: TableSpec, owners: DataFrame | None = None) -> DataFrame:
+    """All that a job needs to store a row or set it aside: `check_rows` and, from `owners`, a receipt's `load_id`.
+
+    Jobs save this to read it several times, so only rows that are set aside keep their `cells` and `rules`.
+    """
+    checked = check_rows(link(sheet, owners, "left") if spec.is_receipt else sheet, spec)
+    return checked.withColumns({name: F.expr(f"if({is_stored(spec)}, NULL, {name})") for name in ("cells", "rules")})

@@ -79,5 +79,5 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linked_receipts(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     owners = stage(linking.trip_owners(assign_ids(spark, data_dir)))
-    linked = linking.link(rows.valid_rows(read_sheet(spark, data_dir, spec), spec), owners)
+    linked = rows.valid_rows(linking.link(read_sheet(spark, data_dir, spec), owners), spec)
     return linking.assign_ids(checkpoint(linked), spec)

@@ -53,12 +53,14 @@ def orphan_trip_suggestions(workbook: Workbook, max_day_gap: int = 2) -> DataFra
 
 def _trip_texts(workbook: Workbook) -> DataFrame:
     """Every trip key and trip text once: its receipts, its load's row if any, and its folded day and place."""
-    loads = valid_rows(workbook.load_sheet, LOADS).select(
-        trip_key().alias("trip"), F.col("sheet_row").alias("load_row")
-    )
+    loads = valid_rows(workbook.load_sheet, LOADS)
+    keys = loads.select(trip_key().alias("trip"), F.col("sheet_row").alias("load_row"))
     receipts = [workbook.sheet(spec).where("trip != ''").select("trip") for spec in RECEIPT_TABLES]
-    trips = union_all([loads, *receipts]).groupBy("trip")
-    trips = trips.agg(F.expr("count_if(load_row IS NULL) AS receipt_count"), F.max("load_row").alias("load_row"))
+    trips = (
+        union_all([keys, *receipts])
+        .groupBy("trip")
+        .agg(F.expr("count_if(load_row IS NULL) AS receipt_count"), F.max("load_row").alias("load_row"))
+    )
 
     is_dated = f"load_row IS NOT NULL OR text RLIKE r'{DATED_TRIP}'"
     place = f"substr(text, {PLACE_STARTS_AT})"

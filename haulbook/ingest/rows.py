@@ -1,7 +1,6 @@
 """Cleaning, typing and checking the rows of one tab. Nothing here shuffles.
 
-A sheet's columns that aren't cells say where a row came from: `sheet_row` and, for CSV exports, the
-file and record number. They are passed along untouched.
+A sheet's columns that aren't cells, such as `sheet_row`, are passed along untouched.
 """
 
 from __future__ import annotations
@@ -11,25 +10,18 @@ from pyspark.sql import DataFrame
 from haulbook.functions.cells import broken_rule, cell_value
 from haulbook.schema import TableSpec
 
-ORIGIN_COLUMNS = ("sheet_row", "source_file", "record_no")
-
-
-def origin_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name in ORIGIN_COLUMNS]
-
 
 def clean_blanks(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn empty cells into nulls and drop rows with nothing else. Spaces are a value; nothing is trimmed."""
-    filled = sheet.where(" OR ".join(f"{cell} != ''" for cell in spec.headers))
-    return filled.selectExpr(
-        *origin_columns(sheet), *(f"if({cell} = '', NULL, {cell}) AS {cell}" for cell in spec.headers)
-    )
+    is_filled = " OR ".join(f"{cell} != ''" for cell in spec.headers)
+    columns = [f"if({name} = '', NULL, {name}) AS {name}" if name in spec.headers else name for name in sheet.columns]
+    return sheet.where(is_filled).selectExpr(*columns)
 
 
 def check_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
     """Each non-blank row's values, and what is wrong with it.
 
-    Besides the origin, `trip` and the typed columns there are `cells`, the row as typed; `rules`, per
+    Besides `trip` and the typed columns there are `cells`, the row as typed; `rules`, per
     column the rule it breaks or null; and `is_valid`.
     """
     cleaned = clean_blanks(sheet, spec)
@@ -58,4 +50,5 @@ def valid_rows(sheet: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def values_of(checked: DataFrame) -> DataFrame:
+    """Rows of `check_rows` without the findings."""
     return checked.drop("cells", "rules", "is_valid")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import month_of
-from haulbook.functions.numbers import money_sum
+from haulbook.functions.numbers import as_sql, money_sum
 from haulbook.sources.scratch import stage
 
 MAX_HISTORY_YEARS = 2
@@ -25,18 +25,15 @@ def spend_forecast(expenses: DataFrame, first_month: datetime.date, months: int
     which is steadier than the money.
     """
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
-    offset = F.expr(
-        f"(year(expense_date) - {first_month.year}) * 12 + month(expense_date) - {first_month.month} AS offset"
-    )
-    spend = stage(
-        expenses.groupBy("category", offset).agg(F.expr("sum(amount) AS spent"), F.expr("count(*) AS receipts"))
-    )
+    offset = (F.year("expense_date") - first_month.year) * 12 + F.month("expense_date") - first_month.month
+    by_month = expenses.groupBy("category", offset.alias("offset"))
+    spend = stage(by_month.agg(F.sum("amount").alias("spent"), F.count("*").alias("receipts")))
 
     history, growth = _history_and_growth(spend)
     in_history = f"offset BETWEEN {-history} AND -1"
     targets = spend.selectExpr("*", f"explode(sequence(0, {months - 1:d})) AS ahead").selectExpr(
         "*",
-        f"if({in_history}, double(spent) * pow({growth!r}D, (ahead - offset) / 12), 0) AS grown",
+        f"if({in_history}, double(spent) * pow({as_sql(growth)}, (ahead - offset) / 12), 0) AS grown",
         f"{in_history} AND pmod(ahead - offset, 12) = 0 AS in_season",
     )
     estimates = targets.groupBy("category", "ahead").agg(
@@ -49,7 +46,8 @@ def spend_forecast(expenses: DataFrame, first_month: datetime.date, months: int
     # One row per forecast month.
     seasons = estimates.groupBy("ahead").agg(F.expr("coalesce(try_divide(sum(seasonal), sum(average)), 1) AS season"))
     blend = f"(evidence * seasonal + {PRIOR_RECEIPTS} * average * season) / (evidence + {PRIOR_RECEIPTS})"
-    return estimates.where("is_known").join(F.broadcast(seasons), "ahead").select(
+    known = estimates.where("is_known").join(F.broadcast(seasons), "ahead")
+    return known.select(
         "category",
         month_of(f"add_months({start}, ahead)").alias("month"),
         "actual_spent",

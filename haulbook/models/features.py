@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.numbers import as_sql
+
 # Miles are held within the range of real hauls, so that a one-mile overhead load can't tilt a fit.
 HAUL_MILES = "least(greatest(total_miles, 25), 5000)"
 YEAR_ANGLE = "2 * pi() * dayofyear(load_date) / 365.25"
@@ -29,17 +31,10 @@ def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    """SQL for `value` held between two numbers."""
-    return f"least(greatest({value}, {low!r}D), {high!r}D)"
-
-
 def linear_formula(model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]) -> str:
     """SQL for a fitted model's weighted sum of `features`.
 
-    Scoring by formula stays in generated code, and ships no model, with its training data's session, to tasks.
+    Scoring by formula stays in generated code and builds no vector per row.
     """
-    terms = (
-        f"{weight!r}D * double({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features)
-    )
-    return f"({' + '.join([f'{model.intercept!r}D', *terms])})"
+    terms = [f"{as_sql(weight)} * double({feature})" for weight, feature in zip(model.coefficients.toArray(), features)]
+    return f"({' + '.join([as_sql(model.intercept), *terms])})"

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import month_of
-from haulbook.functions.numbers import ratio
-from haulbook.models.features import clamped
+from haulbook.functions.numbers import as_sql, clamped, ratio
 from haulbook.operators.joins import lookup_join
 from haulbook.operators.partitioning import for_sketching
 from haulbook.sources.scratch import stage
@@ -42,7 +41,7 @@ def fuel_anomaly_scores(loads: DataFrame, fuel_stops: DataFrame, threshold: floa
 
     def deviation(name: str) -> str:
         lower, median, upper = dict(zip(SIGNALS, quartiles))[name] or (0.0, 0.0, 0.0)
-        return f"({SIGNALS[name]} - {median!r}D) / {max((upper - lower) / QUARTILE_SPAN, MIN_SPREAD)!r}D"
+        return f"({SIGNALS[name]} - {as_sql(median)}) / {as_sql(max((upper - lower) / QUARTILE_SPAN, MIN_SPREAD))}"
 
     scored = stops.selectExpr(
         "*",
@@ -52,9 +51,9 @@ def fuel_anomaly_scores(loads: DataFrame, fuel_stops: DataFrame, threshold: floa
     ).selectExpr("*", "greatest(price_score, volume_score, mileage_score) AS anomaly_score")
     return scored.selectExpr(
         "*",
-        f"anomaly_score >= {threshold!r} AS is_suspect",
+        f"anomaly_score >= {as_sql(threshold)} AS is_suspect",
         f"""CASE
-            WHEN anomaly_score < {threshold!r} THEN NULL
+            WHEN anomaly_score < {as_sql(threshold)} THEN NULL
             WHEN anomaly_score = mileage_score THEN 'too_much_fuel_for_trip'
             WHEN anomaly_score = volume_score THEN 'fill_too_large'
             WHEN price_per_gallon > expected_price THEN 'price_too_high'

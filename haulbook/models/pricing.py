@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import LANE
-from haulbook.models.features import OFFER_FEATURES, clamped, linear_formula, with_features
+from haulbook.functions.numbers import as_sql, clamped
+from haulbook.models.features import OFFER_FEATURES, linear_formula, with_features
 from haulbook.operators.joins import lookup_join
 from haulbook.sources.scratch import stage, stage_measuring
 
@@ -59,7 +60,7 @@ def fit_per_mile(loads: DataFrame, amount: str) -> PerMileModel:
         return PerMileModel()
 
     log_rate_range = _usual_range(seen["centre"], seen["spread"])
-    days = clamped(f"unix_date(load_date) - {seen['middle_day']!r}D", *_usual_range(0.0, seen["day_spread"]))
+    days = clamped(f"unix_date(load_date) - {as_sql(seen['middle_day'])}", *_usual_range(0.0, seen["day_spread"]))
     features = (*OFFER_FEATURES, days)
     examples = with_features(known, features).withColumn("label", F.expr(clamped("log_rate", *log_rate_range)))
     regression = linear_formula(LinearRegression(solver="normal", regParam=1e-3).fit(examples), features)
@@ -77,10 +78,11 @@ def _fit_premiums(errors: DataFrame) -> tuple[DataFrame, ...]:
     How many loads count as few follows from the data: the more the errors differ within lanes rather
     than between them, the less a lane's own mean is believed.
     """
+    lanes = errors.groupBy(LANE).agg(
+        F.count("*").alias("n"), F.avg("error").alias("error"), F.var_pop("error").alias("scatter")
+    )
     lanes, variance = stage_measuring(
-        errors.groupBy(LANE).agg(
-            F.expr("count(*) AS n"), F.expr("avg(error) AS error"), F.expr("var_pop(error) AS scatter")
-        ),
+        lanes,
         within=F.expr("sum(n * scatter) / greatest(sum(n - 1), 1)"),
         total=F.expr("sum(n * (scatter + error * error)) / sum(n)"),
     )
@@ -90,11 +92,10 @@ def _fit_premiums(errors: DataFrame) -> tuple[DataFrame, ...]:
     prior_loads = max(variance["within"] / between, 0.5)
 
     premiums = []
-    belief = f"n / (n + {prior_loads!r}D)"
+    belief = f"n / (n + {as_sql(prior_loads)})"
+    # A place is judged by its lanes, so that one busy lane doesn't speak for all the others.
+    place_premium = F.expr(f"sum({belief} * error) / (sum({belief}) + 1) AS premium")
     for keys in PREMIUM_KEYS[:-1]:
-        # A place is judged by its lanes, so that one busy lane doesn't speak for all the others.
-        premiums.append(
-            stage(lanes.groupBy(keys).agg(F.expr(f"sum({belief} * error) / (sum({belief}) + 1) AS premium")))
-        )
+        premiums.append(stage(lanes.groupBy(keys).agg(place_premium)))
         lanes = lookup_join(lanes, premiums[-1], keys).withColumn("error", F.expr("error - premium")).drop("premium")
     return (*premiums, stage(lanes.selectExpr(*LANE, f"{belief} * error AS premium")))

@@ -12,7 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.models.features import OFFER_FEATURES, clamped, linear_formula, with_features
+from haulbook.functions.numbers import as_sql, clamped
+from haulbook.models.features import OFFER_FEATURES, linear_formula, with_features
 from haulbook.sources.scratch import stage_measuring
 
 
@@ -42,9 +43,9 @@ def fit_loss_risk(figures: DataFrame) -> LossRiskModel:
         usual_cost_per_mile=F.expr("coalesce(exp(avg(ln(cost_per_mile))), 1)"),
     )
     if seen["base_rate"] in (0, 1):
-        return LossRiskModel(f"{seen['base_rate']!r}D")
+        return LossRiskModel(as_sql(seen["base_rate"]))
 
-    usual_cost = f"total_miles * {seen['usual_cost_per_mile']!r}D"
+    usual_cost = f"total_miles * {as_sql(seen['usual_cost_per_mile'])}"
     room, cover = f"double(revenue) - {usual_cost}", f"double(revenue) / ({usual_cost})"
     features = (*OFFER_FEATURES, f"log1p(greatest({room}, 0) / 50)", clamped(cover, 0.5, 1.5), clamped(cover, 1.5, 3.0))
     classifier = LogisticRegression(regParam=1e-4, tol=1e-4).fit(with_features(examples, features))

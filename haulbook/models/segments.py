@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import LANE
+from haulbook.functions.numbers import as_sql
 from haulbook.models.features import with_features
 from haulbook.sources.scratch import stage_measuring
 
@@ -23,17 +24,15 @@ MIN_SPREAD = 1e-9
 
 def lane_segments(figures: DataFrame, segments: int = 6, min_trips: int = 5, seed: int = 1) -> DataFrame:
     """Each recurring lane's traits and its `segment`, from k-means on the standardised traits."""
-    lanes = figures.dropna(subset=LANE).groupBy(LANE)
-    lanes = lanes.agg(
-        F.count("*").alias("trips"), *(F.expr(f"avg({sql}) AS {name}") for name, sql in LANE_TRAITS.items())
-    )
+    traits = [F.expr(f"avg({value}) AS {name}") for name, value in LANE_TRAITS.items()]
+    lanes = figures.dropna(subset=LANE).groupBy(LANE).agg(F.count("*").alias("trips"), *traits)
     lanes, seen = stage_measuring(
         lanes.where(F.col("trips") >= min_trips).drop("trips"),
         **{f"mean_{name}": F.avg(name) for name in LANE_TRAITS},
         **{f"spread_{name}": F.stddev_pop(name) for name in LANE_TRAITS},
     )
     scaled = [
-        f"({name} - {seen[f'mean_{name}']!r}D) / {seen[f'spread_{name}']!r}D"
+        f"({name} - {as_sql(seen[f'mean_{name}'])}) / {as_sql(seen[f'spread_{name}'])}"
         for name in LANE_TRAITS
         if (seen[f"spread_{name}"] or 0) > MIN_SPREAD
     ]

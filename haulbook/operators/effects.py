@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup_join
+from haulbook.functions.numbers import as_sql
+from haulbook.operators.joins import lookup_join, union_all
 from haulbook.sources.scratch import stage_measuring
 
+DOT_PRODUCTS = (("error", "error"), ("error", "slope"), ("slope", "slope"), ("direction", "slope"))
+
 
 def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
     """The row and column effects that minimise squared error plus `penalty` times the squared effects.
@@ -24,28 +27,19 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
     the row effects, which conjugate gradients solve in a third of the passes that alternating between
     the two sides would take.
     """
+    weight = f"(n + {as_sql(penalty)})"
+    measures = {"worst": F.expr("coalesce(max(abs(error)), 0)")}
     sizes = cells.groupBy("row_level").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    explained = _row_sums(cells, _column_effects(cells, "total", penalty))
-    state = sizes.join(explained, "row_level").selectExpr(
-        "row_level", "n", "0D AS effect", f"(total - through_columns) / (n + {penalty}) AS error"
-    )
-    weight = f"(n + {penalty})"
-    worst_error = F.expr("coalesce(max(abs(error)), 0)")
-    state, sums = stage_measuring(state.selectExpr("*", "error AS direction"), worst=worst_error)
+    state = _with_row_sums(sizes, cells, _column_effects(cells, "total", penalty))
+    state = state.selectExpr("row_level", "n", "0D AS effect", f"(total - through_columns) / {weight} AS error")
+    state, sums = stage_measuring(state.withColumn("direction", F.col("error")), **measures)
 
+    measures |= {f"{left}_{right}": F.expr(f"sum({weight} * {left} * {right})") for left, right in DOT_PRODUCTS}
     while sums["worst"] > tolerance:
         moved = lookup_join(cells, state.select("row_level", "direction"), ["row_level"])
-        echo = _row_sums(cells, _column_effects(moved, "n * direction", penalty))
-        state, sums = stage_measuring(
-            state.join(echo, "row_level").selectExpr(
-                *state.columns, f"direction - through_columns / {weight} AS slope"
-            ),
-            worst=worst_error,
-            error_error=F.expr(f"sum({weight} * error * error)"),
-            error_slope=F.expr(f"sum({weight} * error * slope)"),
-            slope_slope=F.expr(f"sum({weight} * slope * slope)"),
-            direction_slope=F.expr(f"sum({weight} * direction * slope)"),
-        )
+        sloped = _with_row_sums(state, cells, _column_effects(moved, "n * direction", penalty))
+        sloped = sloped.selectExpr(*state.columns, f"direction - through_columns / {weight} AS slope")
+        state, sums = stage_measuring(sloped, **measures)
         if sums["worst"] > tolerance:
             state = _step(state, sums)
 
@@ -55,25 +49,33 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
 
 
 def _step(state: DataFrame, sums: dict[str, float]) -> DataFrame:
-    """Move as far along `direction` as helps most, and turn to a direction that won't undo that."""
+    """Move as far along `direction` as helps most, and turn to a direction that won't undo that.
+
+    `error` is how far each effect is from its best value, and `slope` how fast that falls along `direction`.
+    """
     length = sums["error_error"] / sums["direction_slope"]
     remaining = sums["error_error"] - 2 * length * sums["error_slope"] + length**2 * sums["slope_slope"]
-    error = f"error - {length!r}D * slope"
+    error = f"error - {as_sql(length)} * slope"
     return state.selectExpr(
         "row_level",
         "n",
-        f"effect + {length!r}D * direction AS effect",
+        f"effect + {as_sql(length)} * direction AS effect",
         f"{error} AS error",
-        f"{error} + {remaining / sums['error_error']!r}D * direction AS direction",
+        f"{error} + {as_sql(remaining / sums['error_error'])} * direction AS direction",
     )
 
 
 def _column_effects(cells: DataFrame, amount: str, penalty: float) -> DataFrame:
-    columns = cells.groupBy("column_level")
-    return columns.agg(F.expr("sum(n) AS n"), F.expr(f"sum({amount}) / (sum(n) + {penalty}) AS effect"))
-
-
-def _row_sums(cells: DataFrame, column_effects: DataFrame) -> DataFrame:
-    """Per row level, the column effects of its observations, summed."""
-    rows = lookup_join(cells, column_effects.drop("n"), ["column_level"]).groupBy("row_level")
-    return rows.agg(F.expr("sum(n * effect) AS through_columns"))
+    """The column effects that best explain each cell's `amount`."""
+    effect = F.expr(f"sum({amount}) / (sum(n) + {as_sql(penalty)}) AS effect")
+    return cells.groupBy("column_level").agg(F.sum("n").alias("n"), effect)
+
+
+def _with_row_sums(rows: DataFrame, cells: DataFrame, column_effects: DataFrame) -> DataFrame:
+    """Add `through_columns` to each row level: the column effects of its observations, summed."""
+    parts = lookup_join(cells, column_effects.drop("n"), ["column_level"], no_larger_than=cells)
+    parts = parts.selectExpr("row_level", "n * effect AS through_columns")
+    # The rows ride along in the aggregation's shuffle, which saves a join in every pass.
+    carried = [F.max(name).alias(name) for name in rows.columns if name != "row_level"]
+    merged = union_all([rows, parts]).groupBy("row_level")
+    return merged.agg(*carried, F.sum("through_columns").alias("through_columns"))

@@ -88,7 +88,7 @@ def _corridor_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     An edge has at most one such continuation, so each doubling yields at most one row per edge.
     """
     exits = edges.groupBy(F.col("source").alias("node")).agg(
-        F.expr("count(*) AS exits"), F.expr("min(target) AS one"), F.expr("max(target) AS other")
+        F.count("*").alias("exits"), F.min("target").alias("one"), F.max("target").alias("other")
     )
     onward = "CASE source WHEN one THEN nullif(other, one) WHEN other THEN one ELSE if(one = other, one, NULL) END"
     jumps = lookup_join(edges, exits.where("exits <= 2").withColumnRenamed("node", "target"), ["target"], "left")

@@ -22,14 +22,21 @@ GROUPS_PER_PARTITION = 256
 _known_splits: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", no_larger_than: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key. Null keys match null keys.
 
     A lookup within the session's broadcast threshold is left for Spark to broadcast, and `rows` stay
     where they are. A larger one needs a shuffle, which would send all rows of a hot key, such as the
     catch-all trip, to one task. So one pass over the keys finds the hot ones; their rows are dealt
     out into as many groups as their share calls for, and only their lookup rows are copied to each.
+
+    The planner overrates a lookup that comes out of a join. `no_larger_than` names a table that is known
+    to be at least as large, whose size is then checked in its place.
     """
+    if no_larger_than is not None and is_small(no_larger_than):
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
     hot = {} if is_small(lookup) else hot_key_splits(rows, keys)
     if hot:
         key_hash = f"xxhash64({', '.join(keys)})"

@@ -43,7 +43,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     buckets = values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))
-    return buckets.agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+    return buckets.agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
 
 
 def _middle(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,8 +67,8 @@ def _middle(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return middle.groupBy(*keys).agg(
         F.expr(f"({value_at(lower)} + {value_at(upper)}) / 2 AS median"),
         F.expr("min(last_rank - size) AS below"),
-        F.expr("sum(size) AS size"),
-        F.expr("min(low) AS low"),
-        F.expr("max(high) AS high"),
-        F.expr("max(total) AS total"),
+        F.sum("size").alias("size"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max("total").alias("total"),
     )

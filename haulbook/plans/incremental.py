@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.ingest.audit import invalid_reason, invalid_rows, is_stored, set_aside, skipped_receipts
+from haulbook.ingest.audit import invalid_reason, invalid_rows, set_aside, skipped_receipts
 from haulbook.ingest.changes import on_days_of, trip_versions, unstored_receipts
-from haulbook.ingest.linking import assign_ids, link, trip_owners, trip_rows
+from haulbook.ingest.linking import assign_ids, is_stored, link, screen_rows, trip_owners, trip_rows
 from haulbook.ingest.rows import check_rows, valid_rows, values_of
 from haulbook.operators.joins import union_all
 from haulbook.reports.standard import monthly_expenses
@@ -74,7 +74,7 @@ def append_receipts(sheet: DataFrame, spec: TableSpec, warehouse: TableStore) ->
     """
     with warehouse.publishing() as draft:
         stored = draft.base.read(spec.name)
-        checked = checkpoint(link(check_rows(sheet, spec), trip_owners(draft.base.read(LOADS.name)), "left"))
+        checked = checkpoint(screen_rows(sheet, spec, trip_owners(draft.base.read(LOADS.name))))
         unusable = invalid_rows(checked, spec).unionByName(skipped_receipts(checked.where("is_valid"), spec))
 
         def append_new() -> DataFrame:
@@ -95,7 +95,7 @@ def store_monthly_expenses(expenses: DataFrame, reports: TableStore, source: str
 
 def refresh_monthly_expenses(load_sheet: DataFrame, expense_sheet: DataFrame, reports: TableStore) -> Snapshot:
     """Replace, whole, the report's months in which the workbook has valid, linked expenses."""
-    linked = link(valid_rows(expense_sheet, EXPENSES), trip_rows(load_sheet))
+    linked = valid_rows(link(expense_sheet, trip_rows(load_sheet), "left_semi"), EXPENSES)
     return store_monthly_expenses(linked, reports, source="sheet")
 
 

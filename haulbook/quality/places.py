@@ -26,12 +26,15 @@ def resolve_places(loads: DataFrame, dominance: int = 8) -> DataFrame:
     """
     if dominance <= 1:
         raise ValueError("dominance must be above 1, or two names could each be a typo of the other")
-    mentions = loads.select(F.explode(F.array(*LANE)).alias("location")).where("location IS NOT NULL")
     spellings = stage(
-        mentions.groupBy("location").agg(F.count("*").alias("mentions")).withColumn("name", _plain_name())
+        loads.select(F.explode(F.array(*LANE)).alias("location"))
+        .where("location IS NOT NULL")
+        .groupBy("location")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("name", _plain_name())
     )
     names = spellings.groupBy("name").agg(
-        F.expr("min_by(location, struct(-mentions, location)) AS spelling"), F.expr("sum(mentions) AS mentions")
+        F.expr("min_by(location, struct(-mentions, location)) AS spelling"), F.sum("mentions").alias("mentions")
     )
     places = _follow_corrections(_corrections(names, dominance))
 

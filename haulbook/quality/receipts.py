@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup_join, union_all
+from haulbook.operators.joins import lookup_join
 from haulbook.operators.sampling import stratified_sample
-from haulbook.schema import MONEY_TOTAL, RECEIPT_TABLES, Books, TableSpec
+from haulbook.reports.profit import all_receipts
+from haulbook.schema import MONEY_TOTAL, Books, TableSpec
 
 
 def duplicate_receipts(receipts: DataFrame, spec: TableSpec) -> DataFrame:
     """Each purchase that was entered more than once, and the money that its extra copies add."""
     groups = receipts.groupBy(*spec.alike_columns).agg(
-        F.expr(f"min({spec.id_column}) AS first_id"),
-        F.expr(f"max({spec.id_column}) AS last_id"),
-        F.expr("count(*) AS copies"),
+        F.min(spec.id_column).alias("first_id"),
+        F.max(spec.id_column).alias("last_id"),
+        F.count("*").alias("copies"),
     )
     return groups.where("copies > 1").selectExpr(
         f"'{spec.name}' AS table_name",
@@ -29,22 +30,13 @@ def duplicate_receipts(receipts: DataFrame, spec: TableSpec) -> DataFrame:
 
 def misdated_receipts(books: Books, max_trip_days: int = 14) -> DataFrame:
     """Receipts dated before their trip or long after its start: the date or the chosen trip is wrong."""
-    receipts = union_all(
-        books.table(spec).selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"{spec.id_column} AS row_id",
-            "load_id",
-            f"{spec.date_column} AS receipt_date",
-            f"{spec.money_column} AS money",
-        )
-        for spec in RECEIPT_TABLES
+    day_offset = F.datediff("receipt_date", "load_date").alias("day_offset")
+    return (
+        lookup_join(all_receipts(books), books.loads.select("load_id", "load_date"), ["load_id"])
+        .select("table_name", "row_id", "load_id", day_offset, "money")
+        .where(~F.col("day_offset").between(0, max_trip_days))
+        .withColumn("finding", F.when(F.col("day_offset") < 0, "before_trip").otherwise("after_trip"))
     )
-    dated = lookup_join(receipts, books.loads.select("load_id", "load_date"), ["load_id"])
-    offsets = dated.selectExpr(
-        "table_name", "row_id", "load_id", "datediff(receipt_date, load_date) AS day_offset", "money"
-    )
-    outside = offsets.where(f"day_offset NOT BETWEEN 0 AND {max_trip_days:d}")
-    return outside.selectExpr("*", "if(day_offset < 0, 'before_trip', 'after_trip') AS finding")
 
 
 def audit_sample(expenses: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:

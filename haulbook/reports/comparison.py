@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import role_label
-from haulbook.functions.numbers import money_sum, rounded_quotient
+from haulbook.functions.numbers import rounded_quotient
 from haulbook.operators.joins import lookup_join
 from haulbook.reports.profit import NEWEST_FIRST
 from haulbook.reports.standard import DETAIL_COLUMNS
@@ -26,9 +27,12 @@ def choose_key_trips(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     first the ends and the total, the second the nearest load. No group is gathered in one task.
     """
     loads = figures.selectExpr(*by, f"struct(net_profit, {NEWEST_FIRST} AS age, load_id) AS trip")
-    ends = F.expr(
-        "struct(min(trip) AS low, max(trip) AS high, sum(trip.net_profit) AS total, count(*) AS trips) AS ends"
-    )
+    ends = F.struct(
+        F.min("trip").alias("low"),
+        F.max("trip").alias("high"),
+        F.sum("trip.net_profit").alias("total"),
+        F.count("*").alias("trips"),
+    ).alias("ends")
     if by:
         loads = checkpoint(loads)
         loads = lookup_join(loads, stage(loads.groupBy(*by).agg(ends)), by)
@@ -66,11 +70,8 @@ class TripComparison:
     def summary(self) -> DataFrame:
         """Each distinct trip's headline figures, per-mile ones rounded to cents, in the order LOW, AVG, HIGH."""
         money = self._figures.schema["net_profit"].dataType
-        in_role_order = (
-            self._labelled()
-            .repartition(1)
-            .sortWithinPartitions(F.expr(f"array_position(array{ROLES}, role)"))
-        )
+        role_no = F.array_position(F.lit(list(ROLES)), F.col("role"))
+        in_role_order = self._labelled().orderBy(role_no).limit(len(ROLES))
         return in_role_order.select(
             "load_id",
             "dropoff_location",
@@ -116,33 +117,30 @@ class TripComparison:
 
     def _labelled(self) -> DataFrame:
         """One row per distinct trip. With fewer than three loads one has several roles, and keeps the last."""
-        return self._figures.withColumn("role", F.coalesce(*reversed(self._roles()))).withColumn(
-            "trip_label", role_label()
-        )
+        last_role = F.coalesce(*reversed(self._roles()))
+        return self._figures.withColumn("role", last_role).withColumn("trip_label", role_label())
 
 
 def wide_matrix_pages(cells: DataFrame) -> Iterator[DataFrame]:
-    """The written cells of `TripComparison.matrix` with a row per trip and a column per category, in `column_no` order.
+    """The written cells of `TripComparison.matrix` with a row per trip and a column per category, largest first.
 
     Categories are free text, so a matrix too wide for one table continues on further pages.
     """
-    first, last = 1, 1
-    while first <= last:
+    for first in count(1, MAX_MATRIX_COLUMNS):
+        # One column beyond the page shows whether another page follows.
         page = cells.where(F.col("column_no").between(first, first + MAX_MATRIX_COLUMNS))
-        headings = sorted({(row.column_no, row.category) for row in page.collect()})
-        last = headings[-1][0] if headings else 0
-        headings = headings[:MAX_MATRIX_COLUMNS]
-        wide = page.select("trip_label")
-        if headings:
-            wide = page.groupBy("trip_label").pivot("column_no", [no for no, _ in headings]).agg(money_sum("amount"))
-        yield wide.coalesce(1).sortWithinPartitions("trip_label").toDF(*_column_names(headings))
-        first += MAX_MATRIX_COLUMNS
+        found = sorted({(cell.column_no, cell.category) for cell in page.collect()})
+        headings = dict(found[:MAX_MATRIX_COLUMNS])
+        wide = page.coalesce(1).groupBy("trip_label").pivot("column_no", list(headings)).agg(F.sum("amount"))
+        yield wide.fillna(0).sortWithinPartitions("trip_label").toDF(*_column_names(headings))
+        if len(found) <= MAX_MATRIX_COLUMNS:
+            return
 
 
-def _column_names(headings: list[tuple[int, str]]) -> list[str]:
+def _column_names(headings: dict[int, str]) -> list[str]:
     """Spark's column names ignore case, so 'food' after 'Food' gets its column number: 'food #7'."""
     names, taken = ["trip_label"], {"trip_label", ""}
-    for column_no, name in headings:
+    for column_no, name in headings.items():
         while name.lower() in taken:
             name = f"{name} #{column_no}"
         taken.add(name.lower())

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import ratio
-from haulbook.schema import MONEY_TOTAL, Books
+from haulbook.operators.joins import union_all
+from haulbook.schema import MONEY_TOTAL, RECEIPT_TABLES, Books
 
 # Ascending sort keys: lowest profit first, then the newest load, then the lowest id.
 NEWEST_FIRST = "-unix_date(load_date)"
@@ -30,6 +31,20 @@ class CostMode(Enum):
         return MONEY_TOTAL if self is CostMode.EXACT else "decimal(38,2)"
 
 
+def all_receipts(books: Books) -> DataFrame:
+    """Fuel stops and expenses in one list: `table_name`, `row_id`, `load_id`, `receipt_date` and `money`."""
+    return union_all(
+        books.table(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"{spec.id_column} AS row_id",
+            "load_id",
+            f"{spec.date_column} AS receipt_date",
+            f"{spec.money_column} AS money",
+        )
+        for spec in RECEIPT_TABLES
+    )
+
+
 def receipt_totals(fuel_stops: DataFrame, expenses: DataFrame) -> DataFrame:
     """Counts and sums of each load's receipts, for tables or for streams.
 
@@ -39,11 +54,11 @@ def receipt_totals(fuel_stops: DataFrame, expenses: DataFrame) -> DataFrame:
     fuel = fuel_stops.selectExpr("load_id", "total_cost", "gallons")
     receipts = fuel.unionByName(expenses.selectExpr("load_id", "amount"), allowMissingColumns=True)
     return receipts.groupBy("load_id").agg(
-        F.expr("count(total_cost) AS fuel_rows"),
-        F.expr("count(amount) AS expense_rows"),
-        F.expr("sum(total_cost) AS fuel_cost"),
-        F.expr("sum(amount) AS other_cost"),
-        F.expr("sum(gallons) AS gallons"),
+        F.count("total_cost").alias("fuel_rows"),
+        F.count("amount").alias("expense_rows"),
+        F.sum("total_cost").alias("fuel_cost"),
+        F.sum("amount").alias("other_cost"),
+        F.sum("gallons").alias("gallons"),
     )
 
 

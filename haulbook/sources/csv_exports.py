@@ -1,44 +1,36 @@
-"""A workbook delivered as CSV files, either as rows of a table or as folders on a file system."""
+"""CSV exports of the tabs as they are delivered: one row per file, with its `export_id`, `tab` and `content`."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_cells, csv_records, header_names, unquoted
-from haulbook.operators.joins import lookup_join
 from haulbook.operators.partitioning import spread
-from haulbook.schema import TABLES, TableSpec, Workbook
-from haulbook.sources.files import FileSystem
-from haulbook.sources.scratch import checkpoint, stage
+from haulbook.schema import TABLES
 
 TABS = [spec.tab for spec in TABLES]
 
 
-class CsvWorkbook(NamedTuple):
-    """The rows of the accepted files, and the files that were rejected whole."""
-
-    workbook: Workbook
-    rejected_files: DataFrame
-
-
 def export_cells(exports: DataFrame) -> DataFrame:
     """One row per data record and header column of each delivered file. Empty and missing cells are null."""
-    files = _delivered_once(exports).select("export_id", "tab", csv_records("content").alias("records"))
-    files = files.withColumn("header", header_names(F.get("records", 0)))
-    records = files.select("export_id", "tab", "header", F.posexplode_outer("records").alias("record_no", "record"))
-    records = records.where("record_no > 0").withColumn("cells", csv_cells("record"))
-    cells = records.select("*", F.posexplode_outer("header").alias("index", "column_name"))
-    cells = cells.withColumn("value", unquoted(F.get("cells", "index")))
-    return cells.selectExpr(
-        "export_id",
-        "tab",
-        "bigint(record_no) AS record_no",
-        "index + 1 AS column_no",
-        "column_name",
-        "nullif(value, '') AS value",
+    return (
+        _delivered_once(exports)
+        .withColumn("records", csv_records("content"))
+        .withColumn("header", header_names(F.get("records", 0)))
+        .select("export_id", "tab", "header", F.posexplode_outer("records").alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("cells", csv_cells("record"))
+        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .withColumn("value", unquoted(F.get("cells", "index")))
+        .selectExpr(
+            "export_id",
+            "tab",
+            "bigint(record_no) AS record_no",
+            "index + 1 AS column_no",
+            "column_name",
+            "nullif(value, '') AS value",
+        )
     )
 
 
@@ -47,7 +39,7 @@ def check_export_headers(exports: DataFrame) -> DataFrame:
     deliveries = exports.withColumn("records", csv_records("content")).selectExpr(
         "export_id", "tab", "get(records, 0) AS header", "bigint(greatest(size(records) - 1, 0)) AS record_count"
     )
-    files = _judge_headers(deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("deliveries")))
+    files = judge_headers(deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("deliveries")))
     return files.select(
         "export_id", "tab", "deliveries", "record_count", "missing_headers", "extra_headers", "accepted"
     )
@@ -60,38 +52,7 @@ def land_exports(exports: DataFrame, folder: str) -> None:
     files.withColumn("tab", tab).write.partitionBy("tab", "export_id").text(folder)
 
 
-def read_csv_workbook(spark: SparkSession, folder: str) -> CsvWorkbook:
-    """Read the tabs in `folder`, binding each file's columns by its own header.
-
-    A tab is a folder of files (`LOADS/` or `tab=LOADS/`) or a single file (`loads.csv`). Its files
-    follow one another by export id, or else by name, with numbers in their natural order. A file is
-    rejected whole if its tab is unknown, a header is missing or a quote is never closed.
-    """
-    records, files = _read_records(spark, folder)
-    headers = records.where("record_no = 0").selectExpr("path", "record AS header")
-    files = _name_files(files, FileSystem(spark, folder).depth(folder)).join(headers, "path", "left")
-    # This window runs over one row per file, no more than Spark lists to plan the scan.
-    rows_before = "sum(records) OVER (PARTITION BY tab ORDER BY file_order ROWS UNBOUNDED PRECEDING) - records"
-    files = stage(_judge_headers(files).withColumn("rows_before", F.expr(rows_before)))
-
-    accepted = files.where("accepted AND quotes_closed")
-    rejected = files.where("NOT (accepted AND quotes_closed)").selectExpr(
-        "source_file",
-        "tab",
-        f"""CASE WHEN tab NOT IN {tuple(TABS)} THEN 'unknown_tab'
-                 WHEN NOT quotes_closed THEN 'unclosed_quote'
-                 ELSE 'missing_headers' END AS reason""",
-        "missing_headers",
-    )
-    data = records.where("record_no > 0")
-    return CsvWorkbook(Workbook(*(_bind_cells(data, accepted, spec) for spec in TABLES)), rejected)
-
-
-def _delivered_once(exports: DataFrame) -> DataFrame:
-    return exports.dropDuplicates(["export_id"])
-
-
-def _judge_headers(files: DataFrame) -> DataFrame:
+def judge_headers(files: DataFrame) -> DataFrame:
     """Split `header` into names, and add `missing_headers`, `extra_headers` and `accepted`."""
     cases = " ".join(f"WHEN '{spec.tab}' THEN array{tuple(spec.headers.values())}" for spec in TABLES)
     named = files.withColumns(
@@ -108,97 +69,5 @@ def _judge_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The records of all files (path, record_no from 0, record), and each file's size in records.
-
-    A quoted cell can span lines, which normally ties a file to one task. Here files are split into
-    blocks like any text. A line starts a record if an even number of quotes precede it, so each block
-    counts its records both ways: as if it began outside quotes, and as if it began inside. The
-    blocks' totals then settle which is true, and how many records come before each block.
-    """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
-        r"value IN ('', '\r') AS is_empty",
-    )
-    in_block = "OVER (PARTITION BY path, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    lines = lines.selectExpr("*", f"(sum(flips) {in_block} - flips) % 2 AS parity").selectExpr(
-        "*",
-        f"sum(int(parity = 0 AND NOT is_empty)) {in_block} AS starts_if_outside",
-        f"sum(int(parity = 1 AND NOT is_empty)) {in_block} AS starts_if_inside",
-    )
-    lines = checkpoint(lines)
-
-    in_file = "OVER (PARTITION BY path ORDER BY block ROWS UNBOUNDED PRECEDING)"
-    starts = "if(block_parity = 0, starts_if_outside, starts_if_inside)"
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.max("starts_if_outside").alias("starts_if_outside"),
-            F.max("starts_if_inside").alias("starts_if_inside"),
-        )
-        .selectExpr("*", f"(sum(flips) {in_file} - flips) % 2 AS block_parity")
-        .selectExpr(
-            "path",
-            "block",
-            "block_parity",
-            f"{starts} AS records",
-            f"sum({starts}) {in_file} - {starts} AS records_before",
-            "sum(flips) OVER (PARTITION BY path) % 2 = 0 AS quotes_closed",
-        )
-    )
-    blocks = stage(blocks)
-    files = blocks.groupBy("path", "quotes_closed").agg(F.sum("records").alias("records"))
-
-    lines = lines.join(blocks.where("quotes_closed"), ["path", "block"])
-    lines = lines.selectExpr("*", f"records_before + {starts} - 1 AS record_no")
-    return checkpoint(_join_lines(lines)), files
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Lines as records. Only those that open or continue a quoted cell need grouping."""
-    stands_alone = "parity = block_parity AND flips = 0"
-    single = lines.where(f"{stands_alone} AND NOT is_empty").select("path", "record_no", "line")
-    pieces = lines.where(f"NOT ({stands_alone})").groupBy("path", "record_no")
-    joined = pieces.agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS line")
-    )
-    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-    return single.unionByName(joined).selectExpr("path", "record_no", record)
-
-
-def _name_files(files: DataFrame, folder_depth: int) -> DataFrame:
-    """Add `source_file`, the path below the workbook's folder; `tab`; and the sort key `file_order`."""
-    below_folder = F.regexp_replace("path", rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/", "")
-    tab = F.regexp_extract("source_file", r"^(?:tab=)?([^/.]*)", 1)
-    export_id = F.regexp_extract("source_file", r"export_id=(-?\d+)", 1).try_cast("bigint")
-    return files.withColumn("source_file", below_folder).withColumns(
-        {"tab": _tab_named(tab), "file_order": F.struct(export_id, _numbers_padded("source_file"), "source_file")}
-    )
-
-
-def _tab_named(name: Column) -> Column:
-    return F.coalesce(*(F.when(name.rlike(f"(?i)^{tab}$"), tab) for tab in TABS), name)
-
-
-def _numbers_padded(name: str, width: int = 20) -> Column:
-    return F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * width + "$0"), rf"0*(\d{{{width},}})", "$1")
-
-
-def _bind_cells(records: DataFrame, files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The tab's sheet. Of two equal headers the first counts."""
-    positions = [f"int(array_position(header, '{header}')) AS {name}" for name, header in spec.headers.items()]
-    layouts = files.where(F.col("tab") == spec.tab).selectExpr("path", "source_file", "rows_before", *positions)
-    rows = lookup_join(records, layouts, ["path"]).withColumn("written", csv_cells("record"))
-    return rows.select(
-        F.expr("rows_before + record_no AS sheet_row"),
-        "source_file",
-        "record_no",
-        F.inline(
-            F.array(F.struct(*(unquoted(F.try_element_at("written", name)).alias(name) for name in spec.headers)))
-        ),
-    )
+def _delivered_once(exports: DataFrame) -> DataFrame:
+    return exports.dropDuplicates(["export_id"])

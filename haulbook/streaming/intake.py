@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import trip_key
-from haulbook.ingest.audit import ORPHAN_REASON, invalid_reason, is_stored, without_spare_cells
-from haulbook.ingest.linking import assign_ids, link, trip_owners
+from haulbook.ingest.audit import ORPHAN_REASON, invalid_reason
+from haulbook.ingest.linking import assign_ids, is_stored, link, screen_rows, trip_owners
 from haulbook.ingest.rows import check_rows, valid_rows
 from haulbook.operators.joins import union_all
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
@@ -37,8 +37,7 @@ def expense_intake(expense_sheet: DataFrame, load_sheet: DataFrame, store: Table
     owners = stage(trip_owners(assign_ids(valid_rows(load_sheet, LOADS), LOADS)))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        linked = without_spare_cells(link(check_rows(batch, EXPENSES), owners, "left"), EXPENSES)
-        outputs = _route(settled(linked, draft))
+        outputs = _route(settled(screen_rows(batch, EXPENSES, owners), draft))
         run_together(store.spark, [partial(draft.append, name, rows) for name, rows in outputs.items()])
 
     shapes = _route(check_rows(expense_sheet, EXPENSES).withColumn("load_id", F.lit(None).cast("bigint")))

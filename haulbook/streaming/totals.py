@@ -24,7 +24,7 @@ LOAD_PROFIT = "load_profit"
 def monthly_expenses(expenses: DataFrame, store: TableStore) -> StreamJob:
     """Keep the table `monthly_expenses`: receipts and spend per month and category."""
     totals = expenses.groupBy(month_of("expense_date").alias("month"), "category").agg(
-        F.expr("count(*) AS receipt_count"), F.expr("sum(amount) AS total_spent")
+        F.count("*").alias("receipt_count"), F.sum("amount").alias("total_spent")
     )
 
     def write(changed: DataFrame, draft: Draft) -> None:
@@ -42,9 +42,9 @@ def fuel_price_windows(fuel_stops: DataFrame, store: TableStore, weeks: int = 4)
     in_windows = fuel_stops.selectExpr("*", f"explode(sequence(0, {weeks - 1:d})) AS weeks_back")
     start = F.expr("date_sub(stop_date, weekday(stop_date) + 7 * weeks_back) AS window_start")
     totals = in_windows.groupBy(start, "location").agg(
-        F.expr("count(*) AS stop_count"),
+        F.count("*").alias("stop_count"),
         F.expr("cast(sum(gallons) AS decimal(20,3)) AS gallons"),
-        F.expr("sum(total_cost) AS total_cost"),
+        F.sum("total_cost").alias("total_cost"),
     )
     prices = totals.withColumn("price_per_gallon", ratio("total_cost", "gallons"))
 

@@ -6,7 +6,8 @@ import io
 import pytest
 
 from haulbook.plans.reload import ReloadRejected, reload_from_csv
-from haulbook.sources.csv_exports import check_export_headers, export_cells, read_csv_workbook
+from haulbook.sources.csv_exports import check_export_headers, export_cells
+from haulbook.sources.csv_folders import read_csv_workbook
 from tests.build import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_data import TEXTS, odd_tables
