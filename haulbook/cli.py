@@ -22,14 +22,14 @@ from haulbook.sources.database import Database, DatabaseConfig
 from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.store import Snapshot, TableStore
 from haulbook.sources.tables import read_books, read_sheet, read_table, read_workbook, stream_sheet, stream_table
-from haulbook.streaming import intake, totals
+from haulbook.streaming import intake, links, totals
 
 QUERY_PACKAGES = ("plans", "ingest", "quality", "reports", "analytics", "models", "streaming")
 
 # Each stream's job and, in the order it takes them, how its inputs are opened.
 STREAMS = {
     "expense_intake": (intake.expense_intake, [(stream_sheet, EXPENSES), (read_sheet, LOADS)]),
-    "trip_linking": (intake.trip_linking, [(stream_sheet, LOADS), (stream_sheet, FUEL_STOPS)]),
+    "trip_linking": (links.trip_linking, [(stream_sheet, LOADS), (stream_sheet, FUEL_STOPS)]),
     "receipt_dedup": (intake.receipt_dedup, [(stream_table, EXPENSES)]),
     "monthly_expenses": (totals.monthly_expenses, [(stream_table, EXPENSES)]),
     "fuel_price_windows": (totals.fuel_price_windows, [(stream_table, FUEL_STOPS)]),

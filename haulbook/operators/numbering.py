@@ -27,11 +27,18 @@ def number_rows(rows: DataFrame, position: str, name: str, by: Sequence[str] = (
     block, section = [*by, "_block"], [*by, "_section"]
     rows = rows.withColumn("_block", F.expr(f"coalesce(shiftright({position}, {BLOCK_BITS}), 0)"))
 
-    blocks = rows.groupBy(block).count().withColumn("_section", F.shiftright("_block", SECTION_BITS))
-    sections = blocks.groupBy(section).agg(F.sum("count").alias("count"))
-    sections = sections.select(*section, _count_before(by, "_section").alias("_before"))
-    offsets = blocks.withColumn("_within", _count_before(section, "_block")).join(sections, section)
-    offsets = offsets.selectExpr(*block, f"{after} + _before + _within AS _offset")
+    blocks = (
+        rows.groupBy(block)
+        .count()
+        .withColumn("_section", F.shiftright("_block", SECTION_BITS))
+        .withColumn("_in_section", _count_before(section, "_block"))
+    )
+    sections = (
+        blocks.groupBy(section)
+        .agg(F.expr("max(_in_section + count) AS count"))
+        .select(*section, _count_before(by, "_section").alias("_before_section"))
+    )
+    offsets = blocks.join(sections, section).selectExpr(*block, f"{after} + _before_section + _in_section AS _offset")
 
     place = F.row_number().over(Window.partitionBy(block).orderBy(position))
     numbered = rows.withColumn(name, place).join(offsets, block)

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,15 +39,16 @@ READ_OPTIONS = {
     "csv": _CSV | {"multiLine": "true", "nullValue": "\0no value\0"},
 }
 PARTITION = "part"
+UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: folders below the store's root, by partition or by the run that added them."""
+    """Where a table's rows lie: the folders below the store's root that hold each of its partitions."""
 
     file_format: str
     schema: dict
-    folders: dict[str, str]
+    folders: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ class Snapshot:
         if name not in self.tables:
             raise LookupError(f"No table {name!r} has been published in {self.store.root}")
         folders = self.tables[name].folders
-        labels = folders if partitions is None else [label for label in partitions if label in folders]
-        return [f"{self.store.root}/{folders[label]}" for label in labels]
+        labels = folders if partitions is None else partitions
+        return [f"{self.store.root}/{folder}" for label in labels for folder in folders.get(label, [])]
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         paths = self.paths(name, partitions)
@@ -88,40 +90,43 @@ class Draft:
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make `rows` the whole table."""
-        folder = self._write(name, rows, file_format)
-        self._record(name, rows, {self._run: folder}, file_format)
+        self._record(name, rows, {UNPARTITIONED: [self._write(name, rows, file_format)]}, file_format)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table without touching the files it already has, and return them as written."""
-        folder = self._write(name, rows, "parquet")
-        self._record(name, rows, self._folders(name) | {self._run: folder})
-        return self.pending.read(name, [self._run])
+        folder, folders = self._write(name, rows), self._folders(name)
+        folders.setdefault(UNPARTITIONED, []).append(folder)
+        self._record(name, rows, folders)
+        return self._store.spark.read.schema(rows.schema).parquet(f"{self._store.root}/{folder}")
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, keeping: Container[str] = ()) -> None:
         """Replace the partitions that `rows` has rows in, and keep the files of the others.
 
-        `partition` must give few and plain labels, such as months. A large one is written by many tasks.
+        To those named in `keeping`, the rows are added instead. `partition` must give few and plain
+        labels, such as months. A large partition is written by many tasks.
         """
         labelled = rows.withColumn(PARTITION, partition)
         labelled = spread(labelled, PARTITION) if is_small(rows) else labelled.hint("rebalance", PARTITION)
-        folder = self._write(name, labelled, "parquet", partitionBy=PARTITION)
-        written = self._store.files.list_names(f"{self._store.root}/{folder}")
-        folders = {child.removeprefix(f"{PARTITION}="): f"{folder}/{child}" for child in written}
-        self._record(name, rows, self._folders(name) | folders)
+        folder, folders = self._write(name, labelled, partitionBy=PARTITION), self._folders(name)
+        for child in self._store.files.list_names(f"{self._store.root}/{folder}"):
+            label = child.removeprefix(f"{PARTITION}=")
+            kept = folders.get(label, []) if label in keeping else []
+            folders[label] = [*kept, f"{folder}/{child}"]
+        self._record(name, rows, folders)
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of the new version."""
         self.pending.tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, **layout: str) -> str:
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", **layout: str) -> str:
         folder = f"data/{self._run}/{name}"
         rows.write.save(f"{self._store.root}/{folder}", file_format, **layout, **WRITE_OPTIONS[file_format])
         return folder
 
-    def _folders(self, name: str) -> dict[str, str]:
-        return self.pending.tables[name].folders if name in self.pending.tables else {}
+    def _folders(self, name: str) -> dict[str, list[str]]:
+        return deepcopy(self.pending.tables[name].folders) if name in self.pending.tables else {}
 
-    def _record(self, name: str, rows: DataFrame, folders: dict[str, str], file_format: str = "parquet") -> None:
+    def _record(self, name: str, rows: DataFrame, folders: dict[str, list[str]], file_format: str = "parquet") -> None:
         self.pending.tables[name] = StoredTable(file_format, rows.schema.jsonValue(), folders)
 
 
@@ -161,9 +166,8 @@ class TableStore:
         missing = schemas.keys() - self.snapshot().tables.keys()
         if missing:
             with self.publishing() as draft:
-                draft.pending.tables.update(
-                    {name: StoredTable("parquet", schemas[name].jsonValue(), {}) for name in missing}
-                )
+                for name in missing:
+                    draft.pending.tables[name] = StoredTable("parquet", schemas[name].jsonValue(), {})
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Run folders that none of the newest versions reads, for a retention policy to remove.
@@ -172,13 +176,10 @@ class TableStore:
         """
         newest = self._newest_version()
         kept = (self._open(version) for version in range(newest, max(newest - max(keep_versions, 1), 0), -1))
-        in_use = {
-            folder.split("/")[1]
-            for snapshot in kept
-            for table in snapshot.tables.values()
-            for folder in table.folders.values()
-        }
-        return [f"{self.root}/data/{run}" for run in self.files.list_names(f"{self.root}/data") if run not in in_use]
+        data = f"{self.root}/data/"
+        paths = (path for snapshot in kept for name in snapshot.tables for path in snapshot.paths(name))
+        in_use = {path.removeprefix(data).partition("/")[0] for path in paths}
+        return [data + run for run in self.files.list_names(data) if run not in in_use]
 
     def _newest_version(self) -> int:
         """Versions count up without gaps, so a few probes find the last, however many a stream has published."""

@@ -7,24 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.labels import trip_key
+from haulbook.functions.cells import date_value
 from haulbook.ingest.audit import ORPHAN_REASON, invalid_reason
-from haulbook.ingest.linking import assign_ids, is_stored, link, screen_rows, trip_owners
+from haulbook.ingest.linking import assign_ids, is_stored, screen_rows, trip_owners
 from haulbook.ingest.rows import check_rows, valid_rows
 from haulbook.operators.joins import union_all
-from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
+from haulbook.operators.partitioning import is_small
+from haulbook.schema import EXPENSES, LOADS
 from haulbook.session import run_together
 from haulbook.sources.scratch import stage
 from haulbook.sources.store import Draft, Snapshot, TableStore
-from haulbook.streaming.sinks import StreamJob, into_store, settled, touched_partitions
+from haulbook.streaming.sinks import StreamJob, into_store, settled
 
 ACCEPTED = "accepted_expenses"
 REJECTED = "rejected_expenses"
-FUEL_LINKS = "fuel_links"
-TRIP_LOADS = "trip_loads"
 DISTINCT_EXPENSES = "distinct_expenses"
 
-TRIP_MONTH = r"if(trip RLIKE r'^\d{4}-(0[1-9]|1[0-2])', left(trip, 7), 'undated')"
 COPY_SPREAD = 1024
 
 
@@ -37,7 +35,8 @@ def expense_intake(expense_sheet: DataFrame, load_sheet: DataFrame, store: Table
     owners = stage(trip_owners(assign_ids(valid_rows(load_sheet, LOADS), LOADS)))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        outputs = _route(settled(screen_rows(batch, EXPENSES, owners), draft))
+        nearby = owners if is_small(owners) else _on_trip_days_of(owners, batch)
+        outputs = _route(settled(screen_rows(batch, EXPENSES, nearby), draft))
         run_together(store.spark, [partial(draft.append, name, rows) for name, rows in outputs.items()])
 
     shapes = _route(check_rows(expense_sheet, EXPENSES).withColumn("load_id", F.lit(None).cast("bigint")))
@@ -51,35 +50,6 @@ def intake_status(intake: Snapshot) -> DataFrame:
     return rows.select("sheet_row", "status", "load_id", "expense_date", "category", "amount")
 
 
-def trip_linking(load_sheet: DataFrame, fuel_sheet: DataFrame, store: TableStore) -> StreamJob:
-    """Keep the table `fuel_links`: each valid fuel row with `load_row`, the last load so far that has its trip.
-
-    A receipt may come before its load, and moves when a later load takes the trip over. A stream-stream
-    join can't take a match back, and per-key state would hold all of a busy trip's receipts in one task.
-    So the written tables are the state, stored by the trip's month, and each batch links anew the months
-    that it touches.
-    """
-    loads = valid_rows(load_sheet, LOADS).where("dropoff_location IS NOT NULL")
-    loads = loads.select(trip_key().alias("trip"), F.col("sheet_row").alias("load_row"))
-    receipts = valid_rows(fuel_sheet, FUEL_STOPS).select("sheet_row", "trip", "total_cost")
-    arrivals = union_all([receipts, loads])
-
-    def write(batch: DataFrame, draft: Draft) -> None:
-        batch, month = settled(batch, draft), F.expr(TRIP_MONTH)
-        months = touched_partitions(batch, month)
-        new_loads = batch.where("load_row IS NOT NULL").select(loads.columns)
-        owners = new_loads.unionByName(draft.base.read(TRIP_LOADS, months))
-        owners = owners.groupBy("trip").agg(F.max("load_row").alias("load_row"))
-        waiting = batch.where("load_row IS NULL").unionByName(draft.base.read(FUEL_LINKS, months)).drop("load_row")
-        tables = {TRIP_LOADS: owners, FUEL_LINKS: link(waiting, owners, "left")}
-        run_together(
-            store.spark, [partial(draft.replace_partitions, name, rows, month) for name, rows in tables.items()]
-        )
-
-    store.declare({TRIP_LOADS: loads.schema, FUEL_LINKS: arrivals.schema})
-    return into_store(arrivals, store, write)
-
-
 def receipt_dedup(expenses: DataFrame, store: TableStore) -> StreamJob:
     """Append the first copy of each expense to `distinct_expenses`, and drop later ones however late.
 
@@ -97,6 +67,13 @@ def receipt_dedup(expenses: DataFrame, store: TableStore) -> StreamJob:
     return into_store(first_copies, store, write)
 
 
+def _on_trip_days_of(owners: DataFrame, batch: DataFrame) -> DataFrame:
+    """Spare each batch a shuffle of all trips. The calendar bounds the days that are broadcast."""
+    day = F.expr(date_value("left(trip, 10)"))
+    days = batch.select(day.alias("day")).distinct()
+    return owners.withColumn("day", day).join(F.broadcast(days), "day", "left_semi").drop("day")
+
+
 def _route(linked: DataFrame) -> dict[str, DataFrame]:
     return {
         ACCEPTED: linked.where(is_stored(EXPENSES)).select("sheet_row", "load_id", *EXPENSES.value_columns),

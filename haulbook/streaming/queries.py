@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, RECEIPT_TABLES
 from haulbook.sources.scratch import scratch_store
 from haulbook.sources.tables import read_sheet, read_table, stream_sheet, stream_table
-from haulbook.streaming import intake, totals
+from haulbook.streaming import intake, links, totals
 
 
 def stream_expense_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_expense_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid fuel row with the row of its load, while both tabs arrive."""
     sheets = stream_sheet(spark, data_dir, LOADS), stream_sheet(spark, data_dir, FUEL_STOPS)
-    return intake.trip_linking(*sheets, scratch_store(spark, "stream")).catch_up().read(intake.FUEL_LINKS)
+    return links.trip_linking(*sheets, scratch_store(spark, "stream")).catch_up().read(links.FUEL_LINKS)
 
 
 def stream_receipt_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,5 +82,8 @@ def deliver(folder: Path, **tables) -> str:
     for name, rows in tables.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        hidden = table_folder / f"_{uuid.uuid4().hex}.parquet"
+        pq.write_table(_arrow(SCHEMAS[name], rows), hidden)
+        hidden.rename(hidden.with_name(hidden.name.removeprefix("_")))
     return str(folder)

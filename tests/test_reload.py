@@ -8,7 +8,8 @@ from haulbook.plans.reload import ReloadRejected, import_tables, ledger, reload_
 from haulbook.quality.keys import key_violations
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, TABLES
 from haulbook.sources.files import FileSystem
-from tests.build import DAY, TRIP, books, expense, expense_row, frame, fuel, fuel_row, load, load_row, workbook
+from haulbook.sources.tables import read_workbook
+from tests.build import DAY, TRIP, books, deliver, expense, expense_row, frame, fuel, fuel_row, load, load_row, workbook
 from tests.compare import rows_of
 
 
@@ -81,6 +82,16 @@ def test_strict_reload_only_skips_a_readable_orphan_that_breaks_a_rule(spark, wa
     assert rows_of(ledger(reload_warehouse(sheets, warehouse, strict=True).books()), "table_name") == [("loads",)]
 
 
+def test_absent_optional_columns_get_their_defaults(spark, store, tmp_path):
+    optional = "is_drop_and_hook", "wait_time_hours", "notes"
+    imported = import_tables(store, loads=frame(spark, "loads", [load(1)]).drop(*optional))
+    assert rows_of(imported.read("loads")) == [load(1, hook=False, wait=0, notes=None)]
+
+    frame(spark, "load_sheet", [load_row(2)]).drop(*optional).write.parquet(f"{tmp_path}/load_sheet.parquet")
+    reloaded = reload_warehouse(read_workbook(spark, deliver(tmp_path, fuel_sheet=[], expense_sheet=[])), store)
+    assert rows_of(reloaded.read("loads")) == rows_of(imported.read("loads"))
+
+
 def test_a_stopped_reload_is_unseen_and_can_be_started_again(spark, warehouse):
     before, sheets = contents(warehouse), workbook(spark, [load_row(2)], [fuel_row(2)], [expense_row(2)])
     with pytest.raises(ConnectionError):

@@ -6,15 +6,15 @@ from pyspark.errors import StreamingQueryException
 from haulbook.cli import STREAMS
 from haulbook.schema import EXPENSES
 from haulbook.sources.files import FileSystem
-from haulbook.sources.tables import read_sheet, read_table, stream_sheet
-from haulbook.streaming import duckdb_sql, intake, totals
+from haulbook.sources.tables import read_sheet, read_table, stream_sheet, stream_table
+from haulbook.streaming import duckdb_sql, intake, links, totals
 from tests.build import TRIP, deliver, expense, fuel_row, load_row
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.odd_data import odd_tables
 
 FINAL_TABLES = {
     "expense_intake": intake.intake_status,
-    "trip_linking": lambda tables: tables.read(intake.FUEL_LINKS),
+    "trip_linking": lambda tables: tables.read(links.FUEL_LINKS),
     "monthly_expenses": lambda tables: tables.read(totals.MONTHLY_EXPENSES),
     "fuel_price_windows": lambda tables: tables.read(totals.FUEL_PRICE_WINDOWS),
     "load_profit": lambda tables: tables.read(totals.LOAD_PROFIT).drop("load_date"),
@@ -79,7 +79,37 @@ def test_a_receipt_waits_for_its_load_and_moves_to_a_later_one(tmp_path, store):
         ([load_row(7), load_row(11, miles="")], 9),
     ]:
         deliver(tmp_path, load_sheet=arriving)
-        assert rows_of(catch_up("trip_linking", tmp_path, store).read(intake.FUEL_LINKS)) == [(2, TRIP, 100, owner)]
+        assert rows_of(catch_up("trip_linking", tmp_path, store).read(links.FUEL_LINKS)) == [(2, TRIP, 100, owner)]
+
+
+def test_a_moving_receipt_leaves_the_other_links_of_its_month_intact(tmp_path, store):
+    other_trip = TRIP.replace("Birch, BB", "Elm, EE")
+    deliver(tmp_path, load_sheet=[load_row(5)], fuel_sheet=[fuel_row(2), fuel_row(3, other_trip)])
+    catch_up("trip_linking", tmp_path, store)
+    deliver(tmp_path, load_sheet=[load_row(6, dropoff="Elm, EE")])
+    linked = catch_up("trip_linking", tmp_path, store).read(links.FUEL_LINKS)
+    assert rows_of(linked, "sheet_row", "load_row") == [(2, 5), (3, 6)]
+
+
+def test_further_receipts_of_a_trip_leave_its_stored_links_alone(tmp_path, store):
+    deliver(tmp_path, load_sheet=[load_row(5)], fuel_sheet=[fuel_row(2)])
+    before = catch_up("trip_linking", tmp_path, store)
+    deliver(tmp_path, load_sheet=[load_row(4), load_row(6, dropoff="Elm, EE")], fuel_sheet=[fuel_row(3)])
+    after = catch_up("trip_linking", tmp_path, store)
+    assert rows_of(after.read(links.FUEL_LINKS), "sheet_row", "load_row") == [(2, 5), (3, 5)]
+    assert set(before.paths(links.FUEL_LINKS)) < set(after.paths(links.FUEL_LINKS))
+
+
+def test_a_following_stream_takes_in_files_as_they_arrive(spark, tmp_path, store):
+    deliver(tmp_path, expenses=[])
+    query = totals.monthly_expenses(stream_table(spark, str(tmp_path), EXPENSES), store).follow("1 second")
+    try:
+        for receipts in (1, 2):
+            deliver(tmp_path, expenses=[expense(receipts, 1)])
+            query.processAllAvailable()
+            assert rows_of(store.read(totals.MONTHLY_EXPENSES), "receipt_count") == [(receipts,)]
+    finally:
+        query.stop()
 
 
 def test_a_late_receipt_rewrites_only_its_own_part_of_the_table(tmp_path, store):
