@@ -39,5 +39,8 @@ def lane_segments(figures: DataFrame, segments: int = 6, min_trips: int = 5, see
     if not scaled:
         return lanes.withColumn("segment", F.lit(0))
     points = with_features(lanes, scaled)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # MLlib fails if it starts with fewer centres than segments. So ask for no more than there are distinct
+    # lanes, and give the start enough steps to find them one at a time.
+    k = min(segments, points.select("features").distinct().count())
+    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from haulbook.sources.scratch import checkpoint
 
-BLOCK_BITS = 14
-SECTION_BITS = 25
+BLOCK_BITS = 10
+SECTION_BITS = 22
 
 
 def number_rows(rows: DataFrame, position: str, name: str, by: Sequence[str] = (), after: int = 0) -> DataFrame:
     """Add `name`, counting from `after` + 1 in the order of the unique integer column `position`.
 
-    With `by` (non-null columns), each group is numbered separately. A position's 64 bits are split
-    into section, block and place in the block, so whatever the gaps and however large a group, a
-    window sees at most 2^14 rows or 2^25 counts. `rows` is evaluated twice.
+    With `by` (non-null columns), each group is numbered separately. A position's bits are split into
+    section, block and place in the block. However large a group, a window sees at most 1,024 rows, four
+    million block sizes, or one count per four billion positions. `rows` is evaluated twice.
     """
     block, section = [*by, "_block"], [*by, "_section"]
     rows = rows.withColumn("_block", F.expr(f"coalesce(shiftright({position}, {BLOCK_BITS}), 0)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulbook.session import shuffle_partitions
 
@@ -18,7 +19,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would give few bytes to few tasks. No key may hold many rows.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    # By the bare keys, Spark would skip this after an aggregation on them, and then merge the partitions.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from haulbook.models import queries
 from haulbook.models.budget import spend_forecast
 from haulbook.models.fuel_anomalies import fuel_anomaly_scores
+from haulbook.models.segments import lane_segments
 from haulbook.reports.duckdb_sql import FIGURES
+from haulbook.reports.profit import load_figures
 from haulbook.sources.tables import read_books
 from tests import brute_force
-from tests.build import day, deliver, expense, frame, fuel, load, money
+from tests.build import books, day, deliver, expense, frame, fuel, load, money
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.odd_data import odd_tables
 
@@ -98,6 +100,15 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert ((points - means[segments]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
+@pytest.mark.parametrize(
+    "miles, segments", [([100], 1), ([100, 100, 200, 300], 3), ([1, 2, 3, 4, 900, 10**6, 10**9], 6)]
+)
+def test_few_or_equal_lanes_get_no_more_segments_than_they_fill(spark, miles, segments):
+    loads = [load(5 * lane + trip, miles=far, pickup=str(lane)) for lane, far in enumerate(miles) for trip in range(5)]
+    found = rows_of(lane_segments(load_figures(books(spark, loads))), "segment")
+    assert len(found) == len(miles) and len(set(found)) == segments
+
+
 def test_planted_fuel_anomalies_are_found_and_little_else(spark, medium_dir):
     stored = read_books(spark, medium_dir)
     # Made-up purchases, each on a load of its own: miles, cost, gallons, and the reason that should be given.

@@ -12,6 +12,7 @@ from haulbook.operators import graphs, medians
 from haulbook.operators.effects import two_way_effects
 from haulbook.operators.joins import lookup_join
 from haulbook.operators.numbering import number_rows, rank_rows
+from haulbook.operators.partitioning import spread
 from haulbook.operators.sampling import stratified_sample
 from haulbook.operators.spelling import edit_patterns
 from tests import brute_force
@@ -43,6 +44,11 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, without_broadcasts
     assert sum(sizes) == 80_000 and max(sizes) < 12_000
 
 
+def test_spread_rows_stay_spread_after_an_aggregation(spark):
+    rows = spread(spark.range(200).selectExpr("id % 100 AS key").groupBy("key").count(), "key")
+    assert len(set(rows_of(rows.select(F.spark_partition_id())))) == 8
+
+
 def test_numbering_ignores_gaps_signs_and_partitioning(spark):
     pick = random.Random(1)
     positions = {-(2**63), 2**63 - 1, *range(2**14 - 3, 2**14 + 3), *(pick.getrandbits(60) - 2**59 for _ in range(200))}
