@@ -37,16 +37,20 @@ def lookup_join(
     """
     if no_larger_than is not None and is_small(no_larger_than):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    hot = {} if is_small(lookup) else hot_key_splits(rows, keys)
-    if hot:
-        key_hash = f"xxhash64({', '.join(keys)})"
-        splits = f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})"
-        ways = f"if({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), {splits}[{key_hash}], 1)"
-        # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
-        rows = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways})) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-        keys = [*keys, "_salt"]
-    return null_safe_join(rows, lookup, keys, how).drop("_salt")
+    splits = {} if is_small(lookup) else hot_key_splits(rows, keys)
+    if not splits:
+        return null_safe_join(rows, lookup, keys, how)
+
+    # Both sides hash the key as the same type, or they would disagree on which keys are hot.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    hot_hashes = ", ".join(f"{hot}L" for hot in splits)
+    ways_by_hash = ", ".join(f"{hot}L, {ways}" for hot, ways in splits.items())
+    ways = f"if({key_hash} IN ({hot_hashes}), map({ways_by_hash})[{key_hash}], 1)"
+    # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
+    salted = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways})) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
+    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

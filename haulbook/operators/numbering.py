@@ -41,7 +41,8 @@ def number_rows(rows: DataFrame, position: str, name: str, by: Sequence[str] = (
     offsets = blocks.join(sections, section).selectExpr(*block, f"{after} + _before_section + _in_section AS _offset")
 
     place = F.row_number().over(Window.partitionBy(block).orderBy(position))
-    numbered = rows.withColumn(name, place).join(offsets, block)
+    # The window leaves the rows partitioned and sorted by block, so a merge join doesn't move them again.
+    numbered = rows.withColumn(name, place).join(offsets.hint("merge"), block)
     return numbered.withColumn(name, F.expr(f"{name} + _offset")).drop("_block", "_offset")
 
 

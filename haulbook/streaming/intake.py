@@ -54,7 +54,7 @@ def receipt_dedup(expenses: DataFrame, store: TableStore) -> StreamJob:
     """Append the first copy of each expense to `distinct_expenses`, and drop later ones however late.
 
     Streaming deduplication sends every row to its key's task. So copies are first thinned out in
-    `COPY_SPREAD` random groups, and at most that many of one receipt ever meet in one task.
+    `COPY_SPREAD` groups by id, and at most that many of one receipt ever meet in one task.
     """
     receipt = list(EXPENSES.alike_columns)
     rows = expenses.selectExpr(*receipt, "expense_id", f"pmod(hash(expense_id), {COPY_SPREAD}) AS salt")

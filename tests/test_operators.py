@@ -29,6 +29,11 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(plain)
 
 
+def test_salted_lookup_matches_keys_of_different_widths(spark, without_broadcasts):
+    rows = frame(spark, "number int, key int", [(number, 7) for number in range(100)])
+    assert lookup_join(rows, frame(spark, "key bigint", [(7,), (2**40,)]), ["key"]).count() == 100
+
+
 def test_lookup_spreads_exact_copies(spark, without_broadcasts, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     copies = spark.range(0, 64_000, 1, 64).selectExpr("id div 64000 AS key")
