@@ -19,6 +19,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "50",
         # The tests run thousands of tiny plans, many of them more than once.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
