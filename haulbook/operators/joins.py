@@ -38,19 +38,7 @@ def lookup_join(
     if no_larger_than is not None and is_small(no_larger_than):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     splits = {} if is_small(lookup) else hot_key_splits(rows, keys)
-    if not splits:
-        return null_safe_join(rows, lookup, keys, how)
-
-    # Both sides hash the key as the same type, or they would disagree on which keys are hot.
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    hot_hashes = ", ".join(f"{hot}L" for hot in splits)
-    ways_by_hash = ", ".join(f"{hot}L, {ways}" for hot, ways in splits.items())
-    ways = f"if({key_hash} IN ({hot_hashes}), map({ways_by_hash})[{key_hash}], 1)"
-    # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
-    salted = rows.selectExpr("*", f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways})) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, keys, how, splits) if splits else null_safe_join(rows, lookup, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -82,3 +70,22 @@ def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack the frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, splits: dict[int, int]
+) -> DataFrame:
+    # Both sides hash the key as the same type, or they would disagree on which keys are hot.
+    types = dict(rows.dtypes)
+    key = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
+    hot_hashes = ", ".join(f"{hot}L" for hot in splits)
+    ways_by_hash = ", ".join(f"{hot}L, {ways}" for hot, ways in splits.items())
+    ways = f"if(xxhash64({key}) IN ({hot_hashes}), map({ways_by_hash})[xxhash64({key})], 1)"
+
+    # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
+    group = f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways}))"
+    # Salts count up from a hash of the key and lead the join's sort, which then rarely has to compare texts.
+    first = f"bigint(hash({key}))"
+    salted = rows.selectExpr("*", f"{first} + {group} AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence({first}, {first} + {ways} - 1)) AS _salt")
+    return null_safe_join(salted, copied, ["_salt", *keys], how).drop("_salt")
