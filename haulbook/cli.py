@@ -45,7 +45,7 @@ OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on any bad row instead of setting it aside"},
     "--legacy-costs": {"action": "store_true", "help": "over-count receipts as the legacy reports did"},
     "--drilldown": {"nargs": 2, "metavar": ("DESTINATION", "DATE"), "help": "trip to break down (default: the worst)"},
-    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "value for the marker :NAME"},
+    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "text for the marker :NAME"},
 }
 
 
@@ -160,9 +160,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as files arrive in the input folder, resuming where the last run stopped."""
     build, inputs = STREAMS[options.name]
-    job = build(
-        *(open_input(spark, options.input, spec) for open_input, spec in inputs), TableStore(spark, options.output)
-    )
+    opened = [open_input(spark, options.input, spec) for open_input, spec in inputs]
+    job = build(*opened, TableStore(spark, options.output))
     if options.every:
         job.follow(options.every).awaitTermination()
     else:

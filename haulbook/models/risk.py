@@ -47,6 +47,7 @@ def fit_loss_risk(figures: DataFrame) -> LossRiskModel:
 
     usual_cost = f"total_miles * {as_sql(seen['usual_cost_per_mile'])}"
     room, cover = f"double(revenue) - {usual_cost}", f"double(revenue) / ({usual_cost})"
+    # Pay near the usual cost decides the outcome; well above it, only a rare large expense can.
     features = (*OFFER_FEATURES, f"log1p(greatest({room}, 0) / 50)", clamped(cover, 0.5, 1.5), clamped(cover, 1.5, 3.0))
     classifier = LogisticRegression(regParam=1e-4, tol=1e-4).fit(with_features(examples, features))
     return LossRiskModel(f"1 / (1 + exp(-{linear_formula(classifier, features)}))")
