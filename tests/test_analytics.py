@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 
 from haulbook.analytics import queries
+from haulbook.analytics.costs import profit_after_overhead
 from haulbook.analytics.notes import note_topics
 from haulbook.analytics.sketches import frequent_items
 from haulbook.functions.labels import LANE
@@ -93,6 +94,13 @@ def test_audit_sample_takes_two_percent_of_each_category(spark, data_dir):
     assert Counter((row[3], row[5]) for row in drawn) == quotas
 
 
+def test_overhead_is_shared_by_the_miles_of_its_month(spark):
+    loads = [load(1, 0, 1, "2023-01-01"), load(2, miles=100), load(3, miles=300), load(4, on="2025-04-01")]
+    tables = books(spark, loads, [fuel(1, 1, 60)], [expense(1, 1, 40), expense(2, 2, 10)])
+    found = rows_of(profit_after_overhead(tables), "load_id", "overhead_share", "profit_after_overhead")
+    assert found == [(2, 25, 965), (3, 75, 925), (4, 0, 1000)]
+
+
 def test_spellings_join_their_place_but_real_neighbours_stay_apart(spark):
     spellings = [
         ("Élan's Ferry, AA", 200, "Élan's Ferry, AA", "canonical"),

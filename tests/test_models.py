@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.models import queries
 from haulbook.models.budget import spend_forecast
+from haulbook.models.categories import fit_categories
 from haulbook.models.fuel_anomalies import fuel_anomaly_scores
 from haulbook.models.segments import lane_segments
 from haulbook.reports.duckdb_sql import FIGURES
@@ -66,6 +67,16 @@ def test_categories_are_mostly_right(spark, data_dir):
     assert fmean(label == predicted for _, label, predicted in found) > 0.85
 
 
+def test_categories_ignore_case_and_cope_with_null_and_unseen_texts(spark):
+    seen = [("Food ", "lunch"), ("FOOD", "late lunch"), ("food", "coffee"), ("Péage", "Straße"), ("péage", "bridge")]
+    training = [expense(number, 1, category=name, item=item) for number, (name, item) in enumerate(seen)]
+    items = ["straße", "STRASSE", "LUNCH", None, "never seen"]
+    offered = frame(spark, "expenses", [expense(number, 1, item=item) for number, item in enumerate(items)])
+    scored = fit_categories(frame(spark, "expenses", training)).predict(offered, "suggested")
+    suggested = [label for _, label in rows_of(scored, "expense_id", "suggested")]
+    assert suggested == ["péage", "péage", "food", "food", "food"]
+
+
 def test_forecast_is_near_what_was_spent(spark, large_dir):
     found = rows_of(queries.monthly_spend_forecast(spark, large_dir))
     actual = """SELECT category, month, sum(if(strftime(expense_date, '%Y-%m') = month, amount, 0))
