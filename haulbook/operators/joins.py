@@ -3,23 +3,43 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.partitioning import for_sketching, is_small
+from haulbook.operators.partitioning import is_small
 from haulbook.session import shuffle_partitions
 
-MAX_HOT_KEYS = 256
-SKETCH_SIZE = 1024
-# Groups land on partitions at random, so it takes many small ones to fill them evenly.
-GROUPS_PER_PARTITION = 256
+# Groups land on partitions at random, so it takes several to a partition to fill them evenly.
+GROUPS_PER_PARTITION = 4
+MIN_GROUPS = 2048
+SLOTS_PER_GROUP = 16
+
+
+@dataclass(frozen=True)
+class HotSlots:
+    """Keys are hashed into `slots`. `ways` says into how many groups the rows of each hot slot are split."""
+
+    slots: int
+    ways: dict[int, int]
+
+    def ways_of(self, key: str) -> str:
+        """SQL for the number of groups of a key. It is a power of two, so a few set lookups find it."""
+        by_ways = defaultdict(list)
+        for slot, ways in self.ways.items():
+            by_ways[ways].append(str(slot))
+        slot = _slot_of(key, self.slots)
+        cases = (f"WHEN {slot} IN ({', '.join(slots)}) THEN {ways}" for ways, slots in by_ways.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
 
 # Loops join the same rows in every pass, and need to look for their hot keys only once.
-_known_splits: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+_known_slots: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotSlots]] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -37,8 +57,9 @@ def lookup_join(
     """
     if no_larger_than is not None and is_small(no_larger_than):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    splits = {} if is_small(lookup) else hot_key_splits(rows, keys)
-    return _salted_join(rows, lookup, keys, how, splits) if splits else null_safe_join(rows, lookup, keys, how)
+    if is_small(lookup) or not (hot := hot_slots(rows, keys)).ways:
+        return null_safe_join(rows, lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, hot)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,22 +69,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many groups to split each key that alone would fill half a shuffle partition, by its hash.
+def hot_slots(rows: DataFrame, keys: Sequence[str]) -> HotSlots:
+    """Find every key that alone would fill half a shuffle partition, however many partitions there are.
 
-    The counts come from a sketch of fixed size. A key that it misses holds under 1% of the rows and is
-    joined like any other.
+    Rows are counted by slot, so the counts have a fixed size and miss no key. The keys that happen to
+    share a hot slot are split along with it, which copies at most an eighth of a large lookup.
     """
-    known = _known_splits.setdefault(rows, {})
+    known = _known_slots.setdefault(rows, {})
     if tuple(keys) not in known:
-        top = f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {SKETCH_SIZE})"
-        frequent, total = for_sketching(rows).selectExpr(top, "count(*)").first()
-        per_partition = total / shuffle_partitions(rows.sparkSession)
-        known[tuple(keys)] = {
-            key_hash: math.ceil(GROUPS_PER_PARTITION * count / per_partition)
-            for key_hash, count in frequent
-            if count > max(per_partition / 2, 1)
-        }
+        partitions = shuffle_partitions(rows.sparkSession)
+        groups = max(GROUPS_PER_PARTITION * partitions, MIN_GROUPS)
+        slots = SLOTS_PER_GROUP * groups
+        counts = rows.groupBy(F.expr(_slot_of(", ".join(keys), slots)).alias("slot")).count()
+        counts = counts.selectExpr("sum(count) AS total", "collect_list(struct(slot, count)) AS slots")
+        is_hot = f"slot -> slot.count > greatest(total / {2 * partitions}, 1)"
+        total, hot = counts.selectExpr("total", f"filter(slots, {is_hot})").first()
+        ways = {slot: 2 ** math.ceil(math.log2(groups * count / total)) for slot, count in hot}
+        known[tuple(keys)] = HotSlots(slots, ways)
     return known[tuple(keys)]
 
 
@@ -72,18 +94,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, splits: dict[int, int]
-) -> DataFrame:
+def _slot_of(key: str, slots: int) -> str:
+    return f"int(pmod(xxhash64({key}), {slots}))"
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotSlots) -> DataFrame:
     # Both sides hash the key as the same type, or they would disagree on which keys are hot.
     types = dict(rows.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
-    hot_hashes = ", ".join(f"{hot}L" for hot in splits)
-    ways_by_hash = ", ".join(f"{hot}L, {ways}" for hot, ways in splits.items())
-    ways = f"if(xxhash64({key}) IN ({hot_hashes}), map({ways_by_hash})[xxhash64({key})], 1)"
+    ways = hot.ways_of(key)
 
-    # The partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
-    group = f"if({ways} = 1, 0, pmod(hash(*, spark_partition_id()), {ways}))"
+    # Rows are dealt by their id, taken to be the first bigint, so that no wide column is read for it. The
+    # partition id parts exact copies. Nothing is random, so a task that is run again deals alike.
+    row_id = next((f"`{name}`" for name, kind in types.items() if kind == "bigint" and name not in keys), "0")
+    group = f"pmod(hash({row_id}, spark_partition_id()), {ways})"
     # Salts count up from a hash of the key and lead the join's sort, which then rarely has to compare texts.
     first = f"bigint(hash({key}))"
     salted = rows.selectExpr("*", f"{first} + {group} AS _salt")

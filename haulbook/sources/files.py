@@ -21,6 +21,11 @@ class FileSystem:
         """How many folders deep the path lies below the file system's root."""
         return self._fs.makeQualified(self._path(path)).depth()
 
+    def make_folder(self, folder: str) -> str:
+        """Create the folder if it is missing, and return its full name, with the file system's scheme."""
+        self._fs.mkdirs(self._path(folder))
+        return self._fs.makeQualified(self._path(folder)).toString()
+
     def list_names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):
@@ -38,6 +43,9 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
         if self.exists(path):
             raise FileExistsError(path)
@@ -45,7 +53,7 @@ class FileSystem:
         hidden = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._fs.rename(hidden, target):

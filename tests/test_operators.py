@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbook.operators import graphs, medians
 from haulbook.operators.effects import two_way_effects
-from haulbook.operators.joins import lookup_join
+from haulbook.operators.joins import hot_slots, lookup_join
 from haulbook.operators.numbering import number_rows, rank_rows
 from haulbook.operators.partitioning import spread
 from haulbook.operators.sampling import stratified_sample
@@ -49,6 +49,20 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, without_broadcasts
     assert sum(sizes) == 80_000 and max(sizes) < 12_000
 
 
+def test_hot_keys_are_found_at_any_width_and_their_copies_are_bounded(spark, configure):
+    configure("spark.sql.shuffle.partitions", "20000")
+    key = "CASE WHEN id < 100000 THEN -1 WHEN id < 106000 THEN id % 20 ELSE id END AS key"
+    ways = sorted(hot_slots(spark.range(0, 300_000, 1, 2).selectExpr(key), ["key"]).ways.values())
+    assert ways == [128] * 20 + [32_768]
+
+
+def test_salting_reads_no_wide_column(spark, medium_dir, without_broadcasts):
+    expenses, loads = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("expenses", "loads"))
+    joined = lookup_join(expenses, loads.select("load_id", "load_date"), ["load_id"]).select("amount", "load_date")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "notes" not in plan and "description" not in plan
+
+
 def test_spread_rows_stay_spread_after_an_aggregation(spark):
     rows = spread(spark.range(200).selectExpr("id % 100 AS key").groupBy("key").count(), "key")
     assert len(set(rows_of(rows.select(F.spark_partition_id())))) == 8
