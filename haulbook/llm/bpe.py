@@ -3,13 +3,13 @@
 Texts are exploded into pre-tokens ("words") with their positions. A shuffle finds the distinct words, each
 is encoded once, the ids are joined back, and each document is reassembled by position. Words are as skewed
 as keys get, so the join is split: the most frequent words, up to a size in bytes, are broadcast, and all
-others meet their ids in a shuffle. Decoding joins the ids to the table of token bytes.
+others meet their ids in a shuffle. Decoding joins the ids to the broadcast table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -20,13 +20,13 @@ import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.arrays import owners_of
+from haulbook.llm.arrays import offsets_of, owners_of
 from haulbook.llm.pre_tokens import pre_tokens
 from haulbook.llm.staging import save
-from haulbook.llm.tasks import column_function, map_batches, map_slices, slices, whole_text
+from haulbook.llm.tasks import column_function, map_slices, slices, whole_text
 from haulbook.operators.joins import null_safe_join
 
 FREQUENT_WORD_BYTES = 8 * 2**20
@@ -46,9 +46,8 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
-        ids = pa.array(self.ranks.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "bytes": list(self.ranks)}))
+    def token_table(self) -> pa.RecordBatch:
+        return pa.record_batch({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
 
     @cached_property
     def merger(self) -> tiktoken.Encoding:
@@ -89,17 +88,18 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for, replacing a column of that name.
 
-    The token table has the vocabulary's fixed size and is broadcast, so a row's tokens stay together and
-    in order, and nothing is shuffled. Null or no ids give no bytes; a null id is skipped, and an unknown
-    one reads as U+FFFD.
+    The token table has the vocabulary's fixed size, so this is a broadcast join. It runs on each batch's
+    flat column of ids, since a Spark row per token costs more than all the encoding. Null or no ids give no
+    bytes, and an id that is null or unknown reads as U+FFFD.
     """
-    rows = encoded.drop("decoded")
-    # Zipping hands the row itself to its first token only, and gives a row without ids one token.
-    tokens = rows.selectExpr("inline(arrays_zip(coalesce(ids, array()), array(struct(*)))) AS (id, row)")
-    tokens = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left")
-    tokens = tokens.selectExpr("row", "coalesce(bytes, if(id IS NULL, X'', X'EFBFBD')) AS bytes")
-    joined = map_batches(tokens, _concatenate_rows, f"row struct<{rows.schema.toDDL()}>, decoded binary")
-    return joined.select("row.*", "decoded")
+    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+    join = column_function(encoded.sparkSession, partial(_join_token_bytes, table), "binary")
+    return encoded.withColumn("decoded", join("ids"))
+
+
+def ids_digest(spark: SparkSession, ids: str) -> Column:
+    """The SHA-256, in hex, of the decimal ids joined by commas: a short way to compare two tokenizations."""
+    return column_function(spark, _digest_ids, "string")(ids)
 
 
 def _lowest_frequent_count(words: DataFrame, budget: int) -> int:
@@ -152,21 +152,17 @@ def _reassemble(frequent: Broadcast, doc_ids: pa.Array, compressed: pa.Array, ra
     return [doc_ids, pa.concat_arrays(documents)]
 
 
-def _concatenate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Join the bytes from each token that carries a row up to the next such token."""
-
-    def whole_rows(parts: list[pa.RecordBatch]) -> list:
-        rows, pieces = pa.concat_batches(parts).columns
-        firsts = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int32)
-        return [rows.take(firsts), pc.binary_join(pa.ListArray.from_arrays([*firsts, len(rows)], pieces), b"")]
-
-    waiting = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts):
-            last = firsts[-1].as_py()
-            yield whole_rows([*waiting, batch.slice(0, last)])
-            waiting, batch = [], batch.slice(last)
-        waiting.append(batch)
-    if waiting:
-        yield whole_rows(waiting)
+def _join_token_bytes(table: Broadcast, ids: pa.Array) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), table.value["id"])
+    return _per_row(ids, table.value["bytes"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode()), b"")
+
+
+def _digest_ids(ids: pa.Array) -> pa.Array:
+    written = _per_row(ids, ids.flatten().cast(pa.string()).cast(pa.binary()), b",")
+    return pa.array([hashlib.sha256(line).hexdigest() for line in written.to_pylist()])
+
+
+def _per_row(ids: pa.Array, pieces: pa.Array, separator: bytes) -> pa.Array:
+    """Join one piece per id into one value per row."""
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), separator)

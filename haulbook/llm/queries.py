@@ -53,11 +53,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of what those decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        bpe.ids_digest(spark, "ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
