@@ -30,6 +30,7 @@ from haulbook.operators.joins import lookup_join, null_safe_join
 # The hash of the text tells apart rows that share an id or have none.
 DOCUMENT = ("doc_id", "text_hash")
 PLACE = (*DOCUMENT, "line_number")
+EXAMPLES_PER_LAYOUT = 8
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,8 @@ def line_classes(
         every = every.selectExpr(*DOCUMENT, r"posexplode(split(text, '\n')) AS (line_number, text)")
         return null_safe_join(wanted, screen(every, wanted, *PLACE), PLACE)
 
-    compare = partial(compare_edits, limit=matching.max_edits)
-    classes = link_neighbourhoods(_segment_neighbours(lines, matching), with_texts, compare, block_items)
+    thin_out, compare = partial(_cut_anew, matching), partial(compare_edits, limit=matching.max_edits)
+    classes = link_neighbourhoods(_segment_neighbours(lines, matching), with_texts, thin_out, compare, block_items)
     placed = save(lines.drop("keys").join(classes, "item", "left").drop("item"))
     alone, linked = placed.where("component IS NULL"), placed.where("component IS NOT NULL")
     originals = save(linked.groupBy("component").agg(F.min("first").alias("original")))
@@ -138,13 +139,48 @@ def _document_key() -> list[Column]:
 
 
 def _segment_neighbours(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line with the first line of every indexed segment it holds. Spark's skew join splits a hot segment."""
     segments = lines.selectExpr("item", f"explode(slice(keys, 1, {matching.max_edits + 1})) AS key")
+    return _probe(segments, lines.selectExpr("item", "explode(keys) AS key"))
+
+
+def _probe(segments: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each line with the first line of every indexed segment it holds. Spark's skew join splits a hot segment."""
     index = save(segments.groupBy("key").agg(F.min("item").alias("pivot")))
-    probes = lines.selectExpr("item", "explode(keys) AS key")
     return probes.join(index.hint("shuffle_hash"), "key").where("item != pivot")
 
 
+def _cut_anew(matching: LineMatching, crowded: DataFrame) -> DataFrame:
+    """Repeat the join within each crowd, with the cuts moved to where its lines of each length differ.
+
+    Lines from one template then share no whole segment. Any cuts find all matches, so a few example lines
+    may choose them.
+    """
+    lines = crowded.withColumn("length", F.length("text"))
+    examples = F.array(*(F.min_by("text", F.xxhash64("text", F.lit(seed))) for seed in range(EXAMPLES_PER_LAYOUT)))
+    choose = column_function(crowded.sparkSession, partial(_choose_cuts, matching.max_edits + 1), "array<int>")
+    layouts = lines.groupBy("pivot", "length").agg(examples.alias("examples"))
+    layouts = save(layouts.select("pivot", "length", choose("examples").alias("cuts")))
+
+    every_probe = f"inline(array({', '.join(map(str, matching.probes()))})) AS (shorter, segment, shift)"
+    probes = lines.selectExpr("*", every_probe).withColumn("length", F.expr("length - shorter"))
+    piece = "substring(text, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
+    probes = lookup_join(probes, layouts, ["pivot", "length"]).selectExpr(
+        "item", f"xxhash64(pivot, length, segment, {piece}) AS key", "shorter = 0 AND shift = 0 AS is_indexed"
+    )
+    return _probe(probes.where("is_indexed"), probes)
+
+
+def _choose_cuts(segments: int, examples: pa.Array) -> pa.Array:
+    """For each list of equally long lines, cuts that give every segment as much of their disagreement."""
+    layouts = []
+    for lines in examples:
+        characters = code_points(lines.values)[0].reshape(len(lines), -1)
+        so_far = np.cumsum((characters[:, None] != characters).mean(axis=(0, 1)) ** 4 + 1e-6)
+        inner = np.searchsorted(so_far, so_far[-1] * np.arange(1, segments) / segments)
+        layouts.append([0, *inner, len(so_far)])
+    return pa.array(layouts)
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lines = pc.split_pattern(texts, "\n")
     return lines.values, lines.offsets.to_numpy()

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.arrays import mix
+from haulbook.llm.arrays import mix, owners_of
 from haulbook.llm.neighbourhoods import BLOCK_ITEMS, Comparison, link_neighbourhoods
 from haulbook.llm.shingles import Shingles
 from haulbook.llm.staging import save, screen
@@ -52,6 +52,10 @@ class MinHash:
 
         return max((width for width in range(1, self.coordinates + 1) if misses(width) <= self.miss_rate), default=1)
 
+    @property
+    def bar(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def signatures(self, shingles: Shingles) -> np.ndarray:
         scatter, shifted_ranks = _permutations(self.seed, self.coordinates)
         places = scatter[shingles.hashes() % UNIVERSE]
@@ -77,9 +81,31 @@ class MinHash:
 
     def compare(self, texts: pa.Array) -> Comparison:
         shared = Shingles(texts, self.shingle_words).intersections()
-        sizes, bar = shared.diagonal(), Fraction(self.threshold).limit_denominator(10**6)
+        sizes, bar = shared.diagonal(), self.bar
         return Comparison(bar.denominator * shared >= bar.numerator * (sizes[:, None] + sizes - shared))
 
+    def thin_out(self, crowded: DataFrame) -> DataFrame:
+        """Leave out the texts with so many shingles that no other has, that they can't reach the threshold."""
+        crowded = crowded.withColumn("holder", F.xxhash64("item", "text"))
+        schema = "shingle bigint, holders int, holder bigint, size bigint"
+        own_shingles = (
+            map_slices(crowded.select("holder", "text").distinct(), self._count_holders, schema)
+            .groupBy("shingle")
+            .agg(F.sum("holders").alias("holders"), F.min("holder").alias("holder"), F.min("size").alias("size"))
+            .where("holders = 1")
+        )
+        is_loner = f"{self.bar.denominator} * (size - count) < {self.bar.numerator} * size"
+        return crowded.join(own_shingles.groupBy("holder", "size").count().where(is_loner), "holder", "left_anti")
+
+    def _count_holders(self, holders: pa.Array, texts: pa.Array) -> list:
+        """Each distinct shingle, whether one text or two and more hold it, and the first of those with its size."""
+        shingles = Shingles(texts, self.shingle_words)
+        owners = owners_of(shingles.offsets)
+        distinct, firsts, numbers = np.unique(shingles.hashes(), return_index=True, return_inverse=True)
+        first_owners, counts = owners[firsts], np.ones(len(distinct), np.int32)
+        counts[numbers[owners != first_owners[numbers]]] = 2
+        return [distinct.view(np.int64), counts, holders.take(first_owners), shingles.set_sizes()[first_owners]]
+
 
 def near_duplicate_classes(
     documents: DataFrame, minhash: MinHash = MinHash(), block_items: int = BLOCK_ITEMS
@@ -103,7 +129,7 @@ def near_duplicate_classes(
         return members.join(screen(texts.toDF("item", "text"), members, "item"), "item")
 
     banded = sketches.withColumnRenamed("doc_id", "item").join(originals, ["digest", "item"], "left_semi")
-    classes = link_neighbourhoods(_band_neighbours(banded), with_texts, minhash.compare, block_items)
+    classes = link_neighbourhoods(_band_neighbours(banded), with_texts, minhash.thin_out, minhash.compare, block_items)
     smallest = save(classes.groupBy("component").agg(F.min("item").alias("smallest")))
     named = originals.join(lookup_join(classes, smallest, ["component"]), "item", "left")
     named = save(named.selectExpr("digest", "coalesce(smallest, item) AS smallest"))

@@ -5,10 +5,13 @@ that name it. Two items that share a bucket therefore share a neighbourhood, and
 pivot rather than once per bucket or partner. Texts are compared inside tiles of bounded size, and a tile
 returns just enough links to connect what belongs together.
 
-1. Each neighbourhood is one tile or, if it is crowded, is dealt into many, each with a copy of the pivot.
-   This is linear work, and it connects a group of near copies however large it is.
-2. In a crowded neighbourhood, the items left outside its largest class meet all other items, block by
-   block. No candidate is dropped, and the work follows the number of such strays.
+1. A neighbourhood that is too large for one tile is a crowd. Crowds mostly come from a shared template, so
+   they are first thinned out by an exact filter that looks at what their texts don't share.
+2. Each neighbourhood is one tile or, if it is still crowded, is dealt into many, each with a copy of the
+   pivot. This is linear work, and it connects a group of near copies however large it is.
+3. In a crowd, every pair that is still open has an item outside the largest class, and an indexed one.
+   Whichever of these two kinds are fewer meet all other items, block by block. No candidate is dropped,
+   and the work is the crowd's size times the number of such visitors.
 """
 
 from __future__ import annotations
@@ -44,19 +47,25 @@ class Comparison:
 def link_neighbourhoods(
     neighbours: DataFrame,
     with_texts: Callable[[DataFrame], DataFrame],
+    thin_out: Callable[[DataFrame], DataFrame],
     compare: Callable[[pa.Array], Comparison],
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Each `item` that is linked to another, with its `component`, named after an arbitrary member.
 
     `neighbours` holds a `pivot` and another `item` of its bucket, and may repeat them. `with_texts` adds
-    the item's `text` to such rows. A block has about `block_items` items or `BLOCK_BYTES` of text.
+    the item's `text` to such rows. `thin_out` turns those rows of the crowds into new neighbours that still
+    bring every two near copies together, at least one of which `is_indexed`. A block has about
+    `block_items` items or `BLOCK_BYTES` of text.
     """
-    members = neighbours.selectExpr("pivot", "explode(array(pivot, item)) AS item").distinct()
-    load = f"greatest(octet_length(text) / {BLOCK_BYTES}, 1 / {block_items}) AS load"
-    members = save(with_texts(save(members)).selectExpr("pivot", "item", load, "text"))
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowds, crowd_count = save_counting(blocks.where("blocks > 1"))
+    members = _members(neighbours.withColumn("is_indexed", F.lit(True)), with_texts, block_items)
+    crowds, crowd_count = _crowds(members)
+    if crowd_count:
+        crowded = save(lookup_join(members, crowds, ["pivot"], "left_semi"))
+        texts = crowded.select("item", "text").distinct()
+        regrouped = _members(thin_out(crowded), lambda wanted: wanted.join(texts, "item"), block_items)
+        members = lookup_join(members, crowds, ["pivot"], "left_anti").unionByName(regrouped)
+        crowds, crowd_count = _crowds(members)
 
     tiles = "if(item = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(pivot, item), blocks)))"
     dealt = lookup_join(members, crowds, ["pivot"], "left").fillna({"blocks": 1})
@@ -67,26 +76,41 @@ def link_neighbourhoods(
 
     crowded = lookup_join(members, crowds, ["pivot"], "left_semi").join(classes, "item", "left")
     crowded = save(crowded.withColumn("component", F.coalesce("component", "item")))
-    bridges, bridge_count = save_counting(_links(_stray_tiles(crowded), compare))
+    bridges, bridge_count = save_counting(_links(_visiting_tiles(crowded), compare))
     return _merge(classes, connected_components(bridges)) if bridge_count else classes
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Deal strays into the first blocks and settled items into the others; a tile is two blocks, one of strays."""
-    loads = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
+def _members(neighbours: DataFrame, with_texts: Callable[[DataFrame], DataFrame], block_items: int) -> DataFrame:
+    """Each neighbourhood's items, the pivot included, with their texts and the share of a block that each fills."""
+    members = neighbours.selectExpr("pivot", "stack(2, pivot, true, item, is_indexed) AS (item, is_indexed)")
+    members = members.groupBy("pivot", "item").agg(F.max("is_indexed").alias("is_indexed"))
+    load = f"greatest(octet_length(text) / {BLOCK_BYTES}, 1 / {block_items}) AS load"
+    return save(with_texts(save(members)).selectExpr("pivot", "item", "is_indexed", load, "text"))
+
+
+def _crowds(members: DataFrame) -> tuple[DataFrame, int]:
+    return save_counting(members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
+
+
+def _visiting_tiles(members: DataFrame) -> DataFrame:
+    """Deal visitors into the first blocks and hosts into the others; a tile is two blocks, one of visitors."""
+    loads = members.groupBy("pivot", "component").agg(
+        F.sum("load").alias("load"), F.expr("sum(if(is_indexed, load, 0)) AS indexed")
+    )
+    visitors = "least(sum(indexed), sum(load) - max(load))"
     layouts = loads.groupBy("pivot").agg(
-        F.count("*").alias("classes"),
         F.expr("max_by(component, struct(load, component)) AS largest"),
-        F.expr("ceil(sum(load) - max(load)) AS stray_blocks"),
-        F.expr("ceil(max(load)) AS settled_blocks"),
+        F.expr("sum(indexed) < sum(load) - max(load) AS indexed_are_fewer"),
+        F.expr(f"ceil({visitors}) AS visitor_blocks"),
+        F.expr(f"ceil(sum(load) - {visitors}) AS host_blocks"),
     )
-    is_settled, lot = "component = largest", "xxhash64(pivot, item)"
-    placed = lookup_join(members, save(layouts.where("classes > 1")), ["pivot"]).selectExpr(
+    visits, lot = "if(indexed_are_fewer, is_indexed, component != largest)", "xxhash64(pivot, item)"
+    placed = lookup_join(members, save(layouts.where("visitor_blocks > 0")), ["pivot"]).selectExpr(
         "*",
-        f"if({is_settled}, stray_blocks + pmod({lot}, settled_blocks), pmod({lot}, stray_blocks)) AS block",
-        f"explode(sequence(0, stray_blocks - 1 + if({is_settled}, 0, settled_blocks))) AS other",
+        f"if({visits}, pmod({lot}, visitor_blocks), visitor_blocks + pmod({lot}, host_blocks)) AS block",
+        f"explode(sequence(0, visitor_blocks - 1 + if({visits}, host_blocks, 0))) AS other",
     )
-    tile = "greatest(block, other) * stray_blocks + least(block, other) AS tile"
+    tile = "greatest(block, other) * visitor_blocks + least(block, other) AS tile"
     return placed.selectExpr("pivot", tile, "component", "text")
 
 
