@@ -65,8 +65,9 @@ def sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0)
         F.sum("length").alias("tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     width = f"int({ID_BYTES} * if(bit_count(tokens) = 1, tokens, {packing.capacity}))"
-    ids = f"rpad(aggregate(pieces.ids, X'', (head, ids) -> concat(head, ids)), {width}, X'{packed_ids([pad_id]).hex()}')"
-    return gathered.selectExpr("sequence_id", f"{ids} AS ids", "tokens", "pieces.offset AS offsets")
+    joined = "aggregate(pieces.ids, X'', (head, ids) -> concat(head, ids))"
+    padded = f"rpad({joined}, {width}, X'{packed_ids([pad_id]).hex()}') AS ids"
+    return gathered.selectExpr("sequence_id", padded, "tokens", "pieces.offset AS offsets")
 
 
 def _place(rows: DataFrame, packing: Packing) -> DataFrame:
