@@ -11,7 +11,8 @@ from haulbook.functions.labels import month_of
 from haulbook.functions.numbers import as_sql, money_sum
 from haulbook.sources.scratch import stage
 
-MAX_HISTORY_YEARS = 2
+# A month counts this much as the same month a year later.
+YEARLY_DECAY = 0.7
 # With this many receipts in a calendar month, a category's own season counts as much as the fleet's.
 PRIOR_RECEIPTS = 100
 
@@ -19,50 +20,53 @@ PRIOR_RECEIPTS = 100
 def spend_forecast(expenses: DataFrame, first_month: datetime.date, months: int = 3) -> DataFrame:
     """For each category seen before `first_month`, the forecast and the actual spend of the next `months`.
 
-    A forecast blends two estimates: what the category spent in that calendar month of the last years,
-    and its average month scaled by the season of the fleet as a whole. The more receipts stand behind
-    the first, the more it counts. Past spend is grown at half the pace of the number of receipts,
-    which is steadier than the money.
+    Every month since the first receipt counts, the older the less. A forecast blends two estimates: what
+    the category spent in that calendar month, and its average month scaled by the season of the fleet as
+    a whole. The more receipts stand behind the first, the more it counts. Past spend is grown at half the
+    pace of the number of receipts, which is steadier than the money.
     """
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
     offset = (F.year("expense_date") - first_month.year) * 12 + F.month("expense_date") - first_month.month
     by_month = expenses.groupBy("category", offset.alias("offset"))
     spend = stage(by_month.agg(F.sum("amount").alias("spent"), F.count("*").alias("receipts")))
 
-    history, growth = _history_and_growth(spend)
-    in_history = f"offset BETWEEN {-history} AND -1"
+    # One row per month of the calendar.
+    receipts = dict(spend.where("offset < 0").groupBy("offset").sum("receipts").collect())
+    weights = {past: YEARLY_DECAY ** (-past / 12) for past in range(min(receipts, default=-1), 0)}
+    by_season = [sum(weight for past, weight in weights.items() if past % 12 == season) for season in range(12)]
+    growth = _damped_growth(receipts, weights)
+
+    # As one power, so that the weight and the growth of a mistyped year can't make 0 times infinity.
+    factor = f"pow({as_sql(YEARLY_DECAY * growth)}, -offset / 12) * pow({as_sql(growth)}, ahead / 12)"
     targets = spend.selectExpr("*", f"explode(sequence(0, {months - 1:d})) AS ahead").selectExpr(
         "*",
-        f"if({in_history}, double(spent) * pow({as_sql(growth)}, (ahead - offset) / 12), 0) AS grown",
-        f"{in_history} AND pmod(ahead - offset, 12) = 0 AS in_season",
+        f"if(offset < 0, double(spent) * {factor}, 0) AS weighted",
+        "offset < 0 AND pmod(ahead - offset, 12) = 0 AS in_season",
     )
+    season_weight = f"array({', '.join(map(as_sql, by_season))})[ahead % 12]"
     estimates = targets.groupBy("category", "ahead").agg(
         F.expr("min(offset) < 0 AS is_known"),
         money_sum("spent", where="offset = ahead").alias("actual_spent"),
-        F.expr(f"sum(grown) / {history} AS average"),
-        F.expr(f"sum(if(in_season, grown, 0)) / {max(history // 12, 1)} AS seasonal"),
+        F.expr(f"sum(weighted) / {as_sql(sum(weights.values()))} AS average"),
+        F.expr(f"try_divide(sum(if(in_season, weighted, 0)), {season_weight}) AS seasonal"),
         F.expr("sum(if(in_season, receipts, 0)) AS evidence"),
     )
     # One row per forecast month.
     seasons = estimates.groupBy("ahead").agg(F.expr("coalesce(try_divide(sum(seasonal), sum(average)), 1) AS season"))
-    blend = f"(evidence * seasonal + {PRIOR_RECEIPTS} * average * season) / (evidence + {PRIOR_RECEIPTS})"
+    blend = f"(evidence * coalesce(seasonal, 0) + {PRIOR_RECEIPTS} * average * season) / (evidence + {PRIOR_RECEIPTS})"
     known = estimates.where("is_known").join(F.broadcast(seasons), "ahead")
     return known.select(
         "category",
         month_of(f"add_months({start}, ahead)").alias("month"),
         "actual_spent",
-        F.expr(blend if history >= 12 else "average").alias("forecast_spent"),
+        F.expr(blend).alias("forecast_spent"),
     )
 
 
-def _history_and_growth(spend: DataFrame) -> tuple[int, float]:
-    """How many past months to learn from (whole years, if there is one) and the damped yearly growth."""
-    months, last_year, year_before = spend.selectExpr(
-        "greatest(-min(offset), 1)",
-        "sum(receipts) FILTER (WHERE offset BETWEEN -12 AND -1)",
-        "sum(receipts) FILTER (WHERE offset BETWEEN -24 AND -13)",
-    ).first()
-    history = months if months < 12 else 12 * min(months // 12, MAX_HISTORY_YEARS)
-    if history < 24 or not (last_year and year_before):
-        return history, 1.0
-    return history, min(max(last_year / year_before, 0.5), 2.0) ** 0.5
+def _damped_growth(receipts: dict[int, int], weights: dict[int, float]) -> float:
+    """From every month that can be held against the year before. It never outweighs the decay."""
+    recent, earlier = (
+        PRIOR_RECEIPTS + sum(weights[past] * receipts.get(past - back, 0) for past in weights if past - 12 in weights)
+        for back in (0, 12)
+    )
+    return min(max(recent / earlier, 0.5), 2.0) ** 0.5

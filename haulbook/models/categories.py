@@ -1,58 +1,66 @@
-"""Suggesting a receipt's category from its texts and amount, by naive Bayes over hashed words."""
+"""Suggesting a receipt's category from its texts and amount, by naive Bayes.
+
+Categories are free text, so there may be any number of them. The model is therefore two tables that
+stay in Spark, and scoring is a join on the words.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.labels import folded
+from haulbook.operators.joins import lookup_join
+from haulbook.sources.scratch import stage
 
-HASHED_WORDS = 2**14
-# A category rarer than this is a slip of the pen, not something to suggest. It also bounds the model's size.
-MIN_LABEL_SHARE = 0.001
+# Each label is taken to have seen every one of so many terms this often, besides its real counts.
+SMOOTHING = 0.1
+ASSUMED_TERMS = 2**14
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """A fitted model. With fewer than two `labels` there is nothing to choose, and no `classifier`."""
+    """Each label's `log_prior` and the `log_unseen` chance of a term, and the `gain` of the terms it has seen."""
 
-    labels: list[str]
-    classifier: NaiveBayesModel | None = None
+    labels: DataFrame
+    gains: DataFrame
 
     def predict(self, expenses: DataFrame, name: str) -> DataFrame:
-        """The expenses with the suggested category, in lower case, as `name`."""
-        if self.classifier is None:
-            return expenses.withColumn(name, F.lit(self.labels[0] if self.labels else None).cast("string"))
-        scored = self.classifier.transform(_with_word_counts(expenses))
-        return scored.select(*expenses.columns, F.lit(self.labels)[F.col("prediction").cast("int")].alias(name))
+        """The expenses with the suggested category, in lower case, as `name`.
+
+        Each distinct input is scored once, against the labels that know one of its terms. Without any, it
+        gets the commonest label.
+        """
+        described = expenses.withColumn("terms", _terms())
+        inputs = described.select("terms").distinct().withColumn("term", F.explode("terms"))
+        support = inputs.join(self.gains, "term").groupBy("terms", "label").agg(F.sum("gain").alias("gain"))
+        score = "log_prior + size(terms) * log_unseen + gain"
+        best = lookup_join(support, self.labels, ["label"]).groupBy("terms")
+        best = stage(best.agg(F.expr(f"max_by(label, struct({score}, label)) AS best_label")))
+        commonest = self.labels.selectExpr("max_by(label, struct(log_prior, label))").scalar()
+        scored = lookup_join(described, best, ["terms"], "left")
+        return scored.select(*expenses.columns, F.coalesce("best_label", commonest).alias(name))
 
 
 def fit_categories(expenses: DataFrame) -> CategoryModel:
-    """Learn from categorised expenses. Case and outer spaces of a category don't matter."""
-    labelled = expenses.withColumn("folded_category", folded("category"))
-    counts = labelled.groupBy("folded_category").count()
-    overall = counts.selectExpr("struct(sum(count) AS total, max(struct(count, folded_category)) AS top)").scalar()
-    is_learned = f"count >= {MIN_LABEL_SHARE} * overall.total OR folded_category = overall.top.folded_category"
-    labels = sorted(row.folded_category for row in counts.withColumn("overall", overall).where(is_learned).collect())
-    if len(labels) < 2:
-        return CategoryModel(labels)
-
-    examples = labelled.withColumn("class_no", F.array_position(F.lit(labels), F.col("folded_category")) - 1)
-    examples = _with_word_counts(examples.where("class_no >= 0"))
-    return CategoryModel(labels, NaiveBayes(labelCol="class_no", smoothing=0.1).fit(examples))
+    """Learn every category of the expenses, however rare. Its case and outer spaces don't matter."""
+    examples = stage(expenses.groupBy(folded("category").alias("label"), _terms().alias("terms")).count())
+    labels = examples.groupBy("label").agg(
+        F.expr("ln(sum(count)) AS log_prior"),
+        F.expr(f"-ln(sum(count * size(terms)) / {SMOOTHING}D + {ASSUMED_TERMS}) AS log_unseen"),
+    )
+    uses = examples.withColumn("term", F.explode("terms")).groupBy("term", "label")
+    return CategoryModel(stage(labels), stage(uses.agg(F.expr(f"ln(1 + sum(count) / {SMOOTHING}D) AS gain"))))
 
 
-def _with_word_counts(expenses: DataFrame) -> DataFrame:
-    """The features are the description's words, the notes' words kept apart, and the amount's order of size."""
+def _terms() -> Column:
+    """The description's words, the notes' words kept apart, and the amount's order of size, each once."""
 
     def words(text: str) -> str:
         return rf"regexp_extract_all(lower(upper(coalesce({text}, ''))), r'\p{{L}}+', 0)"
 
     size = "array('amount:' || floor(2 * log2(1 + amount)))"
     terms = f"concat({words('description')}, transform({words('notes')}, word -> 'note:' || word), {size})"
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    return hashing.transform(expenses.withColumn("terms", F.expr(terms)))
+    return F.sort_array(F.array_distinct(F.expr(terms)))

@@ -9,6 +9,7 @@ from haulbook.functions.labels import month_of
 from haulbook.functions.numbers import as_sql, clamped, ratio
 from haulbook.operators.joins import lookup_join
 from haulbook.operators.partitioning import for_sketching
+from haulbook.reports.profit import IS_OVERHEAD_LOAD
 from haulbook.sources.scratch import stage
 
 QUANTILE_ACCURACY = 1000
@@ -33,6 +34,7 @@ def fuel_anomaly_scores(loads: DataFrame, fuel_stops: DataFrame, threshold: floa
 
     A score is the distance from the fleet's median in robust standard deviations, so the anomalies don't
     blunt their own measure. A price is odd in either direction; volume and mileage only when too high.
+    An overhead load's one mile isn't a distance, so its stops are judged by price and volume alone.
     """
     stops = stage(_with_trip_mpg(_with_expected_price(fuel_stops), loads, fuel_stops))
     quartiles = for_sketching(stops).selectExpr(
@@ -80,5 +82,6 @@ def _with_expected_price(fuel_stops: DataFrame) -> DataFrame:
 
 def _with_trip_mpg(stops: DataFrame, loads: DataFrame, fuel_stops: DataFrame) -> DataFrame:
     bought = fuel_stops.groupBy("load_id").agg(F.sum("gallons").alias("bought"))
-    trips = bought.join(loads, "load_id").select("load_id", ratio("total_miles", "bought").alias("trip_mpg"))
+    hauls = loads.where(f"NOT ({IS_OVERHEAD_LOAD})")
+    trips = bought.join(hauls, "load_id").select("load_id", ratio("total_miles", "bought").alias("trip_mpg"))
     return lookup_join(stops, stage(trips), ["load_id"], "left")

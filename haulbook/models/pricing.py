@@ -1,9 +1,9 @@
 """Predicting a load's cost or pay from what is known when it is offered.
 
-Both are roughly proportional to distance, so the model learns the logarithm of the amount per mile: a
-regression on length, handling, season and trend, plus a premium for the pickup, the dropoff and the
-lane. Logarithms and clamping keep a mistyped amount from pulling the fit. The premiums stay tables,
-since there are as many as there are lanes.
+Both are roughly proportional to distance, so the model learns the amount per mile: a regression on length,
+handling, season and trend, plus a premium for the pickup, the dropoff and the lane. Rates are taken on an
+asinh scale, which is logarithmic for usual ones and also admits 0 and less. That and clamping keep a
+mistyped amount from pulling the fit. The premiums stay tables, since there are as many as there are lanes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from haulbook.operators.joins import lookup_join
 from haulbook.sources.scratch import stage, stage_measuring
 
 CLAMP_DEVIATIONS = 3
+# Dollars per mile around which the scale turns from linear to logarithmic.
+RATE_UNIT = 0.5
 PREMIUM_KEYS = (["pickup_location"], ["dropoff_location"], LANE)
 
 
@@ -41,14 +43,14 @@ class PerMileModel:
             rows = lookup_join(rows, premiums, keys, "left")
             rows = rows.withColumn("premiums", F.expr("premiums + coalesce(premium, 0)")).drop("premium")
         rate = clamped(f"{self.regression} + premiums", *self.log_rate_range)
-        return rows.selectExpr(*loads.columns, f"total_miles * exp({rate}) AS {name}")
+        return rows.selectExpr(*loads.columns, f"total_miles * greatest({as_sql(RATE_UNIT)} * sinh({rate}), 0) AS {name}")
 
 
 def fit_per_mile(loads: DataFrame, amount: str) -> PerMileModel:
-    """Learn the column `amount` from the loads where it is above 0."""
-    known = loads.where(f"{amount} > 0").selectExpr(
-        *LANE, "load_date", "total_miles", "is_drop_and_hook", f"ln(double({amount}) / total_miles) AS log_rate"
-    )
+    """Learn the column `amount` from all loads, also those where it is 0 or less."""
+    # Spark's asinh loses all digits far below 0, so the sign is applied afterwards.
+    log_rate = f"sign({amount}) * asinh(double(abs({amount})) / total_miles / {as_sql(RATE_UNIT)}) AS log_rate"
+    known = loads.selectExpr(*LANE, "load_date", "total_miles", "is_drop_and_hook", log_rate)
     known, seen = stage_measuring(
         known,
         centre=F.avg("log_rate"),

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.models import queries
-from haulbook.models.budget import spend_forecast
+from haulbook.models.budget import YEARLY_DECAY, spend_forecast
 from haulbook.models.categories import fit_categories
 from haulbook.models.fuel_anomalies import fuel_anomaly_scores
+from haulbook.models.pricing import fit_per_mile
 from haulbook.models.segments import lane_segments
 from haulbook.reports.duckdb_sql import FIGURES
-from haulbook.reports.profit import load_figures
+from haulbook.reports.profit import IS_OVERHEAD_LOAD, load_figures
 from haulbook.sources.tables import read_books
 from tests import brute_force
 from tests.build import books, day, deliver, expense, frame, fuel, load, money
@@ -93,7 +94,39 @@ def test_forecast_from_a_short_history_counts_silent_months(spark):
         expense(3, 1, 5, "New", "2025-10-04"),
     ]
     found = spend_forecast(frame(spark, "expenses", rows), day("2025-10-01"), months=2)
-    assert rows_of(found) == [("Food", "2025-10", 5, 30.0), ("Food", "2025-11", 0, 30.0)]
+    forecast = 90 / sum(YEARLY_DECAY ** (-later / 12) for later in range(3))
+    assert_same_rows(found, [("Food", "2025-10", 5, forecast), ("Food", "2025-11", 0, forecast)])
+
+
+def test_the_oldest_month_still_moves_the_forecast(spark):
+    def forecast(first_amount):
+        months = [f"{2023 + n // 12}-{n % 12 + 1:02d}-15" for n in range(33)]
+        rows = [expense(n, 1, 100 if n else first_amount, on=month) for n, month in enumerate(months)]
+        return spend_forecast(frame(spark, "expenses", rows), day("2025-10-01"), months=4).orderBy("month").collect()
+
+    assert [row.forecast_spent for row in forecast(100)] == pytest.approx([100] * 4)
+    assert forecast(10_000)[-1].forecast_spent > 1000
+
+
+def test_every_year_of_the_sample_moves_the_quarters_forecast(spark, medium_dir):
+    expenses = read_books(spark, medium_dir).expenses
+    dearer = expenses.withColumn("amount", F.expr("amount * if(expense_date < '2023-02-01', 100, 1)"))
+    plain, changed = (rows_of(spend_forecast(rows, queries.BUDGET_START)) for rows in (expenses, dearer))
+    assert [row[-1] for row in plain] != pytest.approx([row[-1] for row in changed], rel=0.01)
+
+
+def test_a_label_on_one_row_in_two_thousand_is_predicted(spark, large_dir):
+    rare = frame(spark, "expenses", [expense(-n, 1, 40, "Kennel", item="dog boarding fee") for n in range(50)])
+    model = fit_categories(read_books(spark, large_dir).expenses.union(rare))
+    assert set(rows_of(model.predict(rare, "suggested"), "suggested")) == {("kennel",)}
+
+
+def test_unpaid_loads_lower_the_quote(spark):
+    def quote(revenues):
+        loads = frame(spark, "loads", [load(number, revenue) for number, revenue in enumerate(revenues)])
+        return fit_per_mile(loads, "revenue").predict(loads, "quote").first().quote
+
+    assert quote([290, 300, 310]) > quote([290, 300, 310, 0]) > quote([290, 300, 310, -50]) > 0
 
 
 def test_segments_are_tight_and_settled(spark, data_dir):
@@ -141,6 +174,16 @@ def test_planted_fuel_anomalies_are_found_and_little_else(spark, medium_dir):
     assert scored.agg(F.avg(F.col("is_suspect").cast("int"))).first()[0] < 0.05
 
 
+def test_stops_on_the_overhead_load_are_judged_by_price_but_not_by_its_one_mile(spark, medium_dir):
+    stored = read_books(spark, medium_dir)
+    overhead = stored.loads.where(IS_OVERHEAD_LOAD).first().load_id
+    # A made-up purchase at ten times the usual price.
+    stops = stored.fuel_stops.union(frame(spark, "fuel_stops", [fuel(-1, overhead, 2700, 70)]))
+    scored = fuel_anomaly_scores(stored.loads, stops).where(F.col("load_id") == overhead)
+    planted, *ordinary = (reason for _, reason in rows_of(scored, "fuel_id", "reason"))
+    assert planted == "price_too_high" and len(ordinary) > 20 and ordinary.count(None) > 0.9 * len(ordinary)
+
+
 @pytest.mark.parametrize("query", PREDICTIONS)
 def test_odd_and_scarce_rows_give_finite_predictions(spark, odd_dir, tmp_path, query):
     later = load(2, 1, 2**31 - 1, "9999-12-31", None, "Unseen", None)
@@ -162,11 +205,12 @@ def test_odd_and_scarce_rows_give_finite_predictions(spark, odd_dir, tmp_path, q
 )
 def test_later_outcomes_do_not_leak_into_predictions(spark, tmp_path, query, table, position, value):
     tables = odd_tables()
-    later_loads = {row[0] for row in tables["loads"] if row[1] >= queries.BUDGET_START}
+    cutoff = queries.BUDGET_START if query is queries.monthly_spend_forecast else queries.TRAINING_CUTOFF
+    later_loads = {row[0] for row in tables["loads"] if row[1] >= cutoff}
     is_later = {
         "loads": lambda row: row[0] in later_loads,
         "fuel_stops": lambda row: row[1] in later_loads,
-        "expenses": lambda row: row[2] >= queries.BUDGET_START,
+        "expenses": lambda row: row[2] >= cutoff,
     }[table]
     altered = [(*row[:position], value, *row[position + 1 :]) if is_later(row) else row for row in tables[table]]
     plain = rows_of(query(spark, deliver(tmp_path / "plain", **tables)))
