@@ -13,14 +13,13 @@ from haulbook.functions.numbers import money_sum, ratio, rounded_quotient
 from haulbook.operators.joins import lookup_join, union_all
 from haulbook.operators.medians import exact_medians
 from haulbook.operators.numbering import rank_rows
-from haulbook.reports.profit import PROFIT_ORDER, all_receipts, load_figures
+from haulbook.reports.profit import IS_OVERHEAD_LOAD, PROFIT_ORDER, all_receipts, load_figures
 from haulbook.schema import MONEY_TOTAL, Books
 from haulbook.session import run_together
 from haulbook.sources.scratch import checkpoint, stage
 
 UNPLANNED_CATEGORIES = ("Maintenance", "Fine")
-# Costs that belong to no trip are booked on a stand-in load of one mile without pay.
-IS_OVERHEAD_LOAD = "revenue = 0 AND total_miles = 1"
+LOADS_PER_BLOCK = 2**16
 WAIT_BAND = "CASE WHEN wait < 2 THEN 'under_2h' WHEN wait < 4 THEN '2h_to_4h' ELSE '4h_plus' END"
 
 
@@ -74,21 +73,28 @@ def unplanned_cost_losses(
 def profit_after_overhead(books: Books) -> DataFrame:
     """Each real load's profit after its share of the overhead, which the profit report leaves on a stand-in load.
 
-    Overhead counts in the month of its receipt, and is shared by that month's loads in proportion to
-    their miles, in whole cents. That of a month without loads is borne by none.
+    Overhead counts in the month of its receipt or, if that has no loads, in the nearest that has (the earlier
+    on a tie). The month's loads share it by their miles. Running totals are rounded rather than single
+    shares, so the shares add up to the cent. They run within blocks of ids, so no task holds a whole month.
     """
-    receipts = all_receipts(books).select("load_id", month_of("receipt_date").alias("month"), "money")
+    receipts = all_receipts(books).select("load_id", F.trunc("receipt_date", "month").alias("month"), "money")
     overhead = lookup_join(receipts, stage(books.loads.where(IS_OVERHEAD_LOAD).select("load_id")), ["load_id"])
-    hauls = load_figures(books).where(f"NOT ({IS_OVERHEAD_LOAD})").withColumn("month", month_of("load_date"))
-    months = (
-        union_all([overhead, hauls.select("month", "total_miles")])
-        .groupBy("month")
-        .agg(money_sum("money").alias("overhead"), F.sum("total_miles").alias("month_miles"))
+    block = {"month": F.trunc("load_date", "month"), "block": F.expr(f"load_id div {LOADS_PER_BLOCK}")}
+    is_haul = f"NOT ({IS_OVERHEAD_LOAD})"
+    blocks = books.loads.where(is_haul).withColumns(block).groupBy(*block).agg(F.sum("total_miles").alias("miles"))
+    blocks = stage(blocks.selectExpr("*", "sum(miles) OVER (PARTITION BY month ORDER BY block) - miles AS before"))
+    blocks = lookup_join(blocks, stage(_monthly_overhead(overhead, blocks)), ["month"])
+
+    hauls = load_figures(books).where(is_haul).withColumns(block)
+    hauls = hauls.selectExpr("*", "sum(total_miles) OVER (PARTITION BY month, block ORDER BY load_id) AS so_far")
+    through, until = (
+        rounded_quotient(f"overhead * (before + {miles})", "month_miles", places=2)
+        for miles in ("so_far", "so_far - total_miles")
     )
-    share = rounded_quotient("overhead * total_miles", "month_miles", places=2).cast(MONEY_TOTAL)
+    share = (through - until).cast(MONEY_TOTAL).alias("overhead_share")
     return (
-        lookup_join(hauls.select("load_id", "month", "total_miles", "net_profit"), stage(months), ["month"])
-        .select("load_id", "month", "net_profit", share.alias("overhead_share"))
+        hauls.join(blocks, list(block))
+        .select("load_id", month_of("month").alias("month"), "net_profit", share)
         .withColumn("profit_after_overhead", F.expr(f"cast(net_profit - overhead_share AS {MONEY_TOTAL})"))
     )
 
@@ -131,3 +137,17 @@ def fuel_overpayment(fuel_stops: DataFrame) -> DataFrame:
         ratio("price", "station_median").alias("station_ratio"),
         ratio("price", "fleet_median").alias("fleet_ratio"),
     )
+
+
+def _monthly_overhead(overhead: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each `month` with loads: its `month_miles` and the `overhead` it bears. The windows see a row per month."""
+    months = union_all([overhead.select("month", "money"), blocks.select("month", "miles")]).groupBy("month")
+    with_loads = "if(miles IS NULL, NULL, month)"
+    months = months.agg(F.sum("money").alias("money"), F.sum("miles").alias("miles")).selectExpr(
+        "*",
+        f"max({with_loads}) OVER (ORDER BY month) AS earlier",
+        f"min({with_loads}) OVER (ORDER BY month DESC) AS later",
+    )
+    nearest = "if(months_between(later, month) < months_between(month, earlier), later, coalesce(earlier, later))"
+    borne = months.groupBy(F.expr(nearest).alias("month"))
+    return borne.agg(money_sum("money").alias("overhead"), F.sum("miles").alias("month_miles"))

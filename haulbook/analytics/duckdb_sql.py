@@ -102,17 +102,22 @@ FROM figures LEFT JOIN expenses USING (load_id) WHERE net_profit < 0
 QUALIFY row_number() OVER (PARTITION BY load_id ORDER BY amount DESC, expense_id) = 1
 """
 
-PROFIT_AFTER_OVERHEAD = f"""WITH {FIGURES}, overhead AS (
-    SELECT strftime(day, '%Y-%m') AS month, sum(paid) AS paid FROM (
-        SELECT load_id, stop_date AS day, total_cost AS paid FROM fuel_stops
-        UNION ALL SELECT load_id, expense_date, amount FROM expenses
-    ) JOIN loads USING (load_id) WHERE revenue = 0 AND total_miles = 1 GROUP BY 1
-), hauls AS (
-    SELECT *, strftime(load_date, '%Y-%m') AS month, sum(total_miles) OVER (PARTITION BY month) AS month_miles
+PROFIT_AFTER_OVERHEAD = f"""WITH {FIGURES}, hauls AS (
+    SELECT *, strftime(load_date, '%Y-%m') AS month, sum(total_miles) OVER (PARTITION BY month) AS month_miles,
+        (sum(total_miles) OVER (PARTITION BY month ORDER BY load_id))::BIGINT AS so_far
     FROM figures WHERE revenue != 0 OR total_miles != 1
+), overhead AS (
+    SELECT month, sum(paid) AS paid FROM (
+        SELECT paid, (SELECT month FROM hauls ORDER BY abs(date_diff('month', day, load_date)), month LIMIT 1) AS month
+        FROM (
+            SELECT load_id, stop_date AS day, total_cost AS paid FROM fuel_stops
+            UNION ALL SELECT load_id, expense_date, amount FROM expenses
+        ) SEMI JOIN (FROM loads WHERE revenue = 0 AND total_miles = 1) USING (load_id)
+    ) GROUP BY 1
 )
 SELECT load_id, month, net_profit,
-    {half_even("coalesce(paid, 0) * total_miles", "month_miles", 2)}::DECIMAL(20,2) AS overhead_share,
+    ({half_even("coalesce(paid, 0) * so_far", "month_miles", 2)}
+        - {half_even("coalesce(paid, 0) * (so_far - total_miles)", "month_miles", 2)})::DECIMAL(20,2) AS overhead_share,
     (net_profit - overhead_share)::DECIMAL(20,2) AS profit_after_overhead
 FROM hauls LEFT JOIN overhead USING (month)
 """

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup_join, union_all
-from haulbook.reports.profit import load_figures
+from haulbook.reports.profit import load_receipts
 from haulbook.schema import MONEY_TOTAL, TABLES, Books
-from haulbook.sources.scratch import checkpoint, stage, stage_measuring
+from haulbook.sources.scratch import stage
 
 CLAUSE_BREAK = r"[.,;!?]+(?:\s+|$)|[\r\n]+|\s/\s"
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -16,42 +16,57 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 FILLER_WORDS = tuple("a an and at by for had has in is it of on the to was were".split())
 # A clause that follows one particular clause this often is the second half of that remark.
 CONTINUATION_SHARE = 0.9
+# Trips are alike if these, in steps of about a fifth, are.
+PEER_TRAITS = ("total_miles", "fuel_rows", "expense_rows")
 
 
-def note_topics(books: Books, min_trips: int = 3, min_share: float = 0.001) -> DataFrame:
-    """One row per recurring remark, with where it is written and the profit and waiting of its trips.
+def note_topics(books: Books, min_trips: int = 3) -> DataFrame:
+    """One row per remark that touches `min_trips` trips, with where it is written and how those trips fared.
 
     Whole notes are cut into clauses. Clauses are the same topic when they have the same words, whatever
-    their order, case, numbers and filler words. A topic recurs if it touches `min_trips` trips and makes
-    up `min_share` of all clauses. Each trip counts once per topic.
+    their order, case, numbers and filler words. Each trip counts once per topic.
 
-    The two gaps are the distance from all loads. Profit is an approximate median, as a mean would be
-    swamped by a catch-all load, which every remark on a receipt touches.
+    Long trips have more receipts and so more remarks of any kind. The two gaps therefore hold each trip
+    against others of like miles and numbers of receipts. Profits are approximate medians, as a mean would
+    be swamped by a catch-all load, which every remark on a receipt touches.
     """
-    mentions, measured = stage_measuring(_mentions(books), clauses=F.count("*"))
+    mentions = stage(_mentions(books))
     wordings = stage(_wordings(mentions))
-    topics = stage(_topics(wordings, min_mentions=max(min_trips, min_share * measured["clauses"])))
+    topics = stage(_topics(wordings, min_mentions=min_trips))
 
     clause_topics = lookup_join(wordings.select("clause", "words").distinct(), topics, ["words"], "left_semi")
     touched = lookup_join(mentions.select("clause", "load_id"), clause_topics, ["clause"]).drop("clause").distinct()
-    outcomes = checkpoint(
-        union_all([touched, books.loads.select("load_id")])
-        .join(load_figures(books), "load_id")
+    outcomes = (
+        touched.join(_against_peers(books), "load_id")
         .groupBy("words")
         .agg(
             F.count("*").alias("trip_count"),
             F.expr("count_if(net_profit < 0) AS loss_trips"),
-            F.expr("percentile_approx(net_profit, 0.5, 1000) AS median_net_profit"),
-            F.expr("avg(double(coalesce(wait_time_hours, 0))) AS avg_wait_hours"),
+            F.expr(f"{_median('net_profit')} AS median_net_profit"),
+            F.avg("wait").alias("avg_wait_hours"),
+            F.expr(f"{_median('net_profit - usual_profit')} AS profit_gap"),
+            F.expr("avg(wait - usual_wait) AS wait_gap"),
         )
     )
-    fleet = outcomes.where("words IS NULL").select(F.struct("median_net_profit", "avg_wait_hours")).scalar()
-    recurring = topics.join(outcomes.where(F.col("trip_count") >= min_trips), "words")
-    return recurring.withColumn("fleet", fleet).selectExpr(
-        "* EXCEPT (words, fleet)",
-        f"cast(median_net_profit - fleet.median_net_profit AS {MONEY_TOTAL}) AS profit_gap",
-        "avg_wait_hours - fleet.avg_wait_hours AS wait_gap",
+    return topics.join(outcomes.where(F.col("trip_count") >= min_trips), "words").drop("words")
+
+
+def _against_peers(books: Books) -> DataFrame:
+    """Each load's `net_profit` and `wait`, and what is usual for its peers."""
+    steps = ", ".join(f"floor(4 * log2(1D + {trait}))" for trait in PEER_TRAITS)
+    trips = load_receipts(books).selectExpr(
+        "load_id",
+        f"concat_ws(' ', {steps}) AS peers",
+        f"cast(revenue - fuel_cost - other_cost AS {MONEY_TOTAL}) AS net_profit",
+        "double(coalesce(wait_time_hours, 0)) AS wait",
     )
+    trips = stage(trips)
+    usual = F.expr(f"{_median('net_profit')} AS usual_profit"), F.avg("wait").alias("usual_wait")
+    return lookup_join(trips, stage(trips.groupBy("peers").agg(*usual)), ["peers"])
+
+
+def _median(money: str) -> str:
+    return f"cast(percentile_approx({money}, 0.5, 1000) AS {MONEY_TOTAL})"
 
 
 def _mentions(books: Books) -> DataFrame:
@@ -77,7 +92,7 @@ def _wordings(mentions: DataFrame) -> DataFrame:
     return counted.selectExpr("source", "clause", "uses", f"{words('clause')} AS words", f"{words('previous')} AS head")
 
 
-def _topics(wordings: DataFrame, min_mentions: float) -> DataFrame:
+def _topics(wordings: DataFrame, min_mentions: int) -> DataFrame:
     """The frequent clauses under their commonest wording, with continuations joined to the clause they follow."""
     by_source = {f"in_{spec.name}": f"sum(if(source = '{spec.name}', uses, 0))" for spec in TABLES}
     clauses = (

@@ -13,16 +13,16 @@ from haulbook.sources.scratch import stage, stage_measuring
 # Lower-case Latin letters with accents, and the plain letters they are read as.
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinooooouuuuyy"
-MIN_LENGTH_FOR_TYPOS = 6
 
 
-def resolve_places(loads: DataFrame, dominance: int = 8) -> DataFrame:
+def resolve_places(loads: DataFrame, dominance: int = 8, min_length: int = 6) -> DataFrame:
     """Each spelling of a pickup or dropoff with its `canonical_name`, the commonest spelling of that place.
 
     `match` says how the two differ: 'canonical' (not at all), 'format' (case, accents, spaces or
     punctuation) or 'typo'. A name is a typo of one that is a single edit away and at least `dominance`
     (above 1) times as common. Similar names that are both in regular use stay apart, and so do names
-    whose region codes or numbers differ.
+    whose region codes or numbers differ. Names shorter than `min_length` are never taken for typos,
+    since among those one edit too often makes another real name.
     """
     if dominance <= 1:
         raise ValueError("dominance must be above 1, or two names could each be a typo of the other")
@@ -36,7 +36,7 @@ def resolve_places(loads: DataFrame, dominance: int = 8) -> DataFrame:
     names = spellings.groupBy("name").agg(
         F.expr("min_by(location, struct(-mentions, location)) AS spelling"), F.sum("mentions").alias("mentions")
     )
-    places = _follow_corrections(_corrections(names, dominance))
+    places = _follow_corrections(_corrections(names, dominance, min_length))
 
     match = "CASE WHEN location = place.spelling THEN 'canonical' WHEN name = place.name THEN 'format' ELSE 'typo' END"
     return spellings.join(places, "name").selectExpr(
@@ -61,14 +61,14 @@ def _plain_name() -> Column:
     return F.coalesce(F.nullif(words, F.lit("")), F.col("location"))
 
 
-def _corrections(names: DataFrame, dominance: int) -> DataFrame:
+def _corrections(names: DataFrame, dominance: int, min_length: int) -> DataFrame:
     """Each `name` with the `place` it stands for: its commonest dominant neighbour, or itself."""
     names = names.selectExpr(
         "name",
         "struct(mentions, name, spelling) AS place",
         r"concat(regexp_extract(name, r' \S\S$', 0), regexp_replace(name, r'\D', '')) AS fixed_part",
     )
-    variants = edit_patterns(names.where(f"length(name) >= {MIN_LENGTH_FOR_TYPOS}"), "name")
+    variants = edit_patterns(names.where(F.length("name") >= min_length), "name")
     commonest = variants.groupBy("pattern", "fixed_part").agg(
         F.max("place").alias("rival"), F.count("*").alias("names")
     )

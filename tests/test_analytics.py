@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook.analytics import queries
 from haulbook.analytics.costs import profit_after_overhead
@@ -15,8 +16,9 @@ from haulbook.functions.labels import LANE
 from haulbook.quality.places import resolve_places, with_resolved_places
 from haulbook.quality.queries import location_name_resolution, receipt_audit_sample, resolved_route_performance
 from haulbook.reports.duckdb_sql import FIGURES, ROUTE_PERFORMANCE
+from haulbook.sources.tables import read_books
 from tests import brute_force
-from tests.build import books, expense, frame, fuel, load
+from tests.build import books, expense, frame, fuel, load, money
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
 
 WHOLE_LANES = "FROM loads WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL"
@@ -84,6 +86,15 @@ def test_frequent_items_stand_out_of_many_rare_ones(spark):
     ]
 
 
+def test_the_samples_frequent_items_are_within_their_bounds(spark, large_dir):
+    items = "SELECT lower(trim(description, ' ')) AS item, count(*) FROM expenses WHERE item != '' GROUP BY 1"
+    counts = dict(sql_rows(large_dir, items))
+    total, found = sum(counts.values()), rows_of(queries.approx_frequent_items(spark, large_dir))
+    assert {item for item, count in counts.items() if count >= 0.005 * total} <= {item for item, *_ in found}
+    for item, estimate, item_rows in found:
+        assert counts[item] >= 0.004 * total and abs(estimate - counts[item]) <= 0.001 * total and item_rows == total
+
+
 def test_audit_sample_takes_two_percent_of_each_category(spark, data_dir):
     expenses = sql_rows(data_dir, "SELECT expense_id, load_id, expense_date, category, amount FROM expenses")
     drawn = rows_of(receipt_audit_sample(spark, data_dir))
@@ -101,6 +112,19 @@ def test_overhead_is_shared_by_the_miles_of_its_month(spark):
     assert found == [(2, 25, 965), (3, 75, 925), (4, 0, 1000)]
 
 
+def test_overhead_of_a_month_without_loads_goes_to_the_nearest_and_no_cent_is_lost(spark):
+    loads = [load(1, 0, 1, "2023-01-01"), load(2), load(3), load(2**40), load(5, on="2025-07-31")]
+    paid = {"2024-01-01": 100, "2025-05-31": 5000, "2025-06-01": 7, "2026-01-01": 0.01, "2025-04-01": 0.01}
+    tables = books(spark, loads, expenses=[expense(n, 1, paid[on], on=on) for n, on in enumerate(paid)])
+    found = rows_of(profit_after_overhead(tables), "load_id", "overhead_share")
+    assert found == [(2, 1700), (3, money(1700.01)), (5, money(7.01)), (2**40, 1700)]
+
+
+def test_profit_after_overhead_adds_up_to_the_net_profit(spark, large_dir):
+    found = queries.profit_after_overhead(spark, large_dir).agg(F.sum("profit_after_overhead"))
+    assert rows_of(found) == sql_rows(large_dir, f"WITH {FIGURES} SELECT sum(net_profit) FROM figures")
+
+
 def test_spellings_join_their_place_but_real_neighbours_stay_apart(spark):
     spellings = [
         ("Élan's Ferry, AA", 200, "Élan's Ferry, AA", "canonical"),
@@ -152,4 +176,17 @@ def test_topics_come_from_whole_notes_and_count_each_trip_once(spark):
         ("held at the dock", 4, 1, 3, 1),
         ("ice on ramp, went slowly", 3, 0, 3, 1),
     ]
-    assert rows_of(topics, "median_net_profit", "profit_gap", "avg_wait_hours", "wait_gap") == [(50, -50, 3, 1)] * 2
+    # Loads 1 and 2 are held against each other and load 5. Load 3, with its expense, has no peer but itself.
+    outcomes = topics.select("median_net_profit", "profit_gap", "avg_wait_hours", "wait_gap")
+    assert_same_rows(outcomes, [(50, 0, 3, (6 + 3 - 2 * 10 / 3) / 3)] * 2)
+
+
+def test_a_random_remark_has_no_gap_and_a_rare_costly_one_stands_out(spark, large_dir):
+    stored = read_books(spark, large_dir)
+    # Both remarks are made up: one on random fuel stops, one on a repair added to 50 trips.
+    stops = stored.fuel_stops.withColumn("notes", F.expr("if(pmod(hash(fuel_id), 10) = 0, 'saw a heron', notes)"))
+    trips = rows_of(stored.loads.orderBy(F.hash("load_id")).limit(50), "load_id")
+    fires = [expense(-trip, trip, 3000, notes="engine fire on the highway") for (trip,) in trips]
+    planted = stored._replace(fuel_stops=stops, expenses=stored.expenses.union(frame(spark, "expenses", fires)))
+    gaps = dict(rows_of(note_topics(planted), "topic", "profit_gap"))
+    assert abs(gaps["saw a heron"]) < 25 and gaps["engine fire on the highway"] < -2500
