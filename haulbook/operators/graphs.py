@@ -16,6 +16,7 @@ from haulbook.operators.joins import lookup_join, union_all
 from haulbook.sources.scratch import stage, stage_measuring
 
 PASSES_BEFORE_SHORTCUTS = 10
+TABLES_PER_MERGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,22 +45,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each `node` within reach of `origins`, the least summed `length` (> 0) and then the fewest `hops`.
 
-    Each pass follows the edges out of those nodes only that the previous pass brought nearer. If the
+    Each pass follows the edges out of those nodes only that the previous pass brought nearer, and writes
+    only what it reaches. While that is little, neither the edges nor the known paths are shuffled. If the
     search goes deep, shortcuts along corridors are added, so a chain of n nodes takes about log2(n) passes.
     """
     edges = steps = edges.selectExpr("source", "target", "bigint(length) AS length", "1L AS hops")
     shortcuts = chain(repeat(None, PASSES_BEFORE_SHORTCUTS), _corridor_shortcuts(edges))
-    best = stage(origins.selectExpr("node", "0L AS length", "0L AS hops", "true AS is_new"))
-    while True:
-        frontier = best.where("is_new").selectExpr("node AS source", "length AS length_so_far", "hops AS hops_so_far")
-        offers = lookup_join(steps, frontier, ["source"]).selectExpr(
-            "target AS node", "length_so_far + length AS length", "hops_so_far + hops AS hops", "true AS is_new"
-        )
-        paths = best.withColumn("is_new", F.lit(False)).unionByName(offers)
-        nearest = paths.groupBy("node").agg(F.expr("min(struct(length, hops, is_new)) AS path"))
-        best, measured = stage_measuring(nearest.select("node", "path.*"), improved=F.count_if("is_new"))
-        if not measured["improved"]:
-            return best.drop("is_new")
+    improved = stage(origins.selectExpr("node", "struct(0L AS length, 0L AS hops) AS path"))
+    found = [improved]
+    for passes in count(1):
+        onward = "struct(path.length + length AS length, path.hops + hops AS hops) AS path"
+        offers = lookup_join(steps, improved.withColumnRenamed("node", "source"), ["source"])
+        offers = stage(_nearest(offers.selectExpr("target AS node", onward)))
+        beaten = lookup_join(union_all(found), offers.toDF("node", "offer"), ["node"]).where("path <= offer")
+        improved, measured = stage_measuring(offers.join(beaten, "node", "left_anti"), nodes=F.count("*"))
+        if not measured["nodes"]:
+            return _nearest(union_all(found)).select("node", "path.*")
+        # Tables are merged like the carries of a counter, so few are read and none is rewritten often.
+        while passes % TABLES_PER_MERGE == 0:
+            found[-TABLES_PER_MERGE:] = [stage(_nearest(union_all(found[-TABLES_PER_MERGE:])))]
+            passes //= TABLES_PER_MERGE
+        found.append(improved)
         if (longer := next(shortcuts, None)) is not None:
             steps = steps.unionByName(longer)
 
@@ -82,6 +88,10 @@ def best_walks(edges: DataFrame, max_hops: int) -> DataFrame:
     return union_all(walks)
 
 
+def _nearest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min("path").alias("path"))
+
+
 def _corridor_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Edges that stand for 2, then 4, then 8 hops through nodes whose only other way out is back.
 

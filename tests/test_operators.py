@@ -162,6 +162,24 @@ def test_shortest_paths_cross_long_corridors_in_few_passes(spark, monkeypatch):
     assert len(passes) < 50
 
 
+@pytest.mark.parametrize("width, height", [(2, 9), (5, 5)])
+def test_shortest_paths_on_a_ladder_and_a_grid_write_each_place_once(spark, monkeypatch, width, height):
+    nodes = list(itertools.product(range(width), range(height)))
+    edges = [(nodes.index(a), nodes.index(b), 3) for a in nodes for b in nodes if math.dist(a, b) == 1]
+    written, stage_measuring = [], graphs.stage_measuring
+
+    def counting(rows, **measures):
+        staged, measured = stage_measuring(rows, **measures)
+        written.append(measured.get("nodes", 0))
+        return staged, measured
+
+    monkeypatch.setattr(graphs, "stage_measuring", counting)
+    origin = frame(spark, "node int", [(0,)])
+    found = graphs.shortest_paths(frame(spark, "source int, target int, length int", edges), origin)
+    assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(edges, 0).items()])
+    assert sum(written) == len(nodes) - 1
+
+
 def test_best_walks_against_every_walk(spark):
     pick = random.Random(5)
     gains = {(pick.randrange(7), pick.randrange(8)): pick.randint(-3, 3) for _ in range(20)}
