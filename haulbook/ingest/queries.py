@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.ingest import audit, changes, linking, recovery, rows
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, TableSpec
 from haulbook.sources import csv_exports
-from haulbook.sources.scratch import checkpoint, stage
+from haulbook.sources.scratch import stage
 from haulbook.sources.tables import read_sheet, read_tab_exports, read_table, read_workbook
 
 
@@ -33,7 +33,7 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid load rows, numbered in the order of the tab."""
-    return linking.assign_ids(rows.valid_rows(read_sheet(spark, data_dir, LOADS), LOADS), LOADS)
+    return linking.assign_ids(stage(rows.valid_rows(read_sheet(spark, data_dir, LOADS), LOADS)), LOADS)
 
 
 def trip_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _linked_receipts(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     owners = stage(linking.trip_owners(assign_ids(spark, data_dir)))
     linked = rows.valid_rows(linking.link(read_sheet(spark, data_dir, spec), owners), spec)
-    return linking.assign_ids(checkpoint(linked), spec)
+    return linking.assign_ids(stage(linked), spec)

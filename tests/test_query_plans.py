@@ -45,3 +45,7 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, large_dir, config
 
 def test_each_cell_is_parsed_once_per_scan(spark, small_dir):
     assert plan_of(spark, small_dir, "reload_diff").count("as decimal(10,2))") == 1
+
+
+def test_numbering_reads_saved_rows_instead_of_parsing_the_sheet_again(spark, small_dir):
+    assert "load_sheet" not in plan_of(spark, small_dir, "assign_ids")
