@@ -12,16 +12,25 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.plans import incremental, reload, reporting
+from haulbook.plans import incremental, reload, reporting, upkeep
 from haulbook.quality.keys import key_violations
 from haulbook.reports.profit import CostMode
 from haulbook.reports.sql_files import ReportFileError, naming_file, run_sql_file
-from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, RECEIPT_TABLES
+from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS
 from haulbook.session import build_session
+from haulbook.sources.addresses import address
 from haulbook.sources.database import Database, DatabaseConfig
 from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.store import Snapshot, TableStore
-from haulbook.sources.tables import read_books, read_sheet, read_table, read_workbook, stream_sheet, stream_table
+from haulbook.sources.tables import (
+    NotStreamable,
+    read_books,
+    read_sheet,
+    read_table,
+    read_workbook,
+    stream_sheet,
+    stream_table,
+)
 from haulbook.streaming import intake, links, totals
 
 QUERY_PACKAGES = ("plans", "ingest", "quality", "reports", "analytics", "models", "streaming")
@@ -44,6 +53,7 @@ OPTIONS = {
     "--csv": {"action": "store_true", "help": "the tabs are CSV exports, not Parquet sheets"},
     "--strict": {"action": "store_true", "help": "fail on any bad row instead of setting it aside"},
     "--legacy-costs": {"action": "store_true", "help": "over-count receipts as the legacy reports did"},
+    "--dashboard": {"action": "store_true", "help": "publish the dashboard's table along with the reports"},
     "--drilldown": {"nargs": 2, "metavar": ("DESTINATION", "DATE"), "help": "trip to break down (default: the worst)"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "text for the marker :NAME"},
 }
@@ -56,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (reload.ReloadRejected, ReportFileError) as error:
+    except (reload.ReloadRejected, ReportFileError, NotStreamable) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -88,8 +98,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     trip = None
     if options.drilldown:
         trip = reporting.Trip(options.drilldown[0], datetime.date.fromisoformat(options.drilldown[1]))
-    output = reporting.run_reports(read_books(spark, options.warehouse), TableStore(spark, options.output), mode, trip)
-    _print_folders(output)
+    books, store = read_books(spark, options.warehouse), TableStore(spark, options.output)
+    output = reporting.run_reports(books, store, mode, trip, dashboard=options.dashboard)
+    _print_addresses(output)
     for finding in sorted(output.read("insights").collect()):
         print(finding.message)
 
@@ -108,11 +119,13 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a workbook's loads into the warehouse and append its new receipts, keeping history."""
-    warehouse = TableStore(spark, options.warehouse)
-    incremental.upsert_loads(read_sheet(spark, options.input, LOADS), warehouse)
-    for spec in RECEIPT_TABLES:
-        incremental.append_receipts(read_sheet(spark, options.input, spec), spec, warehouse)
-    _print_counts(warehouse.snapshot())
+    _print_counts(incremental.merge_workbook(read_workbook(spark, options.input), TableStore(spark, options.warehouse)))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table that many appends have fragmented into few files."""
+    compacted = upkeep.compact(TableStore(spark, options.warehouse), options.table)
+    print(f"{options.table}: {len(compacted.read(options.table).inputFiles())} file(s)")
 
 
 def _refresh_months(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +139,7 @@ def _refresh_months(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the summary table for a filterable dashboard."""
-    _print_folders(reporting.write_dashboard(read_books(spark, options.warehouse), TableStore(spark, options.output)))
+    _print_addresses(reporting.write_dashboard(read_books(spark, options.warehouse), TableStore(spark, options.output)))
 
 
 def _check_keys(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -172,7 +185,7 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """List where the current tables of a warehouse or output folder lie, and which folders are superseded."""
     store = TableStore(spark, options.folder)
     _print_folders(store.snapshot())
-    for folder in store.superseded_folders():
+    for folder in upkeep.superseded_folders(store):
         print(f"superseded: {folder}")
 
 
@@ -187,12 +200,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **OPTIONS[flag])
         return command
 
-    reloading, reporting_on = ("--input", "--csv", "--strict"), ("--output", "--legacy-costs", "--drilldown")
+    reloading = "--input", "--csv", "--strict"
+    reporting_on = "--output", "--legacy-costs", "--drilldown", "--dashboard"
     job("reload", _reload, "--warehouse", *reloading)
     job("report", _report, "--warehouse", *reporting_on)
     job("run", _run, "--warehouse", *reloading, *reporting_on)
     job("import", _import, "--input", "--warehouse")
     job("merge", _merge, "--input", "--warehouse")
+    job("compact", _compact, "--warehouse").add_argument("table")
     job("refresh-months", _refresh_months, "--input", "--warehouse", "--output")
     job("dashboard", _dashboard, "--warehouse", "--output")
     job("check-keys", _check_keys, "--warehouse", "--save-to")
@@ -235,3 +250,8 @@ def _print_folders(snapshot: Snapshot) -> None:
     for name in sorted(snapshot.tables):
         for path in snapshot.paths(name):
             print(f"{name}: {path}")
+
+
+def _print_addresses(published: Snapshot) -> None:
+    for name in sorted(published.tables):
+        print(f"{name}: {address(published, name)}")

@@ -82,6 +82,14 @@ EXPENSE_APPEND_NEW = _appended(EXPENSES)
 
 FUEL_APPEND_NEW = _appended(FUEL_STOPS)
 
+WORKBOOK_MERGE = f"""WITH merged_loads AS (SELECT * EXCLUDE (action) FROM ({LOAD_UPSERT})),
+added_fuel AS (WITH loads AS (FROM merged_loads) FROM ({FUEL_APPEND_NEW})),
+added_expenses AS (WITH loads AS (FROM merged_loads) FROM ({EXPENSE_APPEND_NEW})),
+new_loads AS (FROM merged_loads),
+new_fuel_stops AS (FROM fuel_stops UNION ALL BY NAME FROM added_fuel),
+new_expenses AS (FROM expenses UNION ALL BY NAME FROM added_expenses)
+{LEDGER}"""
+
 MONTHLY_EXPENSES_REFRESH = f"""WITH {RELOADED}, earlier AS ({MONTHLY_EXPENSES}),
 fresh AS (WITH expenses AS (FROM new_expenses) {MONTHLY_EXPENSES})
 SELECT *, 'sheet' AS source FROM fresh
@@ -130,3 +138,18 @@ SELECT grouping(month, dropoff_location, is_drop_and_hook)::INT AS rolled_up, mo
 FROM (SELECT *, strftime(load_date, '%Y-%m') AS month FROM figures)
 GROUP BY CUBE (month, dropoff_location, is_drop_and_hook) HAVING count(*) > 0
 """
+
+_PUBLISHED_TOTALS = f"""
+SELECT report AS output, row_count, coalesce(total, 0)::DECIMAL(20,2) AS total FROM (
+    FROM ({REPORT_RUN})
+    UNION ALL SELECT 'trip_comparison_summary', count(*), sum(net_profit) FROM ({TRIP_COMPARISON_EXPORT})
+    UNION ALL SELECT 'dashboard_cube', count(*), sum(net_profit) FROM ({DASHBOARD_CUBE})
+)"""
+
+REPORT_PUBLISH = f"""WITH {RELOADED}
+SELECT 1 AS run, * FROM ({_PUBLISHED_TOTALS})
+UNION ALL SELECT 2, * FROM (
+    WITH loads AS (FROM new_loads), fuel_stops AS (FROM new_fuel_stops), expenses AS (FROM new_expenses)
+    {_PUBLISHED_TOTALS}
+)
+"""

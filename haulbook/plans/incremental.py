@@ -6,6 +6,7 @@ one that stops halfway leaves the earlier tables in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,37 @@ from haulbook.ingest.linking import assign_ids, is_stored, link, screen_rows, tr
 from haulbook.ingest.rows import check_rows, valid_rows, values_of
 from haulbook.operators.joins import union_all
 from haulbook.reports.standard import monthly_expenses
-from haulbook.schema import EXPENSES, LOADS, TableSpec
+from haulbook.schema import EXPENSES, LOADS, RECEIPT_TABLES, TABLES, TableSpec, Workbook
 from haulbook.session import run_together
 from haulbook.sources.scratch import checkpoint, scratch_scope
-from haulbook.sources.store import Snapshot, TableStore
+from haulbook.sources.store import Draft, Snapshot, TableStore
 
 LOAD_CHANGES = "load_changes"
+# The tables of the sheet rows that the last merge could not use.
+HELD_BACK = {spec: f"{spec.name}_held_back" for spec in TABLES}
+MERGE_REPORTS = (LOAD_CHANGES, *HELD_BACK.values())
 MONTHLY_EXPENSES = "monthly_expenses_by_month"
 
+Progress = Callable[[str], None]
 
-def held_back(spec: TableSpec) -> str:
-    """The table of the sheet rows that the last merge into `spec`'s table could not use."""
-    return f"{spec.name}_held_back"
+
+@scratch_scope()
+def merge_workbook(workbook: Workbook, warehouse: TableStore, on_written: Progress | None = None) -> Snapshot:
+    """`upsert_loads`, then `append_receipts` against the merged loads, published as one version.
+
+    `on_written` is told each table's name once it is written.
+    """
+    report = on_written or (lambda name: None)
+    with warehouse.publishing() as draft:
+
+        def append(spec: TableSpec) -> None:
+            _append_receipts(workbook.sheet(spec), spec, draft)
+            report(spec.name)
+
+        _upsert_loads(workbook.load_sheet, draft)
+        report(LOADS.name)
+        run_together(warehouse.spark, [partial(append, spec) for spec in RECEIPT_TABLES])
+    return draft.pending
 
 
 @scratch_scope()
@@ -38,25 +58,8 @@ def upsert_loads(load_sheet: DataFrame, warehouse: TableStore) -> Snapshot:
     A key's last valid row overwrites its last stored load, or is inserted under a new id. The table
     `load_changes` lists what was inserted and updated. Invalid rows and rows without a key are held back.
     """
-    checked = checkpoint(check_rows(load_sheet, LOADS))
-    unusable = checked.where("NOT is_valid OR dropoff_location IS NULL")
     with warehouse.publishing() as draft:
-        stored = draft.base.read(LOADS.name)
-        valid = checked.where("is_valid")
-        changes = trip_versions(on_days_of(stored, valid, LOADS), valid).where("change != 'removed'")
-        changes = checkpoint(changes.select("stored.load_id", "typed.*"))
-        updated = changes.where("load_id IS NOT NULL").withColumn("action", F.lit("updated"))
-        inserted = assign_ids(changes.where("load_id IS NULL"), LOADS, after=_highest_id(stored, LOADS))
-        inserted = inserted.withColumn("action", F.lit("inserted"))
-        draft.replace(LOAD_CHANGES, updated.unionByName(inserted))
-
-        untouched = on_days_of(stored, updated, LOADS, "left_anti")
-        kept = on_days_of(stored, updated, LOADS).join(updated.select("load_id"), "load_id", "left_anti")
-        tables = {
-            LOADS.name: union_all([untouched, kept, draft.pending.read(LOAD_CHANGES).select(LOADS.columns)]),
-            held_back(LOADS): set_aside(unusable, LOADS, f"if(is_valid, 'no_trip_key', {invalid_reason(LOADS)})"),
-        }
-        run_together(warehouse.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
+        _upsert_loads(load_sheet, draft)
     return draft.pending
 
 
@@ -73,16 +76,7 @@ def append_receipts(sheet: DataFrame, spec: TableSpec, warehouse: TableStore) ->
     Stored files aren't rewritten. Invalid rows and rows without a stored load are held back.
     """
     with warehouse.publishing() as draft:
-        stored = draft.base.read(spec.name)
-        checked = checkpoint(screen_rows(sheet, spec, trip_owners(draft.base.read(LOADS.name))))
-        unusable = invalid_rows(checked, spec).unionByName(skipped_receipts(checked.where("is_valid"), spec))
-
-        def append_new() -> DataFrame:
-            new = unstored_receipts(values_of(checked.where(is_stored(spec))), stored, spec)
-            return draft.append(spec.name, assign_ids(new, spec, after=_highest_id(stored, spec)).drop("sheet_row"))
-
-        appended, _ = run_together(warehouse.spark, [append_new, partial(draft.replace, held_back(spec), unusable)])
-    return appended
+        return _append_receipts(sheet, spec, draft)
 
 
 def store_monthly_expenses(expenses: DataFrame, reports: TableStore, source: str = "stored") -> Snapshot:
@@ -99,5 +93,35 @@ def refresh_monthly_expenses(load_sheet: DataFrame, expense_sheet: DataFrame, re
     return store_monthly_expenses(linked, reports, source="sheet")
 
 
+def _upsert_loads(load_sheet: DataFrame, draft: Draft) -> None:
+    checked, stored = checkpoint(check_rows(load_sheet, LOADS)), draft.base.read(LOADS.name)
+    valid, unusable = checked.where("is_valid"), checked.where("NOT is_valid OR dropoff_location IS NULL")
+    changes = trip_versions(on_days_of(stored, valid, LOADS), valid).where("change != 'removed'")
+    changes = checkpoint(changes.select("stored.load_id", "typed.*"))
+    updated = changes.where("load_id IS NOT NULL").withColumn("action", F.lit("updated"))
+    inserted = assign_ids(changes.where("load_id IS NULL"), LOADS, after=_highest_id(stored, LOADS))
+    draft.replace(LOAD_CHANGES, updated.unionByName(inserted.withColumn("action", F.lit("inserted"))))
+
+    untouched = on_days_of(stored, updated, LOADS, "left_anti")
+    kept = on_days_of(stored, updated, LOADS).join(updated.select("load_id"), "load_id", "left_anti")
+    tables = {
+        LOADS.name: union_all([untouched, kept, draft.pending.read(LOAD_CHANGES).select(LOADS.columns)]),
+        HELD_BACK[LOADS]: set_aside(unusable, LOADS, f"if(is_valid, 'no_trip_key', {invalid_reason(LOADS)})"),
+    }
+    run_together(stored.sparkSession, [partial(draft.replace, name, rows) for name, rows in tables.items()])
+
+
+def _append_receipts(sheet: DataFrame, spec: TableSpec, draft: Draft) -> DataFrame:
+    stored = draft.base.read(spec.name)
+    checked = checkpoint(screen_rows(sheet, spec, trip_owners(draft.pending.read(LOADS.name))))
+    unusable = invalid_rows(checked, spec).unionByName(skipped_receipts(checked.where("is_valid"), spec))
+
+    def append_new() -> DataFrame:
+        new = unstored_receipts(values_of(checked.where(is_stored(spec))), stored, spec)
+        return draft.append(spec.name, assign_ids(new, spec, after=_highest_id(stored, spec)).drop("sheet_row"))
+
+    return run_together(stored.sparkSession, [append_new, partial(draft.replace, HELD_BACK[spec], unusable)])[0]
+
+
 def _highest_id(stored: DataFrame, spec: TableSpec) -> int:
     return stored.selectExpr(f"coalesce(max({spec.id_column}), 0)").first()[0]

@@ -6,15 +6,19 @@ of your own or use the command line.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.operators.joins import union_all
 from haulbook.plans import incremental, reload, reporting
 from haulbook.reports.profit import CostMode
 from haulbook.reports.queries import DRILLDOWN_DAY, DRILLDOWN_DESTINATION
 from haulbook.schema import EXPENSES, FUEL_STOPS, LOADS, TableSpec
+from haulbook.sources.addresses import read_address
 from haulbook.sources.csv_exports import land_exports
 from haulbook.sources.database import Database, DatabaseConfig
-from haulbook.sources.scratch import scratch_folder, scratch_store
+from haulbook.sources.scratch import scratch_folder, scratch_store, stage
 from haulbook.sources.tables import read_books, read_sheet, read_tab_exports, read_table, read_tables, read_workbook
 
 
@@ -60,6 +64,13 @@ def fuel_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_new(spark, data_dir, FUEL_STOPS)
 
 
+def workbook_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all three sheets into the stored tables at once and list the warehouse's rows."""
+    warehouse = scratch_store(spark, "warehouse")
+    reload.import_tables(warehouse, **read_books(spark, data_dir)._asdict())
+    return reload.ledger(incremental.merge_workbook(read_workbook(spark, data_dir), warehouse).books())
+
+
 def monthly_expenses_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly expense report after the workbook's months were replaced."""
     reports = scratch_store(spark, "reports")
@@ -72,7 +83,19 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole analysis and give the control totals of the four reports."""
     trip = reporting.Trip(DRILLDOWN_DESTINATION, DRILLDOWN_DAY)
     output = reporting.run_reports(read_books(spark, data_dir), scratch_store(spark, "reports"), drilldown=trip)
-    return reporting.control_totals(output)
+    return reporting.control_totals(output.read)
+
+
+def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports before and after a reload, and give the control totals found at their fixed names."""
+    output, totals = scratch_store(spark, "reports"), []
+    reloaded = reload.reload_warehouse(read_workbook(spark, data_dir), scratch_store(spark, "warehouse"))
+    columns = reporting.CONTROL_COLUMNS | {reporting.TRIP_SUMMARY: "net_profit", reporting.DASHBOARD: "net_profit"}
+    for run, books in enumerate([read_books(spark, data_dir), reloaded.books()], start=1):
+        published = reporting.run_reports(books, output, dashboard=True)
+        found = reporting.control_totals(partial(read_address, published), columns)
+        totals.append(stage(found.selectExpr(f"{run} AS run", "report AS output", "row_count", "total")))
+    return union_all(totals)
 
 
 def sheets_to_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:

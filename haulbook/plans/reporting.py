@@ -1,9 +1,13 @@
-"""The report run: the four reports, the chart data, the trip comparison and the findings, published together."""
+"""The report run: the four reports, the chart data, the trip comparison and the findings, published together.
+
+Every job here ends by pointing the fixed names of `sources.addresses` at what it wrote.
+"""
 
 from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +22,8 @@ from haulbook.reports import charts, comparison, insights, standard
 from haulbook.reports.profit import CostMode, load_figures
 from haulbook.schema import Books, Workbook
 from haulbook.session import run_together
-from haulbook.sources.scratch import checkpoint, scratch_scope
+from haulbook.sources.addresses import update_addresses
+from haulbook.sources.scratch import scratch_scope, stage
 from haulbook.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -27,6 +32,8 @@ DASHBOARD = "dashboard_cube"
 TRIP_SUMMARY = "trip_comparison_summary"
 TRIP_CATEGORIES = "key_trip_pivot"
 WIDE_MATRIX = "key_trip_matrix"
+CHARTS = ("trip_profit_series", "expense_share", "destination_profit", "trip_drilldown", TRIP_CATEGORIES)
+ANALYSIS = (*CHARTS, WIDE_MATRIX, TRIP_SUMMARY, "insights")
 
 # The order in which each table is written; '-' means descending. The last columns only settle ties.
 ROW_ORDER = {
@@ -62,47 +69,59 @@ def run_reports(
     mode: CostMode = CostMode.EXACT,
     drilldown: Trip | None = None,
     analysis: bool = True,
+    dashboard: bool = False,
 ) -> Snapshot:
-    """Write the four reports and, with `analysis`, all that is derived from them, replacing earlier output.
+    """Write the four reports, with `analysis` all that is derived from them, and the `dashboard` table if asked.
 
-    Loads are costed once, for all tables. `drilldown` is the trip to break down, by default the worst.
+    Earlier output is replaced. Loads are costed once, and what follows from a report is read off the written
+    report. `drilldown` is the trip to break down, by default the worst.
     """
-    figures = checkpoint(standard.load_profitability(load_figures(books, mode)))
-    routes = standard.route_performance(figures)
-    tables = {
-        "expense_details": lambda: standard.expense_details(books.loads, books.expenses),
-        "load_profitability": lambda: figures,
-        "monthly_expenses": lambda: standard.monthly_expenses(books.expenses),
-        "route_performance": lambda: routes,
-    }
-    derived = {
-        "trip_profit_series": lambda: charts.trip_profit_series(figures),
-        "expense_share": lambda: charts.expense_share(books.expenses),
-        "destination_profit": lambda: charts.destination_profit(routes),
-        "trip_drilldown": lambda: charts.trip_drilldown(books.loads, books.expenses, *(drilldown or _worst(figures))),
-        "insights": lambda: insights.insight_lines(figures, books.expenses),
-    }
+    costed = stage(load_figures(books, mode).select(*standard.PROFITABILITY_COLUMNS, "is_drop_and_hook"))
+    figures = standard.load_profitability(costed)
     with output.publishing() as draft:
 
-        def write(name: str) -> None:
-            draft.replace(name, in_report_order(name, tables[name]()))
-
-        for name in [*derived, *_comparison_tables(draft)]:
-            draft.drop(name)
-        comparing = []
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            draft.replace(name, in_report_order(name, rows))
+            return draft.pending.read(name)
+
+        def write_lanes() -> None:
+            routes = write("route_performance", standard.route_performance(figures))
+            if analysis:
+                write("destination_profit", charts.destination_profit(routes))
+
+        def write_spend() -> None:
+            months = write("monthly_expenses", standard.monthly_expenses(books.expenses))
+            spend = months.withColumnRenamed("total_spent", "amount")
+            if analysis:
+                write("expense_share", charts.expense_share(spend))
+                write("insights", insights.insight_lines(figures, spend))
+
+        def write_trip_charts() -> None:
+            write("trip_profit_series", charts.trip_profit_series(figures))
+            write("trip_drilldown", charts.trip_drilldown(books.loads, books.expenses, *(drilldown or _worst(figures))))
+
+        steps = [
+            lambda: write("expense_details", standard.expense_details(books.loads, books.expenses)),
+            lambda: write("load_profitability", figures),
+            write_lanes,
+            write_spend,
+        ]
         if analysis:
-            tables |= derived
-            comparing = [partial(_write_comparison, figures, books.expenses, draft)]
-        run_together(output.spark, comparing + [partial(write, name) for name in tables])
+            steps += [partial(_write_comparison, figures, books.expenses, draft), write_trip_charts]
+        if dashboard:
+            steps.append(lambda: write(DASHBOARD, dashboard_cube(costed)))
+        draft.drop(*ANALYSIS)
+        run_together(output.spark, steps)
+    update_addresses(draft)
     return draft.pending
 
 
+@scratch_scope()
 def export_trip_comparison(books: Books, output: TableStore, mode: CostMode = CostMode.EXACT) -> Snapshot:
     """Write the key trips' summary as CSV and their expenses by category, replacing an earlier export."""
     with output.publishing() as draft:
-        for name in _comparison_tables(draft):
-            draft.drop(name)
-        _write_comparison(standard.load_profitability(load_figures(books, mode)), books.expenses, draft)
+        _write_comparison(stage(standard.load_profitability(load_figures(books, mode))), books.expenses, draft)
+    update_addresses(draft)
     return draft.pending
 
 
@@ -110,6 +129,7 @@ def write_dashboard(books: Books, output: TableStore) -> Snapshot:
     """Write the summary table that a filterable dashboard reads, replacing the earlier one."""
     with output.publishing() as draft:
         draft.replace(DASHBOARD, dashboard_cube(load_figures(books)))
+    update_addresses(draft)
     return draft.pending
 
 
@@ -120,11 +140,11 @@ def reload_and_report(
     return run_reports(reload_warehouse(workbook, warehouse, strict).books(), output, **report_options)
 
 
-def control_totals(output: Snapshot) -> DataFrame:
-    """The row count and control total of each standing report, read from the written files."""
+def control_totals(read: Callable[[str], DataFrame], columns: Mapping[str, str] = CONTROL_COLUMNS) -> DataFrame:
+    """The row count and control total of each standing report, as `read` finds it by its name."""
     rows = union_all(
-        output.read(name).select(F.lit(name).alias("report"), F.count("*"), money_sum(column).alias("total"))
-        for name, column in CONTROL_COLUMNS.items()
+        read(name).select(F.lit(name).alias("report"), F.count("*"), money_sum(column).alias("total"))
+        for name, column in columns.items()
     )
     return rows.toDF("report", "row_count", "total")
 
@@ -144,8 +164,7 @@ def _write_comparison(figures: DataFrame, expenses: DataFrame, draft: Draft) ->
 
     def write_categories() -> None:
         draft.replace(TRIP_CATEGORIES, trips.matrix())
-        for number, page in enumerate(comparison.wide_matrix_pages(draft.pending.read(TRIP_CATEGORIES)), start=1):
-            draft.replace(WIDE_MATRIX if number == 1 else f"{WIDE_MATRIX}_{number}", page, "csv")
+        draft.replace(WIDE_MATRIX, comparison.wide_matrix(draft.pending.read(TRIP_CATEGORIES)), "csv")
 
     def warn_of_missing() -> None:
         for trip in trips.coverage().where("is_missing").collect():
@@ -154,9 +173,5 @@ def _write_comparison(figures: DataFrame, expenses: DataFrame, draft: Draft) ->
     run_together(figures.sparkSession, [write_categories, write_summary, warn_of_missing])
 
 
-def _comparison_tables(draft: Draft) -> list[str]:
-    return [name for name in draft.base.tables if name.startswith((TRIP_SUMMARY, TRIP_CATEGORIES, WIDE_MATRIX))]
-
-
 def _worst(figures: DataFrame) -> tuple[str | None, datetime.date | None]:
     return insights.least_profitable(figures, 1).select("dropoff_location", "load_date").first() or (None, None)

@@ -21,7 +21,7 @@ def trip_profit_series(figures: DataFrame) -> DataFrame:
 
 def expense_share(expenses: DataFrame) -> DataFrame:
     """Each category's total and its percentage of all non-fuel spend."""
-    totals = expenses.groupBy("category").agg(F.sum("amount").alias("total_spent"))
+    totals = expenses.groupBy("category").agg(money_sum("amount").alias("total_spent"))
     all_spent = totals.agg(F.sum("total_spent")).scalar()
     share = rounded_quotient("100 * total_spent", "all_spent", places=1).cast("decimal(4,1)")
     return totals.withColumn("all_spent", all_spent).select("category", "total_spent", share.alias("share_pct"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from haulbook.reports.standard import DETAIL_COLUMNS
 from haulbook.sources.scratch import checkpoint, stage
 
 ROLES = ("LOW", "AVG", "HIGH")
-MAX_MATRIX_COLUMNS = 1000
 
 
 def choose_key_trips(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -121,20 +119,14 @@ class TripComparison:
         return self._figures.withColumn("role", last_role).withColumn("trip_label", role_label())
 
 
-def wide_matrix_pages(cells: DataFrame) -> Iterator[DataFrame]:
+def wide_matrix(cells: DataFrame) -> DataFrame:
     """The written cells of `TripComparison.matrix` with a row per trip and a column per category, largest first.
 
-    Categories are free text, so a matrix too wide for one table continues on further pages.
+    The headings are fetched because they are the table's schema, and its three rows make one file.
     """
-    for first in count(1, MAX_MATRIX_COLUMNS):
-        # One column beyond the page shows whether another page follows.
-        page = cells.where(F.col("column_no").between(first, first + MAX_MATRIX_COLUMNS))
-        found = sorted({(cell.column_no, cell.category) for cell in page.collect()})
-        headings = dict(found[:MAX_MATRIX_COLUMNS])
-        wide = page.coalesce(1).groupBy("trip_label").pivot("column_no", list(headings)).agg(F.sum("amount"))
-        yield wide.fillna(0).sortWithinPartitions("trip_label").toDF(*_column_names(headings))
-        if len(found) <= MAX_MATRIX_COLUMNS:
-            return
+    headings = dict(sorted(cells.select("column_no", "category").collect()))
+    wide = cells.coalesce(1).groupBy("trip_label").pivot("column_no", list(headings)).agg(F.sum("amount"))
+    return wide.sortWithinPartitions("trip_label").toDF(*_column_names(headings))
 
 
 def _column_names(headings: dict[int, str]) -> list[str]:

@@ -12,6 +12,7 @@ from haulbook.reports import charts, comparison, insights, standard
 from haulbook.reports.profit import CostMode, load_figures
 from haulbook.reports.sql_files import run_sql
 from haulbook.schema import EXPENSES, LOADS
+from haulbook.sources.scratch import stage
 from haulbook.sources.tables import read_books, read_table, read_tables
 
 DRILLDOWN_DESTINATION = "Bravanwick, BQ"
@@ -130,4 +131,4 @@ def sql_report(spark: SparkSession, data_dir: str, category: str = "Maintenance"
 
 def _comparison(spark: SparkSession, data_dir: str) -> comparison.TripComparison:
     books = read_books(spark, data_dir)
-    return comparison.TripComparison(standard.load_profitability(load_figures(books)), books.expenses)
+    return comparison.TripComparison(stage(standard.load_profitability(load_figures(books))), books.expenses)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_cells, csv_records, header_names, unquoted
-from haulbook.operators.partitioning import spread
 from haulbook.schema import TABLES
+from haulbook.session import shuffle_partitions
 
 TABS = [spec.tab for spec in TABLES]
 
@@ -46,10 +46,11 @@ def check_export_headers(exports: DataFrame) -> DataFrame:
 
 
 def land_exports(exports: DataFrame, folder: str) -> None:
-    """Write each delivered file once, to `<folder>/tab=<tab>/export_id=<id>/`, for `read_csv_workbook`."""
+    """Write each delivered file once to `<folder>/tab=<tab>/`, under names that sort as the export ids do."""
     tab = F.when(F.col("tab").isin(TABS), F.col("tab")).otherwise("UNKNOWN")
-    files = spread(_delivered_once(exports), "export_id")
-    files.withColumn("tab", tab).write.partitionBy("tab", "export_id").text(folder)
+    files = _delivered_once(exports.repartitionByRange(shuffle_partitions(exports.sparkSession), "export_id"))
+    in_order = files.withColumn("tab", tab).sortWithinPartitions("tab", "export_id").select("tab", "content")
+    in_order.write.partitionBy("tab").option("maxRecordsPerFile", 1).text(folder)
 
 
 def judge_headers(files: DataFrame) -> DataFrame:

@@ -27,12 +27,16 @@ def read_csv_workbook(spark: SparkSession, folder: str) -> CsvWorkbook:
     """Read the tabs in `folder`, binding each file's columns by its own header.
 
     A tab is a folder of files (`LOADS/` or `tab=LOADS/`) or a single file (`loads.csv`). Its files
-    follow one another by export id, or else by name, with numbers in their natural order. A file is
+    follow one another by name, with numbers in their natural order. A file is
     rejected whole if its tab is unknown, a header is missing or a quote is never closed.
     """
-    records, files = read_records(spark, folder)
+    depth = FileSystem(spark, folder).depth(folder)
+    source_file = F.regexp_replace("path", rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    tab = _tab_named(F.regexp_extract(source_file, r"^(?:tab=)?([^/.]*)", 1))
+    records, files = read_records(spark, folder, group=F.when(tab.isin(TABS), tab))
     headers = records.where("record_no = 0").selectExpr("path", "record AS header")
-    files = _name_files(files, FileSystem(spark, folder).depth(folder)).join(headers, "path", "left")
+    names = {"source_file": source_file, "tab": tab, "file_order": F.array(_numbers_padded(source_file), source_file)}
+    files = files.withColumns(names).join(headers, "path", "left")
     # This window runs over one row per file, no more than Spark lists to plan the scan.
     rows_before = "sum(records) OVER (PARTITION BY tab ORDER BY file_order ROWS UNBOUNDED PRECEDING) - records"
     files = stage(judge_headers(files).withColumn("rows_before", F.expr(rows_before)))
@@ -50,21 +54,11 @@ def read_csv_workbook(spark: SparkSession, folder: str) -> CsvWorkbook:
     return CsvWorkbook(Workbook(*(_bind_cells(data, accepted, spec) for spec in TABLES)), rejected)
 
 
-def _name_files(files: DataFrame, folder_depth: int) -> DataFrame:
-    """Add `source_file`, the path below the workbook's folder; `tab`; and the sort key `file_order`."""
-    below_folder = F.regexp_replace("path", rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/", "")
-    tab = F.regexp_extract("source_file", r"^(?:tab=)?([^/.]*)", 1)
-    export_id = F.regexp_extract("source_file", r"export_id=(-?\d+)", 1).try_cast("bigint")
-    return files.withColumn("source_file", below_folder).withColumns(
-        {"tab": _tab_named(tab), "file_order": F.struct(export_id, _numbers_padded("source_file"), "source_file")}
-    )
-
-
 def _tab_named(name: Column) -> Column:
-    return F.coalesce(*(F.when(name.rlike(f"(?i)^{tab}$"), tab) for tab in TABS), name)
+    return F.when(F.upper(name).isin(TABS), F.upper(name)).otherwise(name)
 
 
-def _numbers_padded(name: str, width: int = 20) -> Column:
+def _numbers_padded(name: Column, width: int = 20) -> Column:
     return F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * width + "$0"), rf"0*(\d{{{width},}})", "$1")
 
 
@@ -72,7 +66,8 @@ def _bind_cells(records: DataFrame, files: DataFrame, spec: TableSpec) -> DataFr
     """The tab's sheet. Of two equal headers the first counts."""
     positions = [f"int(array_position(header, '{header}')) AS {name}" for name, header in spec.headers.items()]
     layouts = files.where(F.col("tab") == spec.tab).selectExpr("path", "source_file", "rows_before", *positions)
-    rows = lookup_join(records, layouts, ["path"]).withColumn("written", csv_cells("record"))
+    own = records.where(F.col("group") == spec.tab)
+    rows = lookup_join(own, layouts, ["path"]).withColumn("written", csv_cells("record"))
     cells = F.struct(*(unquoted(F.try_element_at("written", name)).alias(name) for name in spec.headers))
     # The generator keeps the optimizer from splitting the record again for every filter on a cell.
     origin = F.expr("rows_before + record_no AS sheet_row"), "source_file", "record_no"

@@ -8,30 +8,31 @@ settle which is true, and how many records come before each block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.sources.scratch import checkpoint, stage
+from haulbook.session import overriding
+from haulbook.sources.scratch import stage
 
 SO_FAR_IN_BLOCK = "OVER (PARTITION BY path, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
 SO_FAR_IN_FILE = "OVER (PARTITION BY path ORDER BY block ROWS UNBOUNDED PRECEDING)"
 RECORD_STARTS = "if(block_parity = 0, starts_if_outside, starts_if_inside)"
 
 
-def read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The records of all files below `folder`, and the files.
+def read_records(spark: SparkSession, folder: str, group: Column) -> tuple[DataFrame, DataFrame]:
+    """The records of all files below `folder`, saved once and apart by the `group` of their path, and the files.
 
-    Records have `path`, `record_no` (from 0) and `record`. Files have `path`, their number of `records`
-    and `quotes_closed`; a file without that gives no records.
+    Records have `path`, `record_no` (from 0), `record` and `group`. Files have `path`, their number of
+    `records` and `quotes_closed`; a file without that gives no records.
     """
-    # Saved, because a second scan might cut the files into other blocks.
-    lines = checkpoint(_read_lines(spark, folder))
-    blocks = stage(_settle_blocks(lines))
-    files = blocks.groupBy("path", "quotes_closed").agg(F.sum("records").alias("records"))
-
-    placed = lines.join(blocks.where("quotes_closed"), ["path", "block"])
-    numbered = placed.withColumn("record_no", F.expr(f"records_before + {RECORD_STARTS} - 1"))
-    return checkpoint(_join_lines(numbered)), files
+    # Both scans must cut the files into the same blocks, even if the cluster grows between them.
+    with overriding(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        lines = _read_lines(spark, folder)
+        blocks = stage(_settle_blocks(lines))
+        placed = lines.join(blocks.where("quotes_closed"), ["path", "block"])
+        numbered = placed.withColumn("record_no", F.expr(f"records_before + {RECORD_STARTS} - 1"))
+        records = stage(_join_lines(numbered).withColumn("group", group), by="group")
+    return records, blocks.groupBy("path", "quotes_closed").agg(F.sum("records").alias("records"))
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,10 +22,18 @@ class FileSystem:
         """How many folders deep the path lies below the file system's root."""
         return self._fs.makeQualified(self._path(path)).depth()
 
+    def qualified(self, path: str) -> str:
+        """The path's full name, with the file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, folder: str) -> str:
-        """Create the folder if it is missing, and return its full name, with the file system's scheme."""
+        """Create the folder if it is missing, and return its full name."""
         self._fs.mkdirs(self._path(folder))
-        return self._fs.makeQualified(self._path(folder)).toString()
+        return self.qualified(folder)
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def list_names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
@@ -51,18 +60,25 @@ class FileSystem:
             raise FileExistsError(path)
         target = self._path(path)
         hidden = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
-        stream = self._fs.create(hidden, False)
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
+        self._write(hidden, content, overwrite=False)
         if not self._fs.rename(hidden, target):
             raise FileExistsError(path)
 
+    def rewrite_text(self, path: str, text: str) -> None:
+        """Write a small file that every run brings up to date under the same name."""
+        self._write(self._path(path), text.encode(), overwrite=True)
+
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """Name a folder under `parent` that nothing else uses. The first write creates it."""
         return OwnFolder(self, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
 
+    def _write(self, path: JavaObject, content: bytes, overwrite: bool) -> None:
+        stream = self._fs.create(path, overwrite)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
 
 class OwnFolder:
     """A uniquely named folder made by this run: the only kind of path the library ever removes."""

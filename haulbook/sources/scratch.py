@@ -49,16 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return saved
 
 
-def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, read_with: SparkSession | None = None, by: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table, and read that with their own session or `read_with`.
 
     Unlike a checkpoint, a table lets readers skip columns and tells the planner its true size, so it
     is broadcast exactly when it is small, and size estimates don't compound from one pass of a loop
-    to the next.
+    to the next. With `by`, each value of that column gets its own files, which a filter reads alone.
     """
     spark = read_with or rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

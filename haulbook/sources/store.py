@@ -1,19 +1,20 @@
 """A folder of tables that change together or not at all.
 
 Overwriting three Parquet folders one after another would show readers a mix of old and new, and a
-stop halfway would lose the old rows. So a job writes into a fresh folder and, as its last step,
+stop halfway would lose the old rows. So a job writes into fresh folders and, as its last step,
 creates one small numbered file that says which folders now make up each table::
 
-    <root>/data/run-<id>/<table>/part-*.parquet
+    <root>/data/<table>/v7-<id>/part-*.parquet
     <root>/versions/0000000007.json
 
-Readers open the highest version. Published files are never changed or removed. One job at a time
+Readers open the highest version. Published files are never changed. One job at a time
 may write to a store; a second that started from the same version fails when it publishes.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from haulbook.operators.partitioning import is_small, spread
 from haulbook.schema import TABLES, Books
-from haulbook.sources.files import FileSystem
+from haulbook.sources.files import FileSystem, OwnFolder
 
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 WRITE_OPTIONS = {
@@ -60,17 +61,22 @@ class Snapshot:
     batch_id: int = -1
     tables: dict[str, StoredTable] = field(default_factory=dict)
 
-    def paths(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table, or just the named partitions of it."""
+    def table(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise LookupError(f"No table {name!r} has been published in {self.store.root}")
-        folders = self.tables[name].folders
+        return self.tables[name]
+
+    def paths(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the table, or just the named partitions of it."""
+        folders = self.table(name).folders
         labels = folders if partitions is None else partitions
         return [f"{self.store.root}/{folder}" for label in labels for folder in folders.get(label, [])]
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        paths = self.paths(name, partitions)
-        table = self.tables[name]
+        return self.read_paths(name, self.paths(name, partitions))
+
+    def read_paths(self, name: str, paths: list[str]) -> DataFrame:
+        table = self.table(name)
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
         return reader.format(table.file_format).options(**READ_OPTIONS[table.file_format]).load(paths)
 
@@ -82,10 +88,10 @@ class Snapshot:
 class Draft:
     """The next version while it is written. Different tables may be written from different threads."""
 
-    def __init__(self, base: Snapshot, pending: Snapshot, run: str):
+    def __init__(self, base: Snapshot, pending: Snapshot):
         self.base = base
         self.pending = pending
-        self._run = run
+        self.written: list[OwnFolder] = []
         self._store = base.store
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
@@ -114,14 +120,22 @@ class Draft:
             folders[label] = [*kept, f"{folder}/{child}"]
         self._record(name, rows, folders)
 
-    def drop(self, name: str) -> None:
-        """Leave the table, if there is one, out of the new version."""
-        self.pending.tables.pop(name, None)
+    def merge_folders(self, name: str, partition: str, merged: Container[str], rows: DataFrame) -> None:
+        """Put one folder of `rows` in the place of some folders of a partition."""
+        folders, file_format = self._folders(name), self.pending.table(name).file_format
+        kept = [folder for folder in folders[partition] if folder not in merged]
+        self._record(name, rows, folders | {partition: [*kept, self._write(name, rows, file_format)]}, file_format)
+
+    def drop(self, *names: str) -> None:
+        """Leave these tables, if there are any, out of the new version."""
+        for name in names:
+            self.pending.tables.pop(name, None)
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", **layout: str) -> str:
-        folder = f"data/{self._run}/{name}"
-        rows.write.save(f"{self._store.root}/{folder}", file_format, **layout, **WRITE_OPTIONS[file_format])
-        return folder
+        folder = self._store.files.new_folder(f"{self._store.root}/data/{name}", f"v{self.pending.version}")
+        self.written.append(folder)
+        rows.write.save(folder.path, file_format, **layout, **WRITE_OPTIONS[file_format])
+        return folder.path.removeprefix(f"{self._store.root}/")
 
     def _folders(self, name: str) -> dict[str, list[str]]:
         return deepcopy(self.pending.tables[name].folders) if name in self.pending.tables else {}
@@ -131,17 +145,18 @@ class Draft:
 
 
 class TableStore:
-    """The tables under `root`, which is created by the first write."""
+    """The tables under `root`, which is created by the first write. `closed_folders` are those its drafts left."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self.closed_folders: set[OwnFolder] = set()
 
-    def snapshot(self) -> Snapshot:
-        """The newest complete version. It stays readable whatever is published later."""
-        newest = self._newest_version()
-        return self._open(newest) if newest else Snapshot(self)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A complete version, by default the newest. It stays readable whatever is published later."""
+        version = version or self._newest_version()
+        return self._open(version) if version else Snapshot(self)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -151,15 +166,19 @@ class TableStore:
         """Write tables and publish them together at the end of the block. An error publishes nothing."""
         base = self.snapshot()
         pending = Snapshot(self, base.version + 1, base.batch_id if batch_id is None else batch_id, dict(base.tables))
-        folder = self.files.new_folder(f"{self.root}/data", "run")
+        draft = Draft(base, pending)
         try:
-            yield Draft(base, pending, folder.path.rpartition("/")[2])
+            yield draft
         except Exception:
-            folder.discard()
+            while draft.written:
+                draft.written.pop().discard()
             raise
-        tables = {name: asdict(table) for name, table in sorted(pending.tables.items())}
-        listing = json.dumps({"batch_id": pending.batch_id, "tables": tables})
-        self.files.create_text(self._version_file(pending.version), listing)
+        else:
+            tables = {name: asdict(table) for name, table in sorted(pending.tables.items())}
+            listing = json.dumps({"batch_id": pending.batch_id, "tables": tables})
+            self.files.create_text(self._version_file(pending.version), listing)
+        finally:
+            self.closed_folders.update(draft.written)
 
     def declare(self, schemas: Mapping[str, StructType]) -> None:
         """Publish an empty table for each name that the store lacks, so that readers needn't wait for rows."""
@@ -169,18 +188,6 @@ class TableStore:
                 for name in missing:
                     draft.pending.tables[name] = StoredTable("parquet", schemas[name].jsonValue(), {})
 
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Run folders that none of the newest versions reads, for a retention policy to remove.
-
-        The folder of a job that is still writing is among them, so ask between runs.
-        """
-        newest = self._newest_version()
-        kept = (self._open(version) for version in range(newest, max(newest - max(keep_versions, 1), 0), -1))
-        data = f"{self.root}/data/"
-        paths = (path for snapshot in kept for name in snapshot.tables for path in snapshot.paths(name))
-        in_use = {path.removeprefix(data).partition("/")[0] for path in paths}
-        return [data + run for run in self.files.list_names(data) if run not in in_use]
-
     def _newest_version(self) -> int:
         """Versions count up without gaps, so a few probes find the last, however many a stream has published."""
 
@@ -199,3 +206,9 @@ class TableStore:
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
+
+
+def version_of(folder: str) -> int:
+    """The version that a draft wrote the folder for; 0 if no draft did."""
+    named = re.search(r"/v(\d+)-[0-9a-f]{32}$", folder)
+    return int(named[1]) if named else 0

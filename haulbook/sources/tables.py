@@ -1,7 +1,7 @@
 """Reading a data folder, which holds each table as `<name>.parquet`: one file or a folder of them.
 
-A warehouse that a reload wrote also serves as a data folder for its three tables. Every schema is
-declared, so opening a table reads no file footer and starts no job.
+A warehouse that a reload wrote also serves as a data folder for its three tables, except to streams.
+Every schema is declared, so opening a table reads no file footer and starts no job.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from haulbook.sources.store import TableStore
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
+class NotStreamable(ValueError):
+    """The data folder has no file or folder of the table that a stream could follow."""
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_tables(spark, data_dir, spec)[0]
 
@@ -56,6 +60,15 @@ def stream_sheet(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream over a path that isn't there would wait for files without a word, so that is refused."""
+    folder = TableStore(spark, data_dir)
+    if name in folder.snapshot().tables:
+        raise NotStreamable(
+            f"{data_dir} is a warehouse, whose tables are replaced rather than added to. "
+            f"Stream the folder that {name}.parquet is delivered to, or run the batch report."
+        )
+    if not folder.files.exists(f"{data_dir}/{name}.parquet"):
+        raise NotStreamable(f"There is no {name}.parquet in {data_dir} to stream.")
     # A file stream takes a folder or a pattern. As a pattern, the name also matches a single file.
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,6 @@ ACCEPTED = "accepted_expenses"
 REJECTED = "rejected_expenses"
 DISTINCT_EXPENSES = "distinct_expenses"
 
-COPY_SPREAD = 1024
-
 
 def expense_intake(expense_sheet: DataFrame, load_sheet: DataFrame, store: TableStore) -> StreamJob:
     """Type, validate and link a stream of expense rows against the static load tab.
@@ -53,12 +54,16 @@ def intake_status(intake: Snapshot) -> DataFrame:
 def receipt_dedup(expenses: DataFrame, store: TableStore) -> StreamJob:
     """Append the first copy of each expense to `distinct_expenses`, and drop later ones however late.
 
-    Streaming deduplication sends every row to its key's task. So copies are first thinned out in
-    `COPY_SPREAD` groups by id, and at most that many of one receipt ever meet in one task.
+    The state is one SHA-256 per receipt. Streaming deduplication sends every row to its key's task, so
+    copies are first thinned out where they are read, without state.
     """
-    receipt = list(EXPENSES.alike_columns)
-    rows = expenses.selectExpr(*receipt, "expense_id", f"pmod(hash(expense_id), {COPY_SPREAD}) AS salt")
-    first_copies = rows.dropDuplicates([*receipt, "salt"]).drop("salt").dropDuplicates(receipt)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch["digest"].unique(), batch["digest"])) for batch in batches)
+
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPENSES.alike_columns)), 256))
+    rows = expenses.select(*EXPENSES.alike_columns, "expense_id", digest.alias("digest"))
+    first_copies = rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["digest"]).drop("digest")
 
     def write(batch: DataFrame, draft: Draft) -> None:
         draft.append(DISTINCT_EXPENSES, batch)

@@ -41,7 +41,7 @@ def stream_load_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's profit and loss flag after the receipts that have arrived."""
     receipts = (stream_table(spark, data_dir, spec) for spec in RECEIPT_TABLES)
     job = totals.load_profit(read_table(spark, data_dir, LOADS), *receipts, scratch_store(spark, "stream"))
-    return job.catch_up().read(totals.LOAD_PROFIT).drop("load_date")
+    return totals.current_load_profit(job.catch_up())
 
 
 def stream_fuel_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulbook.operators.joins import null_safe_join
+from haulbook.plans.upkeep import merge_recent_folders
 from haulbook.sources.scratch import scratch_scope, stage
 from haulbook.sources.store import Draft, Snapshot, TableStore
 
@@ -45,6 +46,7 @@ def into_store(stream: DataFrame, store: TableStore, handle: BatchHandler, outpu
             return
         with scratch_scope(), store.publishing(batch_id) as draft:
             handle(batch, draft)
+            merge_recent_folders(draft)
 
     checkpoint = f"{store.root}/checkpoint"
     if store.snapshot().batch_id >= 0 and not store.files.exists(checkpoint):

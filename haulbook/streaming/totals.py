@@ -13,12 +13,18 @@ from haulbook.functions.labels import month_of
 from haulbook.functions.numbers import ratio
 from haulbook.reports.profit import receipt_totals
 from haulbook.schema import MONEY_TOTAL
-from haulbook.sources.store import Draft, TableStore
+from haulbook.sources.store import Draft, Snapshot, TableStore
 from haulbook.streaming.sinks import StreamJob, into_store, settled, upsert
 
 MONTHLY_EXPENSES = "monthly_expenses"
 FUEL_PRICE_WINDOWS = "fuel_price_windows"
 LOAD_PROFIT = "load_profit"
+PROFIT_CHANGES = "load_profit_changes"
+
+# Changes are folded into the table once they have half its size, so each row is rewritten a few times at most.
+FOLD_SHARE = 0.5
+MIN_FOLD_BYTES = 2**20
+ID_RANGES = 32
 
 
 def monthly_expenses(expenses: DataFrame, store: TableStore) -> StreamJob:
@@ -57,27 +63,51 @@ def fuel_price_windows(fuel_stops: DataFrame, store: TableStore, weeks: int = 4)
 
 
 def load_profit(loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, store: TableStore) -> StreamJob:
-    """Keep the table `load_profit`: every one of the static `loads` with its costs so far and a loss flag."""
-    month = month_of("load_date")
+    """Keep every one of the static `loads` with its costs so far and a loss flag, for `current_load_profit`.
+
+    A batch adds just the loads it changed to `load_profit_changes`, which now and then are folded into
+    `load_profit`. It reads only those files of `loads` that may hold its ids.
+    """
+    without_receipts = _profit_so_far(
+        loads.selectExpr("*", "0L AS fuel_rows", "0L AS expense_rows", "0 AS fuel_cost", "0 AS other_cost")
+    )
     if LOAD_PROFIT not in store.snapshot().tables:
-        without_receipts = loads.selectExpr(
-            "*", "0L AS fuel_rows", "0L AS expense_rows", "0 AS fuel_cost", "0 AS other_cost"
-        )
         with store.publishing() as draft:
-            draft.replace_partitions(LOAD_PROFIT, _profit_so_far(without_receipts), month)
+            draft.replace(LOAD_PROFIT, without_receipts)
 
     def write(changed: DataFrame, draft: Draft) -> None:
-        profits = _profit_so_far(loads.join(settled(changed, draft), "load_id"))
-        upsert(draft, LOAD_PROFIT, settled(profits, draft), ["load_id"], month)
+        changed = settled(changed, draft)
+        draft.append(PROFIT_CHANGES, _profit_so_far(loads.where(_near_ids_of(changed)).join(changed, "load_id")))
+        sizes = {name: sum(map(store.files.size, draft.pending.paths(name))) for name in (LOAD_PROFIT, PROFIT_CHANGES)}
+        if sizes[PROFIT_CHANGES] >= max(FOLD_SHARE * sizes[LOAD_PROFIT], MIN_FOLD_BYTES):
+            draft.replace(LOAD_PROFIT, current_load_profit(draft.pending))
+            draft.drop(PROFIT_CHANGES)
 
     return into_store(receipt_totals(fuel_stops, expenses).drop("gallons"), store, write, "update")
 
 
+def current_load_profit(tables: Snapshot) -> DataFrame:
+    """Each load's latest figures. Receipts only ever add up, so those are the ones with the most."""
+    stored = tables.read(LOAD_PROFIT)
+    if PROFIT_CHANGES not in tables.tables:
+        return stored
+    changes = tables.read(PROFIT_CHANGES)
+    latest = changes.groupBy("load_id").agg(F.max_by(F.struct("*"), "receipt_count").alias("row")).select("row.*")
+    return stored.join(changes.select("load_id"), "load_id", "left_anti").select(latest.columns).unionByName(latest)
+
+
+def _near_ids_of(changed: DataFrame) -> str:
+    """A filter of at most `ID_RANGES` ranges that hold all changed loads; one range would span the catch-all load."""
+    lowest, highest = changed.selectExpr("coalesce(min(load_id), 0)", "coalesce(max(load_id), 0)").first()
+    cell = F.expr(f"load_id div {(highest - lowest) // (ID_RANGES - 1) + 1}")
+    ranges = changed.groupBy(cell).agg(F.min("load_id"), F.max("load_id")).collect()
+    return " OR ".join(f"load_id >= {first} AND load_id <= {last}" for _, first, last in ranges) or "false"
+
+
 def _profit_so_far(loads: DataFrame) -> DataFrame:
     fuel, other = "coalesce(fuel_cost, 0)", "coalesce(other_cost, 0)"
     return loads.selectExpr(
         "load_id",
-        "load_date",
         "fuel_rows + expense_rows AS receipt_count",
         f"cast({fuel} AS {MONEY_TOTAL}) AS total_fuel_cost",
         f"cast({other} AS {MONEY_TOTAL}) AS total_other_expenses",

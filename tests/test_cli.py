@@ -41,6 +41,7 @@ def test_import_merge_and_refresh(run):
     assert "by_month: 2 rows" in run("refresh-months --input @input --warehouse @warehouse --output @reports")
     merged = run("merge --input @input --warehouse @warehouse").splitlines()
     assert {"loads: 2 rows", "fuel_stops: 2 rows", "expenses: 2 rows", "loads_held_back: 1 rows"} <= set(merged)
+    assert run("compact expenses --warehouse @warehouse") == "expenses: 1 file(s)\n"
     assert "dashboard_cube: " in run("dashboard --warehouse @warehouse --output @reports")
 
 
@@ -63,3 +64,4 @@ def test_sql_file_that_fails_while_it_runs_is_named(tmp_path, run):
 
 def test_stream(run):
     assert "monthly_expenses: 1 rows" in run("stream monthly_expenses --input @input --output @live")
+    assert "no expenses.parquet" in run("stream monthly_expenses --input @nowhere --output @live", status=1)

@@ -2,11 +2,12 @@
 
 import csv
 import io
+import re
 
 import pytest
 
 from haulbook.plans.reload import ReloadRejected, reload_from_csv
-from haulbook.sources.csv_exports import check_export_headers, export_cells
+from haulbook.sources.csv_exports import check_export_headers, export_cells, land_exports
 from haulbook.sources.csv_folders import read_csv_workbook
 from tests.build import frame
 from tests.compare import assert_same_rows, rows_of
@@ -91,3 +92,15 @@ def test_reload_reports_bad_files_and_rows_by_file_and_record(spark, tmp_path, s
     with pytest.raises(ReloadRejected, match="LOADS/week-8.csv"):
         reload_from_csv(folder, store, strict=True)
     assert store.snapshot().version == warehouse.version
+
+
+def test_exports_land_in_one_folder_per_tab_and_each_tab_reads_only_its_own(spark, tmp_path):
+    ids = [-5, 3, 20, 100, 2**40]
+    exports = [(export_id, "FUEL", f"{FUEL_HEADER}{export_id}") for export_id in ids * 2] + [(7, "LOADS", LOAD_HEADER)]
+    land_exports(frame(spark, "tab_exports", exports[::-1]), str(tmp_path / "landing"))
+    landed = sorted(str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("part-*.txt"))
+    assert landed == ["landing/tab=FUEL"] * 5 + ["landing/tab=LOADS"]
+
+    sheet = read_csv_workbook(spark, str(tmp_path / "landing")).workbook.fuel_sheet
+    assert [int(trip) for _, trip in rows_of(sheet, "sheet_row", "trip")] == ids
+    assert re.search(r"PartitionFilters: \[[^]]*= FUEL", sheet._jdf.queryExecution().executedPlan().toString())

@@ -121,7 +121,7 @@ def test_upsert_keeps_history_survives_a_stop_and_repeats_without_effect(spark,
         (2**40 + 1, "Z", 1000, "inserted"),
         (2**40 + 2, "A", 1000, "inserted"),
     ]
-    held_back = rows_of(merged.read(incremental.held_back(LOADS)), "sheet_row", "reason")
+    held_back = rows_of(merged.read(incremental.HELD_BACK[LOADS]), "sheet_row", "reason")
     assert held_back == [(6, "no_trip_key"), (7, "revenue: unreadable")]
     assert rows_of(incremental.merged_loads(incremental.upsert_loads(sheet, warehouse)), "action") == [("kept",)] * 5
 
@@ -137,7 +137,7 @@ def test_append_counts_alike_receipts_and_never_doubles_one(spark, warehouse, mo
 
     appended = incremental.append_receipts(sheet, EXPENSES, warehouse)
     assert rows_of(appended, "expense_id", "description", "notes") == [(6, None, None), (7, "lunch", f"row {2**50}")]
-    held_back = rows_of(warehouse.read(incremental.held_back(EXPENSES)), "sheet_row", "reason")
+    held_back = rows_of(warehouse.read(incremental.HELD_BACK[EXPENSES]), "sheet_row", "reason")
     assert held_back == [(4, "unknown_trip"), (5, "expense_date: required")]
     assert incremental.append_receipts(sheet, EXPENSES, warehouse).count() == 0
     assert rows_of(warehouse.read("expenses"), "expense_id") == [(4,), (5,), (6,), (7,)]
@@ -180,3 +180,27 @@ def test_key_violations(spark):
         ("fuel_stops", "unknown_load", 9, 2),
         ("loads", "duplicate_id", 1, 2),
     ]
+
+
+def test_a_merge_is_all_or_nothing_and_a_reload_forgets_its_reports(spark, warehouse):
+    new_trip = f"{DAY} to Elm, EE"
+    sheets = workbook(spark, [load_row(2, dropoff="Elm, EE")], [fuel_row(2, new_trip)], [expense_row(2, new_trip)])
+    before, version = contents(warehouse), warehouse.snapshot().version
+
+    def stop(table):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_workbook(sheets, warehouse, on_written=stop)
+    assert contents(warehouse) == before
+
+    assert incremental.merge_workbook(sheets, warehouse).version == version + 1
+    merged = contents(warehouse)
+    assert {row[:3] for row in set(merged) - set(before)} == {
+        ("loads", 2**40 + 1, 2**40 + 1),
+        ("fuel_stops", 4, 2**40 + 1),
+        ("expenses", 6, 2**40 + 1),
+    }
+    assert incremental.merge_workbook(sheets, warehouse).tables.keys() > set(incremental.MERGE_REPORTS)
+    assert contents(warehouse) == merged
+    assert reload_warehouse(sheets, warehouse).tables.keys().isdisjoint(incremental.MERGE_REPORTS)

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 from haulbook.plans import reporting
 from haulbook.reports import duckdb_sql
+from haulbook.sources.addresses import view_name
 from haulbook.sources.tables import read_books
 from tests.build import books, expense, load
 from tests.compare import assert_matches_sql, rows_of
@@ -16,8 +17,7 @@ def column_in_file_order(output, name, *columns):
 
 
 def csv_lines(output, name):
-    (file,) = Path(output.paths(name)[0]).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as text:
+    with Path(output.store.root, f"{name}.csv").open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 
 
@@ -42,7 +42,7 @@ def test_run_writes_every_table_in_its_order(spark, small_dir, store, configure)
     assert months == sorted(months, key=lambda row: (row[0], -row[1]))
 
     again = reporting.run_reports(read_books(spark, small_dir), store, analysis=False)
-    assert rows_of(reporting.control_totals(again)) == rows_of(reporting.control_totals(output))
+    assert rows_of(reporting.control_totals(again.read)) == rows_of(reporting.control_totals(output.read))
     assert again.tables.keys() == reporting.CONTROL_COLUMNS.keys()
 
 
@@ -66,3 +66,17 @@ def test_comparison_export_is_ordered_warns_and_replaces(spark, store, caplog):
     reporting.export_trip_comparison(books(spark, [load(8)]), store)
     assert rows_of(store.read("trip_comparison_summary"), "load_id") == [(8,)]
     assert store.read("key_trip_matrix").count() == 0
+
+
+def test_fixed_names_show_only_the_latest_run(spark, store):
+    reporting.run_reports(books(spark, [load(1), load(2)], expenses=[expense(1, 1)]), store, dashboard=True)
+    output = reporting.run_reports(books(spark, [load(3, on="2026-01-01")]), store, dashboard=True)
+    assert [line[0] for line in csv_lines(output, "trip_comparison_summary")] == ["load_id", "3"]
+
+    # As in a session with a catalog of its own.
+    names = [view_name(store, name) for name in ("load_profitability", "monthly_expenses", "dashboard_cube")]
+    assert [spark.table(name).count() for name in names] == [1, 0, 8]
+    spark.sql(f"DROP VIEW {names[0]}")
+    for statement in Path(store.root, "views.sql").read_text().splitlines():
+        spark.sql(statement)
+    assert rows_of(spark.table(names[0]), "load_id") == [(3,)]

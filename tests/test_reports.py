@@ -67,14 +67,13 @@ def test_drilldown_joins_when_too_many_loads_share_the_trip(spark, monkeypatch):
     assert rows_of(charts.trip_drilldown(tables.loads, tables.expenses, "Birch, BB", day(DAY))) == [("Food", 50)]
 
 
-def test_wide_matrix_continues_on_further_pages_with_distinct_names(spark, monkeypatch):
-    monkeypatch.setattr(comparison, "MAX_MATRIX_COLUMNS", 2)
-    receipts = [expense(n, 1, 50 - n, name) for n, name in enumerate(["Food", "food", "a.`b", "trip_label", "Toll"])]
-    tables = books(spark, [load(1)], expenses=receipts)
+def test_any_number_of_categories_makes_one_matrix_with_distinct_names(spark):
+    names = ["Food", "food", "a.`b", "trip_label", *(f"Toll {number}" for number in range(997))]
+    tables = books(spark, [load(1)], expenses=[expense(n, 1, 2000 - n, name) for n, name in enumerate(names)])
     cells = comparison.TripComparison(load_figures(tables), tables.expenses).matrix()
-    pages = list(comparison.wide_matrix_pages(spark.createDataFrame(cells.toArrow())))
-    assert [page.columns[1:] for page in pages] == [["Food", "food #2"], ["a.`b", "trip_label #4"], ["Toll"]]
-    assert [rows_of(page)[0][1:] for page in pages] == [(50, 49), (48, 47), (46,)]
+    wide = comparison.wide_matrix(spark.createDataFrame(cells.toArrow()))
+    assert wide.columns == ["trip_label", "Food", "food #2", "a.`b", "trip_label #4", *names[4:]]
+    assert rows_of(wide)[0][1:] == tuple(range(2000, 999, -1))
 
 
 def test_sql_parameters_are_values(spark, tmp_path):

@@ -34,7 +34,7 @@ def test_an_error_publishes_nothing_and_leaves_nothing(spark, store):
         raise ZeroDivisionError
     with pytest.raises(LookupError, match="'a'"):
         store.read("a")
-    assert store.superseded_folders() == []
+    assert not list(Path(store.root).rglob("*.parquet"))
 
 
 def test_the_second_of_two_writers_fails(spark, store):
@@ -53,16 +53,6 @@ def test_replacing_partitions_keeps_the_other_files(spark, store):
     assert store.snapshot().paths("a", ["2025-01"]) == draft.base.paths("a", ["2025-01"])
 
 
-def test_superseded_folders_are_listed_but_kept(spark, store):
-    folders = []
-    for _ in range(3):
-        with store.publishing() as draft:
-            draft.replace("a", spark.range(1))
-        folders.append(Path(store.snapshot().paths("a")[0]).parent)
-    assert store.superseded_folders(keep_versions=2) == [str(folders[0])]
-    assert all(folder.exists() for folder in folders)
-
-
 def test_text_and_nulls_survive_csv(spark, store):
     rows = list(enumerate([None, "", " a ", "a\r\nb", "a\rb", '"', '""', "x\\", 'a\\"b', "N/A", "null", "#", "né 👍"]))
     with store.publishing() as draft:

@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulbook.cli import STREAMS
+from haulbook.plans import upkeep
+from haulbook.plans.reload import import_tables
 from haulbook.schema import EXPENSES
 from haulbook.sources.files import FileSystem
-from haulbook.sources.tables import read_sheet, read_table, stream_sheet, stream_table
+from haulbook.sources.tables import NotStreamable, read_sheet, read_table, stream_sheet, stream_table
 from haulbook.streaming import duckdb_sql, intake, links, totals
-from tests.build import TRIP, deliver, expense, fuel_row, load_row
+from tests.build import TRIP, books, deliver, expense, fuel_row, load, load_row
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.odd_data import odd_tables
 
@@ -17,7 +19,7 @@ FINAL_TABLES = {
     "trip_linking": lambda tables: tables.read(links.FUEL_LINKS),
     "monthly_expenses": lambda tables: tables.read(totals.MONTHLY_EXPENSES),
     "fuel_price_windows": lambda tables: tables.read(totals.FUEL_PRICE_WINDOWS),
-    "load_profit": lambda tables: tables.read(totals.LOAD_PROFIT).drop("load_date"),
+    "load_profit": totals.current_load_profit,
 }
 
 
@@ -126,3 +128,40 @@ def test_a_stream_refuses_a_store_whose_progress_is_lost(tmp_path, store):
         pass
     with pytest.raises(RuntimeError, match="checkpoint is missing"):
         catch_up("monthly_expenses", deliver(tmp_path, expenses=[]), store)
+
+
+@pytest.mark.parametrize("name", ["monthly_expenses", "receipt_dedup", "fuel_price_windows", "load_profit"])
+def test_a_warehouse_or_a_missing_source_is_refused(spark, tmp_path, store, name):
+    import_tables(store, **books(spark, [load(1)], expenses=[expense(1, 1)])._asdict())
+    with pytest.raises(NotStreamable, match="is a warehouse"):
+        catch_up(name, store.root, store)
+    with pytest.raises(NotStreamable, match="There is no"):
+        catch_up(name, deliver(tmp_path, loads=[load(1)]), store)
+
+
+def test_one_receipt_writes_one_row_until_the_changes_are_folded_in(tmp_path, store, monkeypatch):
+    deliver(tmp_path, loads=[load(number) for number in range(5)], fuel_stops=[], expenses=[expense(1, 1)])
+    before = catch_up("load_profit", tmp_path, store)
+    after = catch_up("load_profit", deliver(tmp_path, expenses=[expense(2, 1)]), store)
+    assert after.paths(totals.LOAD_PROFIT) == before.paths(totals.LOAD_PROFIT)
+    assert rows_of(after.read(totals.PROFIT_CHANGES), "load_id", "net_profit") == [(1, 980), (1, 990)]
+
+    monkeypatch.setattr(totals, "MIN_FOLD_BYTES", 0)
+    folded = catch_up("load_profit", deliver(tmp_path, expenses=[expense(3, 4)]), store)
+    assert totals.PROFIT_CHANGES not in folded.tables
+    assert rows_of(totals.current_load_profit(folded), "net_profit") == [(980,), (990,), (1000,), (1000,), (1000,)]
+
+
+def test_dedup_keeps_one_state_entry_per_receipt_and_few_folders(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_FOLDERS", 2)
+    deliver(tmp_path, expenses=[])
+    query = intake.receipt_dedup(stream_table(spark, str(tmp_path), EXPENSES), store).follow("0 seconds")
+    try:
+        for batch in range(3):
+            deliver(tmp_path, expenses=[expense(100 * batch + copy, 1, amount=copy % 2 * batch) for copy in range(99)])
+            query.processAllAvailable()
+        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3]
+    finally:
+        query.stop()
+    assert store.read(intake.DISTINCT_EXPENSES).count() == 3
+    assert len(store.snapshot().paths(intake.DISTINCT_EXPENSES)) <= 2
