@@ -36,7 +36,8 @@ PREDICTION = {"lang_pred": "string", "score": "double", "accepted": "boolean"}
 class LanguageTraining:
     """How to train. The sample has at most `max_documents` whole texts and `max_bytes`, evenly by language.
 
-    A prediction is accepted from the score at which held-out predictions reach `precision`, but at least 0.5.
+    The bar for accepting a prediction is the score, from 0.5 up, that does best on held-out texts when a wrong
+    answer costs `error_cost` times as much as a right one gains. Some wrong labels don't move it.
     """
 
     max_documents: int = 4000
@@ -44,7 +45,7 @@ class LanguageTraining:
     dimensions: int = 16
     epochs: int = 3
     min_steps: int = 8000
-    precision: float = 0.99
+    error_cost: float = 2.0
     seed: int = 0
 
 
@@ -121,7 +122,7 @@ def train_language_model(documents: DataFrame, plan: LanguageTraining = Language
         for rows in (np.flatnonzero(~held_out), np.flatnonzero(held_out))
     )
     model = LanguageModel(tuple(languages.tolist()), *_descend(list(_bags(training)), len(languages), plan, random))
-    return _calibrate(model, calibration, plan.precision) if len(calibration) else model
+    return _calibrate(model, calibration, plan.error_cost) if len(calibration) else model
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +205,7 @@ def _descend(
     return output @ embeddings.T, seen
 
 
-def _calibrate(model: LanguageModel, examples: pa.RecordBatch, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: pa.RecordBatch, error_cost: float) -> LanguageModel:
     """Pick the scaling with the least log loss on held-out examples, and then the bars for accepting."""
     evidence, counts, familiar = map(np.concatenate, zip(*(model.read(part["text"]) for part in slices(examples))))
     labels = examples["label"].to_numpy()
@@ -220,9 +221,8 @@ def _calibrate(model: LanguageModel, examples: pa.RecordBatch, precision: float)
 
     chances = model.chances(evidence, counts)
     surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    precisions = np.cumsum((chances.argmax(axis=1) == labels)[surest_first]) / np.arange(1, len(labels) + 1)
-    accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
-    best_rejected = chances.max(axis=1)[surest_first[accepted:]].max(initial=0)
+    gains = np.cumsum(np.where(chances.argmax(axis=1) == labels, 1, -error_cost)[surest_first])
+    best_rejected = chances.max(axis=1)[surest_first[gains.argmax() + 1 :]].max(initial=0)
     min_score = max(float(np.nextafter(best_rejected, 1)), model.min_score)
     return replace(model, min_score=min_score, min_familiar=float(np.quantile(familiar, 0.05)) / 2)
 

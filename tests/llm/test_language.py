@@ -43,6 +43,12 @@ def test_scores_of_short_texts_are_calibrated_and_doubtful_ones_rejected(spark,
     assert right[accepted == 1].mean() > right[accepted == 0].mean() + 0.2
 
 
+def test_wrong_labels_do_not_get_good_documents_rejected(spark, medium_dir):
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    model = train_language_model(documents.selectExpr("doc_id", "text", "if(doc_id % 12 = 0, 'fr', lang) AS lang"))
+    assert model.predict(documents).where("accepted AND lang_pred = lang").count() > 0.98 * documents.count()
+
+
 def test_odd_rows(spark, without_broadcasts):
     pick, alphabets = random.Random(1), {"aa": "abcde", "zz": "vwxyz"}
     rows = [(n, prose(pick, 30, alphabets[lang]), lang) for n, lang in enumerate(["aa"] * 200 + ["zz"] * 10)]
