@@ -84,7 +84,7 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self.handle_data(" ")
             self._after_break = True
-        if tag in BLOCK_TAGS and not self._open[-1].is_mute or tag == "p":
+        if tag in BLOCK_TAGS and not self._open[-1].is_mute:
             self._close("p")
         elif tag == "a":
             self._close("a")

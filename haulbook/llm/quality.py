@@ -25,7 +25,7 @@ from haulbook.llm.tasks import column_function, map_slices, whole_text
 
 CONTENT_RIDGE = 0.05
 PAGE_RIDGE = 1.0
-VERDICT = {"content_score": "double", "page_score": "double", "quality_score": "double", "kept": "boolean"}
+SCORES = {"content_score": "double", "page_score": "double", "quality_score": "double", "kept": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,15 @@ class QualityModel:
         that is null or has no words scores 0 and isn't kept; a null in the metadata is a value like any
         other. A score equal to `threshold` is kept. Columns with the added names are replaced.
         """
-        verdict = self._verdict(documents.sparkSession, threshold)
-        return documents.withColumns({name: verdict[name] for name in VERDICT})
+        scores = self._scores(documents.sparkSession, threshold)
+        return documents.withColumns({name: scores[name] for name in SCORES})
 
     def keep(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that `score` keeps, unchanged."""
-        return documents.where(self._verdict(documents.sparkSession, threshold)["kept"])
+        return documents.where(self._scores(documents.sparkSession, threshold)["kept"])
 
-    def _verdict(self, spark: SparkSession, threshold: float) -> Column:
-        fields = ", ".join(f"{name} {kind}" for name, kind in VERDICT.items())
+    def _scores(self, spark: SparkSession, threshold: float) -> Column:
+        fields = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
         return column_function(spark, partial(self._judge, threshold), fields)(whole_text(), page_facts(self.metadata))
 
     def _judge(self, threshold: float, texts: pa.Array, facts: pa.Array) -> pa.Array:
@@ -77,7 +77,7 @@ class QualityModel:
         content, page = self.content.log_odds(content_features(levels)), self.page.log_odds(page_features(facts))
         has_words = levels.any(axis=1)
         scores = [has_words * sigmoid(odds.astype(float)) for odds in (content, page, content + page - self.prior)]
-        return pa.StructArray.from_arrays([*scores, has_words & (scores[-1] >= threshold)], list(VERDICT))
+        return pa.StructArray.from_arrays([*scores, has_words & (scores[-1] >= threshold)], list(SCORES))
 
     def _view_odds(self, doc_ids: pa.Array, levels: pa.Array, facts: pa.Array) -> list:
         return [doc_ids, self.content.log_odds(_unpacked(levels)), self.page.log_odds(page_features(facts))]

@@ -11,7 +11,7 @@ from haulbook.llm.html_text import extract_main_text
 from haulbook.llm.language import train_language_model
 from haulbook.llm.line_dedup import drop_repeated_lines
 from haulbook.llm.minhash import MinHash, near_duplicate_classes
-from haulbook.llm.quality import VERDICT, train_quality_model
+from haulbook.llm.quality import SCORES, train_quality_model
 from haulbook.llm.tables import read_corpus_table, tokenizer_file
 from haulbook.llm.tokens import tokenize
 from haulbook.llm.top_k import quantize, top_k
@@ -27,7 +27,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose, by its content, its page and both, and whether it is kept."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
-    return model.score(documents).select("doc_id", *VERDICT)
+    return model.score(documents).select("doc_id", *SCORES)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

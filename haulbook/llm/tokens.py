@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
+import struct
 from functools import lru_cache, partial
 from pathlib import Path
 from string import ascii_lowercase
@@ -35,7 +35,7 @@ def tokenize(documents: DataFrame, tokenizer_file: Path, end_id: int, by_word: b
 
 
 def packed_ids(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Encoder(dict):
