@@ -253,5 +253,5 @@ def _print_folders(snapshot: Snapshot) -> None:
 
 
 def _print_addresses(published: Snapshot) -> None:
-    for name in sorted(published.tables):
+    for name in sorted(published.tables.keys() & reporting.OUTPUTS):
         print(f"{name}: {address(published, name)}")

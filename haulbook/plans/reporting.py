@@ -53,6 +53,7 @@ CONTROL_COLUMNS = {
     "route_performance": "number_of_trips",
     "expense_details": "amount",
 }
+OUTPUTS = (*CONTROL_COLUMNS, *ANALYSIS, DASHBOARD)
 
 
 class Trip(NamedTuple):
@@ -112,7 +113,7 @@ def run_reports(
             steps.append(lambda: write(DASHBOARD, dashboard_cube(costed)))
         draft.drop(*ANALYSIS)
         run_together(output.spark, steps)
-    update_addresses(draft)
+    update_addresses(draft, OUTPUTS)
     return draft.pending
 
 
@@ -121,7 +122,7 @@ def export_trip_comparison(books: Books, output: TableStore, mode: CostMode = Co
     """Write the key trips' summary as CSV and their expenses by category, replacing an earlier export."""
     with output.publishing() as draft:
         _write_comparison(stage(standard.load_profitability(load_figures(books, mode))), books.expenses, draft)
-    update_addresses(draft)
+    update_addresses(draft, OUTPUTS)
     return draft.pending
 
 
@@ -129,7 +130,7 @@ def write_dashboard(books: Books, output: TableStore) -> Snapshot:
     """Write the summary table that a filterable dashboard reads, replacing the earlier one."""
     with output.publishing() as draft:
         draft.replace(DASHBOARD, dashboard_cube(load_figures(books)))
-    update_addresses(draft)
+    update_addresses(draft, OUTPUTS)
     return draft.pending
 
 

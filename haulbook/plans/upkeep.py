@@ -85,4 +85,6 @@ def clean_up(store: TableStore, keep_versions: int = 1) -> Cleanup:
 def _folders_in_use(store: TableStore, keep_versions: int) -> set[str]:
     newest = store.snapshot().version
     kept = map(store.snapshot, range(newest, max(newest - max(keep_versions, 1), 0), -1))
-    return {path for snapshot in kept for name in snapshot.tables for path in snapshot.paths(name)}
+    paths = {path for snapshot in kept for name in snapshot.tables for path in snapshot.paths(name)}
+    # A partition lies one level below the folder that its draft wrote.
+    return paths | {path.rpartition("/")[0] for path in paths}

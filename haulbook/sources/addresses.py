@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,18 +42,18 @@ def read_address(published: Snapshot, name: str) -> DataFrame:
     return spark.table(address(published, name))
 
 
-def update_addresses(draft: Draft) -> None:
-    """Point the addresses at what the draft has published. That of a table it dropped shows no rows."""
+def update_addresses(draft: Draft, names: Iterable[str]) -> None:
+    """Point the addresses of these tables, each one folder, at the published draft. A dropped one shows no rows."""
     published, store = draft.pending, draft.pending.store
-    statements = []
-    for name, table in (draft.base.tables | published.tables).items():
-        if table.file_format == "csv":
+    known, statements = draft.base.tables | published.tables, []
+    for name in sorted(known.keys() & names):
+        if known[name].file_format == "csv":
             store.files.rewrite_text(f"{store.root}/{name}.csv", _csv_text(published, name))
-        elif name not in published.tables:
+        elif name in published.tables:
+            folder = store.files.qualified(*published.paths(name)).replace("`", "``")
+            statements.append(f"CREATE OR REPLACE VIEW {view_name(store, name)} AS SELECT * FROM parquet.`{folder}`")
+        else:
             statements.append(f"DROP VIEW IF EXISTS {view_name(store, name)}")
-        elif folders := [store.files.qualified(path).replace("`", "``") for path in published.paths(name)]:
-            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-            statements.append(f"CREATE OR REPLACE VIEW {view_name(store, name)} AS {rows}")
     store.files.rewrite_text(f"{store.root}/{VIEWS_FILE}", "".join(f"{statement};\n" for statement in statements))
     run_together(store.spark, [partial(store.spark.sql, statement) for statement in statements])
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from haulbook.sources.store import TableStore
 from tests.build import SCHEMAS, deliver
 from tests.odd_data import odd_tables
 
+RETRIED_STAGES = 6
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -91,3 +94,27 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Drop all shuffle output, as lost executors would, until a stage is seen to run again; pause, and repeat."""
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    finished, retried = threading.Event(), set()
+
+    def lose_output():
+        pause = 0
+        while len(retried) < RETRIED_STAGES and not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            jobs = filter(None, map(status.getJobInfo, status.getActiveJobsIds()))
+            stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+            again = {stage.stageId for stage in stages if stage.currentAttemptId > 0} - retried
+            retried.update(again)
+            pause = 0.7 if again else 0.02
+
+    losing = threading.Thread(target=lose_output)
+    losing.start()
+    yield
+    finished.set()
+    losing.join()
+    assert retried, "no output was lost"

@@ -1,38 +1,10 @@
 """Results stay whole when shuffle output vanishes mid-run, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.test_queries_against_sql import QUERIES
 
-LOSSES = 100
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
-    finished = threading.Event()
-
-    def lose_output():
-        for _ in range(LOSSES):
-            if finished.wait(0.1):
-                return
-            tracker.removeOutputsOnExecutor(executor)
-
-    status = spark.sparkContext.statusTracker()
-    earlier_jobs = set(status.getJobIdsForGroup())
-    losing = threading.Thread(target=lose_output)
-    losing.start()
-    yield
-    finished.set()
-    losing.join()
-    jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs)
-    stages = (status.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
-    assert any(stage and stage.currentAttemptId > 0 for stage in stages), "no stage had to be run again"
-
 
 @pytest.mark.parametrize("name", ["warehouse_reload", "profit_decile_expense_mix", "fuel_overpayment"])
 def test_numbering_ranking_and_salting_survive(spark, odd_dir, without_broadcasts, losing_shuffle_output, name):

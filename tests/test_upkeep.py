@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook.plans import upkeep
 from haulbook.sources.files import FileSystem
@@ -40,6 +41,15 @@ def test_a_run_frees_its_own_replaced_and_abandoned_folders_but_spares_an_open_d
     assert [store.read(name).count() for name in "ab"] == [2, 4]
 
 
+def test_a_folder_stays_while_one_of_its_partitions_is_current(spark, store):
+    for rows in ([("2025-01", 1), ("2025-02", 2)], [("2025-02", 3)], [("2025-02", 4)]):
+        with store.publishing() as draft:
+            draft.replace_partitions("a", frame(spark, "month string, value int", rows), F.col("month"))
+    for freed in (1, 2):
+        assert list(map(len, upkeep.clean_up(store))) == [freed, 0]
+        assert rows_of(upkeep.compact(store, "a").read("a")) == [("2025-01", 1), ("2025-02", 4)]
+
+
 def test_compaction_changes_no_row_even_if_it_stops(spark, store, monkeypatch):
     expenses = odd_tables()["expenses"]
     for third in range(3):
