@@ -17,7 +17,7 @@ def index(spark, tmp_path):
     return DigestIndex(spark, str(tmp_path / "it's an index"), buckets=3)
 
 
-def test_query_matches_sql(spark, medium_dir):
+def test_query_matches_sql_while_shuffle_output_is_lost(spark, medium_dir, losing_shuffle_output):
     found = queries.exact_duplicates(spark, medium_dir)
     assert_matches_duckdb(found, medium_dir, "documents", duckdb_sql.EXACT_DUPLICATES)
 

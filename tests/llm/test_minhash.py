@@ -27,7 +27,7 @@ def reworded(pick, text, changes):
     return " ".join(words)
 
 
-def test_query_matches_sql(spark, medium_dir):
+def test_query_matches_sql_while_shuffle_output_is_lost(spark, medium_dir, losing_shuffle_output):
     found = queries.near_duplicates(spark, medium_dir)
     assert_matches_duckdb(found, medium_dir, "documents", duckdb_sql.NEAR_DUPLICATES)
 
