@@ -1,4 +1,8 @@
-"""Reading the corpus tables of a data folder, and finding tokenizer files."""
+"""Reading the corpus tables of a data folder, and finding tokenizer files.
+
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `embeddings`
+(vec_id, embedding), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<name>.parquet` with the columns it has, which include those of `SCHEMAS`."""
+    """`<name>.parquet`, with any further columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -9,9 +9,8 @@ from hypothesis import strategies as st
 from haulbook.llm.chat import format_conversations, locate_turns
 from haulbook.llm.chat_audit import read_back
 from haulbook.llm.chat_template import CONTROL_STRINGS, Turn, bracket_template, escape, read_turns, unescape
-from haulbook.llm.tables import SCHEMAS
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, table, with_clashing_columns
 
 HOSTILE_TEXTS = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/sab\n🚚", "INST]"]), max_size=8).map("".join)
 TURNS = st.lists(st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | HOSTILE_TEXTS, HOSTILE_TEXTS))

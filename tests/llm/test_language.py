@@ -8,9 +8,9 @@ import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.language import LanguageTraining, subwords, train_language_model
-from haulbook.llm.tables import SCHEMAS, read_corpus_table
+from haulbook.llm.tables import read_corpus_table
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, prose, table, texts_table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose, table, texts_table, with_clashing_columns
 
 
 def documents_of(spark, rows):

@@ -56,7 +56,7 @@ def test_plans_place_exactly_the_demand(most):
 
 @pytest.mark.parametrize("name, by_word", [(queries.WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_tokens_are_those_of_the_whole_text(spark, name, by_word):
-    texts = [*ODD_TEXTS, "a<|endoftext|>b \u0301e ΟΔΟΣ 'll", "ab" * 5000, prose(random.Random(1), 3000).title()]
+    texts = [*ODD_TEXTS, "a<|endoftext|>b \u0301e ΟΔΟΣ 'll So?! ..", "ab" * 5000, prose(random.Random(1), 3000).title()]
     whole = Tokenizer.from_file(str(tokenizer_file(name)))
     expected = [packed_ids([*whole.encode(text or "", add_special_tokens=False).ids, 2]) for text in texts]
     found = tokenize(texts_table(spark, enumerate(texts)), tokenizer_file(name), 2, by_word)

@@ -5,9 +5,9 @@ import pytest
 
 from haulbook.llm.logistic import fit_calibrated, sigmoid
 from haulbook.llm.quality import CoTraining, train_quality_model
-from haulbook.llm.tables import SCHEMAS, read_corpus_table
+from haulbook.llm.tables import read_corpus_table
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, table, with_clashing_columns
 
 
 def documents_of(spark, rows):

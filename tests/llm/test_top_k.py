@@ -2,10 +2,9 @@ import math
 import random
 
 from haulbook.llm import duckdb_sql, queries
-from haulbook.llm.tables import SCHEMAS
 from haulbook.llm.top_k import MAX_SCORE, Tiling, quantize, top_k
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import assert_matches_duckdb, table, with_clashing_columns
+from tests.llm.corpus import SCHEMAS, assert_matches_duckdb, table, with_clashing_columns
 
 
 def vectors_of(spark, rows):
