@@ -85,7 +85,7 @@ def test_trip_comparison(july, mode, summary, expense_rows, columns):
     found = trips.summary().select("load_id", "profit_per_mile", "expenses_per_mile").collect()
     assert [tuple(row) for row in found] == [tuple(map(money, row)) for row in summary]
     assert dict(rows_of(trips.coverage(), "load_id", "expense_rows")) == expense_rows
-    (matrix,) = comparison.wide_matrix_pages(trips.matrix())
+    matrix = comparison.wide_matrix(trips.matrix())
     assert matrix.columns == ["trip_label", *columns]
 
 
