@@ -3,7 +3,7 @@
 A text's subwords are the runs of one to four characters of its lower-cased words, with their edges. Each
 is hashed to an embedding, the embeddings are averaged, and a linear softmax names the language. The model
 is trained by stochastic gradient descent on a bounded sample, and every whole text is scored in Spark's
-tasks. Held-out documents calibrate the scores and set the bars below which a prediction is rejected.
+tasks. Held-out documents calibrate the scores, so that doubtful predictions can be rejected.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ PREDICTION = {"lang_pred": "string", "score": "double", "accepted": "boolean"}
 class LanguageTraining:
     """How to train. The sample has at most `max_documents` whole texts and `max_bytes`, evenly by language.
 
-    The bar for accepting a prediction is the score, from 0.5 up, that does best on held-out texts when a wrong
-    answer costs `error_cost` times as much as a right one gains. Some wrong labels don't move it.
+    A prediction is rejected if its calibrated chance of being right is below `min_score`, or if the text has
+    less than half the share of known subwords that held-out texts do, as in an unknown script.
     """
 
     max_documents: int = 4000
@@ -45,7 +45,7 @@ class LanguageTraining:
     dimensions: int = 16
     epochs: int = 3
     min_steps: int = 8000
-    error_cost: float = 2.0
+    min_score: float = 0.6
     seed: int = 0
 
 
@@ -60,9 +60,9 @@ class LanguageModel:
     languages: tuple[str, ...]
     evidence: np.ndarray
     seen: np.ndarray
+    min_score: float
     sharpness: float = 1.0
     damping: float = 0.0
-    min_score: float = 0.5
     min_familiar: float = 0.0
 
     def predict(self, documents: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def train_language_model(documents: DataFrame, plan: LanguageTraining = Language
     texts, names = _sample(documents, plan)
     if not texts:
         nothing = np.zeros(2**BUCKET_BITS, bool)
-        return LanguageModel((UNDETERMINED,), nothing[None], nothing)
+        return LanguageModel((UNDETERMINED,), nothing[None], nothing, plan.min_score)
     languages, labels = np.unique(names, return_inverse=True)
     held_out = np.zeros(len(texts), bool)
     for label in range(len(languages)):
@@ -121,8 +121,9 @@ def train_language_model(documents: DataFrame, plan: LanguageTraining = Language
         )
         for rows in (np.flatnonzero(~held_out), np.flatnonzero(held_out))
     )
-    model = LanguageModel(tuple(languages.tolist()), *_descend(list(_bags(training)), len(languages), plan, random))
-    return _calibrate(model, calibration, plan.error_cost) if len(calibration) else model
+    evidence, seen = _descend(list(_bags(training)), len(languages), plan, random)
+    model = LanguageModel(tuple(languages.tolist()), evidence, seen, plan.min_score)
+    return _calibrate(model, calibration) if len(calibration) else model
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,8 +206,8 @@ def _descend(
     return output @ embeddings.T, seen
 
 
-def _calibrate(model: LanguageModel, examples: pa.RecordBatch, error_cost: float) -> LanguageModel:
-    """Pick the scaling with the least log loss on held-out examples, and then the bars for accepting."""
+def _calibrate(model: LanguageModel, examples: pa.RecordBatch) -> LanguageModel:
+    """Pick the scaling with the least log loss on held-out examples, and see how familiar those are."""
     evidence, counts, familiar = map(np.concatenate, zip(*(model.read(part["text"]) for part in slices(examples))))
     labels = examples["label"].to_numpy()
     evidence, familiar, labels, counts = (column[counts > 0] for column in (evidence, familiar, labels, counts))
@@ -218,13 +219,7 @@ def _calibrate(model: LanguageModel, examples: pa.RecordBatch, error_cost: float
 
     scalings = product(np.geomspace(0.25, 16, 13), (0, 5, 20, 80, 320))
     model = min((replace(model, sharpness=sharp, damping=damping) for sharp, damping in scalings), key=log_loss)
-
-    chances = model.chances(evidence, counts)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    gains = np.cumsum(np.where(chances.argmax(axis=1) == labels, 1, -error_cost)[surest_first])
-    best_rejected = chances.max(axis=1)[surest_first[gains.argmax() + 1 :]].max(initial=0)
-    min_score = max(float(np.nextafter(best_rejected, 1)), model.min_score)
-    return replace(model, min_score=min_score, min_familiar=float(np.quantile(familiar, 0.05)) / 2)
+    return replace(model, min_familiar=float(np.quantile(familiar, 0.05)) / 2)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
