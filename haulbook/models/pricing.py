@@ -43,7 +43,8 @@ class PerMileModel:
             rows = lookup_join(rows, premiums, keys, "left")
             rows = rows.withColumn("premiums", F.expr("premiums + coalesce(premium, 0)")).drop("premium")
         rate = clamped(f"{self.regression} + premiums", *self.log_rate_range)
-        return rows.selectExpr(*loads.columns, f"total_miles * greatest({as_sql(RATE_UNIT)} * sinh({rate}), 0) AS {name}")
+        per_mile = f"greatest({as_sql(RATE_UNIT)} * sinh({rate}), 0)"
+        return rows.selectExpr(*loads.columns, f"total_miles * {per_mile} AS {name}")
 
 
 def fit_per_mile(loads: DataFrame, amount: str) -> PerMileModel:
