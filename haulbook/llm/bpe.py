@@ -70,10 +70,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_word_bytes: in
 
     schema = "doc_id bigint, text_hash bigint, position int, word string"
     rare = map_slices(texts, partial(_rare_words, frequent), schema).join(words.where(~is_frequent), "word")
-    rare = save(rare.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("rare")))
+    by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    rare = save(rare.groupBy(*DOCUMENT).agg(by_position["ids"].alias("rare_ids")))
 
     compressed = texts.withColumn("text", column_function(spark, _compress, "binary")("text"))
-    gathered = null_safe_join(compressed, rare, DOCUMENT, "left").select("doc_id", "text", "rare.ids")
+    gathered = null_safe_join(compressed, rare, DOCUMENT, "left").select("doc_id", "text", "rare_ids")
     return map_slices(gathered, partial(_reassemble, frequent), "doc_id bigint, ids array<int>")
 
 

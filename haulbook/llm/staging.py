@@ -9,10 +9,11 @@ from haulbook.operators.joins import lookup_join
 from haulbook.session import overriding
 from haulbook.sources.scratch import stage, stage_measuring
 
-# Once a table lies in the shared folder, nothing reads the shuffles that made it again.
 SAVE_SETTINGS = {
+    # Once a table lies in the shared folder, nothing reads the shuffles that made it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
 }
 SCREEN_WORDS = 2**19
 
