@@ -53,7 +53,8 @@ class DigestIndex:
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests, each with its largest `doc_id`. Repeating this adds nothing."""
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Saved, or the optimizer would move the join below the grouping and shuffle every copy of a hot text.
+        groups = save(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         self.join(groups, "left_anti").write.insertInto(self._table)
 
 
