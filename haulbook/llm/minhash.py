@@ -24,7 +24,7 @@ from haulbook.llm.arrays import mix, owners_of
 from haulbook.llm.neighbourhoods import BLOCK_ITEMS, Comparison, link_neighbourhoods
 from haulbook.llm.shingles import Shingles
 from haulbook.llm.staging import save, screen
-from haulbook.llm.tasks import map_slices, whole_text
+from haulbook.llm.tasks import column_function, map_slices, whole_text
 from haulbook.operators.joins import lookup_join
 
 UNIVERSE = 2**21
@@ -85,26 +85,41 @@ class MinHash:
         return Comparison(bar.denominator * shared >= bar.numerator * (sizes[:, None] + sizes - shared))
 
     def thin_out(self, crowded: DataFrame) -> DataFrame:
-        """Leave out the texts with so many shingles that no other has, that they can't reach the threshold."""
+        """Leave out the texts that have too many shingles of their own to match any text of their crowd.
+
+        A text can share only shingles that another holds too, which bounds how large a partner it can `reach`.
+        It stays if a text within its reach can reach it in turn. The window runs over a crowd's distinct sizes.
+        """
         crowded = crowded.withColumn("holder", F.xxhash64("item", "text"))
-        schema = "shingle bigint, holders int, holder bigint, size bigint"
-        own_shingles = (
-            map_slices(crowded.select("holder", "text").distinct(), self._count_holders, schema)
-            .groupBy("shingle")
-            .agg(F.sum("holders").alias("holders"), F.min("holder").alias("holder"), F.min("size").alias("size"))
-            .where("holders = 1")
-        )
-        is_loner = f"{self.bar.denominator} * (size - count) < {self.bar.numerator} * size"
-        return crowded.join(own_shingles.groupBy("holder", "size").count().where(is_loner), "holder", "left_anti")
+        size = column_function(crowded.sparkSession, self._set_sizes, "bigint")("text").alias("size")
+        members = crowded.select("*", size).drop("text").join(self._own_shingles(crowded), "holder", "left")
+        parts, whole = self.bar.numerator, self.bar.denominator
+        reach = f"(size - coalesce(own, 0)) * {parts + whole} div {parts} - size AS reach"
+        members = save(members.selectExpr("*", reach))
+
+        steps = members.selectExpr("pivot", "stack(2, size, reach, reach, NULL) AS (up_to, offered)")
+        steps = steps.groupBy("pivot", "up_to").agg(F.max("offered").alias("offered"))
+        answer = "max(offered) OVER (PARTITION BY pivot ORDER BY up_to) AS reach_in_turn"
+        answers = save(steps.selectExpr("pivot", "up_to AS reach", answer))
+        return lookup_join(members, answers, ["pivot", "reach"]).where("reach_in_turn >= size")
+
+    def _own_shingles(self, crowded: DataFrame) -> DataFrame:
+        texts = crowded.select("holder", "text").distinct()
+        shingles = map_slices(texts, self._count_holders, "shingle bigint, holders int, holder bigint")
+        shingles = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("holder").alias("holder"))
+        return shingles.where("holders = 1").groupBy("holder").agg(F.count("*").alias("own"))
 
     def _count_holders(self, holders: pa.Array, texts: pa.Array) -> list:
-        """Each distinct shingle, whether one text or two and more hold it, and the first of those with its size."""
+        """Each distinct shingle, whether one text or two and more hold it, and the first of those."""
         shingles = Shingles(texts, self.shingle_words)
         owners = owners_of(shingles.offsets)
         distinct, firsts, numbers = np.unique(shingles.hashes(), return_index=True, return_inverse=True)
         first_owners, counts = owners[firsts], np.ones(len(distinct), np.int32)
         counts[numbers[owners != first_owners[numbers]]] = 2
-        return [distinct.view(np.int64), counts, holders.take(first_owners), shingles.set_sizes()[first_owners]]
+        return [distinct.view(np.int64), counts, holders.take(first_owners)]
+
+    def _set_sizes(self, texts: pa.Array) -> pa.Array:
+        return pa.array(Shingles(texts, self.shingle_words).set_sizes())
 
 
 def near_duplicate_classes(

@@ -69,10 +69,10 @@ def test_crowds_chains_and_odd_texts_match_brute_force(spark, without_broadcasts
     assert_same_rows(found, [(doc, len(sets[doc]), first, doc == first) for doc, first in smallest.items()])
 
 
-def test_documents_that_only_share_a_passage_are_not_compared_with_one_another(spark, tile_rows):
+def test_documents_whose_shared_passage_falls_just_short_are_not_compared(spark, tile_rows):
     pick = random.Random(3)
-    passage = prose(pick, 70)
-    texts = [f"{passage} {prose(pick, 30)}" for _ in range(1500)]
+    passage = prose(pick, 88)
+    texts = [f"{passage} {prose(pick, 12)}" for _ in range(1500)]
     texts += [f"{text} again" for text in texts[:10]]
     found = near_duplicate_classes(texts_table(spark, enumerate(texts)), block_items=50)
     assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(1500 + n, n) for n in range(10)]
