@@ -5,8 +5,9 @@ from __future__ import annotations
 import struct
 from functools import lru_cache, partial
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -18,15 +19,15 @@ from haulbook.llm.arrays import Words
 from haulbook.llm.tasks import map_slices, whole_text
 
 ID_BYTES = 4
-CACHED_WORDS = 2**20
-LONGEST_CACHED_WORD = 32
+WORD_CACHE_BYTES = 32 * 2**20
+SENTENCE_MARKS = ",.;:!?"
 
 
 def tokenize(documents: DataFrame, tokenizer_file: Path, end_id: int, by_word: bool = False) -> DataFrame:
     """Each row's `doc_id` and `ids`: its whole text without special tokens, then `end_id`, as 32-bit little-endian.
 
     Set `by_word` for a tokenizer that drops white space and looks no further than a word. Each worker then
-    remembers the ids of up to `CACHED_WORDS` words, which gives the same ids several times faster.
+    remembers about `WORD_CACHE_BYTES` of words and ids, which gives the same ids several times faster.
     A null or empty text is just `end_id`. Every row gives one row, and other columns are ignored.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -38,32 +39,41 @@ def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Encoder(dict):
-    """A tokenizer, and a mapping from words to their packed ids that fills as it is used."""
+class _Encoder:
+    """A tokenizer that gives packed ids, and remembers those of the first words it meets."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._spares_plain_words = self.encode(ascii_lowercase) == self._merge(ascii_lowercase) and not any(
-            map(str.isalpha, added)
-        )
+        plain, added = ascii_letters + SENTENCE_MARKS, self._tokenizer.get_added_tokens_decoder().values()
+        is_predictable = self.encode(plain) == self._merge(ascii_letters.lower()) + self._merge(SENTENCE_MARKS)
+        self._has_shortcut = is_predictable and all(token.content.strip(plain) for token in added)
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, text: str) -> bytes:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _merge(self, word: str) -> bytes:
-        """Only the model's own step, for a word that normalising and splitting would leave as it is."""
-        return packed_ids([token.id for token in self._model.tokenize(word)])
+    def encode_distinct(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], words)
+        known_ids, known_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        new_ids = pa.array(map(self._encode_word, new_words.to_pylist()), pa.binary())
+        if self._known.nbytes < WORD_CACHE_BYTES:
+            self._known = pa.concat_batches([self._known, pa.record_batch({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known_places, new_places])))
 
-    def __missing__(self, word: str) -> bytes:
-        is_plain = self._spares_plain_words and not word.strip(ascii_lowercase)
-        ids = self._merge(word) if is_plain else self.encode(word)
-        if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        """Normalising and splitting take most of the time, and for ASCII letters and marks their result is known."""
+        letters = word.rstrip(SENTENCE_MARKS)
+        if self._has_shortcut and letters.isascii() and letters.isalpha():
+            return self._merge(letters.lower()) + self._merge(word[len(letters) :])
+        return self.encode(word)
+
+    def _merge(self, piece: str) -> bytes:
+        return packed_ids([token.id for token in self._model.tokenize(piece)]) if piece else b""
 
 
 _encoder_for = lru_cache(maxsize=1)(_Encoder)
@@ -73,8 +83,8 @@ def _tokenize(definition: Broadcast, end_id: int, by_word: bool, doc_ids: pa.Arr
     encoder = _encoder_for(definition.value)
     if by_word:
         words = Words.of(texts)
-        word_ids = pa.array([encoder[word] for word in words.distinct.to_numpy(zero_copy_only=False)], pa.binary())
-        ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(words.numbers)), b"")
+        word_ids = encoder.encode_distinct(words.distinct).take(words.numbers)
+        ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids), b"")
     else:
         ids = pa.array(map(encoder.encode, texts.to_pylist()), pa.binary())
     return [doc_ids, pc.binary_join_element_wise(ids, packed_ids([end_id]), b"")]
