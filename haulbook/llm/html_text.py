@@ -8,31 +8,25 @@ its siblings that score well or read like paragraphs. Each page is handled where
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from haulbook.llm.html_tree import BLOCK_TAGS, Block, Element, read_page
+from haulbook.llm.html_furniture import names_of, without_furniture
+from haulbook.llm.html_tree import BLOCK_TAGS, Block, Element, around, read_page
 from haulbook.llm.tasks import column_function, whole_text
 
-# Tags, and words of a class, id or role, that mark the furniture of a page and its content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar".split()
-)
+# Tags, and words of a class, id or role, that mark the content of a page.
+CONTENT_TAGS = ("article", "main")
 CONTENT_WORDS = frozenset("article body content entry main post story".split())
 # Blocks that are paragraphs themselves, and so pass their points on from their parent.
 PARAGRAPH_TAGS = frozenset("address blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
 CONTENT_BONUS = 25
+TITLE_FACTOR = 4
 SIBLING_SHARE = 0.2
 FULL_PARAGRAPH_CHARS = 80
 MAX_LINK_DENSITY = 0.5
@@ -50,21 +44,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = read_page(html)
-    _count_chars(elements, blocks)
-    furniture = _furniture(elements)
-    blocks = [block for block in blocks if block.element not in furniture]
+    blocks = without_furniture(elements, blocks)
     if not blocks:
         return ""
-    _count_chars(elements, blocks)
+    titles = [element for element in elements if element.tag == "h1" and element.chars]
+    titled = around(titles) if len(titles) == 1 else set()
 
-    scores = _container_scores(elements, blocks)
+    scores = _container_scores(elements, blocks, titled)
     best = max(scores, key=scores.get)
     # A strong section or list speaks for the whole article around it.
     best = next((outer for outer in _lineage(best) if outer.tag == "article"), best)
+    is_complete = best.tag in CONTENT_TAGS and best in titled
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
 
-    kept = {best, *_fitting_siblings(best, elements, scores)}
+    # What stands beside an article that has its own title belongs to it only if it says so.
+    siblings = _fitting_siblings(best, elements, scores, titled)
+    kept = {best, *(sibling for sibling in siblings if not is_complete or names_of(sibling) & CONTENT_WORDS)}
     for element in elements:
         if element.parent in kept and not _is_link_list(element):
             kept.add(element)
@@ -75,36 +71,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array(map(main_text, pages.to_pylist()), pa.string())
 
 
-def _count_chars(elements: list[Element], blocks: list[Block]) -> None:
-    for element in elements:
-        element.chars = element.link_chars = 0
-    for block in blocks:
-        block.element.chars += len(block.text)
-        block.element.link_chars += block.link_chars
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """Marked elements and all below them, except an article's own header and what only wraps the page."""
-    around_title, in_article, furniture = set(), set(), set()
-    for element in reversed(elements):
-        if element.tag in ("main", "h1") or element in around_title:
-            around_title.add(element.parent)
-    for element in elements:
-        marks = _names(element) & FURNITURE_WORDS if element.tag not in ("html", "body", "main") else frozenset()
-        marks |= FURNITURE_TAGS & {element.tag}
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-            marks -= {"header"}
-        wraps_page = element in around_title and element.chars > elements[0].chars / 2 and element.tag != "header"
-        if element.parent in furniture or marks and not wraps_page:
-            furniture.add(element)
-    return furniture
-
-
-def _container_scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+def _container_scores(elements: list[Element], blocks: list[Block], titled: set[Element]) -> dict[Element, float]:
+    """Each container's points, raised if it is marked as content, and again for the article with the page's title."""
     nearest: dict[Element | None, Element | None] = {None: None}
     for element in elements:
         nearest[element] = element if _is_container(element) else nearest[element.parent]
@@ -118,13 +86,17 @@ def _container_scores(elements: list[Element], blocks: list[Block]) -> dict[Elem
                 points[container] += share * earned
                 container = nearest[container.parent]
 
-    def bonus(container: Element) -> int:
-        return CONTENT_BONUS * (container.tag in ("article", "main") or bool(_names(container) & CONTENT_WORDS))
+    def score(container: Element) -> float:
+        bonus = CONTENT_BONUS if container.tag in CONTENT_TAGS or names_of(container) & CONTENT_WORDS else 0
+        factor = TITLE_FACTOR if container.tag == "article" and container in titled else 1
+        return (points[container] + bonus) * factor * (1 - container.link_density)
 
-    return {element: (total + bonus(element)) * (1 - element.link_density) for element, total in points.items()}
+    return {container: score(container) for container in points}
 
 
-def _fitting_siblings(best: Element, elements: list[Element], scores: dict[Element, float]) -> Iterator[Element]:
+def _fitting_siblings(
+    best: Element, elements: list[Element], scores: dict[Element, float], titled: set[Element]
+) -> Iterator[Element]:
     bar, best_within = SIBLING_SHARE * max(scores.values()), dict(scores)
     for element in reversed(elements):
         best_within[element.parent] = max(best_within.get(element.parent, 0), best_within.get(element, 0))
@@ -132,7 +104,8 @@ def _fitting_siblings(best: Element, elements: list[Element], scores: dict[Eleme
         if element.parent is best.parent and element.link_density < MAX_LINK_DENSITY / 2:
             is_paragraph = element.tag in PARAGRAPH_TAGS and element.chars >= FULL_PARAGRAPH_CHARS
             is_heading = element.tag in ("h1", "h2") and best.tag != "article"
-            if is_paragraph or is_heading or best_within.get(element, 0) >= bar:
+            is_title = element in titled and element.chars < 2 * FULL_PARAGRAPH_CHARS
+            if is_paragraph or is_heading or is_title or best_within.get(element, 0) >= bar:
                 yield element
 
 
@@ -148,14 +121,3 @@ def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
-
-
-def _names(element: Element) -> frozenset[str]:
-    return _words_of(" ".join(element.attributes.get(name) or "" for name in ("class", "id", "role")))
-
-
-@lru_cache(maxsize=4096)
-def _words_of(names: str) -> frozenset[str]:
-    """The words of class names, without those of names such as `has-sidebar` that describe something else."""
-    own = re.sub(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*", "", names)
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -17,6 +18,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 MUTE_TAGS = frozenset(
     "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end without an end tag when one of their kind starts.
 ENDED_BY = {
     "li": ("li",),
@@ -66,6 +68,36 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+def count_chars(elements: list[Element], blocks: list[Block]) -> None:
+    """Set every element's counts to those of the given blocks at or below it."""
+    for element in elements:
+        element.chars = element.link_chars = 0
+    for block in blocks:
+        block.element.chars += len(block.text)
+        block.element.link_chars += block.link_chars
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+
+
+def within(roots: set[Element], elements: list[Element]) -> set[Element]:
+    """The roots and all elements below them."""
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def around(inner: Iterable[Element]) -> set[Element]:
+    """All elements above any of the given ones."""
+    found = set()
+    for element in inner:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()

@@ -21,6 +21,8 @@ FURNITURE = (
     f'<aside><p>{NOISE}</aside><form><p>{NOISE}<input></form><div style="display: none"><p>{NOISE}</div>'
     f'<section class="user-comments">{f"<article><p>{NOISE * 3}</article>" * 9}</section><footer>{NOISE}</footer>'
 )
+REMARKS = f"<div><p>{NOISE}</div>" * 20
+TITLED = f"<h1>Title</h1><p>{STORY}<p>{STORY}"
 
 
 @pytest.mark.parametrize(
@@ -45,6 +47,30 @@ def test_the_article_is_kept_and_the_rest_is_not(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        pytest.param(f"<article>{TITLED}</article><div>{REMARKS}</div>", id="long unnamed comments"),
+        pytest.param(f"<main>{TITLED}</main><div class=box><p>{NOISE * 3}</div><p>{NOISE}", id="unnamed sidebar"),
+        pytest.param(f"<div>{TITLED}</div><div><h3><i>20 Comments</i></h3>{REMARKS}</div>", id="named by a heading"),
+        pytest.param(f"<article>{TITLED}<section><h2>Kommentare</h2>{REMARKS}</section>", id="comments inside"),
+        pytest.param(f"<div>{TITLED}</div><ol class=commentlist>{REMARKS}</ol><p id=cookiebar>{NOISE}", id="one word"),
+        pytest.param(f"<article class=comments-open>{TITLED}</article><div id=comments>{REMARKS}", id="marked article"),
+        pytest.param(f"<div class=sidebar-left><div>{TITLED}</div></div><aside>{REMARKS}", id="marked wrapper"),
+        pytest.param(f"<div><h1>Title</h1></div><div><p>{STORY}<p>{STORY}</div><div>Imprint</div>", id="title apart"),
+        pytest.param(f"<main><header><h1>Title</h1></header><p>{STORY}<p>{STORY}</main>", id="header of main"),
+    ],
+)
+def test_layouts_with_missing_or_misleading_names(page):
+    assert main_text(page) == f"Title\n\n{STORY}\n\n{STORY}"
+
+
+def test_anchors_and_longer_words_do_not_mark_furniture():
+    section = f"<section id=related-work><h2>Related work</h2><p>{STORY}</section>"
+    page = f"<article><h2 id=social-life>Social life</h2><div class=commentary>{STORY}</div>{section}</article>"
+    assert main_text(page).split("\n\n") == ["Social life", STORY, "Related work", STORY]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/&#;![-=\"' x9", "<p>", "</p>", "<a>", "<td>", "</html>", "<svg/>", "<script>"])))
 def test_broken_markup_never_fails(parts):
