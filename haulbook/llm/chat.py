@@ -11,7 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import dropwhile, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ Template = Callable[[Sequence[Turn]], str]
 Span = tuple[int, int]
 
 TURNS_PER_PART = 256
+LEAD_IN_TURNS = 4
 STAND_INS = ("a", "b")
 FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, text string, "
@@ -39,13 +40,18 @@ def format_conversations(
     template: Template = bracket_template,
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    lead_in_turns: int = LEAD_IN_TURNS,
 ) -> DataFrame:
     """Each conversation's formatted `text`, the spans of its `turns`, its `loss_spans` and `rewrites_history`.
 
     Spans count code points from 0 and exclude their end. The loss covers just the texts of `loss_roles`.
-    A conversation of more than `turns_per_part` turns continues in further rows, numbered by `part` from 0
-    and each rendered on its own, so no task holds all of it. If the template rewrites history, a turn's
-    span is only that of its text, and is empty if the template dropped it.
+    If the template rewrites history, a turn's span is only that of its text, and is empty if the template
+    dropped it.
+
+    A conversation of more than `turns_per_part` turns continues in further rows, numbered by `part` from 0, so
+    no task holds all of it. A part is rendered after the `lead_in_turns` turns before it, from their first
+    prompt on, and holds only what it adds to them. The parts thus join into the whole rendering, unless the
+    template counts turns or looks further back. A part that rewrites history keeps its lead-in, outside the loss.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; repeated rows all count. A null role
     or text is empty, and long texts stay whole. Rows without a `conv_id` form one conversation. Other
@@ -54,8 +60,9 @@ def format_conversations(
     turns = conversations.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
     turns = turns.toDF("conv_id", "turn", "role", "text")
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    parts = _with_parts(turns, order, turns_per_part).repartition("conv_id", "part")
-    in_order = parts.sortWithinPartitions("conv_id", "part", *order).select("conv_id", "part", "role", "text")
+    parts = _with_parts(turns, order, turns_per_part, lead_in_turns).repartition("conv_id", "part")
+    in_order = parts.sortWithinPartitions("conv_id", "part", *order)
+    in_order = in_order.select("conv_id", "part", "leads_in", "role", "text")
     return map_rows(in_order, partial(_format_parts, template, loss_roles), FORMATTED_SCHEMA, rows_per_batch=64)
 
 
@@ -72,24 +79,36 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[t
     return before, spans, False
 
 
-def _with_parts(turns: DataFrame, order: list, turns_per_part: int) -> DataFrame:
+def _with_parts(turns: DataFrame, order: list, turns_per_part: int, lead_in_turns: int) -> DataFrame:
     """Only the turns of long conversations need numbers, and get them from a distributed sort."""
     long = save(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
-    whole = lookup_join(turns, long, ["conv_id"], "left_anti").withColumn("part", F.expr("0L"))
+    whole = lookup_join(turns, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part", "false AS leads_in")
     if long.isEmpty():
         return whole
     ranked = rank_rows(lookup_join(turns, long, ["conv_id"], "left_semi"), ["conv_id", *order], "rank", "total")
     firsts = save(ranked.groupBy("conv_id").agg(F.min("rank").alias("first_rank")))
-    part = f"(rank - first_rank) div {turns_per_part} AS part"
-    return whole.unionByName(lookup_join(ranked, firsts, ["conv_id"]).selectExpr(*turns.columns, part))
+    own, last = (f"(rank - first_rank + {ahead}) div {turns_per_part}" for ahead in (0, lead_in_turns))
+    parts = lookup_join(ranked, firsts, ["conv_id"]).selectExpr("*", f"explode(sequence({own}, {last})) AS part")
+    return whole.unionByName(parts.selectExpr(*turns.columns, "part", f"part > {own} AS leads_in"))
 
 
 def _format_parts(template: Template, loss_roles: Sequence[str], rows: Iterator[tuple]) -> Iterator[tuple]:
-    for key, own in groupby(rows, key=lambda row: row[:2]):
-        turns = [Turn(*row[2:]) for row in own]
-        text, spans, rewrites_history = locate_turns(template, turns)
-        located = [(turn.role, *span, *text_span) for turn, (span, text_span) in zip(turns, spans)]
-        yield *key, text, located, [turn[-2:] for turn in located if turn[0] in loss_roles], rewrites_history
+    for key, part in groupby(rows, key=lambda row: row[:2]):
+        lead_in, own = [], []
+        for _, _, leads_in, role, text in part:
+            (lead_in if leads_in else own).append(Turn(role, text))
+        if own:
+            yield *key, *_format_part(template, loss_roles, lead_in, own)
+
+
+def _format_part(template: Template, loss_roles: Sequence[str], lead_in: list[Turn], own: list[Turn]) -> tuple:
+    # Many templates refuse a conversation that opens with an answer.
+    lead_in = list(dropwhile(lambda turn: turn.role in loss_roles, lead_in)) or lead_in
+    text, spans, rewrites_history = locate_turns(template, lead_in + own)
+    edges = [(*span, *text_span) for span, text_span in spans[len(lead_in) :]]
+    cut = 0 if rewrites_history else edges[0][0]
+    located = [(turn.role, *(edge - cut for edge in its_edges)) for turn, its_edges in zip(own, edges)]
+    return text[cut:], located, [turn[-2:] for turn in located if turn[0] in loss_roles], rewrites_history
 
 
 def _text_span(template: Template, turns: Sequence[Turn], turn: int, rendered: str) -> Span:

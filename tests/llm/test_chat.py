@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,5 +76,30 @@ def test_a_huge_conversation_is_split_into_parts(spark, without_broadcasts):
     assert_same_rows(read_back(formatted), [audit_of(1, turns), audit_of(2, turns[:20])])
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 6, 100])
+def test_parts_join_into_the_whole_rendering(spark, turns_per_part):
+    def with_preamble(turns):
+        if turns[0].role == "assistant":
+            raise ValueError("a conversation opens with a prompt")
+        return "<begin>" + "<next>".join(f"{turn.role}: {turn.text}" for turn in turns)
+
+    turns = [Turn("system", "be brief"), *(Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(22))]
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    parts = format_conversations(rows, with_preamble, turns_per_part=turns_per_part).orderBy("part").collect()
+    assert "".join(part.text for part in parts) == with_preamble(turns)
+    masked = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert masked == [turn.text for turn in turns if turn.role == "assistant"]
+
+
+def test_history_rewritten_across_parts_is_detected(spark):
+    def forgets_thoughts(turns):
+        return "".join(f"<{turn.text if turn is turns[-1] else turn.text.rpartition('|')[2]}>" for turn in turns)
+
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(EXCHANGE)])
+    first, second = format_conversations(rows, forgets_thoughts, turns_per_part=2).orderBy("part").collect()
+    assert second.rewrites_history and not first.rewrites_history
+    assert [second.text[start:end] for start, end in second.loss_spans] == ["so|a"]
+
+
 def test_no_conversations(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
