@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from haulbook.llm.staging import save, save_measuring
 from haulbook.llm.tasks import column_function, whole_text
 from haulbook.operators.joins import lookup_join
-from haulbook.session import shuffle_partitions
+from haulbook.session import overriding, shuffle_partitions
 from haulbook.sources.files import FileSystem
 
+# Lets a merge join trust the order of buckets that are one file each, where it would sort them again.
+SORTED_SCAN = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 class DigestIndex:
     """Each `digest` seen so far with the `keep_id` of the document that stays for it.
@@ -54,8 +57,21 @@ class DigestIndex:
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests, each with its largest `doc_id`. Repeating this adds nothing."""
         # Saved, or the optimizer would move the join below the grouping and shuffle every copy of a hot text.
-        groups = save(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-        self.join(groups, "left_anti").write.insertInto(self._table)
+        self._append_unseen(save(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))))
+
+    def compacted(self, location: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in a new folder with one sorted file per bucket, and with more `buckets` if it has outgrown its own.
+
+        Every append adds a file to each bucket, and a join has to sort a bucket of several files; the copy
+        is merged just as it is read. This index stays as it is, and a copy that stopped is simply made again.
+        """
+        copy = DigestIndex(self._spark, location, buckets or self.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        with overriding(self._spark, SORTED_SCAN):
+            self.join(entries, "left_anti").write.insertInto(self._table)
 
 
 def deduplicate(documents: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
@@ -76,7 +92,8 @@ def deduplicate(documents: DataFrame, index: DigestIndex, batches: int = 1) -> D
     for in_batch in _descending_ranges(ids["lowest"] or 0, ids["highest"] or 0, batches):
         index.add(digests.where(in_batch))
 
-    groups = save(index.join(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner"))
+    with overriding(documents.sparkSession, SORTED_SCAN):
+        groups = save(index.join(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner"))
     return lookup_join(digests, groups, ["digest"]).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
     )

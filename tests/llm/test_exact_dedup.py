@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulbook.llm import duckdb_sql, queries
-from haulbook.llm.exact_dedup import DigestIndex, deduplicate
+from haulbook.llm.exact_dedup import SORTED_SCAN, DigestIndex, deduplicate
+from haulbook.session import overriding
 from tests.compare import rows_of
 from tests.llm.corpus import assert_matches_duckdb, texts_table
 
@@ -55,5 +56,24 @@ def test_index_outlives_its_catalog_and_repeats_add_nothing(spark, tmp_path):
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_is_merged_without_sorting_it(spark, index, tmp_path, buckets):
+    def sorts_in_join(known):
+        with overriding(spark, SORTED_SCAN):
+            unseen = known.join(spark.range(9).selectExpr("binary(string(id)) AS digest"), "left_anti")
+            return unseen._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    for first in (0, 40, 80):
+        deduplicate(texts_table(spark, [(n, f"text {n}") for n in range(first, first + 40)]), index)
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets)
+    assert rows_of(compact.entries(), "keep_id", "digest") == rows_of(index.entries(), "keep_id", "digest")
+    assert len(list((tmp_path / "compact").rglob("*.parquet"))) == (buckets or index.buckets)
+    assert (sorts_in_join(index), sorts_in_join(compact)) == (2, 1)
+
+    later = deduplicate(texts_table(spark, [(1000 + n, f"TEXT {n}") for n in range(130)]), compact)
+    assert rows_of(later, "doc_id", "keep_id") == [(1000 + n, n if n < 120 else 1000 + n) for n in range(130)]
+
+
 def test_no_documents(spark, index):
     assert deduplicate(texts_table(spark, []), index, batches=2).count() == 0
