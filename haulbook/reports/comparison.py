@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from haulbook.functions.labels import role_label
 from haulbook.functions.numbers import rounded_quotient
 from haulbook.operators.joins import lookup_join
+from haulbook.operators.numbering import rank_rows
 from haulbook.reports.profit import NEWEST_FIRST
 from haulbook.reports.standard import DETAIL_COLUMNS
-from haulbook.sources.scratch import checkpoint, stage
+from haulbook.sources.scratch import checkpoint, stage, stage_measuring
 
 ROLES = ("LOW", "AVG", "HIGH")
 
@@ -95,20 +96,22 @@ class TripComparison:
         )
 
     def matrix(self) -> DataFrame:
-        """The cells of the trip-by-category matrix, gaps filled with 0. `column_no` ranks categories by total."""
+        """The cells of the trip-by-category matrix, gaps filled with 0. `column_no` ranks categories by total.
+
+        Categories are free text and a key trip can be the catch-all load, so a distributed sort ranks them.
+        """
         sums = self.expenses().groupBy("trip_label", "category").agg(F.sum("amount").alias("amount"))
         columns = sums.groupBy("category").agg(
             F.sum("amount").alias("total"),
             F.expr("map_from_entries(collect_list(struct(trip_label, amount))) AS amounts"),
         )
-        # These windows see one row per column of the matrix.
-        columns = columns.selectExpr(
-            "*",
-            "row_number() OVER (ORDER BY total DESC, category) AS column_no",
-            "array_distinct(flatten(collect_set(map_keys(amounts)) OVER ())) AS labels",
+        # Three labels make at most seven different sets.
+        columns, seen = stage_measuring(columns, labels=F.expr("collect_set(sort_array(map_keys(amounts)))"))
+        labels = F.lit(sorted(set().union(*seen["labels"]))).cast("array<string>")
+        cells = rank_rows(columns, [F.desc("total"), "category"], "column_no", "columns")
+        return cells.withColumn("trip_label", F.explode(labels)).selectExpr(
+            "trip_label", "category", "int(column_no) AS column_no", "coalesce(amounts[trip_label], 0) AS amount"
         )
-        cells = columns.withColumn("trip_label", F.explode("labels"))
-        return cells.selectExpr("trip_label", "category", "column_no", "coalesce(amounts[trip_label], 0) AS amount")
 
     def _roles(self) -> list[Column]:
         return [F.when(F.col("load_id") == self._load_ids.get(role), role) for role in ROLES]
