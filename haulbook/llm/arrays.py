@@ -53,10 +53,17 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
+def every_character() -> str:
+    """All code points in their order, with U+FFFD in the place of each surrogate."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[0xD800:0xE000] = 0xFFFD
+    return points.tobytes().decode("utf-32-le")
+
+
 @cache
 def character_classes(*classes: str) -> np.ndarray:
     """For every code point, the number from 1 of the regular-expression class that holds it, or 0."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    every = every_character()
     table = np.zeros(len(every), np.uint8)
     for number, members in enumerate(classes, start=1):
         for run in regex.finditer(f"{members}+", every):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
-from haulbook.llm.arrays import character_classes, code_points
+from haulbook.llm.arrays import code_points, every_character
 
 # The split pattern of the GPT-2 family of vocabularies, and the contractions that it sets apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,7 +22,7 @@ def pre_tokens(texts: pa.Array) -> pa.ListArray:
     are found at once, and the pre-tokens share the texts' memory.
     """
     characters, offsets = code_points(texts)
-    classes = character_classes(r"\s", r"\p{L}", r"\p{N}")[characters]
+    classes = _split_classes()[characters]
     follows = np.ones(len(characters) + 1, bool)
     follows[offsets] = False
     starts = ~follows
@@ -44,3 +47,19 @@ def pre_tokens(texts: pa.Array) -> pa.ListArray:
     byte_places = np.flatnonzero(np.append(np.frombuffer(content, np.uint8), np.uint8(0)) & 0xC0 != 0x80)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_places[cuts].astype(np.int32)), content)
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)
+
+
+@cache
+def _split_classes() -> np.ndarray:
+    """For every code point, 1 for white space, 2 for a letter, 3 for a digit, or 0.
+
+    Libraries follow different versions of Unicode, so tiktoken itself is asked: without merges, it returns
+    just the bytes of what a pattern matches.
+    """
+    every, single_bytes = every_character(), {bytes([byte]): byte for byte in range(256)}
+    table = np.zeros(len(every), np.uint8)
+    for number, members in enumerate((r"\s", r"\p{L}", r"\p{N}"), start=1):
+        matcher = tiktoken.Encoding(members, pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(matcher.encode_ordinary(every)).decode()
+        table[code_points(pa.array([matched]))[0]] = number
+    return table

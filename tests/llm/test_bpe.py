@@ -1,10 +1,11 @@
 import hashlib
 import random
+import sys
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,11 +30,26 @@ def expected_ids(vocabulary):
     return lambda text: whole.encode_ordinary(text or "")
 
 
+def matches_of_pattern(text):
+    """With every substring in its vocabulary, tiktoken makes one token of each match."""
+    pieces = {text[start:end].encode() for start, end in combinations(range(len(text) + 1), 2)} | {b" "}
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    splitter = tiktoken.Encoding("matches", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return [piece.decode() for piece in splitter.decode_tokens_bytes(splitter.encode_ordinary(text))]
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(TRICKY_TEXTS | st.text(), max_size=6))
 def test_pre_tokens_are_the_matches_of_the_pattern(texts):
     sliced = pa.array(["é", *texts, "s"]).slice(1, len(texts))
-    assert pre_tokens(sliced).to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert pre_tokens(sliced).to_pylist() == [matches_of_pattern(text) for text in texts]
+
+
+def test_every_character_is_split_as_in_whole_texts(vocabulary, expected_ids):
+    # A contraction is set apart after a letter or a digit, but not after a sign or an unassigned character.
+    text = "".join(f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    contractions = pre_tokens(pa.array([text])).values.to_pylist().count("'s")
+    assert contractions == expected_ids(text).count(vocabulary.ranks[b"'s"])
 
 
 @pytest.mark.parametrize("frequent_word_bytes", [0, 2000])
