@@ -12,31 +12,35 @@ from haulbook.llm.html_tree import HEADING_TAGS, Block, Element, around, count_c
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar".split()
+    "contentinfo cookie cookies dialog disqus footer gdpr header logo masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies search share sharing sidebar social sponsor "
+    "sponsored submenu subnav subscribe toolbar".split()
 )
 # Words for a place or a shape, which names such as `topnav` and `commentlist` run together with another.
-RUN_TOGETHER = re.compile(r"(?:bottom|left|main|page|right|site|sub|top)?(.+?)(?:area|bar|block|box|list|wrap)?")
+RUN_TOGETHER = re.compile(r"(?:bottom|left|main|page|right|site|top)?(.+?)(?:area|bar|block|box|list|wrap)?")
 # Headings that announce reader comments or other articles.
 FURNITURE_HEADING = re.compile(
     r"((\d+ |readers?'? |user )?(comments?|kommentare|commentaires|comentarios)|\d+ (replies|responses)"
     r"|leave a (comment|reply)|related (articles|posts|stories))( \(\d+\))?:?",
     re.IGNORECASE,
 )
+MASTHEAD_CHARS = 160
 
 
 def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside marked elements. Afterwards the elements count the characters of these blocks only.
 
-    Layouts also put such marks on what wraps the article, as in `sidebar-left`. So a marked element around
-    a title stays if it holds most of the text that is left once all other furniture is gone.
+    Layouts also put such marks on what wraps the article, as in `sidebar-left`. So whatever lies around `main`
+    stays. A marked element around a title stays if it holds most of the page, or else most of what other
+    furniture leaves and more than a masthead would.
     """
-    marked = set(_marked(elements, blocks))
-    around_title = around(element for element in elements if element.tag in ("main", "h1"))
+    page_chars = sum(len(block.text) for block in blocks)
+    marked = set(_marked(elements, blocks)) - around(element for element in elements if element.tag == "main")
+    around_title = around(element for element in elements if element.tag == "h1")
     wrappers = {element for element in marked & around_title if element.tag != "header"}
     blocks = _outside(marked - wrappers, elements, blocks)
-    return _outside({wrapper for wrapper in wrappers if wrapper.chars <= elements[0].chars / 2}, elements, blocks)
+    bar = min(page_chars / 2, max(elements[0].chars / 2, MASTHEAD_CHARS))
+    return _outside({wrapper for wrapper in wrappers if wrapper.chars <= bar}, elements, blocks)
 
 
 def names_of(element: Element, attributes: tuple[str, ...] = ("class", "id", "role")) -> frozenset[str]:

@@ -49,16 +49,17 @@ def main_text(html: str) -> str:
         return ""
     titles = [element for element in elements if element.tag == "h1" and element.chars]
     titled = around(titles) if len(titles) == 1 else set()
+    complete = {outer for outer in titled if outer.tag in CONTENT_TAGS and outer.chars > titles[0].chars}
 
-    scores = _container_scores(elements, blocks, titled)
+    scores = _container_scores(elements, blocks, complete)
     best = max(scores, key=scores.get)
     # A strong section or list speaks for the whole article around it.
     best = next((outer for outer in _lineage(best) if outer.tag == "article"), best)
-    is_complete = best.tag in CONTENT_TAGS and best in titled
+    is_complete = best in complete
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
 
-    # What stands beside an article that has its own title belongs to it only if it says so.
+    # What stands beside an article with its own title and body belongs to it only if it says so.
     siblings = _fitting_siblings(best, elements, scores, titled)
     kept = {best, *(sibling for sibling in siblings if not is_complete or names_of(sibling) & CONTENT_WORDS)}
     for element in elements:
@@ -71,8 +72,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array(map(main_text, pages.to_pylist()), pa.string())
 
 
-def _container_scores(elements: list[Element], blocks: list[Block], titled: set[Element]) -> dict[Element, float]:
-    """Each container's points, raised if it is marked as content, and again for the article with the page's title."""
+def _container_scores(elements: list[Element], blocks: list[Block], complete: set[Element]) -> dict[Element, float]:
+    """Each container's points, raised if it is marked as content, and again for an article with title and body."""
     nearest: dict[Element | None, Element | None] = {None: None}
     for element in elements:
         nearest[element] = element if _is_container(element) else nearest[element.parent]
@@ -88,7 +89,7 @@ def _container_scores(elements: list[Element], blocks: list[Block], titled: set[
 
     def score(container: Element) -> float:
         bonus = CONTENT_BONUS if container.tag in CONTENT_TAGS or names_of(container) & CONTENT_WORDS else 0
-        factor = TITLE_FACTOR if container.tag == "article" and container in titled else 1
+        factor = TITLE_FACTOR if container.tag == "article" and container in complete else 1
         return (points[container] + bonus) * factor * (1 - container.link_density)
 
     return {container: score(container) for container in points}

@@ -39,6 +39,8 @@ TITLED = f"<h1>Title</h1><p>{STORY}<p>{STORY}"
         ("<article><p> a&amp;b\n&#233;&nbsp; <b>c<i>d</i><br>e &lt;p&gt;<p>f <a>g</a>.", ["a&b é cd e <p>", "f g."]),
         ('<title>T</title><style>p{}</style><script>x="</p>"</script><!-- <p>no --><p>only</p>', ["only"]),
         ("<article><ul><li>one<li>two</ul><p>see <span class=ad>this </span>it", ["one", "two", "see this it"]),
+        (f"<div class=header><h1>Daily News</h1></div><nav>{LINKS}</nav><article><p>Hi</article>", ["Hi"]),
+        (f"<div class=logo><h1>Site</h1></div><div><p class=subheader>Lead<p>{STORY}</div>", ["Lead", STORY]),
         ("plain 1 < 2", ["plain 1 < 2"]),
         (FURNITURE, []),
     ],
@@ -58,6 +60,7 @@ def test_the_article_is_kept_and_the_rest_is_not(page, blocks):
         pytest.param(f"<article class=comments-open>{TITLED}</article><div id=comments>{REMARKS}", id="marked article"),
         pytest.param(f"<div class=sidebar-left><div>{TITLED}</div></div><aside>{REMARKS}", id="marked wrapper"),
         pytest.param(f"<div><h1>Title</h1></div><div><p>{STORY}<p>{STORY}</div><div>Imprint</div>", id="title apart"),
+        pytest.param(f"<article><h1>Title</h1></article><div><p>{STORY}<p>{STORY}</div>", id="article without body"),
         pytest.param(f"<main><header><h1>Title</h1></header><p>{STORY}<p>{STORY}</main>", id="header of main"),
     ],
 )
