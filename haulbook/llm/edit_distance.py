@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from haulbook.llm.arrays import GOLDEN_GAMMA, code_points, owners_of
+from haulbook.llm.arrays import GOLDEN_GAMMA, code_points, offsets_of, owners_of
 from haulbook.llm.neighbourhoods import Comparison
 
-MAX_EDITS = 31
 PARITY_BITS = 256
+COLUMNS_AT_ONCE = 128
+CHARACTERS_PER_WORD = 128
+FEWEST_LANES = 8
+TABLE_BYTES = 2**22
+
+
+def edit_limits(lengths: np.ndarray, limit: int, percent: int) -> np.ndarray:
+    """The edits allowed at each length: `percent` of it, rounded down, and `limit` at least."""
+    return np.maximum(limit, lengths * percent // 100)
 
 
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether two sequences have an edit distance of at most `limit` (up to `MAX_EDITS`).
+    """Whether two sequences have an edit distance of at most `limit`.
 
-    This is the bit-parallel algorithm on a diagonal band (Hyyrö, 2003). One word holds the vertical
+    This is the bit-parallel algorithm on a diagonal band (Hyyrö, 2003). One integer holds the vertical
     differences of the 2 * `limit` + 1 cells of a column that lie near the diagonal, and moves down a row
     with each column. The distance is followed along the diagonal that ends in the last cell.
     """
@@ -26,12 +38,10 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     one, other = _without_common_start(one[::-1], other[::-1])
 
     width = 2 * limit + 1
-    padded = np.concatenate([np.full(limit, -1), one, np.full(width, -1)])
-    matches = sum((padded[row : row + len(other)] == other).astype(np.int64) << row for row in range(width))
     band, last_diagonal = (1 << width) - 1, 1 << (limit + len(one) - len(other))
     falls = (1 << limit) - 1
     rises = band ^ falls
-    for match in matches.tolist():
+    for match in _band_matches(one, other, limit):
         level = ((((match & rises) + rises) ^ rises) | match | falls) & band
         if not level & last_diagonal:
             distance += 1
@@ -42,21 +52,103 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return True
 
 
-def compare_edits(texts: pa.Array, limit: int) -> Comparison:
-    """Rule out most pairs by length and by the parities of their character pairs, of which an edit flips four."""
+def _banded_distances(
+    letters: np.ndarray, alphabet: int, offsets: np.ndarray, one: int, others: np.ndarray, limit: int
+) -> np.ndarray:
+    """`within_edits` for many texts at once, each in a lane of one integer. Distances up to `limit` are exact.
+
+    `letters` are numbers below `alphabet`, and the lengths of `others` are within `limit` of that of `one`.
+    """
+    width, lanes = 2 * limit + 1, np.arange(len(others))
+    # A spare bit takes each lane's carry.
+    size, rows = width // 8 + 1, np.arange(width)
+    own, lengths = letters[offsets[one] : offsets[one + 1]], offsets[others + 1] - offsets[others]
+    bands = sliding_window_view(np.concatenate([np.full(limit, alphabet), own, np.full(width, alphabet)]), width)
+    distances, last_diagonals = np.abs(len(own) - lengths), limit + len(own) - lengths
+    lowest_bits = int.from_bytes(b"\x01".ljust(size, b"\0") * len(others), "little")
+    band, falls = (lowest_bits * ((1 << bits) - 1) for bits in (width, limit))
+    rises, step = band ^ falls, min(COLUMNS_AT_ONCE, TABLE_BYTES // ((alphabet + 1) * size) + 1)
+    for start in range(0, lengths.max(), step):
+        columns = np.arange(start, min(start + step, lengths.max()))[:, None]
+        table = np.zeros((len(columns), alphabet + 1, size), np.uint8)
+        np.add.at(table, (columns - start, bands[columns[:, 0]], rows // 8), (1 << rows % 8).astype(np.uint8))
+        cells = (columns - start) * (alphabet + 1) + letters.take(offsets[others] + columns, mode="clip")
+        levels = []
+        for match in table.reshape(-1, size).take(cells, axis=0):
+            match = int.from_bytes(match.tobytes(), "little")
+            level = ((((match & rises) + rises) ^ rises) | match | falls) & band
+            rises_across, falls_across, lower = falls | band ^ (level | rises), level & rises, level >> 1 & band
+            rises, falls = falls_across | band ^ (lower | rises_across), lower & rises_across
+            levels.append(level.to_bytes(size * len(others), "little"))
+        levels = np.frombuffer(b"".join(levels), np.uint8).reshape(len(columns), -1)
+        is_level = levels[:, lanes * size + last_diagonals // 8] & (1 << last_diagonals % 8).astype(np.uint8)
+        distances += ((is_level == 0) & (columns < lengths)).sum(axis=0)
+        if distances.min() > limit:
+            break
+    return distances
+
+
+def compare_edits(texts: pa.Array, limit: int, percent: int = 0) -> Comparison:
+    """Texts match within `limit` edits, or within `percent` of the shorter one's length if that is more.
+
+    Most pairs are ruled out by length and by the counts of their character pairs, of which an edit changes
+    four: first by the parities of those counts, and then by the counts themselves.
+    """
     characters, offsets = code_points(texts)
     lengths, owners = np.diff(offsets), owners_of(offsets)
     pairs = ((characters[:-1].astype(np.uint64) << 21 | characters[1:]) * GOLDEN_GAMMA >> 56).astype(np.int64)
     cells = (owners[1:] * PARITY_BITS + pairs)[owners[:-1] == owners[1:]]
-    parities = np.packbits(np.bincount(cells, minlength=len(texts) * PARITY_BITS) & 1).view(np.uint64)
+    counts = np.bincount(cells, minlength=len(texts) * PARITY_BITS).reshape(len(texts), -1)
+    parities = np.packbits(counts & 1).view(np.uint64)
+    limits = edit_limits(lengths, limit, percent)
+    limits = np.minimum(limits[:, None], limits)
     flips = np.zeros((len(texts), len(texts)), np.uint16)
     for word in parities.reshape(len(texts), -1).T:
         flips += np.bitwise_count(word[:, None] ^ word)
 
     def confirm(*pair: int) -> bool:
-        return within_edits(*(characters[offsets[text] : offsets[text + 1]] for text in pair), limit)
+        allowed = int(limits[pair])
+        if np.abs(counts[pair[0]] - counts[pair[1]]).sum() > 4 * allowed:
+            return False
+        return within_edits(*(characters[offsets[text] : offsets[text + 1]] for text in pair), allowed)
+
+    numbered = cache(lambda: np.unique(characters, return_inverse=True))
 
-    return Comparison((flips <= 4 * limit) & (np.abs(lengths[:, None] - lengths) <= limit), confirm)
+    def narrow(one: int, others: np.ndarray) -> np.ndarray:
+        if len(others) >= FEWEST_LANES:
+            others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 4 * limits[one, others]]
+        if len(others) < FEWEST_LANES:
+            return others
+        alphabet, letters = numbered()
+        distances = _banded_distances(letters, len(alphabet), offsets, one, others, int(limits[one, one]))
+        return others[distances <= limits[one, others]]
+
+    return Comparison((flips <= 4 * limits) & (np.abs(lengths[:, None] - lengths) <= limits), confirm, narrow)
+
+
+def parity_words(texts: pa.Array) -> pa.Array:
+    """The parities of each text's hashed character pairs, in a power of two of words that grows with its length.
+
+    An edit flips at most four bits between texts that have equally many words.
+    """
+    characters, offsets = code_points(texts)
+    lengths = np.diff(offsets)
+    words = 2 ** np.frexp(lengths // CHARACTERS_PER_WORD)[1].astype(np.int64)
+    pairs = ((np.roll(characters, 1).astype(np.uint64) << 21 | characters) * GOLDEN_GAMMA >> 32).view(np.int64)
+    bits = np.repeat(offsets_of(64 * words)[:-1], lengths) + (pairs * np.repeat(words, lengths) >> 26)
+    counts = np.bincount(np.delete(bits, offsets[:-1][lengths > 0]), minlength=64 * words.sum())
+    return pa.ListArray.from_arrays(offsets_of(words), np.packbits(counts & 1).view(np.int64))
+
+
+def _band_matches(one: np.ndarray, other: np.ndarray, limit: int) -> Iterator[int]:
+    """For each element of `other`, a bit for each place within `limit` of its own where `one` has it too."""
+    width = 2 * limit + 1
+    bands = sliding_window_view(np.concatenate([np.full(limit, -1), one, np.full(width, -1)]), width)[: len(other)]
+    for start in range(0, len(other), COLUMNS_AT_ONCE):
+        columns = slice(start, start + COLUMNS_AT_ONCE)
+        packed = np.packbits(np.equal(bands[columns], other[columns, None], order="C"), axis=1, bitorder="little")
+        for column in packed.view(f"V{packed.shape[1]}").ravel().tolist():
+            yield int.from_bytes(column, "little")
 
 
 def _without_common_start(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

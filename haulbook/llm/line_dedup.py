@@ -1,48 +1,82 @@
-"""Removing lines that repeat across a corpus, exactly or within a few edits.
+"""Removing lines that repeat across a corpus, exactly or within a number of edits that grows with their length.
 
 Candidates come from a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line is cut
 into one segment more than the edits allowed, so any near copy holds one of them untouched. Segments are
 indexed by their line's length, their number and their text. Each line probes the indexes of the lengths
 it could match with the few substrings that could be that segment, and a bit-parallel edit distance
 settles the candidates. Only hashes are joined; the texts of candidates alone are shuffled for it.
+
+Those probes grow with the cube of the edits. Long lines, which are allowed more, therefore index their
+segments by a band of lengths and a rough position, under the keys of `segments`. That loses no match either.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import SpanHasher, code_points, mix, offsets_of, owners_of
-from haulbook.llm.edit_distance import MAX_EDITS, compare_edits
+from haulbook.llm.edit_distance import compare_edits, edit_limits, parity_words
 from haulbook.llm.neighbourhoods import BLOCK_ITEMS, link_neighbourhoods
+from haulbook.llm.segments import window_keys
 from haulbook.llm.staging import save, screen
 from haulbook.llm.tasks import column_function, map_slices, whole_text
-from haulbook.operators.joins import lookup_join, null_safe_join
+from haulbook.operators.joins import lookup_join, null_safe_join, union_all
+from haulbook.sources.scratch import scratch_scope
 
 # The hash of the text tells apart rows that share an id or have none.
 DOCUMENT = ("doc_id", "text_hash")
 PLACE = (*DOCUMENT, "line_number")
 EXAMPLES_PER_LAYOUT = 8
+MAX_EDITS = 31
+MAX_PERCENT = 20
+BEYOND_ANY_LENGTH = 2**31
+# Band n holds the lengths from BAND_RATIO ** n on.
+BAND_RATIO = 1.25
+ZONES_PER_LINE = 5
+# The bands are joined in so many turns, so that only a part of the keys is on disk at a time.
+BAND_TURNS = 4
+PIECES_PER_SEGMENT = 3
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines match if they are equal, or if both have `min_length` characters and are `max_edits` apart at most."""
+    """Lines match if they are equal, or if both have `min_length` characters and are few enough edits apart.
+
+    That is `max_edits`, or `edit_percent` of the shorter line's length, rounded down, if that is more.
+    """
 
     max_edits: int = 2
     min_length: int = 20
+    edit_percent: int = 3
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= min(MAX_EDITS, self.min_length - 1):
             raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and less than min_length")
+        if self.edit_percent not in range(MAX_PERCENT + 1):
+            raise ValueError(f"edit_percent must be a whole number from 0 to {MAX_PERCENT}")
+
+    @property
+    def long_from(self) -> int:
+        """The length from which a line is allowed more than `max_edits`."""
+        if not self.edit_percent:
+            return BEYOND_ANY_LENGTH
+        return max(self.min_length, math.ceil(100 * (self.max_edits + 1) / self.edit_percent))
+
+    @property
+    def short_below(self) -> int:
+        """The length from which a line can match only long ones."""
+        return self.long_from + self.max_edits
 
     def probes(self) -> Iterator[tuple[int, int, int]]:
         """How much shorter the other line is, which of its segments to look up, and how far that has moved.
@@ -59,23 +93,39 @@ class LineMatching:
                 yield from ((shorter, segment, shift) for shift in shifts if shorter or shift)
 
     def keys(self, lines: pa.Array) -> pa.Array:
-        """For each line that is long enough, a hash per probe of the length, the segment and the substring."""
-        characters, offsets = code_points(lines)
-        hasher, is_long = SpanHasher(characters), np.diff(offsets) >= self.min_length
-        starts, lengths = offsets[:-1][is_long], np.diff(offsets)[is_long]
+        """For each line that can match a short one, a hash per probe of the length, the segment and the substring."""
+        lengths = pc.utf8_length(lines).to_numpy()
+        has_keys = (lengths >= self.min_length) & (lengths < self.short_below)
+        characters, offsets = code_points(lines.filter(has_keys))
+        hasher, starts, lengths = SpanHasher(characters), offsets[:-1], np.diff(offsets)
         segments, keys = self.max_edits + 1, []
         for shorter, segment, shift in self.probes():
             other = lengths - shorter
             ends = (starts + np.clip(other * edge // segments + shift, 0, lengths) for edge in (segment, segment + 1))
             keys.append(mix(hasher(*ends) + (other * segments + segment).astype(np.uint64)))
-        return pa.ListArray.from_arrays(offsets_of(is_long * len(keys)), np.stack(keys, axis=1).ravel().view(np.int64))
+        return pa.ListArray.from_arrays(offsets_of(has_keys * len(keys)), np.stack(keys, axis=1).ravel().view(np.int64))
+
+    def band_keys(self, lines: pa.Array, band: int, pieces: int = 1) -> list[pa.Array]:
+        """The `window_keys` of long lines that can match one of this band, with each segment cut into `pieces`."""
+        shortest = max(self.long_from, int(BAND_RATIO**band * 100 / (100 + self.edit_percent)) - 1)
+        width = 100 * shortest // (shortest * self.edit_percent + 100)
+        pieces = min(pieces, width)
+        limits = edit_limits(pc.utf8_length(lines).to_numpy().astype(np.int64), self.max_edits, self.edit_percent)
+        return window_keys(lines, (limits + 1) * pieces, limits, width // pieces, shortest // ZONES_PER_LINE + 1)
+
+    def sketch_bands(self, pieces: int, items: pa.Array, bands: pa.Array, lines: pa.Array) -> list:
+        groups = {int(band): np.flatnonzero(bands.to_numpy() == band) for band in np.unique(bands)}
+        keys = [self.band_keys(lines.take(rows), band, pieces) for band, rows in groups.items()]
+        order = np.concatenate(list(groups.values()))
+        return [items.take(order), bands.take(order), *map(pa.concat_arrays, zip(*keys))]
 
     def sketch_lines(self, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> list:
         lines, offsets = _split(texts)
         filled = np.flatnonzero(~_is_blank(lines))
         lines, owners = lines.take(filled), owners_of(offsets)[filled]
         digests = [hashlib.sha256(line).digest()[:16] for line in lines.cast(pa.binary()).to_pylist()]
-        return [doc_ids.take(owners), text_hashes.take(owners), filled - offsets[owners], digests, self.keys(lines)]
+        places = [doc_ids.take(owners), text_hashes.take(owners), filled - offsets[owners]]
+        return [*places, digests, lines, pc.utf8_length(lines), self.keys(lines)]
 
 
 def line_classes(
@@ -88,23 +138,25 @@ def line_classes(
     task's work and doesn't change the result.
     """
     texts = documents.select(*_document_key(), whole_text().alias("text"))
-    schema = "doc_id bigint, text_hash bigint, line_number int, digest binary, keys array<bigint>"
+    schema = (
+        "doc_id bigint, text_hash bigint, line_number int, digest binary, text string, length int, keys array<bigint>"
+    )
+    shared = (F.first(name).alias(name) for name in ("text", "length", "keys"))
     distinct = (
         map_slices(texts, matching.sketch_lines, schema)
         .groupBy("digest")
-        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
+        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"), *shared)
     )
     lines = save(distinct.drop("digest").withColumn("item", F.monotonically_increasing_id()))
 
     def with_texts(members: DataFrame) -> DataFrame:
-        wanted = save(members.join(lines.select("item", "first.*"), "item"))
-        every = screen(texts, wanted, *DOCUMENT)
-        every = every.selectExpr(*DOCUMENT, r"posexplode(split(text, '\n')) AS (line_number, text)")
-        return null_safe_join(wanted, screen(every, wanted, *PLACE), PLACE)
-
-    thin_out, compare = partial(_cut_anew, matching), partial(compare_edits, limit=matching.max_edits)
-    classes = link_neighbourhoods(_segment_neighbours(lines, matching), with_texts, thin_out, compare, block_items)
-    placed = save(lines.drop("keys").join(classes, "item", "left").drop("item"))
+        return members.hint("shuffle_hash").join(screen(lines.select("item", "text"), members, "item"), "item")
+
+    long = _save_only(lambda: _without_strangers(_band_neighbours(lines, matching), lines, matching, block_items))
+    neighbours = _segment_neighbours(lines, matching).select(long.columns).union(long)
+    compare = partial(compare_edits, limit=matching.max_edits, percent=matching.edit_percent)
+    classes = link_neighbourhoods(neighbours, with_texts, partial(_thin_out, matching), compare, block_items)
+    placed = save(lines.select("item", "first", "copies").join(classes, "item", "left").drop("item"))
     alone, linked = placed.where("component IS NULL"), placed.where("component IS NOT NULL")
     originals = save(linked.groupBy("component").agg(F.min("first").alias("original")))
     linked = lookup_join(linked, originals, ["component"])
@@ -143,21 +195,114 @@ def _segment_neighbours(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return _probe(segments, lines.selectExpr("item", "explode(keys) AS key"))
 
 
+def _band_neighbours(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    def neighbours(turn: int) -> DataFrame:
+        keys = _band_keys(_in_bands(lines, matching).where(f"band % {BAND_TURNS} = {turn}"), matching)
+        return _probe(_each_key(keys, "segments"), _each_key(keys, "concat(segments, probes)")).drop("key")
+
+    return union_all(_save_only(partial(neighbours, turn)) for turn in range(BAND_TURNS))
+
+
+def _save_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Save the rows that `build` returns, and free the tables that it saved on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(save, build())
+
+
+def _without_strangers(neighbours: DataFrame, lines: DataFrame, matching: LineMatching, block_items: int) -> DataFrame:
+    """Drop long lines that differ from all their neighbours by more than edits can, before their texts travel.
+
+    Most neighbours merely share a phrase. Crowds pass as they are, to be thinned out later.
+    """
+    members = save(neighbours.selectExpr("pivot", "explode(array(pivot, item)) AS item").distinct())
+    crowds = save(members.groupBy("pivot").count().where(f"count > {block_items}").select("pivot"))
+    parities = column_function(lines.sparkSession, parity_words, "array<bigint>")
+    sketches = screen(lines, members, "item").select("item", "length", parities("text").alias("words"))
+    few = save(lookup_join(members, crowds, ["pivot"], "left_anti").join(sketches.hint("shuffle_hash"), "item"))
+
+    edits = f"(bigint(least(one.length, other.length)) * {matching.edit_percent} div 100)"
+    flips = "aggregate(zip_with(one.words, other.words, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
+    is_close = f"""
+        one.pivot = other.pivot AND CASE
+            WHEN one.item = other.item OR abs(one.length - other.length) > {edits} THEN false
+            ELSE size(one.words) != size(other.words) OR {flips} <= 4 * {edits}
+        END
+    """
+    close = few.alias("one").join(few.alias("other").hint("shuffle_hash"), F.expr(is_close), "left_semi")
+    return _merge_overlaps(close.select("pivot", "item").union(lookup_join(members, crowds, ["pivot"], "left_semi")))
+
+
+def _merge_overlaps(neighbours: DataFrame) -> DataFrame:
+    """Move each whole neighbourhood to the lowest pivot that any of its items has. Only listed items move.
+
+    A group of near copies shares many segments, and would otherwise be compared under each of their pivots.
+    """
+    neighbours = save(neighbours)
+    lowest = neighbours.withColumn("lowest", F.min("pivot").over(Window.partitionBy("item")))
+    moves = save(lowest.groupBy("pivot").agg(F.min("lowest").alias("lowest")))
+    return lookup_join(neighbours, moves, ["pivot"]).withColumn("pivot", F.col("lowest")).drop("lowest")
+
+
+def _in_bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each long line with the `edits` it is allowed, once for each `band` that a match no shorter can lie in."""
+    edits = F.expr(f"bigint(length) * {matching.edit_percent} div 100")
+    long = lines.where(f"length >= {matching.long_from}").withColumn("edits", edits)
+    own, last = (f"int(log({BAND_RATIO}, {length}))" for length in ("length", "length + edits"))
+    return long.selectExpr("item", "edits", "text", f"explode(sequence({own}, {last})) AS band")
+
+
+def _band_keys(banded: DataFrame, matching: LineMatching, pieces: int = 1) -> DataFrame:
+    schema = "item bigint, band int, segments array<bigint>, numbers array<bigint>, probes array<bigint>"
+    return map_slices(banded.select("item", "band", "text"), partial(matching.sketch_bands, pieces), schema)
+
+
+def _each_key(keys: DataFrame, which: str) -> DataFrame:
+    return keys.selectExpr("item", "band", f"explode({which}) AS key").selectExpr("item", "xxhash64(band, key) AS key")
+
+
 def _probe(segments: DataFrame, probes: DataFrame) -> DataFrame:
     """Each line with the first line of every indexed segment it holds. Spark's skew join splits a hot segment."""
     index = save(segments.groupBy("key").agg(F.min("item").alias("pivot")))
     return probes.join(index.hint("shuffle_hash"), "key").where("item != pivot")
 
 
-def _cut_anew(matching: LineMatching, crowded: DataFrame) -> DataFrame:
+def _thin_out(matching: LineMatching, crowded: DataFrame) -> DataFrame:
+    lines = crowded.withColumn("length", F.length("text"))
+    short = _cut_anew(matching, lines.where(f"length < {matching.short_below}")).drop("key")
+    return short.unionByName(_join_rare_pieces(matching, lines.select("item", "length", "text").distinct()))
+
+
+def _join_rare_pieces(matching: LineMatching, lines: DataFrame) -> DataFrame:
+    """Repeat the join of long lines with smaller pieces, of which each line indexes only its rarest.
+
+    Any pieces find all matches, as long as they are one more than the edits.
+    """
+    banded = save(_in_bands(lines, matching))
+    keys = save(_band_keys(banded, matching, PIECES_PER_SEGMENT))
+    pieces = keys.selectExpr("item", "band", "inline(arrays_zip(segments, numbers))")
+    pieces = pieces.selectExpr("item", "band", "numbers AS number", "xxhash64(band, segments) AS key")
+    counted = lookup_join(pieces, save(pieces.groupBy("key").count()), ["key"])
+    counted = counted.groupBy("item", "band", "number").agg(
+        F.max("count").alias("count"), F.collect_list("key").alias("keys")
+    )
+    rank = F.row_number().over(Window.partitionBy("item", "band").orderBy("count", "number"))
+    rarest = counted.withColumn("rank", rank).join(banded.drop("text"), ["item", "band"]).where("rank <= edits + 1")
+    segments = save(rarest.selectExpr("item", "explode(keys) AS key", "true AS is_indexed"))
+    probes = _each_key(keys, "concat(segments, probes)").withColumn("is_indexed", F.lit(False))
+    found = _probe(segments, segments.unionByName(screen(probes, segments, "key")))
+    members = found.selectExpr("pivot", "stack(2, pivot, true, item, is_indexed) AS (item, is_indexed)")
+    return _merge_overlaps(members.distinct())
+
+
+def _cut_anew(matching: LineMatching, lines: DataFrame) -> DataFrame:
     """Repeat the join within each crowd, with the cuts moved to where its lines of each length differ.
 
     Lines from one template then share no whole segment. Any cuts find all matches, so a few example lines
     may choose them.
     """
-    lines = crowded.withColumn("length", F.length("text"))
     examples = F.array(*(F.min_by("text", F.xxhash64("text", F.lit(seed))) for seed in range(EXAMPLES_PER_LAYOUT)))
-    choose = column_function(crowded.sparkSession, partial(_choose_cuts, matching.max_edits + 1), "array<int>")
+    choose = column_function(lines.sparkSession, partial(_choose_cuts, matching.max_edits + 1), "array<int>")
     layouts = lines.groupBy("pivot", "length").agg(examples.alias("examples"))
     layouts = save(layouts.select("pivot", "length", choose("examples").alias("cuts")))
 

@@ -38,10 +38,14 @@ BLOCK_BYTES = 2 * 2**20
 
 @dataclass(frozen=True)
 class Comparison:
-    """For the texts of a tile: a matrix of the pairs that are `possible`, and the test that settles one."""
+    """For the texts of a tile: a matrix of the pairs that are `possible`, and the test that settles one.
+
+    `narrow` may rule out many of one text's possible partners at once.
+    """
 
     possible: np.ndarray
     confirm: Callable[[int, int], bool] = lambda one, other: True
+    narrow: Callable[[int, np.ndarray], np.ndarray] = lambda one, others: others
 
 
 def link_neighbourhoods(
@@ -139,7 +143,7 @@ def _spanning_links(components: np.ndarray, comparison: Comparison) -> Iterator[
         frontier = reach(root) if unreached[root] else []
         while frontier:
             item = frontier.pop()
-            for other in np.flatnonzero(comparison.possible[item] & unreached):
+            for other in comparison.narrow(item, np.flatnonzero(comparison.possible[item] & unreached)):
                 if unreached[other] and comparison.confirm(item, other):
                     frontier += reach(other)
                     yield components[root], components[other]

@@ -38,7 +38,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that stood earlier in the corpus, give or take two edits."""
+    """Each document's text without the lines that stood earlier in the corpus, give or take 3% or two edits."""
     cleaned = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("document.*", "lines_kept", "lines_removed")
 

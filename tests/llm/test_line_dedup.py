@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from haulbook.llm.edit_distance import compare_edits, within_edits
-from haulbook.llm.line_dedup import LineMatching, drop_repeated_lines
+from haulbook.llm.line_dedup import BAND_RATIO, LineMatching, drop_repeated_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_linked, texts_table
 
@@ -78,7 +79,9 @@ def test_crowds_and_odd_texts_match_brute_force(spark, without_broadcasts):
 def test_long_lines_repeated_rows_and_missing_ids(spark):
     long = prose(random.Random(4), 40_000)
     rows = [(None, "menu"), (1, f"menu\n{long}"), (2, f"X{long}Y\nend"), (3, f"XX{long[:-9]}ZZZ"), *[(4, "a\na")] * 2]
-    expected = [(1, long, 1, 1), (2, "end", 1, 1), (*rows[3], 1, 0), (4, "a", 1, 1), (4, "a", 1, 1), (*rows[0], 1, 0)]
+    rows.append((5, long[: len(long) * 97 // 100]))
+    expected = [(1, long, 1, 1), (2, "end", 1, 1), (3, "", 0, 1), (4, "a", 1, 1), (4, "a", 1, 1)]
+    expected += [(*rows[-1], 1, 0), (*rows[0], 1, 0)]
     cleaned = drop_repeated_lines(texts_table(spark, rows))
     assert rows_of(cleaned, *RESULT, "document.lines_kept") == [(*row, "extra") for row in expected]
 
@@ -93,6 +96,84 @@ def test_lines_of_one_template_are_not_compared_with_one_another(spark, tile_row
     assert sum(tile_rows) < 8 * len(lines)
 
 
+def test_a_paragraph_with_a_replaced_word_is_a_repeat(spark):
+    # The paragraph and its altered copies are made up for the test.
+    before, after = (prose(random.Random(seed), 30) for seed in range(2))
+    lines = [f"{before} {word} {after}" for word in ("the", "wavy", "W" * 20)]
+    documents = texts_table(spark, enumerate([*lines, "a short line with the end", "a short line with wavy end"]))
+    assert rows_of(drop_repeated_lines(documents).where("lines_removed > 0"), "document.doc_id") == [(1,)]
+    assert drop_repeated_lines(documents, LineMatching(edit_percent=0)).where("lines_removed > 0").isEmpty()
+
+
+def test_distances_beyond_one_machine_word():
+    pick = random.Random(6)
+    for _ in range(20):
+        one = prose(pick, 60)
+        other = edited(pick, one, pick.randint(50, 150))
+        sequences, distance = [np.array(list(map(ord, text))) for text in (one, other)], edit_distance(one, other)
+        assert within_edits(*sequences, distance) and not within_edits(*sequences, distance - 1)
+
+
+def test_comparing_many_at_once_agrees_with_single_pairs(monkeypatch):
+    monkeypatch.setattr("haulbook.llm.edit_distance.FEWEST_LANES", 1)
+    pick = random.Random(9)
+    for size in (0, 5, 40, 100, 130, 250, 600, 1300):
+        base = "".join(pick.choices("ab", k=size))
+        lines = [edited(pick, base, pick.randint(0, size // 20 + 2), "abc") for _ in range(40)]
+        comparison = compare_edits(pa.array(lines), 2, 3)
+        for one, others in enumerate(map(np.flatnonzero, comparison.possible[:10])):
+            assert list(comparison.narrow(one, others)) == [n for n in others if comparison.confirm(one, n)]
+
+
+@pytest.mark.parametrize("percent", [1, 3, 5, 20])
+def test_no_filter_loses_a_match_of_long_lines(percent):
+    # The lines and their damaged copies are made up for the test.
+    pick, matching = random.Random(percent), LineMatching(edit_percent=percent)
+    for _ in range(300):
+        line = other = prose(pick, 700, pick.choice(["a", "abcdefgh"]))[: pick.randint(matching.long_from, 2000)]
+        edits, change = len(line) * percent // 100, pick.choice(["insert", "replace", "shift back"])
+        for number in reversed(range(edits)):
+            place = number * (len(line) // (edits + 1)) + 1
+            deletes = change == "shift back" and number < edits // 2
+            other = other[:place] + "🚚" * (not deletes) + other[place + (deletes or change == "replace") :]
+        pair, band = pa.array([line, other]), int(math.log(len(other), BAND_RATIO))
+        for pieces in (1, 3):
+            segments, numbers, probes = (keys.to_pylist() for keys in matching.band_keys(pair, band, pieces))
+            held = {*segments[1], *probes[1]}
+            found = {number for number, key in zip(numbers[0], segments[0]) if key in held}
+            assert len(found) >= (edits + 1) * pieces - edits
+        comparison = compare_edits(pair, matching.max_edits, percent)
+        assert comparison.possible.all() and comparison.confirm(0, 1)
+
+
+@pytest.mark.parametrize("block_items", [4, 512])
+def test_growing_bounds_match_brute_force(spark, block_items):
+    # The lines and their damaged copies are made up for the test.
+    pick, matching, lines = random.Random(7), LineMatching(), []
+    for size in (matching.long_from - 1, matching.long_from + 1, 108, 135, 169, 264, 1262):
+        base = prose(pick, size)[:size]
+        lines += [edited(pick, base, pick.randint(0, size * matching.edit_percent // 70 + 1)) for _ in range(25)]
+    documents = texts_table(spark, enumerate(lines))
+    limit = f"greatest(2, least(length(one.text), length(other.text)) * {matching.edit_percent} div 100)"
+    pairs = documents.alias("one").crossJoin(documents.alias("other"))
+    pairs = pairs.where(f"levenshtein(one.text, other.text) <= {limit}").select("one.doc_id", "other.doc_id")
+    matches = set(map(tuple, pairs.collect()))
+    staying = set(smallest_linked(range(len(lines)), lambda *pair: pair in matches).values())
+    cleaned = drop_repeated_lines(documents, block_items=block_items)
+    assert {doc_id for (doc_id,) in rows_of(cleaned.where("lines_kept > 0"), "document.doc_id")} == staying
+
+
+def test_long_lines_of_one_template_are_not_compared_with_one_another(spark, tile_rows):
+    # The notices and their damaged copies are made up for the test.
+    pick = random.Random(8)
+    opening = "These parcels left the depot and will reach you within three working days:"
+    lines = [f"{opening} {pick.getrandbits(320):080x}" for _ in range(3000)]
+    lines += [edited(pick, line, 4) for line in lines[:200]]
+    cleaned = drop_repeated_lines(texts_table(spark, enumerate(lines)), block_items=50)
+    assert rows_of(cleaned.where("lines_removed > 0"), "document.doc_id") == list(zip(range(3000, 3200)))
+    assert sum(tile_rows) < 8 * len(lines)
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(texts_table(spark, [])).count() == 0
 
