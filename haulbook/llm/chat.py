@@ -26,7 +26,6 @@ Template = Callable[[Sequence[Turn]], str]
 Span = tuple[int, int]
 
 TURNS_PER_PART = 256
-LEAD_IN_TURNS = 4
 STAND_INS = ("a", "b")
 FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, text string, "
@@ -40,7 +39,7 @@ def format_conversations(
     template: Template = bracket_template,
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
-    lead_in_turns: int = LEAD_IN_TURNS,
+    lead_in_turns: int | None = None,
 ) -> DataFrame:
     """Each conversation's formatted `text`, the spans of its `turns`, its `loss_spans` and `rewrites_history`.
 
@@ -48,64 +47,74 @@ def format_conversations(
     If the template rewrites history, a turn's span is only that of its text, and is empty if the template
     dropped it.
 
-    A conversation of more than `turns_per_part` turns continues in further rows, numbered by `part` from 0, so
-    no task holds all of it. A part is rendered after the `lead_in_turns` turns before it, from their first
-    prompt on, and holds only what it adds to them. The parts thus join into the whole rendering, unless the
-    template counts turns or looks further back. A part that rewrites history keeps its lead-in, outside the loss.
+    A conversation of more than `turns_per_part` turns continues in further rows, numbered by `part` from 0. A
+    part is rendered after a lead-in of all turns before it, and holds only what it adds to them, so the parts
+    join into the whole rendering. A part that rewrites history keeps its lead-in, outside the loss.
+
+    That takes work in the square of a conversation's turns, and the last part's task holds them all. Giving
+    `lead_in_turns` avoids both: it promises that the template neither counts turns nor needs more than so many
+    earlier ones, from their first prompt on. The default template renders each turn alone and needs no lead-in.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; repeated rows all count. A null role
     or text is empty, and long texts stay whole. Rows without a `conv_id` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
+    if lead_in_turns is None and template is bracket_template:
+        lead_in_turns = 0
     turns = conversations.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
     turns = turns.toDF("conv_id", "turn", "role", "text")
     order = [F.asc_nulls_last("turn"), "role", "text"]
     parts = _with_parts(turns, order, turns_per_part, lead_in_turns).repartition("conv_id", "part")
     in_order = parts.sortWithinPartitions("conv_id", "part", *order)
     in_order = in_order.select("conv_id", "part", "leads_in", "role", "text")
-    return map_rows(in_order, partial(_format_parts, template, loss_roles), FORMATTED_SCHEMA, rows_per_batch=64)
+    format_parts = partial(_format_parts, template, loss_roles, lead_in_turns is not None)
+    return map_rows(in_order, format_parts, FORMATTED_SCHEMA, rows_per_batch=64)
 
 
-def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[tuple[Span, Span]], bool]:
-    """The rendered turns, each one's span and the span of its text, and whether history was rewritten."""
-    before, spans = "", []
-    for last in range(len(turns)):
+def locate_turns(template: Template, turns: Sequence[Turn], first: int = 0) -> tuple[str, list[tuple[Span, Span]], bool]:
+    """The rendered turns, and from `first` on each one's span, that of its text, and whether any rewrote history."""
+    before, spans, wanted = template(turns[:first]) if first else "", [], range(first, len(turns))
+    for last in wanted:
         rendered = template(turns[: last + 1])
         if not rendered.startswith(before):
             final = template(turns)
-            return final, [(_text_span(template, turns, turn, final),) * 2 for turn in range(len(turns))], True
+            return final, [(_text_span(template, turns, turn, final),) * 2 for turn in wanted], True
         spans.append(((len(before), len(rendered)), _text_span(template, turns[: last + 1], last, rendered)))
         before = rendered
     return before, spans, False
 
 
-def _with_parts(turns: DataFrame, order: list, turns_per_part: int, lead_in_turns: int) -> DataFrame:
+def _with_parts(turns: DataFrame, order: list, turns_per_part: int, lead_in_turns: int | None) -> DataFrame:
     """Only the turns of long conversations need numbers, and get them from a distributed sort."""
     long = save(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
     whole = lookup_join(turns, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part", "false AS leads_in")
     if long.isEmpty():
         return whole
     ranked = rank_rows(lookup_join(turns, long, ["conv_id"], "left_semi"), ["conv_id", *order], "rank", "total")
-    firsts = save(ranked.groupBy("conv_id").agg(F.min("rank").alias("first_rank")))
-    own, last = (f"(rank - first_rank + {ahead}) div {turns_per_part}" for ahead in (0, lead_in_turns))
-    parts = lookup_join(ranked, firsts, ["conv_id"]).selectExpr("*", f"explode(sequence({own}, {last})) AS part")
+    ends = save(ranked.groupBy("conv_id").agg(F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank")))
+    reach = "last_rank" if lead_in_turns is None else f"rank + {lead_in_turns}"
+    own, last = (f"({rank} - first_rank) div {turns_per_part}" for rank in ("rank", reach))
+    parts = lookup_join(ranked, ends, ["conv_id"]).selectExpr("*", f"explode(sequence({own}, {last})) AS part")
     return whole.unionByName(parts.selectExpr(*turns.columns, "part", f"part > {own} AS leads_in"))
 
 
-def _format_parts(template: Template, loss_roles: Sequence[str], rows: Iterator[tuple]) -> Iterator[tuple]:
+def _format_parts(
+    template: Template, loss_roles: Sequence[str], starts_midway: bool, rows: Iterator[tuple]
+) -> Iterator[tuple]:
     for key, part in groupby(rows, key=lambda row: row[:2]):
         lead_in, own = [], []
         for _, _, leads_in, role, text in part:
             (lead_in if leads_in else own).append(Turn(role, text))
+        if starts_midway:
+            # Many templates refuse a conversation that opens with an answer.
+            lead_in = list(dropwhile(lambda turn: turn.role in loss_roles, lead_in)) or lead_in
         if own:
             yield *key, *_format_part(template, loss_roles, lead_in, own)
 
 
 def _format_part(template: Template, loss_roles: Sequence[str], lead_in: list[Turn], own: list[Turn]) -> tuple:
-    # Many templates refuse a conversation that opens with an answer.
-    lead_in = list(dropwhile(lambda turn: turn.role in loss_roles, lead_in)) or lead_in
-    text, spans, rewrites_history = locate_turns(template, lead_in + own)
-    edges = [(*span, *text_span) for span, text_span in spans[len(lead_in) :]]
+    text, spans, rewrites_history = locate_turns(template, lead_in + own, len(lead_in))
+    edges = [(*span, *text_span) for span, text_span in spans]
     cut = 0 if rewrites_history else edges[0][0]
     located = [(turn.role, *(edge - cut for edge in its_edges)) for turn, its_edges in zip(own, edges)]
     return text[cut:], located, [turn[-2:] for turn in located if turn[0] in loss_roles], rewrites_history

@@ -101,5 +101,45 @@ def test_history_rewritten_across_parts_is_detected(spark):
     assert [second.text[start:end] for start, end in second.loss_spans] == ["so|a"]
 
 
+def test_turn_numbers_run_on_through_all_parts(spark):
+    def numbered(turns):
+        return "".join(f"{n}. {turn.role}: {turn.text}\n" for n, turn in enumerate(turns))
+
+    # A made-up conversation that opens with an answer.
+    turns = [Turn(("assistant", "user")[n % 2], f"turn {n}") for n in range(600)]
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    parts = format_conversations(rows, numbered).orderBy("part").collect()
+    assert len(parts) == 3 and "".join(part.text for part in parts).splitlines() == numbered(turns).splitlines()
+    masked = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert masked == [turn.text for turn in turns[::2]]
+
+
+def test_a_system_prompt_that_moves_is_followed_into_later_parts(spark):
+    def moves_system_prompt(turns):
+        system = "".join(turn.text for turn in turns if turn.role == "system")
+        last = max((n for n, turn in enumerate(turns) if turn.role == "user"), default=None)
+        return "".join(f"<{system * (n == last)}{turn.text}>" for n, turn in enumerate(turns) if turn.role != "system")
+
+    # The conversation is made up for the test.
+    turns = [Turn("system", "be brief: "), *(Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(29))]
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    parts = format_conversations(rows, moves_system_prompt, turns_per_part=10).orderBy("part").collect()
+    assert [part.text for part in parts] == [moves_system_prompt(turns[:end]) for end in (10, 20, 30)]
+    assert all(part.rewrites_history for part in parts)
+    masked = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert masked == [turn.text for turn in turns if turn.role == "assistant"]
+
+
+def test_a_promised_lead_in_bounds_what_the_template_sees(spark):
+    def short_sighted(turns):
+        if len(turns) > 9 or turns[0].role == "assistant":
+            raise ValueError("too many turns, or no opening prompt")
+        return "<begin>" + "<next>".join(turn.text for turn in turns)
+
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(EXCHANGE * 6)])
+    parts = format_conversations(rows, short_sighted, turns_per_part=6, lead_in_turns=3).orderBy("part").collect()
+    assert "".join(part.text for part in parts) == "<begin>" + "<next>".join(turn.text for turn in EXCHANGE * 6)
+
+
 def test_no_conversations(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
