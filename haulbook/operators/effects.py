@@ -1,7 +1,7 @@
 """Ridge regression on two categorical factors, with as many levels as the data has.
 
-MLlib would hold a coefficient per level in one process. Here the coefficients are a table, and only
-a few dot products per pass leave the executors.
+MLlib would hold a coefficient per level in one process. Here the coefficients are a table that is never
+broadcast, and only a few dot products per pass leave the executors.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
 
     measures |= {f"{left}_{right}": F.expr(f"sum({weight} * {left} * {right})") for left, right in DOT_PRODUCTS}
     while sums["worst"] > tolerance:
-        moved = lookup_join(cells, state.select("row_level", "direction"), ["row_level"])
+        moved = lookup_join(cells, state.select("row_level", "direction"), ["row_level"], may_broadcast=False)
         sloped = _with_row_sums(state, cells, _column_effects(moved, "n * direction", penalty))
         sloped = sloped.selectExpr(*state.columns, f"direction - through_columns / {weight} AS slope")
         state, sums = stage_measuring(sloped, **measures)
@@ -44,7 +44,7 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
             state = _step(state, sums)
 
     rows = state.select("row_level", "n", "effect")
-    unexplained = lookup_join(cells, rows.drop("n"), ["row_level"])
+    unexplained = lookup_join(cells, rows.drop("n"), ["row_level"], may_broadcast=False)
     return rows, _column_effects(unexplained, "total - n * effect", penalty)
 
 
@@ -73,7 +73,7 @@ def _column_effects(cells: DataFrame, amount: str, penalty: float) -> DataFrame:
 
 def _with_row_sums(rows: DataFrame, cells: DataFrame, column_effects: DataFrame) -> DataFrame:
     """Add `through_columns` to each row level: the column effects of its observations, summed."""
-    parts = lookup_join(cells, column_effects.drop("n"), ["column_level"], no_larger_than=cells)
+    parts = lookup_join(cells, column_effects.drop("n"), ["column_level"], may_broadcast=False)
     parts = parts.selectExpr("row_level", "n * effect AS through_columns")
     # The rows ride along in the aggregation's shuffle, which saves a join in every pass.
     carried = [F.max(name).alias(name) for name in rows.columns if name != "row_level"]

@@ -43,7 +43,7 @@ _known_slots: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotSlots]] = We
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", no_larger_than: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", may_broadcast: bool = True
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key. Null keys match null keys.
 
@@ -52,12 +52,12 @@ def lookup_join(
     catch-all trip, to one task. So one pass over the keys finds the hot ones; their rows are dealt
     out into as many groups as their share calls for, and only their lookup rows are copied to each.
 
-    The planner overrates a lookup that comes out of a join. `no_larger_than` names a table that is known
-    to be at least as large, whose size is then checked in its place.
+    A broadcast is gathered in one process, and a loop would send it a new one in every pass. Without
+    `may_broadcast`, a lookup of any size is shuffled.
     """
-    if no_larger_than is not None and is_small(no_larger_than):
-        return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    if is_small(lookup) or not (hot := hot_slots(rows, keys)).ways:
+    if not may_broadcast:
+        lookup = lookup.hint("shuffle_hash")
+    if (may_broadcast and is_small(lookup)) or not (hot := hot_slots(rows, keys)).ways:
         return null_safe_join(rows, lookup, keys, how)
     return _salted_join(rows, lookup, keys, how, hot)
 

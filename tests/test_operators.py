@@ -15,6 +15,7 @@ from haulbook.operators.numbering import number_rows, rank_rows
 from haulbook.operators.partitioning import spread
 from haulbook.operators.sampling import stratified_sample
 from haulbook.operators.spelling import edit_patterns
+from haulbook.sources.scratch import stage, stage_measuring
 from tests import brute_force
 from tests.build import frame
 from tests.compare import assert_same_rows, rows_of
@@ -203,3 +204,17 @@ def test_two_way_effects_equal_the_direct_solution(spark):
 
     sides = two_way_effects(frame(spark, "row_level int, column_level int, n bigint, total double", cells), 10, 1e-8)
     assert [effect for side in sides for *_, effect in rows_of(side)] == pytest.approx(exact, abs=1e-6)
+
+
+def test_two_way_effects_broadcast_nothing(spark, monkeypatch):
+    passes = []
+
+    def staging(rows, **measures):
+        passes.append(rows)
+        return stage_measuring(rows, **measures)
+
+    monkeypatch.setattr("haulbook.operators.effects.stage_measuring", staging)
+    cells = spark.range(6).selectExpr("id % 2 AS row_level", "id % 3 AS column_level", "id + 1 AS n", "1D AS total")
+    sides = two_way_effects(stage(cells), 10, 1e-6)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (*passes, *sides)]
+    assert len(passes) > 1 and not any("Broadcast" in plan for plan in plans)
