@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from haulbook.sources.store import Draft, Snapshot, TableStore, version_of
 
+# Before compression, since the task that writes a file first sorts its rows.
 TARGET_FILE_BYTES = 256 * 2**20
 MIN_FILE_ROWS = 100_000
 MAX_FOLDERS = 16
+VALUE_BYTES = 8
+SORT_BYTES_PER_ROW = 32
 
 
 class Cleanup(NamedTuple):
@@ -29,8 +34,8 @@ def compact(store: TableStore, name: str) -> Snapshot:
     with store.publishing() as draft:
         for label, folders in draft.base.table(name).folders.items():
             rows = draft.base.read(name, [label])
-            size = sum(map(store.files.size, draft.base.paths(name, [label])))
-            files = max(min(math.ceil(size / TARGET_FILE_BYTES), rows.count() // MIN_FILE_ROWS), 1)
+            count, size = _unpacked_size(rows)
+            files = max(min(math.ceil(size / TARGET_FILE_BYTES), count // MIN_FILE_ROWS), 1)
             order = rows.columns[0], F.xxhash64(*rows.columns)
             in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
             draft.merge_folders(name, label, folders, in_order)
@@ -82,6 +87,16 @@ def clean_up(store: TableStore, keep_versions: int = 1) -> Cleanup:
     return Cleanup(sorted(folder.path for folder in unused), superseded_folders(store, keep_versions))
 
 
+def _unpacked_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in a sort. Their files may be many times smaller."""
+    fixed = BooleanType, DateType, NumericType, TimestampType
+    rows = rows.toDF(*(f"value_{number}" for number in range(len(rows.columns))))
+    varying = (field.name for field in rows.schema if not isinstance(field.dataType, fixed))
+    lengths = (f"coalesce(sum(octet_length(string({name}))), 0)" for name in varying)
+    count, *sizes = rows.selectExpr("count(*)", *lengths).first()
+    return count, count * (SORT_BYTES_PER_ROW + VALUE_BYTES * len(rows.columns)) + sum(sizes)
+
+
 def _folders_in_use(store: TableStore, keep_versions: int) -> set[str]:
     newest = store.snapshot().version
     kept = map(store.snapshot, range(newest, max(newest - max(keep_versions, 1), 0), -1))

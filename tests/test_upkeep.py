@@ -64,6 +64,14 @@ def test_compaction_changes_no_row_even_if_it_stops(spark, store, monkeypatch):
     assert_same_rows(store.read("a"), expenses + expenses[:1])
 
 
+def test_compaction_splits_rows_that_compress_well_by_their_unpacked_size(spark, store, monkeypatch):
+    monkeypatch.setattr(upkeep, "TARGET_FILE_BYTES", 16 * 2**20)
+    publish(store, spark.range(400_000).withColumn("notes", F.lit("x" * 100)), appending=True)
+    compacted = upkeep.compact(store, "a").read("a")
+    sizes = [size for _, size in rows_of(compacted.groupBy(F.col("_metadata.file_path")).count())]
+    assert len(sizes) == 4 and sum(sizes) == 400_000 and max(sizes) < 160_000
+
+
 def test_many_appends_leave_few_folders_and_spare_a_large_old_one(spark, store, monkeypatch):
     monkeypatch.setattr(upkeep, "MAX_FOLDERS", 3)
     large = publish(store, spark.range(10, 50_000), appending=True)
