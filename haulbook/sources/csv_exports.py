@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulbook.functions.csv_text import csv_cells, csv_records, header_names, unquoted
 from haulbook.schema import TABLES
 from haulbook.session import shuffle_partitions
+from haulbook.sources.files import FileSystem
 
 TABS = [spec.tab for spec in TABLES]
 
@@ -46,11 +51,18 @@ def check_export_headers(exports: DataFrame) -> DataFrame:
 
 
 def land_exports(exports: DataFrame, folder: str) -> None:
-    """Write each delivered file once to `<folder>/tab=<tab>/`, under names that sort as the export ids do."""
+    """Write each delivered file once to the new `<folder>/tab=<tab>/`, under names that sort as the export ids do."""
     tab = F.when(F.col("tab").isin(TABS), F.col("tab")).otherwise("UNKNOWN")
-    files = _delivered_once(exports.repartitionByRange(shuffle_partitions(exports.sparkSession), "export_id"))
-    in_order = files.withColumn("tab", tab).sortWithinPartitions("tab", "export_id").select("tab", "content")
-    in_order.write.partitionBy("tab").option("maxRecordsPerFile", 1).text(folder)
+    target = FileSystem(exports.sparkSession, folder)
+    if target.exists(folder):
+        raise FileExistsError(folder)
+    if mounted := target.mounted_path(folder):
+        target.make_folder(folder)
+        _write_mounted(_delivered_once(exports).withColumn("tab", tab), mounted)
+    else:
+        files = _delivered_once(exports.repartitionByRange(shuffle_partitions(exports.sparkSession), "export_id"))
+        in_order = files.withColumn("tab", tab).sortWithinPartitions("tab", "export_id").select("tab", "content")
+        in_order.write.partitionBy("tab").option("maxRecordsPerFile", 1).text(folder)
 
 
 def judge_headers(files: DataFrame) -> DataFrame:
@@ -72,3 +84,22 @@ def judge_headers(files: DataFrame) -> DataFrame:
 
 def _delivered_once(exports: DataFrame) -> DataFrame:
     return exports.dropDuplicates(["export_id"])
+
+
+def _write_mounted(files: DataFrame, folder: str) -> None:
+    """Let the tasks write the files themselves. Each appears whole, and a repeated task writes the same again.
+
+    On such a folder Spark's writer adds a checksum file to each, may start a process for both, and moves
+    them into place one after another once the tasks are done.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        hidden = f"_{uuid.uuid4().hex}"
+        for export_id, tab, content in rows:
+            number = "" if export_id is None else f"{export_id + 2**63:020d}"
+            draft = Path(folder, f"tab={tab}", hidden)
+            draft.parent.mkdir(exist_ok=True)
+            draft.write_bytes((content or b"") + b"\n")
+            draft.replace(draft.with_name(f"part-{number}.txt"))
+
+    files.selectExpr("export_id", "tab", "binary(content)").foreachPartition(write)

@@ -17,6 +17,8 @@ from haulbook.sources.scratch import stage
 SO_FAR_IN_BLOCK = "OVER (PARTITION BY path, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
 SO_FAR_IN_FILE = "OVER (PARTITION BY path ORDER BY block ROWS UNBOUNDED PRECEDING)"
 RECORD_STARTS = "if(block_parity = 0, starts_if_outside, starts_if_inside)"
+# By default Spark counts 4 MB for opening a file, and starts a task for every few dozen small ones.
+OPEN_COST = "128k"
 
 
 def read_records(spark: SparkSession, folder: str, group: Column) -> tuple[DataFrame, DataFrame]:
@@ -25,13 +27,13 @@ def read_records(spark: SparkSession, folder: str, group: Column) -> tuple[DataF
     Records have `path`, `record_no` (from 0), `record` and `group`. Files have `path`, their number of
     `records` and `quotes_closed`; a file without that gives no records.
     """
-    # Both scans must cut the files into the same blocks, even if the cluster grows between them.
-    with overriding(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        lines = _read_lines(spark, folder)
-        blocks = stage(_settle_blocks(lines))
-        placed = lines.join(blocks.where("quotes_closed"), ["path", "block"])
-        numbered = placed.withColumn("record_no", F.expr(f"records_before + {RECORD_STARTS} - 1"))
-        records = stage(_join_lines(numbered).withColumn("group", group), by="group")
+    # The lines are saved, so that each file is opened once and every step sees the same blocks.
+    with overriding(spark, {"spark.sql.files.openCostInBytes": OPEN_COST}):
+        lines = stage(_read_lines(spark, folder))
+    blocks = stage(_settle_blocks(lines))
+    placed = lines.join(blocks.where("quotes_closed").hint("shuffle_hash"), ["path", "block"])
+    numbered = placed.withColumn("record_no", F.expr(f"records_before + {RECORD_STARTS} - 1"))
+    records = stage(_join_lines(numbered).withColumn("group", group), by="group")
     return records, blocks.groupBy("path", "quotes_closed").agg(F.sum("records").alias("records"))
 
 

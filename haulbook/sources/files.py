@@ -26,6 +26,11 @@ class FileSystem:
         """The path's full name, with the file system's scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None if only Spark's connectors reach it."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self, folder: str) -> str:
         """Create the folder if it is missing, and return its full name."""
         self._fs.mkdirs(self._path(folder))

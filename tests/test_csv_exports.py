@@ -7,8 +7,10 @@ import re
 import pytest
 
 from haulbook.plans.reload import ReloadRejected, reload_from_csv
+from haulbook.sources import csv_records
 from haulbook.sources.csv_exports import check_export_headers, export_cells, land_exports
 from haulbook.sources.csv_folders import read_csv_workbook
+from haulbook.sources.files import FileSystem
 from tests.build import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_data import TEXTS, odd_tables
@@ -104,3 +106,33 @@ def test_exports_land_in_one_folder_per_tab_and_each_tab_reads_only_its_own(spar
     sheet = read_csv_workbook(spark, str(tmp_path / "landing")).workbook.fuel_sheet
     assert [int(trip) for _, trip in rows_of(sheet, "sheet_row", "trip")] == ids
     assert re.search(r"PartitionFilters: \[[^]]*= FUEL", sheet._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_mounted_folder_gets_the_same_exports_without_side_files(spark, tmp_path, monkeypatch):
+    contents = {None: "no id", -(2**63): "\ufeffa\r\nb", -1: "", 9: None, 10: "🚚", 2**63 - 1: "last"}
+    exports = frame(spark, "export_id bigint, tab string, content string", [(n, "FUEL", contents[n]) for n in contents])
+    mounted, remote = tmp_path / "100% mounted", tmp_path / "remote"
+    land_exports(exports.union(exports), str(mounted))
+    with pytest.raises(FileExistsError):
+        land_exports(exports, str(mounted))
+    monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+    land_exports(exports, str(remote))
+
+    expected = [f"{content or ''}\n".encode() for content in contents.values()]
+    assert [file.read_bytes() for file in sorted(mounted.rglob("*")) if file.is_file()] == expected
+    assert [file.read_bytes() for file in sorted(remote.rglob("*.txt"))] == expected
+
+
+def test_small_files_are_scanned_once_by_few_tasks(spark, tmp_path, monkeypatch):
+    scans, stage = [], csv_records.stage
+
+    def staging(rows, **layout):
+        if "FileScan text" in rows._jdf.queryExecution().executedPlan().toString():
+            scans.append(spark.read.text(folder, recursiveFileLookup=True).rdd.getNumPartitions())
+        return stage(rows, **layout)
+
+    monkeypatch.setattr(csv_records, "stage", staging)
+    cores = spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path, {f"FUEL/{number}.csv": f"{FUEL_HEADER}{number}" for number in range(80 * cores)})
+    assert read_csv_workbook(spark, folder).workbook.fuel_sheet.count() == 80 * cores
+    assert len(scans) == 1 and scans[0] <= cores + 1
