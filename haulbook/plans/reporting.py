@@ -19,9 +19,9 @@ from haulbook.functions.numbers import money_sum
 from haulbook.operators.joins import union_all
 from haulbook.plans.reload import reload_warehouse
 from haulbook.reports import charts, comparison, insights, standard
-from haulbook.reports.profit import CostMode, load_figures
+from haulbook.reports.profit import CostMode, figures_of, load_costs, load_figures
 from haulbook.schema import Books, Workbook
-from haulbook.session import run_together
+from haulbook.session import compressing, run_together
 from haulbook.sources.addresses import update_addresses
 from haulbook.sources.scratch import scratch_scope, stage
 from haulbook.sources.store import Draft, Snapshot, TableStore
@@ -77,9 +77,11 @@ def run_reports(
     Earlier output is replaced. Loads are costed once, and what follows from a report is read off the written
     report. `drilldown` is the trip to break down, by default the worst.
     """
-    costed = stage(load_figures(books, mode).select(*standard.PROFITABILITY_COLUMNS, "is_drop_and_hook"))
-    figures = standard.load_profitability(costed)
-    with output.publishing() as draft:
+    with compressing(output.spark), output.publishing() as draft:
+        # Only the sums are saved and sorted; the figures that follow from them are worked out afterwards.
+        costs = stage(load_costs(books, mode).drop("wait_time_hours", "notes"))
+        figures = standard.load_profitability(figures_of(costs, mode))
+        figures_in_order = standard.load_profitability(figures_of(in_report_order("load_profitability", costs), mode))
 
         def write(name: str, rows: DataFrame) -> DataFrame:
             draft.replace(name, in_report_order(name, rows))
@@ -103,14 +105,14 @@ def run_reports(
 
         steps = [
             lambda: write("expense_details", standard.expense_details(books.loads, books.expenses)),
-            lambda: write("load_profitability", figures),
+            lambda: draft.replace("load_profitability", figures_in_order),
             write_lanes,
             write_spend,
         ]
         if analysis:
             steps += [partial(_write_comparison, figures, books.expenses, draft), write_trip_charts]
         if dashboard:
-            steps.append(lambda: write(DASHBOARD, dashboard_cube(costed)))
+            steps.append(lambda: write(DASHBOARD, dashboard_cube(figures_of(costs, mode))))
         draft.drop(*ANALYSIS)
         run_together(output.spark, steps)
     update_addresses(draft, OUTPUTS)

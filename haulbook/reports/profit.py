@@ -82,18 +82,30 @@ def cost_terms(mode: CostMode) -> tuple[str, str, str]:
     return f"fuel_cost * {per_expense}", f"other_cost * {per_fuel_stop}", f"gallons * {per_expense}"
 
 
-def load_figures(books: Books, mode: CostMode = CostMode.EXACT) -> DataFrame:
-    """Every load's own columns with its costs, net profit, cost per mile and miles per gallon."""
+def load_costs(books: Books, mode: CostMode = CostMode.EXACT) -> DataFrame:
+    """Every load's own columns with the three sums that its other figures follow from."""
     fuel, other, gallons = cost_terms(mode)
+    return load_receipts(books).selectExpr(
+        *books.loads.columns, f"{fuel} AS fuel_cost", f"{other} AS other_cost", f"{gallons} AS gallons"
+    )
+
+
+def figures_of(costs: DataFrame, mode: CostMode = CostMode.EXACT) -> DataFrame:
+    """Turn the sums of `load_costs` into the figures of `load_figures`. Rows keep their order."""
     money = {
-        "total_fuel_cost": fuel,
-        "total_other_expenses": other,
-        "total_cost": f"{fuel} + {other}",
-        "net_profit": f"revenue - ({fuel} + {other})",
+        "total_fuel_cost": "fuel_cost",
+        "total_other_expenses": "other_cost",
+        "total_cost": "fuel_cost + other_cost",
+        "net_profit": "revenue - (fuel_cost + other_cost)",
     }
-    return load_receipts(books).select(
-        *books.loads.columns,
+    return costs.select(
+        *(name for name in costs.columns if name not in ("fuel_cost", "other_cost", "gallons")),
         *(F.expr(f"cast({amount} AS {mode.money_type}) AS {name}") for name, amount in money.items()),
         ratio(money["total_cost"], "total_miles").alias("cost_per_mile"),
-        ratio("total_miles", gallons).alias("miles_per_gallon"),
+        ratio("total_miles", "gallons").alias("miles_per_gallon"),
     )
+
+
+def load_figures(books: Books, mode: CostMode = CostMode.EXACT) -> DataFrame:
+    """Every load's own columns with its costs, net profit, cost per mile and miles per gallon."""
+    return figures_of(load_costs(books, mode), mode)

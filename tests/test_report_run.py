@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 from haulbook.plans import reporting
 from haulbook.reports import duckdb_sql
 from haulbook.sources.addresses import view_name
-from haulbook.sources.tables import read_books
+from haulbook.sources.store import TableStore
+from haulbook.sources.tables import read_books, read_workbook
 from tests.build import books, expense, load
 from tests.compare import assert_matches_sql, rows_of
 
@@ -80,3 +81,13 @@ def test_fixed_names_show_only_the_latest_run(spark, store):
     for statement in Path(store.root, "views.sql").read_text().splitlines():
         spark.sql(statement)
     assert rows_of(spark.table(names[0]), "load_id") == [(3,)]
+
+
+def test_a_full_run_compresses_its_tables_and_saves_no_derived_figure(spark, odd_dir, store, tmp_path, monkeypatch):
+    saved, stage = [], reporting.stage
+    monkeypatch.setattr(reporting, "stage", lambda rows: saved.extend(rows.columns) or stage(rows))
+    warehouse = TableStore(spark, str(tmp_path / "warehouse"))
+    reporting.reload_and_report(read_workbook(spark, odd_dir), warehouse, store, analysis=False)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert saved and not {"total_cost", "net_profit", "cost_per_mile", "miles_per_gallon"} & set(saved)
