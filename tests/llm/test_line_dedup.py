@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from haulbook.llm import line_dedup
 from haulbook.llm.edit_distance import compare_edits, within_edits
 from haulbook.llm.line_dedup import BAND_RATIO, LineMatching, drop_repeated_lines
 from tests.compare import assert_same_rows, rows_of
@@ -174,6 +175,17 @@ def test_long_lines_of_one_template_are_not_compared_with_one_another(spark, til
     assert sum(tile_rows) < 8 * len(lines)
 
 
+def test_a_crowd_of_near_copies_is_regrouped_under_few_pivots(spark, monkeypatch):
+    # The paragraph and its damaged copies are made up for the test.
+    pick, sizes, merge = random.Random(11), [], line_dedup._merge_overlaps
+    monkeypatch.setattr(line_dedup, "_merge_overlaps", lambda rows: sizes.append(rows.count()) or merge(rows))
+    base = prose(pick, 200)[:600]
+    lines = [base, *(edited(pick, base, 8) for _ in range(600))]
+    cleaned = drop_repeated_lines(texts_table(spark, enumerate(lines)), block_items=100)
+    assert rows_of(cleaned.where("lines_kept > 0"), "document.doc_id") == [(0,)]
+    assert max(sizes) < 30 * len(lines)
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(texts_table(spark, [])).count() == 0
 
