@@ -1,12 +1,15 @@
 import math
 import random
+from bisect import bisect_left
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from haulbook.llm import line_dedup
-from haulbook.llm.edit_distance import compare_edits, within_edits
+from haulbook.llm import line_dedup, neighbourhoods
+from haulbook.llm.arrays import code_points
+from haulbook.llm.edit_distance import compare_edits, pairs_within_edits, within_edits
 from haulbook.llm.line_dedup import BAND_RATIO, LineMatching, drop_repeated_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_linked, texts_table
@@ -175,6 +178,33 @@ def test_long_lines_of_one_template_are_not_compared_with_one_another(spark, til
     assert sum(tile_rows) < 8 * len(lines)
 
 
+@pytest.mark.parametrize("edits", [3, 25, 50, 110, 260])
+def test_lanes_of_any_width_are_exact_at_the_limit(monkeypatch, edits):
+    # The lines and their damaged copies are made up for the test.
+    monkeypatch.setattr("haulbook.llm.edit_distance.TABLE_BYTES", 2**16)
+    pick = random.Random(edits)
+    base = "".join(pick.choices("abcd", k=6 * edits))
+    lines = [base, base[edits:], base[edits // 2 :] + "z" * (edits // 2)]
+    lines += [edited(pick, base, edits) for _ in range(15)]
+    characters, offsets = code_points(pa.array(lines))
+    first, *others = np.split(characters, offsets[1:-1])
+    distances = [bisect_left(range(edits + 1), True, key=partial(within_edits, first, other)) for other in others]
+    pairs = np.array([(0, other) for other in range(1, len(lines))]).T
+    assert pairs_within_edits(characters, offsets, pairs, np.array(distances)).all()
+    assert not pairs_within_edits(characters, offsets, pairs, np.array(distances) - 1).any()
+
+
+def test_small_tiles_are_compared_together(monkeypatch):
+    # The lines and their damaged copies are made up for the test.
+    monkeypatch.setattr("haulbook.llm.edit_distance.within_edits", lambda *_: pytest.fail("compared one by one"))
+    pick, rows = random.Random(10), []
+    for tile in range(300):
+        line = prose(pick, 100)[:300]
+        rows += [(tile, 0, 2 * tile, line), (tile, 0, 2 * tile + 1, "#" * (9 + tile % 2) + line[9:])]
+    links = neighbourhoods._link_tiles(neighbourhoods.InBulk(partial(compare_edits, limit=2, percent=3)), rows)
+    assert sorted(links) == [(item, item + 1) for item in range(0, 600, 4)]
+
+
 def test_a_crowd_of_near_copies_is_regrouped_under_few_pivots(spark, monkeypatch):
     # The paragraph and its damaged copies are made up for the test.
     pick, sizes, merge = random.Random(11), [], line_dedup._merge_overlaps
