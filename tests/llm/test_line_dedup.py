@@ -2,6 +2,7 @@ import math
 import random
 from bisect import bisect_left
 from functools import partial
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from haulbook.llm import line_dedup, neighbourhoods
 from haulbook.llm.arrays import code_points
-from haulbook.llm.edit_distance import compare_edits, pairs_within_edits, within_edits
+from haulbook.llm.edit_distance import compare_edits, pairs_within_edits, parity_words, within_edits
 from haulbook.llm.line_dedup import BAND_RATIO, LineMatching, drop_repeated_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_linked, texts_table
@@ -216,6 +217,55 @@ def test_a_crowd_of_near_copies_is_regrouped_under_few_pivots(spark, monkeypatch
     assert max(sizes) < 30 * len(lines)
 
 
+def test_a_few_long_pairs_are_compared_together(monkeypatch):
+    # The line and its damaged copies are made up for the test.
+    monkeypatch.setattr("haulbook.llm.edit_distance.within_edits", lambda *_: pytest.fail("compared one by one"))
+    line = prose(random.Random(12), 2000)[:5000]
+    comparison = compare_edits(pa.array([line, *("#" * edits + line[edits:] for edits in range(149, 153))]), 2, 3)
+    assert list(comparison.narrow(0, np.arange(1, 5))) == [1, 2]
+
+
+@pytest.mark.parametrize("most", [0, 6, 7, 14, 30])
+def test_lanes_with_different_limits_agree_with_the_full_table(most):
+    # The lines and their damaged copies are made up for the test.
+    pick, lines = random.Random(most), []
+    for _ in range(200):
+        line = "".join(pick.choices("a\0", k=pick.choice([0, 3, 20, 63, 64, 65, 130])))
+        lines += [line, edited(pick, line, pick.randint(0, most + 1), "a\0🚚")]
+    pairs, limits = np.arange(len(lines)).reshape(-1, 2), np.array(pick.choices(range(most + 1), k=200))
+    expected = [edit_distance(lines[one], lines[other]) <= limit for (one, other), limit in zip(pairs, limits)]
+    assert list(pairs_within_edits(*code_points(pa.array(lines)), pairs.T, limits)) == expected
+
+
+def test_keys_of_a_line_do_not_depend_on_the_lines_beside_it(monkeypatch):
+    pick, matching = random.Random(13), LineMatching()
+    lines = pa.array([prose(pick, 200, "abé語🚚")[: pick.randint(270, 330)] for _ in range(20)])
+    band = int(math.log(300, BAND_RATIO))
+    alone = [matching.band_keys(lines.slice(number, 1), band) for number in range(len(lines))]
+    monkeypatch.setattr("haulbook.llm.segments.WINDOWS_AT_ONCE", 37)
+    assert matching.band_keys(lines, band) == [pa.concat_arrays(keys) for keys in zip(*alone)]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_strangers_are_dropped_wherever_batches_end(batch_rows):
+    # The lines and their damaged copies are made up for the test.
+    pick = random.Random(14)
+    one, other, third = (prose(pick, 200, ascii_lowercase)[:size] for size in (500, 470, 470))
+    lines = pa.array([one, other, third, one + "#" * 15, other[1:]])
+    pivots, items = [0, 0, 0, 1, 1, 1, 1, 2, 2], [3, 1, 0, 2, 1, 4, 2, 2, 3]
+    rows = {"pivot": pivots, "item": items, "length": [len(lines[item].as_py()) for item in items]}
+    batches = pa.table(rows | {"words": parity_words(lines.take(items))}).to_batches(batch_rows)
+    close = [row for columns in line_dedup._close_members(LineMatching(), batches) for row in zip(*columns)]
+    assert sorted(close) == [(0, 0), (0, 3), (1, 1), (1, 4)]
+
+
+def test_a_document_of_many_lines_keeps_the_right_ones(spark):
+    lines = [f"row {number}" for number in range(200)]
+    earlier, left = lines[::5], [line for number, line in enumerate(lines) if number % 5]
+    cleaned = drop_repeated_lines(texts_table(spark, enumerate(map("\n".join, (earlier, lines)))))
+    assert rows_of(cleaned, *RESULT) == [(0, "\n".join(earlier), 40, 0), (1, "\n".join(left), 160, 40)]
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(texts_table(spark, [])).count() == 0
 

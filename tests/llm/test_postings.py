@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from haulbook.llm import postings
 from haulbook.llm.arrays import mix
@@ -30,3 +31,18 @@ def test_a_frequent_key_keeps_one_pivot_across_chunks(monkeypatch):
     assert sorted(itertools.chain(*(zip(*columns) for columns in found))) == sorted(
         row for row in expected if row[0] != row[1]
     )
+
+
+@pytest.mark.parametrize(("spread", "width"), [(127, 1), (128, 2), (2**15 - 1, 2), (2**15, 4), (2**50, 8)])
+def test_items_travel_in_as_few_bytes_as_their_distances_take(spread, width):
+    lowest = 2**40 - 5
+
+    def keys_of(items):
+        own = postings.Postings(mix(np.array([1, 1, 1], np.uint64)), items.to_numpy())
+        yield own, postings.Postings(own.keys[:0], own.items[:0])
+
+    batches = pa.table({"item": [lowest + spread, lowest, lowest + 9]}).to_batches()
+    held, index, *_ = (pa.record_batch(columns, schema=PACKED) for columns in postings._pack_keys(keys_of, 3, batches))
+    assert len(held["items"][0].as_py()) == 3 * width
+    found = itertools.chain(*(zip(*columns) for columns in postings._match_keys([index, held])))
+    assert sorted(found) == [(lowest, lowest + 9, True), (lowest, lowest + spread, True)]
